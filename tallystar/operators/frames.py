@@ -54,12 +54,23 @@ def stack_columns(frame: DataFrame, keep: Sequence[str], columns: Sequence[str],
 
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits. A large scan is returned as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.select().rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(_cores(scan)) if _leaves_cores_idle(scan) else scan
 
 
-def materialize_spread(frame: DataFrame) -> DataFrame:
-    """Materialize the input of repeated, heavy passes in enough partitions to keep every core busy."""
+def materialize_spread(frame: DataFrame, key: str) -> DataFrame:
+    """Materialize the input of repeated, heavy passes in enough partitions to keep every core busy.
+
+    Rows are placed by their unique ``key`` alone, so their other values cannot sway a seeded learner.
+    """
     stored = materialize(frame)
-    shared = spread(stored)
-    return stored if shared is stored else materialize(shared)
+    if _leaves_cores_idle(stored):
+        return materialize(stored.repartition(_cores(stored), key).sortWithinPartitions(key))
+    return stored
+
+
+def _cores(frame: DataFrame) -> int:
+    return frame.sparkSession.sparkContext.defaultParallelism
+
+
+def _leaves_cores_idle(frame: DataFrame) -> bool:
+    return 2 * frame.select().rdd.getNumPartitions() <= _cores(frame)

@@ -8,7 +8,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallystar.operators.batches import bit_matrix, sum_cells
 from tallystar.operators.frames import union_all

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.frames import spread
 from tallystar.operators.joins import lookup
+from tallystar.questionnaire import BRIDGES, DIMENSIONS
 from tallystar.runtime import materialize
 from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Warehouse
 from tallystar.star.dimensions import require_unique, unstored_dimension_rows, with_serial_ids
 from tallystar.star.items import list_items, unknown_items
-from tallystar.star.storage import BRIDGES, DIMENSIONS, PARTITION_COLUMNS, dimension_rows
+from tallystar.star.storage import PARTITION_COLUMNS, dimension_rows
 
 
 def set_up_dimensions(warehouse: Warehouse, options: DataFrame) -> None:

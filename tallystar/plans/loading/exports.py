@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.frames import literal_frame, spread, union_all
 from tallystar.operators.joins import broadcast_if_small
-from tallystar.questionnaire import BRIDGE_NAMES, DIMENSION_NAMES, FACT_TABLE
+from tallystar.questionnaire import BRIDGE_NAMES, BRIDGES, DIMENSION_NAMES, DIMENSIONS, FACT_TABLE
 from tallystar.runtime import materialize, new_folder
 from tallystar.sources.exports import AUDIT_COLUMNS, EXPORT_PREFIX, audit_headers, parse_lines
 from tallystar.sources.landing import LandedExports, archived_headers, landed_lines, restore_exports
@@ -16,24 +16,24 @@ from tallystar.sources.warehouse import Warehouse
 from tallystar.star.catalog import open_catalog
 from tallystar.star.cleaning import Rates, accept
 from tallystar.star.dimensions import unstored_dimension_rows
-from tallystar.star.storage import (
-    BRIDGES,
-    DIMENSIONS,
-    PARTITION_COLUMNS,
-    dimension_rows,
-    fact_and_bridges,
-)
+from tallystar.star.storage import PARTITION_COLUMNS, dimension_rows, fact_and_bridges
 
 AUDIT_TABLE = "ExportAudit"
 BAD_LINE_TABLE = "QuarantinedLine"
 
 
 def load_exports(
-    path: str, warehouse: Warehouse, rates: Rates, options: DataFrame, prefix: str = EXPORT_PREFIX
+    path: str,
+    warehouse: Warehouse,
+    rates: Rates,
+    options: DataFrame,
+    prefix: str = EXPORT_PREFIX,
+    survey_year: int | None = None,
 ) -> None:
     """The whole load: append the exports at ``path`` to the star, and publish all its tables together.
 
     Options that the dimensions lack are added. Unusable files and lines go to an audit and a quarantine table.
+    Exports do not say which wave they belong to; a given ``survey_year`` is stored with the fact rows.
     """
     exports = LandedExports(landed_lines(warehouse.spark, path, prefix))
     tables = {
@@ -41,6 +41,8 @@ def load_exports(
         DIMENSIONS: unstored_dimension_rows(warehouse, dimension_rows(options)),
         **set_aside(exports),
     }
+    if survey_year is not None:
+        tables[FACT_TABLE] = tables[FACT_TABLE].withColumn("survey_year", F.lit(survey_year))
     with warehouse.load() as load:
         load.write_all(tables, partition_by=PARTITION_COLUMNS)
 

@@ -7,13 +7,21 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.frames import spread, union_all
 from tallystar.operators.versions import change_history
-from tallystar.questionnaire import FACT_COLUMNS, FACT_TABLE, LIST_COLUMNS, REQUIRED_ANSWERS, VERSION_ORDER
+from tallystar.questionnaire import (
+    BRIDGES,
+    FACT_COLUMNS,
+    FACT_TABLE,
+    LINK_COLUMNS,
+    LIST_COLUMNS,
+    REQUIRED_ANSWERS,
+    VERSION_ORDER,
+)
 from tallystar.runtime import concurrently, materialize
 from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Warehouse
-from tallystar.star.catalog import LINK_COLUMNS, Catalog, open_catalog
+from tallystar.star.catalog import Catalog, open_catalog
 from tallystar.star.cleaning import Rates, accept, fact_rows, newest_responses, with_verdict
-from tallystar.star.storage import BRIDGES, PARTITION_COLUMNS, unstored_links
+from tallystar.star.storage import PARTITION_COLUMNS, unstored_links
 from tallystar.star.stored import current_respondents, respondent_ids
 
 HISTORY_TABLE = "ResponseHistory"

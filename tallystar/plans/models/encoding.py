@@ -57,7 +57,8 @@ def is_test() -> Column:
 def pay_examples(star: Star, catalog: SlotCatalog, *answers: str) -> DataFrame:
     """The paid respondents with the given answers, ``choices``, ``log_pay`` and ``is_test``, materialized."""
     examples = star.with_choices(catalog, paid_respondents(star.fact, *answers), keep_all=True)
-    return materialize_spread(examples.withColumns({"log_pay": F.log("pay"), "is_test": is_test()}).drop("pay"))
+    examples = examples.withColumns({"log_pay": F.log("pay"), "is_test": is_test()}).drop("pay")
+    return materialize_spread(examples, "response_id")
 
 
 class Feature(NamedTuple):

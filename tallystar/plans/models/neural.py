@@ -73,7 +73,7 @@ def pay_neural_model(spark: SparkSession, data_dir: str, output: str | None = No
     catalog = SlotCatalog.of(star.options)
     log_pay = F.expr(f"if(comp_total_usd <= {MAX_PAY_USD}, ln(comp_total_usd), NULL) AS log_pay")
     everyone = current_respondents(star.fact, *ALL_LABELS, *ALL_NUMBERS, log_pay).withColumn("is_test", is_test())
-    examples = materialize_spread(star.with_choices(catalog, everyone, keep_all=True))
+    examples = materialize_spread(star.with_choices(catalog, everyone, keep_all=True), "response_id")
     model = NeuralModel.train(examples.where("NOT is_test AND log_pay IS NOT NULL"), catalog)
     if model is None:
         return literal_frame(spark, [], _SCORE_SCHEMA)

@@ -29,7 +29,8 @@ def _with_vectors(sets: DataFrame, catalog: SlotCatalog) -> DataFrame:
     """Add ``choices`` as sparse 0/1 vectors called ``features``, and materialize."""
     size = {"ml_attr": {"num_attrs": max(catalog.width, 1)}}
     dense = sets.select("*", array_to_vector(bitsets.as_flags("choices", catalog.width)).alias("flags", metadata=size))
-    return materialize_spread(VectorAssembler(inputCols=["flags"], outputCol="features").transform(dense).drop("flags"))
+    sparse = VectorAssembler(inputCols=["flags"], outputCol="features").transform(dense).drop("flags")
+    return materialize_spread(sparse, "response_id")
 
 
 def predict_roles(star: Star) -> DataFrame:
@@ -60,7 +61,8 @@ def segment_respondents(star: Star, warehouse: Warehouse, segments: int = 12, ma
     if examples.isEmpty():
         assigned = examples.withColumn("segment", F.lit(0))
     else:
-        assigned = KMeans(k=segments, maxIter=max_steps, seed=0, predictionCol="segment").fit(examples).transform(examples)
+        model = KMeans(k=segments, maxIter=max_steps, seed=0, solver="row", predictionCol="segment").fit(examples)
+        assigned = model.transform(examples)
     assigned = materialize(assigned.drop("features"))
 
     sizes = assigned.groupBy("segment").agg(F.count("*").alias("respondents"))
@@ -87,7 +89,7 @@ def find_peers(star: Star, peers: int = 5, min_choices: int = 5, **search: float
         .where(catalog.count() >= min_choices)
         .selectExpr("country AS group", "response_id AS id", "choices AS bits", "comp_total_usd AS payload")
     )
-    found = nearest_in_group(materialize_spread(members), catalog.width, peers, **search)
+    found = nearest_in_group(materialize_spread(members, "id"), catalog.width, peers, **search)
     return found.toDF("response_id", "peer_id", "similarity", "peer_pay")
 
 

@@ -37,7 +37,7 @@ def hold_out_one(sets: DataFrame, catalog: SlotCatalog, bridge: str) -> DataFram
 
 def recommend(sets: DataFrame, catalog: SlotCatalog, bridge: str, places: int = 5, penalty: float = 500.0) -> DataFrame:
     """Rows ``(response_id, place, option_id)``: the likeliest options of a bridge that each respondent lacks."""
-    sets = materialize_spread(sets.select("response_id", "choices"))
+    sets = materialize_spread(sets.select("response_id", "choices"), "response_id")
     width, slots = catalog.width, catalog.slots(bridge)
     option_ids = np.array([catalog.options[slot].option_id for slot in slots], np.int64)
 

@@ -94,7 +94,7 @@ def train_pay_model(star: Star, warehouse: Warehouse, penalty: float = 1.0) -> D
 
 
 def pay_ridge_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Explain log pay by country, job, experience and languages, and score held-out respondents with the saved model."""
+    """Fit log pay to country, job, experience and languages; score held-out respondents with the saved model."""
     warehouse = Warehouse(spark, output)
     held_out = train_pay_model(Star.read(spark, data_dir), warehouse)
     model = LinearModel.load(warehouse)

@@ -11,17 +11,20 @@ from tallystar.functions.numbers import is_finite
 from tallystar.operators.frames import literal_frame, union_all
 from tallystar.questionnaire import (
     BRIDGE_NAMES,
+    BRIDGES,
     COUNT_COLUMNS,
     COUNTED_QUESTIONS,
     DIMENSION_NAMES,
+    DIMENSIONS,
     FACT_TABLE,
+    LINK_COLUMNS,
     MAX_PAY_USD,
 )
 from tallystar.runtime import materialize
 from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Warehouse
-from tallystar.star.catalog import LINK_COLUMNS, OPTION_KEY, open_catalog, options_by_bridge
-from tallystar.star.storage import BRIDGES, PARTITION_COLUMNS
+from tallystar.star.catalog import OPTION_KEY, open_catalog, options_by_bridge
+from tallystar.star.storage import PARTITION_COLUMNS, dimension_rows
 from tallystar.star.stored import Star, current_respondents, respondent_ids
 
 BAD_LINK_TABLE = "QuarantinedLink"
@@ -71,7 +74,8 @@ def integrity_checks(star: Star) -> DataFrame:
         .selectExpr("bridge", "stack(2, 'repeated_key', n, n - links, 'orphan_response', n, if(known, 0L, n))")
     )
     options = (
-        star.links.groupBy(*OPTION_KEY)
+        star.links.where(F.col("bridge").isin(*BRIDGE_NAMES))
+        .groupBy(*OPTION_KEY)
         .count()
         .join(options_by_bridge(star.options), OPTION_KEY, "left")
         .selectExpr("bridge", "'dangling_option'", "count", "if(option_name IS NULL, count, 0L)")
@@ -144,6 +148,7 @@ def repair(star: Star, target: Warehouse) -> DataFrame:
     tables = {
         FACT_TABLE: current_respondents(star.fact, *other_columns).selectExpr(*star.fact.columns),
         BRIDGES: links.where("kept_row_no IS NOT NULL").select(*LINK_COLUMNS),
+        DIMENSIONS: dimension_rows(star.options),
         BAD_LINK_TABLE: orphans.unionByName(dangling),
     }
     with target.load() as load:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tallystar.operators.frames import spread
 from tallystar.operators.graphs import follow_chains
 from tallystar.operators.joins import broadcast_if_small
+from tallystar.questionnaire import LINK_COLUMNS
 from tallystar.runtime import materialize
 from tallystar.sources.tables import Tables
-from tallystar.star.catalog import LINK_COLUMNS
 from tallystar.star.cleaning import Rates, accept
 from tallystar.star.items import list_items, unknown_items
 

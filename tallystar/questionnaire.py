@@ -115,6 +115,11 @@ UNUSED_ANSWERS = (
     "job_sat",
 )
 
+# The 14 bridges are stored as one stacked table, and so are the 12 dimensions.
+BRIDGES = "Bridges"
+DIMENSIONS = "Dimensions"
+LINK_COLUMNS = ("bridge", "response_id", "option_id")
+
 # The fact table and its columns, in their stored order.
 FACT_TABLE = "Respondent"
 FACT_COLUMNS = (

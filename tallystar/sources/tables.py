@@ -7,13 +7,18 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.operators.frames import require_columns
+from tallystar.questionnaire import BRIDGES, DIMENSIONS, FACT_TABLE, LINK_COLUMNS
+from tallystar.sources.warehouse import Warehouse
 
 RATE_COLUMNS = ("code", "rate")
 OPTION_COLUMNS = ("dimension", "option_id", "option_name")
 
 
 class Tables:
-    """The tables in one folder, each a Parquet file or folder called ``<table>.parquet``, opened on first use."""
+    """The tables in one folder, each a Parquet file or folder called ``<table>.parquet``, opened on first use.
+
+    If the folder is a warehouse, its published star stands in for the stored respondents, bridges and options.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -32,6 +37,8 @@ class Tables:
     @cached_property
     def options(self) -> DataFrame:
         """The options of all dimensions, stacked."""
+        if DIMENSIONS in self._published:
+            return self._warehouse.read(DIMENSIONS).selectExpr("dimension", "id AS option_id", "name AS option_name")
         return self._read("answer_options", *OPTION_COLUMNS)
 
     @cached_property
@@ -51,13 +58,29 @@ class Tables:
 
     @cached_property
     def stored_respondents(self) -> DataFrame:
-        """The fact table as append-only loads left it."""
-        return self._read("stored_respondents", "row_no", "response_id", "survey_year")
+        """The fact table as append-only loads left it. A fact that was loaded without a wave has wave 0."""
+        if FACT_TABLE not in self._published:
+            return self._read("stored_respondents", "row_no", "response_id", "survey_year")
+        fact = self._warehouse.read_with_load_no(FACT_TABLE)
+        # Rows of one load have no order, so a hash of their content gives them a repeatable one.
+        fallbacks = {"row_no": "shiftleft(load_no, 40) + shiftrightunsigned(xxhash64(*), 24)", "survey_year": "0"}
+        added = (f"{value} AS {name}" for name, value in fallbacks.items() if name not in fact.columns)
+        return fact.selectExpr(*added, "*").drop("load_no")
 
     @cached_property
     def stored_bridges(self) -> DataFrame:
         """The bridge tables as append-only loads left them, stacked."""
-        return self._read("stored_bridges", "bridge", "response_id", "option_id")
+        if BRIDGES in self._published:
+            return self._warehouse.read(BRIDGES).select(*LINK_COLUMNS)
+        return self._read("stored_bridges", *LINK_COLUMNS)
+
+    @cached_property
+    def _warehouse(self) -> Warehouse:
+        return Warehouse(self._spark, self._folder)
+
+    @cached_property
+    def _published(self) -> list[str]:
+        return self._warehouse.tables()
 
     def _read(self, table: str, *columns: str) -> DataFrame:
         return require_columns(self._spark.read.parquet(f"{self._folder}/{table}.parquet"), columns, table)

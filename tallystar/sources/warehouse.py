@@ -26,6 +26,10 @@ SAVE_MODES = ("append", "overwrite", "replace_partitions", "ignore", "error")
 _MARKERS = "_published"
 
 
+class MissingTable(LookupError):
+    """A table has not been published."""
+
+
 class TableExists(RuntimeError):
     """A write in mode ``error`` found its table already there."""
 
@@ -49,21 +53,30 @@ class Warehouse:
         """The number of folders that a reader of the table has to open."""
         return len(self._marker()["tables"].get(table, {}).get("folders", ()))
 
-    def read(self, table: str, or_empty: str | StructType | None = None) -> DataFrame:
+    def read(self, table: str, or_empty: str | None = None) -> DataFrame:
         """The table as published now; later loads do not change the returned frame.
 
         A table that does not exist is an error, unless ``or_empty`` gives a schema to stand in for it.
         """
+        try:
+            return self.read_with_load_no(table).drop("load_no")
+        except MissingTable:
+            if or_empty is None:
+                raise
+            return literal_frame(self.spark, [], or_empty)
+
+    def read_with_load_no(self, table: str) -> DataFrame:
+        """The table with ``load_no``, which is greater for rows of later loads."""
         entry = self._marker()["tables"].get(table)
-        if not entry and or_empty is None:
-            raise LookupError(f"no table {table} has been published in {self.root}")
         if not entry:
-            return literal_frame(self.spark, [], or_empty)
+            raise MissingTable(f"no table {table} has been published in {self.root}")
         schema = StructType.fromJson(entry["schema"])
         base = f"{self.root}/{table}"
         folders = (f"{base}/{folder}" for folder in entry["folders"])
-        stored = self.spark.read.schema(schema).option("basePath", base).parquet(*folders)
-        return stored.selectExpr(*(f"`{name}`" for name in schema.names))
+        reader = self.spark.read.schema(StructType([*schema]).add("write_id", "string")).option("basePath", base)
+        return reader.parquet(*folders).selectExpr(
+            *(f"`{name}`" for name in schema.names), "bigint(split_part(write_id, '-', 1)) AS load_no"
+        )
 
     @contextmanager
     def load(self, name: str | None = None) -> Iterator[Load]:

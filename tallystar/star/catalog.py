@@ -18,12 +18,11 @@ from tallystar.functions.cells import items
 from tallystar.functions.planning import constant_array
 from tallystar.operators.frames import TooManyRows, collect_bounded, literal_frame
 from tallystar.operators.joins import broadcast_if_small
-from tallystar.questionnaire import LIST_QUESTIONS, ListQuestion
+from tallystar.questionnaire import LINK_COLUMNS, LIST_QUESTIONS, ListQuestion
 from tallystar.star.items import list_items
 
 MAX_SLOTS = 4096
 
-LINK_COLUMNS = ("bridge", "response_id", "option_id")
 OPTION_KEY = ["bridge", "option_id"]
 
 

@@ -6,12 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.questionnaire import LIST_COLUMNS
+from tallystar.questionnaire import BRIDGES, LIST_COLUMNS
 from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Load, Warehouse
 from tallystar.star.catalog import Catalog, open_catalog
 from tallystar.star.cleaning import VERDICT_INPUTS, Rates, accept
-from tallystar.star.storage import BRIDGES, LINK_SCHEMA, unstored_links
+from tallystar.star.storage import LINK_SCHEMA, unstored_links
 from tallystar.streaming.runner import drain, replay
 
 

@@ -149,6 +149,7 @@ def stream_option_pay(spark: SparkSession, data_dir: str, output: str | None = N
     """Stream the responses into the pay-per-option report, and return its final content."""
     tables = Tables(spark, data_dir)
     warehouse = Warehouse(spark, output)
-    run = partial(track_option_pay, warehouse=warehouse, rates=Rates(tables.rates), catalog=open_catalog(tables.options))
+    rates, catalog = Rates(tables.rates), open_catalog(tables.options)
+    run = partial(track_option_pay, warehouse=warehouse, rates=rates, catalog=catalog)
     replay(tables.responses.select(*VERDICT_INPUTS, *LIST_COLUMNS), run)
     return current_option_pay(warehouse)

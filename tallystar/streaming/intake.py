@@ -2,33 +2,37 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.plans.loading.exports import set_aside
-from tallystar.questionnaire import FACT_TABLE
+from tallystar.questionnaire import BRIDGES, DIMENSIONS, FACT_TABLE
 from tallystar.runtime import new_folder
 from tallystar.sources.exports import EXPORT_PREFIX
 from tallystar.sources.landing import LandedExports, landing_stream, restore_exports
 from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Load, Warehouse
-from tallystar.star.catalog import Catalog, open_catalog
+from tallystar.star.catalog import open_catalog
 from tallystar.star.cleaning import Rates, accept
-from tallystar.star.storage import BRIDGES, PARTITION_COLUMNS, fact_and_bridges
+from tallystar.star.dimensions import unstored_dimension_rows
+from tallystar.star.storage import PARTITION_COLUMNS, dimension_rows, fact_and_bridges
 from tallystar.streaming.runner import drain
 
 LOADED_TABLE = "LoadedExport"
 
 
 def take_in_exports(
-    landing: str, warehouse: Warehouse, rates: Rates, catalog: Catalog, prefix: str = EXPORT_PREFIX
+    landing: str, warehouse: Warehouse, rates: Rates, options: DataFrame, prefix: str = EXPORT_PREFIX
 ) -> None:
     """Load the exports that have landed since the last run. Fact rows and links carry their ``object_key``."""
 
     def write(load: Load, lines: DataFrame) -> None:
         exports = LandedExports(lines)
         tables = {
-            **fact_and_bridges(accept(exports.records(), rates), catalog, "object_key"),
+            **fact_and_bridges(accept(exports.records(), rates), open_catalog(options), "object_key"),
+            DIMENSIONS: unstored_dimension_rows(warehouse, dimension_rows(options)),
             **set_aside(exports),
             LOADED_TABLE: exports.records().groupBy("object_key").agg(F.count("*").alias("records")),
         }
@@ -60,10 +64,10 @@ def daily_file_intake(spark: SparkSession, data_dir: str, output: str | None = N
     tables = Tables(spark, data_dir)
     warehouse = Warehouse(spark, output)
     landing = new_folder(spark, "landing")
-    rates, catalog = Rates(tables.rates), open_catalog(tables.options)
+    run = partial(take_in_exports, landing, warehouse, Rates(tables.rates), tables.options)
     on_first_day = F.xxhash64("object_key") < 0
     for lands_today in (on_first_day, ~on_first_day):
         restore_exports(tables.export_lines.where(lands_today), landing)
-        take_in_exports(landing, warehouse, rates, catalog)
-    take_in_exports(landing, warehouse, rates, catalog)
+        run()
+    run()
     return stored_per_export(warehouse)
