@@ -68,12 +68,6 @@ def as_digits(bitset: str, width: int) -> Column:
     return F.expr(f"left(concat({digits}), {width})")
 
 
-def as_flags(bitset: str, width: int) -> Column:
-    """An ``array<double>`` with 1 at each member's slot and 0 elsewhere."""
-    flags = _array(f"getbit({bitset}[{slot // 64}], {slot % 64})" for slot in range(max(width, 1)))
-    return flags.cast("array<double>")
-
-
 def explode_members(frame: DataFrame, bitset: str, width: int) -> DataFrame:
     """Replace the set by one row per member, in a column ``slot``. Works a byte at a time, in generated code."""
     byte_value = F.expr(f"int(shiftright({bitset}[shiftright(_byte, 3)], (_byte & 7) * 8) & 255)")

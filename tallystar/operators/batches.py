@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
 from pyspark import cloudpickle
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 import tallystar
@@ -27,6 +28,12 @@ def bit_matrix(bitsets: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return np.unpackbits(octets, axis=1, count=width, bitorder="little")
 
 
+def sparse_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(offsets, columns)`` of the non-zero cells: those of row ``n`` are ``columns[offsets[n] : offsets[n + 1]]``."""
+    rows, columns = np.nonzero(matrix)
+    return np.searchsorted(rows, np.arange(len(matrix) + 1)).astype(np.int32), columns.astype(np.int32)
+
+
 def list_column(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as an array column."""
     rows, width = matrix.shape
@@ -34,10 +41,11 @@ def list_column(matrix: np.ndarray) -> pa.ListArray:
 
 
 def map_batches(
-    frame: DataFrame, kernel: Callable[[pa.RecordBatch], Sequence], schema: str, keep: Sequence[str] = ()
+    frame: DataFrame, kernel: Callable[[pa.RecordBatch], Sequence], schema: str | StructType, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Turn each Arrow batch into its columns ``keep`` and the columns of ``schema``, which ``kernel`` returns."""
-    spark_schema = StructType([*(frame.schema[name] for name in keep), *StructType.fromDDL(schema)])
+    added = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    spark_schema = StructType([*(frame.schema[name] for name in keep), *added])
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,6 +56,25 @@ def map_batches(
     return frame.mapInArrow(run, spark_schema)
 
 
+def with_sparse_vectors(frame: DataFrame, bitsets: str, width: int, name: str) -> DataFrame:
+    """Add a column of bit sets once more, as the sparse 0/1 vectors that MLlib learns from."""
+    size = max(width, 1)
+    fields = list(to_arrow_type(VectorUDT()))
+
+    def vectors(batch: pa.RecordBatch) -> list[pa.Array]:
+        offsets, slots = sparse_rows(bit_matrix(batch[bitsets], width))
+        parts = {
+            "type": pa.repeat(0, batch.num_rows),
+            "size": pa.repeat(size, batch.num_rows),
+            "indices": pa.ListArray.from_arrays(offsets, slots),
+            "values": pa.ListArray.from_arrays(offsets, np.ones(len(slots))),
+        }
+        return [pa.StructArray.from_arrays([parts[field.name].cast(field.type) for field in fields], fields=fields)]
+
+    schema = StructType().add(name, VectorUDT(), metadata={"ml_attr": {"num_attrs": size}})
+    return map_batches(frame, vectors, schema, keep=frame.columns)
+
+
 def sum_over_tasks(frame: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], ArrayLike]) -> DataFrame:
     """Add up the equally shaped arrays that ``task`` makes of each partition, as rows ``(cell, total)``.
 

@@ -7,10 +7,11 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallystar.runtime import materialize
+from tallystar.runtime import cores, materialize
 
 
 class TooManyRows(ValueError):
@@ -53,8 +54,8 @@ def stack_columns(frame: DataFrame, keep: Sequence[str], columns: Sequence[str],
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. A large scan is returned as it is."""
-    return scan.repartition(_cores(scan)) if _leaves_cores_idle(scan) else scan
+    """Give every core a share of a small scan that would run in a few tasks. A large scan is returned as it is."""
+    return scan.repartition(cores(scan.sparkSession)) if _leaves_cores_idle(scan) else scan
 
 
 def materialize_spread(frame: DataFrame, key: str) -> DataFrame:
@@ -64,13 +65,14 @@ def materialize_spread(frame: DataFrame, key: str) -> DataFrame:
     """
     stored = materialize(frame)
     if _leaves_cores_idle(stored):
-        return materialize(stored.repartition(_cores(stored), key).sortWithinPartitions(key))
+        return materialize(stored.repartition(cores(frame.sparkSession), key).sortWithinPartitions(key))
     return stored
 
 
-def _cores(frame: DataFrame) -> int:
-    return frame.sparkSession.sparkContext.defaultParallelism
-
-
 def _leaves_cores_idle(frame: DataFrame) -> bool:
-    return 2 * frame.select().rdd.getNumPartitions() <= _cores(frame)
+    available = cores(frame.sparkSession)
+    tasks = frame.select().rdd.getNumPartitions()
+    if available < 2 * tasks <= 2 * available:
+        # Spark cuts a small file into one split per core, but only a split in which a row group starts has rows.
+        tasks = len(frame.select(F.spark_partition_id()).distinct().take(available))
+    return 2 * tasks <= available

@@ -6,18 +6,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, StructField, TimestampNTZType
 
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 64 * 1024 * 1024
 
+_FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampNTZType)
+
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure ``table`` in rows and bytes, reading no further than the limit.
+    """Measure ``table`` in rows and bytes. This runs its plan, so pass a stored or materialized table."""
+    row_bytes = " + ".join(map(_cell_bytes, table.schema))
+    rows, size = table.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
+    return rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES
 
-    This runs the table's plan, so pass a stored or materialized table.
-    """
-    sizes = table.selectExpr("octet_length(to_json(struct(*)))").limit(BROADCAST_ROWS + 1).toArrow().column(0)
-    return len(sizes) <= BROADCAST_ROWS and sizes.to_numpy().sum() <= BROADCAST_BYTES
+
+def _cell_bytes(field: StructField) -> str:
+    if isinstance(field.dataType, _FIXED_WIDTH_TYPES):
+        return "8L"
+    return f"8L + coalesce(octet_length(string(`{field.name}`)), 0)"
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -17,12 +17,11 @@ MAX_ROWS_IN_WINDOW = 10_000
 def newest(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest in ``order``. Rows that tie must be copies.
 
-    Each task passes on one row per key, so a hot key never gathers. Select the needed columns first:
-    all that ``frame`` has travel through the shuffle.
+    Spark applies the limit of one row per key before the shuffle as well, so a hot key never gathers in a task.
+    A semi or anti join on the result would be pushed below that limit; use an inner or outer join instead.
     """
-    others = ", ".join(f"`{column}`" for column in frame.columns if column != key)
-    row = F.expr(f"max_by(struct({others}), ({', '.join(order)})) AS _row")
-    return frame.groupBy(key).agg(row).selectExpr(key, "_row.*")
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*map(F.desc, order)))
+    return frame.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
 def change_history(

@@ -14,7 +14,7 @@ from tallystar.runtime import materialize
 from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Warehouse
 from tallystar.star.cleaning import Rates, with_written_pay
-from tallystar.star.stored import current_respondents
+from tallystar.star.stored import current_rows
 
 DAILY_RATE_TABLE = "DailyRate"
 BAD_PAYLOAD_TABLE = "QuarantinedPayload"
@@ -86,9 +86,8 @@ def revalue(fact: DataFrame, rates: Rates) -> DataFrame:
     """The current fact rows with ``old_usd``, ``new_usd`` and an ``outcome``; restated rows carry the new pay."""
     outcome = f"""CASE WHEN new_usd IS NULL THEN 'unconvertible' WHEN new_usd > {MAX_PAY_USD} THEN 'over_bound'
                        WHEN abs(new_usd - old_usd) < 0.005D THEN 'same' ELSE 'restated' END"""
-    current = current_respondents(fact, *(column for column in fact.columns if column != "response_id"))
     return (
-        rates.convert(current.withColumnRenamed("comp_total_usd", "old_usd"))
+        rates.convert(current_rows(fact).withColumnRenamed("comp_total_usd", "old_usd"))
         .withColumnRenamed("comp_total_usd", "new_usd")
         .withColumn("outcome", F.expr(outcome))
         .withColumn("comp_total_usd", F.expr("if(outcome = 'restated', new_usd, old_usd)"))

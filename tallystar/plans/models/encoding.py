@@ -17,7 +17,7 @@ from tallystar.operators.batches import bit_matrix
 from tallystar.operators.frames import collect_bounded, materialize_spread, stack_columns
 from tallystar.operators.least_squares import FeatureRows
 from tallystar.questionnaire import COUNT_COLUMNS, LIST_QUESTIONS
-from tallystar.star.catalog import Option, SlotCatalog
+from tallystar.star.catalog import Option, SmallCatalog
 from tallystar.star.stored import Star, paid_respondents
 
 FOLDS = 5
@@ -54,7 +54,7 @@ def is_test() -> Column:
     return fold() == 0
 
 
-def pay_examples(star: Star, catalog: SlotCatalog, *answers: str) -> DataFrame:
+def pay_examples(star: Star, catalog: SmallCatalog, *answers: str) -> DataFrame:
     """The paid respondents with the given answers, ``choices``, ``log_pay`` and ``is_test``, materialized."""
     examples = star.with_choices(catalog, paid_respondents(star.fact, *answers), keep_all=True)
     examples = examples.withColumns({"log_pay": F.log("pay"), "is_test": is_test()}).drop("pay")
@@ -91,7 +91,7 @@ class Encoding:
         examples: DataFrame,
         labels: Sequence[str],
         numbers: Sequence[str],
-        catalog: SlotCatalog,
+        catalog: SmallCatalog,
         most_common: int | None = None,
     ) -> Encoding:
         """Learn the values of the labels: all of them, or only the ``most_common`` across the labels."""
@@ -126,11 +126,11 @@ class Encoding:
     def width(self) -> int:
         return sum(map(len, self.labels.values())) + 2 * len(self.numbers) + len(self.options)
 
-    def catalog(self, spark: SparkSession) -> SlotCatalog:
+    def catalog(self, spark: SparkSession) -> SmallCatalog:
         """The catalog as it was in training. ``choices`` must be packed with it, whatever was added since."""
         bridges = {option.bridge for option in self.options}
         questions = [question for question in LIST_QUESTIONS if question.bridge in bridges]
-        return SlotCatalog(spark, self.options, questions)
+        return SmallCatalog(spark, self.options, questions)
 
     def inputs(self) -> list[Column | str]:
         """The columns that :meth:`rows` reads."""

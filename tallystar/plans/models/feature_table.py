@@ -11,7 +11,7 @@ from tallystar.operators.joins import lookup
 from tallystar.plans.models.encoding import pay_examples
 from tallystar.runtime import materialize
 from tallystar.sources.warehouse import Warehouse
-from tallystar.star.catalog import SlotCatalog
+from tallystar.star.catalog import SmallCatalog
 from tallystar.star.cleaning import YEAR_COLUMNS
 from tallystar.star.stored import Star
 
@@ -28,7 +28,7 @@ def export_features(star: Star, warehouse: Warehouse, prior_weight: int = 10) ->
     All statistics come from training respondents only. ``country_level`` is the country's mean log pay, shrunk
     towards the overall mean as if by ``prior_weight`` more respondents, and never uses the row's own pay.
     """
-    catalog = SlotCatalog.of(star.options)
+    catalog = SmallCatalog.of(star.options)
     # As a struct the country joins also where it is null.
     examples = pay_examples(star, catalog, "country", *YEAR_COLUMNS).withColumn("origin", F.struct("country"))
     training = examples.where("NOT is_test")

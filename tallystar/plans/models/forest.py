@@ -26,7 +26,7 @@ from tallystar.plans.models.ridge import SCORE_SCHEMA, LinearModel, pay_problem
 from tallystar.questionnaire import LIST_COLUMNS, LIST_QUESTIONS
 from tallystar.runtime import materialize
 from tallystar.sources.warehouse import Warehouse
-from tallystar.star.catalog import SlotCatalog
+from tallystar.star.catalog import SmallCatalog
 from tallystar.star.cleaning import YEAR_COLUMNS
 from tallystar.star.stored import Star
 
@@ -49,7 +49,7 @@ _ANSWER_OF = {
 }
 
 
-def additive_model(training: DataFrame, catalog: SlotCatalog) -> LinearModel | None:
+def additive_model(training: DataFrame, catalog: SmallCatalog) -> LinearModel | None:
     """A linear model of log pay from all answers, or None without training rows."""
     encoding = Encoding.fit(training, ALL_LABELS, ALL_NUMBERS, catalog, most_common=COMMON_LABEL_VALUES)
     problem = pay_problem(training, encoding)
@@ -81,7 +81,7 @@ class ForestModel:
     folder: str
 
     @staticmethod
-    def train(training: DataFrame, catalog: SlotCatalog, warehouse: Warehouse, trees: int = 16, depth: int = 6) -> None:
+    def train(training: DataFrame, catalog: SmallCatalog, warehouse: Warehouse, trees: int = 16, depth: int = 6) -> None:
         """Fit and save both parts, unless there are no training rows. The trees grow together, a pass per level."""
         additive = additive_model(training, catalog)
         if additive is None:
@@ -149,7 +149,7 @@ class ForestModel:
 
 def _trained(star: Star, warehouse: Warehouse) -> tuple[ForestModel | None, DataFrame]:
     """The model as reloaded after training, and all examples."""
-    catalog = SlotCatalog.of(star.options)
+    catalog = SmallCatalog.of(star.options)
     examples = pay_examples(star, catalog, *ALL_LABELS, *ALL_NUMBERS)
     ForestModel.train(examples.where("NOT is_test"), catalog, warehouse)
     return ForestModel.load(warehouse), examples

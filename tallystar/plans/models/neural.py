@@ -15,7 +15,7 @@ from tallystar.plans.models.encoding import ALL_LABELS, ALL_NUMBERS, FEATURE_SCH
 from tallystar.plans.models.forest import additive_model
 from tallystar.questionnaire import MAX_PAY_USD
 from tallystar.sources.warehouse import Warehouse
-from tallystar.star.catalog import SlotCatalog
+from tallystar.star.catalog import SmallCatalog
 from tallystar.star.stored import Star, current_respondents
 
 NETWORK_TABLE = "PayNetwork"
@@ -33,7 +33,7 @@ class NeuralModel:
 
     @classmethod
     def train(
-        cls, training: DataFrame, catalog: SlotCatalog, hidden: int = 32, epochs: int = 6, learning_rate: float = 0.003
+        cls, training: DataFrame, catalog: SmallCatalog, hidden: int = 32, epochs: int = 6, learning_rate: float = 0.003
     ) -> NeuralModel | None:
         """Fit a network, starting from the additive model so that few epochs suffice. None without training rows."""
         additive = additive_model(training, catalog)
@@ -70,7 +70,7 @@ def pay_neural_model(spark: SparkSession, data_dir: str, output: str | None = No
     ``log_pay`` is null for respondents without usable pay. They and those with ``is_test`` did not train it.
     """
     star = Star.read(spark, data_dir)
-    catalog = SlotCatalog.of(star.options)
+    catalog = SmallCatalog.of(star.options)
     log_pay = F.expr(f"if(comp_total_usd <= {MAX_PAY_USD}, ln(comp_total_usd), NULL) AS log_pay")
     everyone = current_respondents(star.fact, *ALL_LABELS, *ALL_NUMBERS, log_pay).withColumn("is_test", is_test())
     examples = materialize_spread(star.with_choices(catalog, everyone, keep_all=True), "response_id")

@@ -2,51 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions import bitsets
 from tallystar.functions.cells import answer, is_answered
 from tallystar.functions.planning import constant_array
-from tallystar.operators.frames import literal_frame, materialize_spread
+from tallystar.operators.batches import with_sparse_vectors
+from tallystar.operators.frames import collect_bounded, literal_frame, materialize_spread
 from tallystar.operators.neighbours import nearest_in_group
 from tallystar.plans.models.encoding import is_test
 from tallystar.runtime import materialize
 from tallystar.sources.warehouse import Warehouse
-from tallystar.star.catalog import OPTION_KEY, SlotCatalog
+from tallystar.star.catalog import OPTION_KEY, SmallCatalog
 from tallystar.star.stored import Star, current_respondents
+from tallystar.star.tallies import tally_options
 
 SEGMENT_TABLE = "Segment"
 SEGMENT_OPTION_TABLE = "SegmentOption"
 
-
-def _with_vectors(sets: DataFrame, catalog: SlotCatalog) -> DataFrame:
-    """Add ``choices`` as sparse 0/1 vectors called ``features``, and materialize."""
-    size = {"ml_attr": {"num_attrs": max(catalog.width, 1)}}
-    dense = sets.select("*", array_to_vector(bitsets.as_flags("choices", catalog.width)).alias("flags", metadata=size))
-    sparse = VectorAssembler(inputCols=["flags"], outputCol="features").transform(dense).drop("flags")
-    return materialize_spread(sparse, "response_id")
+# The classifier holds one row of weights per role.
+MAX_ROLES = 10_000
 
 
 def predict_roles(star: Star) -> DataFrame:
     """The role that naive Bayes reads from the choices of each held-out or unlabelled respondent."""
-    catalog = SlotCatalog.of(star.options)
-    sets = star.with_choices(catalog, current_respondents(star.fact, answer("dev_type")), keep_all=True)
-    examples = _with_vectors(sets, catalog)
+    catalog = SmallCatalog.of(star.options)
+    everyone = current_respondents(star.fact, answer("dev_type"))
+    sets = materialize(star.with_choices(catalog, everyone, keep_all=True))
     trains = F.col("dev_type").isNotNull() & ~is_test()
-    if examples.where(trains).isEmpty():
+    known = collect_bounded(sets.where(trains).select("dev_type").distinct(), MAX_ROLES, "roles")
+    if not known:
         return literal_frame(sets.sparkSession, [], "response_id bigint, dev_type string, predicted_dev_type string")
-    steps = [StringIndexer(inputCol="dev_type", outputCol="label"), NaiveBayes(modelType="bernoulli")]
-    roles, classifier = Pipeline(stages=steps).fit(examples.where(trains)).stages
-    role = constant_array(roles.labels, "string")[F.col("prediction").cast("int")]
-    return classifier.transform(examples.where(~trains)).select(
-        "response_id", "dev_type", role.alias("predicted_dev_type")
+
+    roles = constant_array(sorted(row.dev_type for row in known), "string")
+    training, others = (
+        with_sparse_vectors(sets.where(side), "choices", catalog.width, "features") for side in (trains, ~trains)
+    )
+    model = NaiveBayes(modelType="bernoulli").fit(
+        training.withColumn("label", F.array_position(roles, F.col("dev_type")) - 1)
     )
+    predicted = roles[F.col("prediction").cast("int")]
+    return model.transform(others).select("response_id", "dev_type", predicted.alias("predicted_dev_type"))
 
 
 def dev_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,20 +53,26 @@ def dev_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_respondents(star: Star, warehouse: Warehouse, segments: int = 12, max_steps: int = 15) -> DataFrame:
-    """Cluster respondents by their choices with k-means, and store each segment's size and option shares."""
-    catalog = SlotCatalog.of(star.options)
-    examples = _with_vectors(star.with_choices(catalog), catalog)
-    if examples.isEmpty():
-        assigned = examples.withColumn("segment", F.lit(0))
+    """Cluster respondents by their choices with k-means, and store each segment's size and option shares.
+
+    The first centres are random respondents. Spark's default favours distant points, which here are the few
+    people who tick nearly everything, and would spend most segments on one of them each.
+    """
+    catalog = SmallCatalog.of(star.options)
+    sets = materialize_spread(star.with_choices(catalog), "response_id")
+    if sets.isEmpty():
+        assigned = sets.withColumn("segment", F.lit(0))
     else:
-        model = KMeans(k=segments, maxIter=max_steps, seed=0, solver="row", predictionCol="segment").fit(examples)
-        assigned = model.transform(examples)
-    assigned = materialize(assigned.drop("features"))
+        examples = materialize(with_sparse_vectors(sets, "choices", catalog.width, "features"))
+        means = KMeans(k=segments, initMode="random", maxIter=max_steps, seed=0, solver="row", predictionCol="segment")
+        assigned = materialize(means.fit(examples).transform(examples).drop("features"))
 
     sizes = assigned.groupBy("segment").agg(F.count("*").alias("respondents"))
-    users = catalog.unpack(assigned).groupBy("segment", *OPTION_KEY).agg(F.count("*").alias("users"))
-    shares = catalog.with_names(users.join(F.broadcast(sizes), "segment")).selectExpr(
-        "segment", *OPTION_KEY, "option_name", "users", "users / respondents AS share"
+    shares = (
+        tally_options(catalog, assigned, ["segment"])
+        .withColumnRenamed("respondents", "users")
+        .join(sizes, "segment")
+        .selectExpr("segment", *OPTION_KEY, "option_name", "users", "users / respondents AS share")
     )
     with warehouse.load() as load:
         load.write_all({SEGMENT_TABLE: sizes, SEGMENT_OPTION_TABLE: shares}, "overwrite")
@@ -80,16 +84,16 @@ def respondent_segments(spark: SparkSession, data_dir: str, output: str | None =
     return segment_respondents(Star.read(spark, data_dir), Warehouse(spark, output))
 
 
-def find_peers(star: Star, peers: int = 5, min_choices: int = 5, **search: float) -> DataFrame:
-    """Each respondent's most similar compatriots, and their pay. ``search`` goes to :func:`nearest_in_group`."""
-    catalog = SlotCatalog.of(star.options)
+def find_peers(star: Star, peers: int = 5, min_choices: int = 5) -> DataFrame:
+    """Each respondent's most similar compatriots by Jaccard similarity of their choices, and those peers' pay."""
+    catalog = SmallCatalog.of(star.options)
     located = current_respondents(star.fact, "country", "comp_total_usd").where(is_answered("country"))
     members = (
         star.with_choices(catalog, located)
         .where(catalog.count() >= min_choices)
         .selectExpr("country AS group", "response_id AS id", "choices AS bits", "comp_total_usd AS payload")
     )
-    found = nearest_in_group(materialize_spread(members, "id"), catalog.width, peers, **search)
+    found = nearest_in_group(materialize_spread(members, "id"), catalog.width, peers)
     return found.toDF("response_id", "peer_id", "similarity", "peer_pay")
 
 

@@ -19,11 +19,11 @@ from tallystar.operators.frames import materialize_spread
 from tallystar.operators.itemsets import co_occurrence
 from tallystar.plans.models.encoding import FOLDS, is_test
 from tallystar.questionnaire import LANGUAGES
-from tallystar.star.catalog import SlotCatalog
+from tallystar.star.catalog import SmallCatalog
 from tallystar.star.stored import Star
 
 
-def hold_out_one(sets: DataFrame, catalog: SlotCatalog, bridge: str) -> DataFrame:
+def hold_out_one(sets: DataFrame, catalog: SmallCatalog, bridge: str) -> DataFrame:
     """Hide one choice of each test respondent with several in the bridge, so that suggestions can be scored."""
     chosen = F.filter(constant_array(catalog.slots(bridge), "int"), lambda slot: bitsets.contains("choices", slot))
     place = F.pmod(F.expr(f"response_id DIV {FOLDS}"), catalog.count(bridge))
@@ -35,7 +35,7 @@ def hold_out_one(sets: DataFrame, catalog: SlotCatalog, bridge: str) -> DataFram
     )
 
 
-def recommend(sets: DataFrame, catalog: SlotCatalog, bridge: str, places: int = 5, penalty: float = 500.0) -> DataFrame:
+def recommend(sets: DataFrame, catalog: SmallCatalog, bridge: str, places: int = 5, penalty: float = 500.0) -> DataFrame:
     """Rows ``(response_id, place, option_id)``: the likeliest options of a bridge that each respondent lacks."""
     sets = materialize_spread(sets.select("response_id", "choices"), "response_id")
     width, slots = catalog.width, catalog.slots(bridge)
@@ -62,5 +62,5 @@ def recommend(sets: DataFrame, catalog: SlotCatalog, bridge: str, places: int =
 def option_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest five languages to every respondent, with one language of each test respondent held out."""
     star = Star.read(spark, data_dir)
-    catalog = SlotCatalog.of(star.options)
+    catalog = SmallCatalog.of(star.options)
     return recommend(hold_out_one(star.with_choices(catalog), catalog, LANGUAGES.bridge), catalog, LANGUAGES.bridge)

@@ -15,7 +15,7 @@ from tallystar.operators.least_squares import FeatureRows, Fit, RidgeProblem
 from tallystar.plans.models.encoding import FEATURE_SCHEMA, FOLDS, MAX_FEATURES, Encoding, Feature, fold, pay_examples
 from tallystar.questionnaire import LANGUAGES
 from tallystar.sources.warehouse import Load, Warehouse
-from tallystar.star.catalog import SlotCatalog
+from tallystar.star.catalog import SmallCatalog
 from tallystar.star.stored import Star
 
 LABELS = ("country", "dev_type", "ed_level", "employment", "org_size")
@@ -82,7 +82,7 @@ def pay_problem(examples: DataFrame, encoding: Encoding, folded: bool = False, t
 
 def train_pay_model(star: Star, warehouse: Warehouse, penalty: float = 1.0) -> DataFrame:
     """Fit and save the model, unless nobody trains it. Returns the held-out examples."""
-    catalog = SlotCatalog.of(star.options, [LANGUAGES])
+    catalog = SmallCatalog.of(star.options, [LANGUAGES])
     examples = pay_examples(star, catalog, *LABELS, *NUMBERS)
     training = examples.where("NOT is_test")
     encoding = Encoding.fit(training, LABELS, NUMBERS, catalog)
@@ -107,7 +107,7 @@ def select_penalty(star: Star, warehouse: Warehouse, penalties: Sequence[float]
     One encoding serves every fold: a value that only the held-out fold has gets the coefficient 0, just as if
     it had no indicator.
     """
-    catalog = SlotCatalog.of(star.options, [LANGUAGES])
+    catalog = SmallCatalog.of(star.options, [LANGUAGES])
     examples = pay_examples(star, catalog, *LABELS, *NUMBERS)
     encoding = Encoding.fit(examples, LABELS, NUMBERS, catalog)
     problem = pay_problem(examples, encoding, folded=True)

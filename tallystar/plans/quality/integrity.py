@@ -25,7 +25,7 @@ from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Warehouse
 from tallystar.star.catalog import OPTION_KEY, open_catalog, options_by_bridge
 from tallystar.star.storage import PARTITION_COLUMNS, dimension_rows
-from tallystar.star.stored import Star, current_respondents, respondent_ids
+from tallystar.star.stored import Star, current_respondents, current_rows, respondent_ids
 
 BAD_LINK_TABLE = "QuarantinedLink"
 
@@ -144,9 +144,8 @@ def repair(star: Star, target: Warehouse) -> DataFrame:
     links = catalog.unpack(responses.where("choices IS NOT NULL"))
     orphans = links.where("kept_row_no IS NULL").selectExpr(*LINK_COLUMNS, "'orphan' AS reason")
     dangling = catalog.dangling(star.links).selectExpr(*LINK_COLUMNS, "'dangling' AS reason").distinct()
-    other_columns = (column for column in star.fact.columns if column != "response_id")
     tables = {
-        FACT_TABLE: current_respondents(star.fact, *other_columns).selectExpr(*star.fact.columns),
+        FACT_TABLE: current_rows(star.fact),
         BRIDGES: links.where("kept_row_no IS NOT NULL").select(*LINK_COLUMNS),
         DIMENSIONS: dimension_rows(star.options),
         BAD_LINK_TABLE: orphans.unionByName(dangling),

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.cells import label
+from tallystar.operators.frames import collect_bounded
 from tallystar.questionnaire import QUESTIONS
 from tallystar.runtime import materialize
 from tallystar.star.catalog import OPTION_KEY, Catalog, open_catalog
 from tallystar.star.stored import Star, current_respondents
-from tallystar.star.tallies import tally_options
+from tallystar.star.tallies import tally_bridges, tally_options
 
 # The count column of each stance towards AI in a workflow step, and the question that records it.
 STANCES = {
@@ -24,30 +25,34 @@ STANCES = {
 Options = Collection[tuple[str, int]]
 
 
-def _place_within(*keys: str):
+def _place_within(*keys: str) -> Column:
     return F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("respondents"), "option_id"))
 
 
 def country_favourites(star: Star, places: int = 5) -> DataFrame:
-    """Per country and bridge: the most chosen options, with their share there and worldwide."""
+    """Per country and bridge: the most chosen options, with their share there and worldwide.
+
+    A share is taken of those who chose anything in the bridge. Ties go to the lower option id.
+    """
     catalog = open_catalog(star.options)
-    sets = star.with_choices(catalog, current_respondents(star.fact, label("country")))
-    local = tally_options(catalog, sets, ["country"]).withColumn("place", _place_within("country", "bridge"))
-    # Each country's bridge total is counted once, on the row of its first place.
-    world = (
-        local.groupBy(*OPTION_KEY)
-        .agg(F.sum("respondents").alias("users"), F.expr("sum(if(place = 1, bridge_respondents, 0)) AS answered"))
-        .withColumn("world_share", F.col("users") / F.sum("answered").over(Window.partitionBy("bridge")))
-    )
-    return catalog.with_names(local.where(F.col("place") <= places).join(world, OPTION_KEY)).selectExpr(
-        "country",
-        "bridge",
-        "place",
-        "option_id",
-        "option_name",
-        "respondents",
-        "respondents / bridge_respondents AS share",
-        "world_share",
+    sets = materialize(star.with_choices(catalog, current_respondents(star.fact, label("country"))))
+    users, answered = tally_options(catalog, sets, ["country"]), tally_bridges(catalog, sets, ["country"])
+    return (
+        users.withColumn("place", _place_within("country", "bridge"))
+        .where(F.col("place") <= places)
+        .join(answered, ["country", "bridge"])
+        .join(users.groupBy(*OPTION_KEY).agg(F.sum("respondents").alias("world_users")), OPTION_KEY)
+        .join(answered.groupBy("bridge").agg(F.sum("bridge_respondents").alias("world_answered")), "bridge")
+        .selectExpr(
+            "country",
+            "bridge",
+            "place",
+            "option_id",
+            "option_name",
+            "respondents",
+            "respondents / bridge_respondents AS share",
+            "world_users / world_answered AS world_share",
+        )
     )
 
 
@@ -59,15 +64,14 @@ def top_options_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def adoption_by_year(star: Star) -> DataFrame:
     """Per wave and option, also unchosen ones: its share and rank in its bridge, beside those of the year before."""
     catalog = open_catalog(star.options)
-    sets = star.with_choices(catalog, current_respondents(star.fact, "survey_year"))
-    chosen = tally_options(catalog, sets, ["survey_year"])
+    sets = materialize(star.with_choices(catalog, current_respondents(star.fact, "survey_year")))
+    users = tally_options(catalog, sets, ["survey_year"]).drop("option_name")
     by_users = Window.partitionBy("survey_year", "bridge").orderBy(F.desc("respondents"))
     year_before = Window.partitionBy(*OPTION_KEY).orderBy(F.col("survey_year").cast("long")).rangeBetween(-1, -1)
     return (
-        chosen.select("survey_year", "bridge", "bridge_respondents")
-        .distinct()
+        tally_bridges(catalog, sets, ["survey_year"])
         .join(catalog.table, "bridge")
-        .join(chosen.drop("bridge_respondents"), ["survey_year", *OPTION_KEY], "left")
+        .join(users, ["survey_year", *OPTION_KEY], "left")
         .fillna(0, "respondents")
         .select(
             *OPTION_KEY,
@@ -99,7 +103,7 @@ def workflow_stances(star: Star) -> DataFrame:
         .groupBy("survey_year", "option_id")
         .agg(*map(F.expr, ["count(*) AS respondents", *only, "count_if(bit_count(stances) > 1) AS mixed"]))
         .withColumn("bridge", F.lit(STANCES["using_only"].bridge))
-        .transform(catalog.with_names)
+        .join(catalog.table, OPTION_KEY)
         .select("survey_year", "option_id", "option_name", "respondents", *STANCES, "mixed")
     )
 
@@ -122,30 +126,24 @@ def select_cohort(catalog: Catalog, sets: DataFrame, all_of: Options, any_of: Op
     )
 
 
-def mainstream_cohort(star: Star) -> DataFrame:
-    """Users of the top language, the top system and one of the top three databases, but not of the top cloud."""
+def mainstream_cohort(star: Star, databases: int = 3) -> DataFrame:
+    """Users of the top language, the top system and one of the top ``databases``, but not of the top cloud."""
     columns = ("language_worked", "op_sys_professional", "database_worked", "platform_worked")
     catalog = open_catalog(star.options, [QUESTIONS[column] for column in columns])
     sets = materialize(star.with_choices(catalog, current_respondents(star.fact, "country", "comp_total_usd")))
-    leaders = (
-        catalog.unpack(sets)
-        .groupBy(*OPTION_KEY)
-        .agg(F.count("*").alias("respondents"))
-        .withColumn("place", _place_within("bridge"))
-        .where("place <= 3")
-        .collect()
-    )
+    ranked = tally_options(catalog, sets, []).withColumn("place", _place_within("bridge"))
+    leaders = collect_bounded(ranked.where(F.col("place") <= databases), databases * len(columns), "leading options")
 
-    def top(column: str, places: int) -> list[tuple[str, int]]:
+    def top(column: str, places: int = 1) -> list[tuple[str, int]]:
         bridge = QUESTIONS[column].bridge
         return [(bridge, row.option_id) for row in leaders if row.bridge == bridge and row.place <= places]
 
     return select_cohort(
         catalog,
         sets,
-        all_of=top("language_worked", 1) + top("op_sys_professional", 1),
-        any_of=top("database_worked", 3),
-        none_of=top("platform_worked", 1),
+        all_of=top("language_worked") + top("op_sys_professional"),
+        any_of=top("database_worked", databases),
+        none_of=top("platform_worked"),
     )
 
 

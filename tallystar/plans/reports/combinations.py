@@ -9,7 +9,7 @@ from tallystar.functions.planning import constant_array
 from tallystar.operators.itemsets import frequent_sets, pair_counts
 from tallystar.questionnaire import QUESTIONS
 from tallystar.runtime import materialize
-from tallystar.star.catalog import SlotCatalog
+from tallystar.star.catalog import SmallCatalog
 from tallystar.star.stored import Star
 
 STACK_COLUMNS = ("language_worked", "database_worked", "platform_worked", "webframe_worked")
@@ -17,7 +17,7 @@ STACK_COLUMNS = ("language_worked", "database_worked", "platform_worked", "webfr
 
 def pair_statistics(star: Star) -> DataFrame:
     """Per two options that anyone chose together, within or across bridges: their count, lift and Jaccard index."""
-    catalog = SlotCatalog.of(star.options)
+    catalog = SmallCatalog.of(star.options)
     sets = materialize(star.with_choices(catalog).select("choices"))
 
     def side(name: str) -> DataFrame:
@@ -52,7 +52,7 @@ def common_stacks(star: Star, min_respondents: int = 5, one_in: int = 200, max_s
 
     Enough means at least ``min_respondents``, and at least one in every ``one_in`` who use any of them.
     """
-    catalog = SlotCatalog.of(star.options, [QUESTIONS[column] for column in STACK_COLUMNS])
+    catalog = SmallCatalog.of(star.options, [QUESTIONS[column] for column in STACK_COLUMNS])
     baskets = materialize(star.with_choices(catalog).select("choices"))
     total = baskets.count()
     min_count = max(min_respondents, (total + one_in - 1) // one_in)

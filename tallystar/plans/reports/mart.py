@@ -2,27 +2,41 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tallystar.operators.batches import bit_matrix, map_batches, sparse_rows
 from tallystar.questionnaire import ITEM_SEPARATOR
 from tallystar.runtime import new_folder
 from tallystar.sources.extracts import read_extract, write_extract
-from tallystar.star.catalog import SlotCatalog
+from tallystar.star.catalog import SmallCatalog
 from tallystar.star.stored import Star, current_respondents
 
 MART_COLUMNS = ("survey_year", "country", "dev_type", "comp_total_usd")
 
 
 def flatten(star: Star) -> DataFrame:
-    """One row per respondent, with the names of their choices listed under each multi-select question."""
-    catalog = SlotCatalog.of(star.options)
+    """One row per respondent, with the names of their choices, in id order, under each multi-select question."""
+    catalog = SmallCatalog.of(star.options)
+    names = pa.array([option.option_name for option in catalog.options], pa.string())
+    slots = [np.array(catalog.slots(question.bridge), int) for question in catalog.questions]
+
+    def spell_out(batch: pa.RecordBatch) -> list[pa.Array]:
+        chosen = bit_matrix(batch["choices"], len(names))
+        return [_joined_names(chosen[:, of_bridge], names.take(of_bridge)) for of_bridge in slots]
+
     sets = star.with_choices(catalog, current_respondents(star.fact, *MART_COLUMNS), keep_all=True)
-    lists = (
-        F.nullif(F.concat_ws(ITEM_SEPARATOR, catalog.chosen_names(question.bridge)), F.lit("")).alias(question.column)
-        for question in catalog.questions
-    )
-    return sets.select("response_id", *MART_COLUMNS, *lists)
+    schema = ", ".join(f"{question.column} string" for question in catalog.questions)
+    return map_batches(sets, spell_out, schema, keep=("response_id", *MART_COLUMNS))
+
+
+def _joined_names(chosen: np.ndarray, names: pa.Array) -> pa.Array:
+    """Per row of a 0/1 matrix: the names of its set columns as one list cell, or null if it has none."""
+    offsets, columns = sparse_rows(chosen)
+    lists = pa.ListArray.from_arrays(offsets, names.take(columns), mask=pa.array(np.diff(offsets) == 0))
+    return pc.binary_join(lists, ITEM_SEPARATOR)
 
 
 def respondent_wide_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.cells import is_answered
 from tallystar.operators.quantiles import exact_quantiles
+from tallystar.runtime import materialize
 from tallystar.star.catalog import OPTION_KEY, open_catalog
 from tallystar.star.stored import Star, paid_respondents
-from tallystar.star.tallies import tally_options
+from tallystar.star.tallies import tally_bridges, tally_options
 
 
 def option_pay(star: Star) -> DataFrame:
-    """Per option: its users, and their mean and exact median pay."""
+    """Per option: its users among the paid respondents, and their mean and exact median pay."""
     catalog = open_catalog(star.options)
-    choices = catalog.unpack(star.with_choices(catalog, paid_respondents(star.fact)))
-    medians = exact_quantiles(choices, OPTION_KEY, "pay", {"median_pay": 0.5}, few_groups=catalog.is_small)
-    return catalog.with_names(medians).selectExpr(
+    choices = catalog.members(materialize(star.with_choices(catalog, paid_respondents(star.fact))))
+    medians = exact_quantiles(choices, ["slot"], "pay", {"median_pay": 0.5}, few_groups=catalog.is_small)
+    return catalog.describe(medians).selectExpr(
         *OPTION_KEY, "option_name", "group_size AS respondents", "mean AS mean_pay", "median_pay"
     )
 
@@ -32,9 +33,10 @@ def approximate_pay_bands(star: Star, rank_error: float = 0.002) -> DataFrame:
     catalog = open_catalog(star.options)
     bands = F.percentile_approx("pay", [0.1, 0.5, 0.9], round(1 / rank_error))
     return (
-        catalog.unpack(star.with_choices(catalog, paid_respondents(star.fact, "survey_year")))
-        .groupBy(*OPTION_KEY, "survey_year")
+        catalog.members(star.with_choices(catalog, paid_respondents(star.fact, "survey_year")))
+        .groupBy("slot", "survey_year")
         .agg(F.count("*").alias("respondents"), bands.alias("bands"))
+        .transform(catalog.describe)
         .selectExpr(*OPTION_KEY, "survey_year", "respondents", "bands[0] AS p10", "bands[1] AS p50", "bands[2] AS p90")
     )
 
@@ -51,11 +53,13 @@ def pay_premiums(star: Star) -> DataFrame:
     bridge's totals less the users', so they are never enumerated.
     """
     catalog = open_catalog(star.options)
-    paid = paid_respondents(star.fact, "country", "survey_year").where(is_answered("country"))
-    sets = star.with_choices(catalog, paid.withColumn("log_pay", F.log("pay")))
+    stratum = ["country", "survey_year"]
+    paid = paid_respondents(star.fact, *stratum).where(is_answered("country"))
+    sets = materialize(star.with_choices(catalog, paid.withColumn("log_pay", F.log("pay"))))
     gap = "log_pay / respondents - (bridge_log_pay - log_pay) / (bridge_respondents - respondents)"
     return (
-        tally_options(catalog, sets, ["country", "survey_year"], sums=["log_pay"])
+        tally_options(catalog, sets, stratum, sums=["log_pay"])
+        .join(tally_bridges(catalog, sets, stratum, sums=["log_pay"]), [*stratum, "bridge"])
         .where("respondents < bridge_respondents")
         .groupBy(*OPTION_KEY)
         .agg(

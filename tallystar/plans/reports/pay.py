@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.cells import label
-from tallystar.operators.joins import salted_join
+from tallystar.operators.joins import lookup
 from tallystar.operators.quantiles import exact_quantiles, ranked_values
+from tallystar.runtime import materialize
 from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Warehouse
 from tallystar.star.stored import paid_respondents
@@ -16,6 +17,9 @@ PERCENTILES = {"p10": 0.1, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
 CUBE_TABLE = "PayCube"
 CUBE_LABELS = ("country", "dev_type", "remote_work")
 
+# No label is empty, so the world can be ranked as one more country under this name.
+_WORLD = ""
+
 
 def country_pay_bands(fact: DataFrame) -> DataFrame:
     """Per wave and country: five percentiles of pay, and the median relative to the year before."""
@@ -67,14 +71,18 @@ def pay_ranks(fact: DataFrame) -> DataFrame:
 
     Distinct amounts are ranked, slice by slice, and the ranks are joined back to the respondents.
     """
-    paid = paid_respondents(fact, label("country"))
-    rank = "group_size - below - copies + 1"
-    in_country = ranked_values(paid, ["country"], "pay").selectExpr(
-        "country", "pay", f"{rank} AS country_rank", "(below + copies) / group_size AS country_percentile"
+    paid = materialize(paid_respondents(fact, label("country")))
+    scoped = paid.select(F.explode(F.array("country", F.lit(_WORLD))).alias("country"), "pay")
+    ranks = materialize(
+        ranked_values(scoped, ["country"], "pay").selectExpr(
+            "country", "pay", "group_size - below - copies + 1 AS rank", "(below + copies) / group_size AS percentile"
+        )
+    )
+    is_world = F.col("country") == _WORLD
+    both = ranks.where(~is_world).join(ranks.where(is_world).selectExpr("pay", "rank AS world_rank"), "pay")
+    return lookup(paid, materialize(both), ["country", "pay"], salt_by="response_id").selectExpr(
+        "response_id", "country", "pay", "rank AS country_rank", "world_rank", "percentile AS country_percentile"
     )
-    in_world = ranked_values(paid, [], "pay").selectExpr("pay", f"{rank} AS world_rank")
-    ranked = salted_join(paid, in_country.join(in_world, "pay"), ["country", "pay"], salt_by="response_id")
-    return ranked.select("response_id", "country", "pay", "country_rank", "world_rank", "country_percentile")
 
 
 def pay_rank_in_country(spark: SparkSession, data_dir: str) -> DataFrame:

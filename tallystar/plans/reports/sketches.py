@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.cells import items
+from tallystar.functions.cells import is_answered, items
 from tallystar.functions.planning import computed_once
 from tallystar.operators.frames import spread, stack_columns
 from tallystar.questionnaire import ITEM_SEPARATOR, LIST_COLUMNS
@@ -18,6 +18,8 @@ REACH_TABLE = "MonthlyReach"
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _LOG2_REGISTERS = 14
+# A task holds this many of those sketches, 64 MB in all, before it falls back on sorting its rows.
+_SKETCHES_IN_MEMORY = 4096
 # With this many counters a frequent-items sketch is off by less than 0.05% of the rows it has seen.
 _COUNTERS = 6000
 _TASKS_PER_MERGE = 256
@@ -28,8 +30,10 @@ def monthly_sketches(responses: DataFrame, catalog: Catalog) -> DataFrame:
     monthly = responses.withColumn("month", F.expr("left(string(date(landed_at)), 7)"))
     return (
         catalog.matched_items(monthly, "response_id", "month")
-        .groupBy(*OPTION_KEY, "month")
+        .groupBy("slot", "month")
         .agg(F.hll_sketch_agg("response_id", _LOG2_REGISTERS).alias("sketch"))
+        .transform(catalog.describe)
+        .select(*OPTION_KEY, "month", "sketch")
     )
 
 
@@ -45,7 +49,8 @@ def approx_option_reach(spark: SparkSession, data_dir: str, output: str | None =
     """Store monthly sketches of who named each option, and estimate its reach from them."""
     tables = Tables(spark, data_dir)
     sketches = monthly_sketches(spread(tables.responses), open_catalog(tables.options))
-    return reach(Warehouse(spark, output).write(REACH_TABLE, sketches, "overwrite"))
+    with tuned(spark, {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(_SKETCHES_IN_MEMORY)}):
+        return reach(Warehouse(spark, output).write(REACH_TABLE, sketches, "overwrite"))
 
 
 def common_combinations(responses: DataFrame, min_share: float = 0.005) -> DataFrame:
@@ -58,6 +63,7 @@ def common_combinations(responses: DataFrame, min_share: float = 0.005) -> DataF
     combination = F.array_join(F.sort_array(F.array_distinct(items("cell"))), ITEM_SEPARATOR)
     return (
         stack_columns(newest_responses(responses, *LIST_COLUMNS), [], LIST_COLUMNS, "column_name", "cell")
+        .where(is_answered("cell"))
         .select("column_name", computed_once(combination).alias("combination"))
         .where("combination <> ''")
         .withColumn("merge_group", F.expr(f"spark_partition_id() DIV {_TASKS_PER_MERGE}"))

@@ -12,19 +12,14 @@ from pyspark.sql import functions as F
 from tallystar.operators.frames import literal_frame, spread
 from tallystar.questionnaire import LANGUAGES, QUESTIONS
 from tallystar.sources.tables import Tables
-from tallystar.star.catalog import OPTION_KEY, SlotCatalog
+from tallystar.star.catalog import OPTION_KEY, SmallCatalog
 from tallystar.star.cleaning import newest_responses
 
 # Each topic has the columns <topic>_worked and <topic>_wanted, which share a dimension.
 TOPICS = ("language", "database", "platform")
 
 
-def topic_catalog(options: DataFrame, topics: Sequence[str]) -> SlotCatalog:
-    """The catalog of the given topics."""
-    return SlotCatalog.of(options, [QUESTIONS[f"{topic}_worked"] for topic in topics])
-
-
-def _worked_and_wanted(responses: DataFrame, catalog: SlotCatalog) -> DataFrame:
+def _worked_and_wanted(responses: DataFrame, catalog: SmallCatalog) -> DataFrame:
     """The sets ``worked`` and ``wanted`` of each response's newest row. Only these sets are shuffled."""
     wishes = [replace(question, column=question.column.replace("_worked", "_wanted")) for question in catalog.questions]
     with_sets = catalog.with_row_choices(catalog.with_row_choices(responses, "worked"), "wanted", wishes)
@@ -36,36 +31,31 @@ def loyalty(responses: DataFrame, options: DataFrame, topics: Sequence[str] = TO
 
     A response counts in a topic only if it names both an option it uses and one it wants.
     """
-    catalog = topic_catalog(options, topics)
-    sets = _worked_and_wanted(responses, catalog)
-    in_topics = F.create_map(
-        *(
-            column
-            for topic, question in zip(topics, catalog.questions, strict=True)
-            for column in (
-                F.lit(question.bridge),
-                F.when(F.least(*(catalog.count(question.bridge, side) for side in sets.columns)) > 0, topic),
-            )
-        )
-    )
+    catalog = SmallCatalog.of(options, [QUESTIONS[f"{topic}_worked"] for topic in topics])
+    bridges = [question.bridge for question in catalog.questions]
+    takes_part = (F.least(catalog.count(bridge, "worked"), catalog.count(bridge, "wanted")) > 0 for bridge in bridges)
+    topic_no = constant_array((bridges.index(option.bridge) for option in catalog.options), "int")[F.col("slot")]
     moves = (
-        sets.withColumns({"dropped": catalog.difference("worked", "wanted"), "in_topics": in_topics})
-        .withColumns({"kept": catalog.difference("worked", "dropped"), "gained": catalog.difference("wanted", "worked")})
-        .selectExpr("in_topics", "stack(3, 'kept', kept, 'dropped', dropped, 'gained', gained) AS (move, choices)")
+        _worked_and_wanted(responses, catalog)
+        .withColumn("takes_part", F.array(*takes_part))
+        .withColumn("dropped", catalog.difference("worked", "wanted"))
+        .withColumn("gained", catalog.difference("wanted", "worked"))
+        .withColumn("kept", catalog.difference("worked", "dropped"))
+        .selectExpr("takes_part", "stack(3, 'kept', kept, 'dropped', dropped, 'gained', gained) AS (move, choices)")
     )
-    counts = (
-        catalog.unpack(moves)
-        .withColumn("topic", F.expr("in_topics[bridge]"))
-        .where("topic IS NOT NULL")
-        .groupBy("topic", *OPTION_KEY)
+    return (
+        catalog.members(moves)
+        .where(F.col("takes_part")[topic_no])
+        .groupBy("slot")
         .agg(
             F.expr("count_if(move <> 'gained') AS users"),
             F.expr("count_if(move = 'kept') AS staying"),
             F.expr("count_if(move = 'gained') AS newcomers"),
         )
-    )
-    return catalog.with_names(counts).selectExpr(
-        "topic", "option_id", "option_name", "users", "staying", "newcomers", "try_divide(staying, users) AS retention"
+        .withColumn("topic", constant_array(topics, "string")[topic_no])
+        .transform(catalog.describe)
+        .select("topic", "option_id", "option_name", "users", "staying", "newcomers")
+        .withColumn("retention", F.try_divide("staying", "users"))
     )
 
 
@@ -75,7 +65,7 @@ def used_versus_wanted(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty(spread(tables.responses), tables.options)
 
 
-def switch_flows(responses: DataFrame, catalog: SlotCatalog) -> DataFrame:
+def switch_flows(responses: DataFrame, catalog: SmallCatalog) -> DataFrame:
     """Within the one topic of ``catalog``: the moves from options that people would drop to ones they would gain.
 
     Each response shares a weight of 1 among its moves. Responses with the same moves are counted together
@@ -102,10 +92,10 @@ def switch_flows(responses: DataFrame, catalog: SlotCatalog) -> DataFrame:
 def language_switch_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where developers want to move, from language to language."""
     tables = Tables(spark, data_dir)
-    return switch_flows(spread(tables.responses), SlotCatalog.of(tables.options, [LANGUAGES]))
+    return switch_flows(spread(tables.responses), SmallCatalog.of(tables.options, [LANGUAGES]))
 
 
-def attraction(responses: DataFrame, catalog: SlotCatalog, damping: float = 0.85) -> DataFrame:
+def attraction(responses: DataFrame, catalog: SmallCatalog, damping: float = 0.85) -> DataFrame:
     """The PageRank of each option of one topic in the graph of its :func:`switch_flows`.
 
     Spark reduces the responses to one edge per two options. The catalog's checked size bounds that graph,
@@ -129,4 +119,4 @@ def attraction(responses: DataFrame, catalog: SlotCatalog, damping: float = 0.85
 def language_attraction_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score languages by where developers would end up if they kept following today's wishes."""
     tables = Tables(spark, data_dir)
-    return attraction(spread(tables.responses), SlotCatalog.of(tables.options, [LANGUAGES]))
+    return attraction(spread(tables.responses), SmallCatalog.of(tables.options, [LANGUAGES]))

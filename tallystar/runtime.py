@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,16 +21,7 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-}
-
-# Settings that apply unless the deployment has chosen its own.
-_DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # One open file per bridge spares the sort before a partitioned write.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
-    # Answers compress very well and fan out to dozens of links, so few bytes are already much work.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.files.openCostInBytes": "512k",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -37,18 +29,46 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start a session tuned for these jobs. They give the same results on any other session."""
     builder = SparkSession.builder.appName("tallystar").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    set_if_unset(spark, _DEFAULT_SETTINGS)
+    _set_if_unset(spark, _tuning(spark))
     return spark
 
 
-def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply the settings that the session has no value of its own for, and return their names."""
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, str] | None = None) -> Iterator[None]:
+    """Apply the tuning and ``settings`` during a ``with`` block. Values that the deployment has chosen stay."""
+    applied = _set_if_unset(spark, {**_tuning(spark), **(settings or {})})
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
+def _tuning(spark: SparkSession) -> dict[str, str]:
+    """Settings that affect speed and never a result."""
+    return {
+        # One open file per bridge spares the sort before a partitioned write.
+        "spark.sql.maxConcurrentOutputFileWriters": "16",
+        # Answers compress very well and fan out to dozens of links, so few bytes are already much work.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        "spark.sql.files.openCostInBytes": "512k",
+        # Spark would otherwise start a task for every folder that it lists.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark)),
+    }
+
+
+def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
     return unset
 
 
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that the cluster can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach, named by ``spark.checkpoint.dir``.
 
@@ -73,7 +93,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    with tuned(frame.sparkSession):
+        return frame.checkpoint()
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

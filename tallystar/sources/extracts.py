@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallystar.runtime import tuned
+
 # RFC 4180 quoting instead of Spark's backslashes, and no trimming.
 _FORMAT = {
     "header": True,
@@ -19,7 +21,9 @@ ROWS_PER_FILE = 250_000
 
 def write_extract(rows: DataFrame, path: str, partition_by: str) -> None:
     """Write CSV files with headers to a new ``path``, one folder per value of ``partition_by``."""
-    rows.write.options(**_FORMAT, quoteAll=True, maxRecordsPerFile=ROWS_PER_FILE).partitionBy(partition_by).csv(path)
+    writer = rows.write.options(**_FORMAT, quoteAll=True, maxRecordsPerFile=ROWS_PER_FILE).partitionBy(partition_by)
+    with tuned(rows.sparkSession):
+        writer.csv(path)
 
 
 def read_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from tallystar.runtime import new_folder
+
 
 class Folder:
     """A folder addressed through Hadoop's file system API. Names are relative to it."""
@@ -56,5 +60,17 @@ class Folder:
         if self.exists(target) or not self._files.rename(self._child(source), self._child(target)):
             raise FileExistsError(f"cannot move {source} to {target} in {self.uri}")
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._make_path(self._root, name)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a uniquely named folder in the shared folder, and remove that folder when the ``with`` block ends."""
+    path = new_folder(spark, purpose)
+    made = Folder(spark, path)
+    made.make()
+    try:
+        yield path
+    finally:
+        made._files.delete(made._root, True)

@@ -1,8 +1,11 @@
 """The options that each bridge can link to, and sets of them.
 
 Links outnumber respondents thirty to one, so jobs avoid shuffling them: ``pack`` folds the links of a
-respondent into one set-valued column, ``choices``, while still on the map side, and ``unpack`` turns
-sets into rows again after the shuffle.
+respondent into one set-valued column, ``choices``, while still on the map side, and ``members`` or ``unpack``
+turn sets into rows again after the shuffle.
+
+In a set, an option is represented by its ``slot``. Reports group by slot, which is cheaper than grouping by
+bridge name and option id, and ``describe`` the few resulting rows at the end.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ OPTION_KEY = ["bridge", "option_id"]
 
 
 class Option(NamedTuple):
+    """An option of a dimension, as one of the bridges that use the dimension sees it."""
+
     bridge: str
     option_id: int
     option_name: str
@@ -35,9 +40,10 @@ class Option(NamedTuple):
 def open_catalog(options: DataFrame, questions: Sequence[ListQuestion] = LIST_QUESTIONS) -> Catalog:
     """The catalog of the stacked dimensions ``options``: with bit sets if it is small enough, else with arrays."""
     try:
-        return SlotCatalog.of(options, questions)
+        return SmallCatalog.of(options, questions)
     except TooManyRows:
-        return Catalog(broadcast_if_small(options_by_bridge(options, questions)), questions)
+        table = options_by_bridge(options, questions).withColumn("slot", F.struct(*OPTION_KEY))
+        return Catalog(broadcast_if_small(table), questions)
 
 
 def options_by_bridge(options: DataFrame, questions: Sequence[ListQuestion] = LIST_QUESTIONS) -> DataFrame:
@@ -51,7 +57,7 @@ def options_by_bridge(options: DataFrame, questions: Sequence[ListQuestion] = LI
 
 
 class Catalog:
-    """A catalog of any size. Its sets are arrays, which never outgrow the catalog itself."""
+    """A catalog of any size. A slot is the option's key, and sets are arrays, which never outgrow the catalog."""
 
     is_small = False
 
@@ -72,10 +78,6 @@ class Catalog:
         """The links whose bridge or option the catalog does not hold."""
         return links.join(self.table, OPTION_KEY, "anti")
 
-    def with_names(self, links: DataFrame) -> DataFrame:
-        """Add ``option_name``."""
-        return links.join(self.table.select(*Option._fields), OPTION_KEY)
-
     def pack_answers(self, responses: DataFrame, *keep: str) -> DataFrame:
         """The ``choices`` that list cells name, per ``response_id`` and ``keep`` that has any."""
         keys = ("response_id", *keep)
@@ -85,9 +87,17 @@ class Catalog:
         """The ``choices`` of each ``response_id`` that has any. Repeated and dangling links add nothing."""
         return links.join(self.table, OPTION_KEY).groupBy("response_id").agg(self._gather().alias("choices"))
 
+    def members(self, sets: DataFrame) -> DataFrame:
+        """Replace ``choices`` by one row, with its ``slot``, per member."""
+        return sets.withColumn("slot", F.explode("choices")).drop("choices")
+
     def unpack(self, sets: DataFrame) -> DataFrame:
         """Replace ``choices`` by one row, with ``bridge`` and ``option_id``, per member."""
-        return sets.selectExpr("* EXCEPT (choices)", "inline(choices)")
+        return self.members(sets).withColumns({field: self._field_of_slot(field) for field in OPTION_KEY}).drop("slot")
+
+    def describe(self, rows: DataFrame) -> DataFrame:
+        """Replace ``slot`` by ``bridge``, ``option_id`` and ``option_name``."""
+        return rows.join(self.table, "slot").drop("slot")
 
     def or_empty(self, choices: str) -> Column:
         """The set, or the empty set where an outer join left null."""
@@ -107,11 +117,14 @@ class Catalog:
         return F.size(F.array_intersect("choices", constant_array(listed, "struct<bridge: string, option_id: bigint>")))
 
     def _gather(self) -> Column:
-        return F.collect_set(F.struct(*OPTION_KEY))
+        return F.collect_set("slot")
 
+    def _field_of_slot(self, field: str) -> Column:
+        return F.col("slot")[field]
 
-class SlotCatalog(Catalog):
-    """A catalog of at most ``MAX_SLOTS`` options. Each has a slot, and sets are bit sets over the slots.
+
+class SmallCatalog(Catalog):
+    """A catalog of at most ``MAX_SLOTS`` options. Slots are numbers from 0, and sets are bit sets over them.
 
     Slots follow the order of bridge and option id. Models use them as the columns of their matrices.
     """
@@ -126,7 +139,7 @@ class SlotCatalog(Catalog):
         super().__init__(F.broadcast(table), questions)
 
     @classmethod
-    def of(cls, options: DataFrame, questions: Sequence[ListQuestion] = LIST_QUESTIONS) -> SlotCatalog:
+    def of(cls, options: DataFrame, questions: Sequence[ListQuestion] = LIST_QUESTIONS) -> SmallCatalog:
         """Read the stacked dimensions; fails if they hold too many options."""
         rows = collect_bounded(options_by_bridge(options, questions), MAX_SLOTS, "options")
         return cls(options.sparkSession, map(Option._make, rows), questions)
@@ -145,18 +158,8 @@ class SlotCatalog(Catalog):
             .drop("_slots")
         )
 
-    def chosen_names(self, bridge: str) -> Column:
-        """The names of the ``choices`` in one bridge, in the order of their ids."""
-        slots = self.slots(bridge)
-        names = constant_array((self.options[slot].option_name for slot in slots), "string")
-        return F.filter(names, lambda _, place: bitsets.contains("choices", place + min(slots, default=0)))
-
-    def unpack(self, sets: DataFrame) -> DataFrame:
-        bridges = constant_array((option.bridge for option in self.options), "string")
-        option_ids = constant_array((option.option_id for option in self.options), "bigint")
-        slot = F.col("slot")
-        members = bitsets.explode_members(sets, "choices", self.width)
-        return members.withColumns({"bridge": bridges[slot], "option_id": option_ids[slot]}).drop("slot")
+    def members(self, sets: DataFrame) -> DataFrame:
+        return bitsets.explode_members(sets, "choices", self.width)
 
     def or_empty(self, choices: str) -> Column:
         return F.coalesce(choices, bitsets.empty(self.width))
@@ -169,11 +172,16 @@ class SlotCatalog(Catalog):
 
     def count_among(self, options: Iterable[tuple[str, int]]) -> Column:
         listed = set(options)
-        return bitsets.count_among("choices", (slot for slot in self.slots() if self.options[slot][:2] in listed))
+        slots = (slot for slot, option in enumerate(self.options) if (option.bridge, option.option_id) in listed)
+        return bitsets.count_among("choices", slots)
 
     def _gather(self) -> Column:
         return bitsets.gather("slot", self.width)
 
+    def _field_of_slot(self, field: str) -> Column:
+        element_type = self.table.schema[field].dataType.simpleString()
+        return constant_array((getattr(option, field) for option in self.options), element_type)[F.col("slot")]
+
     def _named_slots(self, question: ListQuestion) -> Column:
         slots = self.slots(question.bridge)
         names = constant_array((self.options[slot].option_name for slot in slots), "string")

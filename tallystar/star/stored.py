@@ -13,10 +13,14 @@ from tallystar.sources.tables import Tables
 from tallystar.star.catalog import Catalog
 
 
+def current_rows(fact: DataFrame) -> DataFrame:
+    """Each respondent's last stored row; a load that is repeated stores several."""
+    return newest(fact, "response_id", ["row_no"])
+
+
 def current_respondents(fact: DataFrame, *columns: str | Column) -> DataFrame:
-    """``response_id`` and ``columns`` of each respondent's last stored row; a repeated load stores several."""
-    rows = fact.select("response_id", *columns, F.col("row_no").alias("_order"))
-    return newest(rows, "response_id", ["_order"]).drop("_order")
+    """``response_id`` and ``columns`` of the current rows."""
+    return current_rows(fact).select("response_id", *columns)
 
 
 def paid_respondents(fact: DataFrame, *columns: str | Column) -> DataFrame:

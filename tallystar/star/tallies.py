@@ -4,31 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.star.catalog import OPTION_KEY, Catalog
+from tallystar.star.catalog import Catalog
 
 
 def tally_options(catalog: Catalog, sets: DataFrame, groups: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
     """Per group and chosen option: its ``respondents`` and their total of each of ``sums``.
 
-    The same figures over all of the group who chose anything in the option's bridge are in columns that
-    start with ``bridge_``. ``sets`` has one row, with ``choices``, per respondent.
+    ``sets`` has one row, with ``choices``, per respondent.
     """
-    figures = ["respondents", *sums]
-    sets = sets.selectExpr(*groups, "1L AS respondents", *sums, "choices")
+    return catalog.describe(catalog.members(sets).groupBy(*groups, "slot").agg(*_figures(sums)))
+
+
+def tally_bridges(catalog: Catalog, sets: DataFrame, groups: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
+    """The same figures, in columns that start with ``bridge_``, over all who chose anything in a ``bridge``."""
     answered = (F.when(catalog.count(question.bridge) > 0, question.bridge) for question in catalog.questions)
-    # Bridge totals travel as rows without an option, so one aggregate computes both levels.
-    per_bridge = sets.select(*groups, *figures, F.explode(F.array(*answered)).alias("bridge")).dropna(subset="bridge")
-    bridge = Window.partitionBy(*groups, "bridge")
     return (
-        catalog.unpack(sets)
-        .unionByName(per_bridge, allowMissingColumns=True)
-        .groupBy(*groups, *OPTION_KEY)
-        .agg(*(F.sum(name).alias(name) for name in figures))
-        .withColumns(
-            {f"bridge_{name}": F.expr(f"max(if(option_id IS NULL, {name}, NULL))").over(bridge) for name in figures}
-        )
-        .where("option_id IS NOT NULL")
+        sets.withColumn("bridge", F.explode(F.array(*answered)))
+        .where("bridge IS NOT NULL")
+        .groupBy(*groups, "bridge")
+        .agg(*_figures(sums, prefix="bridge_"))
     )
+
+
+def _figures(sums: Sequence[str], prefix: str = "") -> list[Column]:
+    return [F.count("*").alias(f"{prefix}respondents"), *(F.sum(name).alias(prefix + name) for name in sums)]

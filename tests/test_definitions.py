@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallystar.definitions import definition_sql
+from tallystar.definitions import definition_sql, has_definition
 from tallystar.jobs import JOBS
 from tests.support import assert_same_rows, expected_table
 

@@ -7,7 +7,7 @@ from tallystar.plans.loading.merges import bridge_upsert, merge_links, merge_res
 from tallystar.plans.quality.integrity import BAD_LINK_TABLE, warehouse_repair
 from tallystar.questionnaire import BRIDGES, FACT_COLUMNS, FACT_TABLE, LINK_COLUMNS
 from tallystar.sources.tables import Tables
-from tallystar.star.catalog import open_catalog
+from tallystar.star.catalog import OPTION_KEY, open_catalog
 from tallystar.star.cleaning import Rates
 from tallystar.star.items import list_items
 from tests.awkward import write_tables
@@ -48,7 +48,7 @@ def test_extending_the_extended_dimensions_adds_nothing(spark, awkward_dir, ware
 def test_derived_bridges_lead_back_to_the_named_items(spark, awkward_dir, warehouse):
     derived_dimensions(spark, awkward_dir, warehouse.root)
     derived = Tables(spark, warehouse.root)
-    named = open_catalog(derived.options).with_names(derived.stored_bridges)
+    named = derived.stored_bridges.join(open_catalog(derived.options).table, OPTION_KEY)
     mentions = list_items(Tables(spark, awkward_dir).responses, "response_id").drop("dimension").distinct()
     assert rows_of(named.select("response_id", "bridge", "option_name")) == rows_of(mentions)
 
