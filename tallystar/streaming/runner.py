@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.frames import spread
 from tallystar.questionnaire import VERSION_ORDER
-from tallystar.runtime import new_folder, set_if_unset
+from tallystar.runtime import cores, new_folder, tuned
 from tallystar.sources.files import Folder
 from tallystar.sources.warehouse import Load, Warehouse
 
@@ -45,9 +45,7 @@ def drain(stream: DataFrame, warehouse: Warehouse, job: str, write: Callable[[Lo
         with warehouse.load(name) as load:
             write(load, batch)
 
-    cores = str(spark.sparkContext.defaultParallelism)
-    borrowed = set_if_unset(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": cores})
-    try:
+    with tuned(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores(spark))}):
         query = (
             stream.writeStream.foreachBatch(publish)
             .outputMode("update")
@@ -55,9 +53,6 @@ def drain(stream: DataFrame, warehouse: Warehouse, job: str, write: Callable[[Lo
             .trigger(availableNow=True)
             .start()
         )
-    finally:
-        for name in borrowed:
-            spark.conf.unset(name)
     query.awaitTermination()
 
 
