@@ -1,9 +1,10 @@
-"""The command line: load exports, run the daily intake, or run any job on a folder of tables."""
+"""The command line: load exports, keep tables up to date as files land, or run any job on a folder of tables."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -11,15 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.jobs import JOBS, JOBS_BY_TOPIC
 from tallystar.operators.frames import require_columns
-from tallystar.plans.loading.database_load import load_exports_into_database
+from tallystar.plans.loading.database_load import create_dimensions, load_exports_into_database
 from tallystar.plans.loading.exports import load_exports, table_sizes
+from tallystar.plans.models.ridge import LinearModel
 from tallystar.runtime import build_session
 from tallystar.sources.database import Database
 from tallystar.sources.exports import EXPORT_PREFIX
-from tallystar.sources.tables import OPTION_COLUMNS, RATE_COLUMNS
+from tallystar.sources.landing import inbox_stream
+from tallystar.sources.rate_service import last_quotes, read_replies
+from tallystar.sources.tables import OPTION_COLUMNS, RATE_COLUMNS, Tables
 from tallystar.sources.warehouse import Warehouse
+from tallystar.star.catalog import open_catalog
 from tallystar.star.cleaning import Rates
+from tallystar.star.dimensions import has_dimensions, options_from_lists
+from tallystar.streaming.bridges import append_unseen_links
+from tallystar.streaming.current_state import track_latest, track_option_pay
+from tallystar.streaming.estimates import estimate_missing_pay
 from tallystar.streaming.intake import take_in_exports
+from tallystar.streaming.monitors import track_funnel, watch_new_items
+
+STREAMS = ("bridges", "latest", "option-pay", "funnel", "new-items", "estimates")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -36,19 +48,35 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("path", help="one CSV file, or a landing folder")
     load.add_argument("warehouse", help="a folder for Parquet tables, or a jdbc: address")
     load.add_argument("--survey-year", type=int, help="the wave to store with the fact rows of a Parquet warehouse")
-    load.add_argument("--connection", type=Path, help="a file of name=value JDBC properties, such as user and password")
+    jdbc = load.add_argument_group("with a jdbc: address")
+    jdbc.add_argument("--connection", type=Path, help="a file of name=value JDBC properties, such as user and password")
+    jdbc.add_argument("--quarantine", help="a folder for the audit of the files and their bad lines")
+    jdbc.add_argument("--header-names", action="store_true", help="name columns like the CSV headers, as ResponseId")
 
     intake = commands.add_parser("intake", help="load the exports that have landed since the last intake")
     intake.set_defaults(command=_intake)
     intake.add_argument("path", help="the landing folder")
     intake.add_argument("warehouse", help="a folder for Parquet tables")
 
+    follow = commands.add_parser("follow", help="update a table from the responses that have landed since its last run")
+    follow.set_defaults(command=_follow)
+    follow.add_argument("stream", choices=STREAMS)
+    follow.add_argument("path", help="a folder in which Parquet files of responses land")
+    follow.add_argument("warehouse", help="a folder for Parquet tables")
+
     for command in (load, intake):
-        command.add_argument("--rates", required=True, help=f"a Parquet table of {', '.join(RATE_COLUMNS)}")
-        command.add_argument("--options", required=True, help=f"a Parquet table of {', '.join(OPTION_COLUMNS)}")
         command.add_argument(
             "--prefix", default=EXPORT_PREFIX, help="where in the landing folder exports lie (default: %(default)s)"
         )
+    for command in (load, intake, follow):
+        command.add_argument(
+            "--rates", help=f"a Parquet table of {', '.join(RATE_COLUMNS)}, or a .json reply of the rate service"
+        )
+        command.add_argument(
+            "--options",
+            help=f"a Parquet table of {', '.join(OPTION_COLUMNS)}, or a .json object with a list of names per"
+            " dimension (default: the dimensions that the warehouse holds)",
+        )
 
     run = commands.add_parser("run", help="run one job on a folder of tables or on a warehouse")
     run.set_defaults(command=_run)
@@ -61,36 +89,49 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _rates_and_options(spark: SparkSession, arguments: argparse.Namespace) -> tuple[Rates, DataFrame]:
-    rates = require_columns(spark.read.parquet(arguments.rates), RATE_COLUMNS, arguments.rates)
-    options = require_columns(spark.read.parquet(arguments.options), OPTION_COLUMNS, arguments.options)
-    return Rates(rates), options
-
-
 def _load(arguments: argparse.Namespace) -> None:
     spark = build_session()
-    rates, options = _rates_and_options(spark, arguments)
+    rates = _rates(spark, arguments)
     if arguments.warehouse.startswith("jdbc:"):
         database = Database(spark, arguments.warehouse, _properties(arguments.connection))
-        quarantine = load_exports_into_database(arguments.path, database, rates, options, arguments.prefix)
+        quarantine = Warehouse(spark, arguments.quarantine)
+        if arguments.options:
+            create_dimensions(database, _options(spark, arguments))
+        load_exports_into_database(
+            arguments.path, database, quarantine, rates, arguments.prefix, arguments.header_names
+        )
         print(f"Loaded. The audit of the files and any bad lines are in {quarantine.root}")
     else:
-        warehouse = Warehouse(spark, arguments.warehouse)
+        warehouse, options = Warehouse(spark, arguments.warehouse), _options(spark, arguments)
         load_exports(arguments.path, warehouse, rates, options, arguments.prefix, arguments.survey_year)
         table_sizes(warehouse).orderBy("table_name").show(100, truncate=False)
 
 
-def _properties(file: Path | None) -> dict[str, str]:
-    """Connection properties come from a file, so that a password shows in no process list."""
-    lines = file.read_text(encoding="utf-8").splitlines() if file else []
-    pairs = (line.partition("=") for line in lines if "=" in line and not line.lstrip().startswith("#"))
-    return {name.strip(): value.strip() for name, _, value in pairs}
-
-
 def _intake(arguments: argparse.Namespace) -> None:
     spark = build_session()
     warehouse = Warehouse(spark, arguments.warehouse)
-    take_in_exports(arguments.path, warehouse, *_rates_and_options(spark, arguments), arguments.prefix)
+    take_in_exports(arguments.path, warehouse, _rates(spark, arguments), _options(spark, arguments), arguments.prefix)
+
+
+def _follow(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    stream, warehouse = inbox_stream(spark, arguments.path), Warehouse(spark, arguments.warehouse)
+    match arguments.stream:
+        case "bridges":
+            append_unseen_links(stream, warehouse, _rates(spark, arguments), open_catalog(_options(spark, arguments)))
+        case "latest":
+            track_latest(stream, warehouse, _rates(spark, arguments))
+        case "option-pay":
+            track_option_pay(stream, warehouse, _rates(spark, arguments), open_catalog(_options(spark, arguments)))
+        case "funnel":
+            track_funnel(stream, warehouse, _rates(spark, arguments))
+        case "new-items":
+            watch_new_items(stream, warehouse, _options(spark, arguments))
+        case "estimates":
+            model = LinearModel.load(warehouse)
+            if model is None:
+                raise SystemExit(f"no pay model is saved; first run pay_ridge_model with --output {warehouse.root}")
+            estimate_missing_pay(stream, warehouse, _rates(spark, arguments), model)
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -109,3 +150,32 @@ def _list_jobs(_: argparse.Namespace) -> None:
         print(topic)
         for job in jobs:
             print(f"  {job.__name__:28}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _rates(spark: SparkSession, arguments: argparse.Namespace) -> Rates:
+    """The given rates. Having none is an error, because a load would then quietly reject every respondent."""
+    path = arguments.rates
+    if not path:
+        raise SystemExit("pay cannot be converted without --rates")
+    table = last_quotes(read_replies(spark, path)) if path.endswith(".json") else spark.read.parquet(path)
+    if require_columns(table, RATE_COLUMNS, path).isEmpty():
+        raise SystemExit(f"{path} holds no exchange rates")
+    return Rates(table)
+
+
+def _options(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    path = arguments.options
+    if not path:
+        if not has_dimensions(Warehouse(spark, arguments.warehouse)):
+            raise SystemExit(f"{arguments.warehouse} has no dimensions yet; give --options")
+        return Tables(spark, arguments.warehouse).options
+    if path.endswith(".json"):
+        return options_from_lists(spark, json.loads(spark.read.text(path, wholetext=True).first().value))
+    return require_columns(spark.read.parquet(path), OPTION_COLUMNS, path)
+
+
+def _properties(file: Path | None) -> dict[str, str]:
+    """Connection properties come from a file, so that a password shows in no process list."""
+    lines = file.read_text(encoding="utf-8").splitlines() if file else []
+    pairs = (line.partition("=") for line in lines if "=" in line and not line.lstrip().startswith("#"))
+    return {name.strip(): value.strip() for name, _, value in pairs}

@@ -28,7 +28,7 @@ def answer(column: str) -> Column:
 
 def label(column: str) -> Column:
     """The cell under its own name, with every kind of missing value turned into the missing marker."""
-    return F.expr(f"if(`{column}` <> '', `{column}`, '{MISSING}') AS `{column}`")
+    return F.expr(f"coalesce(nullif(`{column}`, ''), '{MISSING}') AS `{column}`")
 
 
 def items(column: str) -> Column:

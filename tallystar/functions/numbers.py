@@ -8,13 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WITH_POINT = r"(?:\d++\.\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-_NUMBER = rf"\A\s*+([+-]?(?:{_WITH_POINT}|\d++(?:[eE][+-]?\d++)?))\s*+\z"
+_NUMBER = rf"\A\s*+[+-]?(?:{_WITH_POINT}|\d++(?:[eE][+-]?\d++)?)\s*+\z"
 # An amount takes a capital E only after a decimal point: 1e5 and 1.5E3 are amounts, 1E5 is not.
-_AMOUNT = rf"\A\s*+([+-]?(?:{_WITH_POINT}|\d++(?:e[+-]?\d++)?))\s*+\z"
-
-
-def _extract(column: str | Column, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(column, pattern, 1), F.lit(""))
+_AMOUNT = rf"\A\s*+[+-]?(?:{_WITH_POINT}|\d++(?:e[+-]?\d++)?)\s*+\z"
 
 
 def is_finite(number: Column) -> Column:
@@ -29,13 +25,13 @@ def is_usable_rate(rate: Column) -> Column:
 
 def currency_code(column: str | Column) -> Column:
     """The first word of a currency answer such as ``EUR European Euro``; null if there is none."""
-    return _extract(column, r"(\S++)")
+    return F.regexp_substr(column, F.lit(r"\S++"))
 
 
 def whole_amount(column: str) -> Column:
     """A written amount as a double, cut toward zero; null if it is no plain number or overflows."""
-    number = _extract(column, _AMOUNT).try_cast("double")
-    return F.nanvl(number - number % 1, F.lit(None))
+    number = F.col(column).try_cast("double")
+    return F.when(F.col(column).rlike(_AMOUNT), F.nanvl(number - number % 1, F.lit(None)))
 
 
 def in_usd(amount: Column, rate: Column) -> Column:
@@ -46,7 +42,8 @@ def in_usd(amount: Column, rate: Column) -> Column:
 
 def whole_years(column: str) -> Column:
     """A written number, rounded to six decimals and cut to an int; null for words and overflow."""
-    text = _extract(column, _NUMBER)
+    text = F.col(column)
     # The size is tested as a double first, because a decimal would spell out an exponent such as 1e-999999999.
     size = F.abs(text.try_cast("double"))
-    return F.when(size < 0.5, 0).when(size < 1e10, text.try_cast("decimal(18,6)").try_cast("int"))
+    whole = F.when(size < 0.5, 0).when(size < 1e10, text.try_cast("decimal(18,6)").try_cast("int"))
+    return F.when(text.rlike(_NUMBER), whole)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,3 +17,8 @@ def constant_array(values: Iterable, element_type: str) -> Column:
 def computed_once(costly: Column) -> Column:
     """A new column that later filters read. Catalyst would otherwise copy its expression into each test."""
     return F.explode(F.array(costly))
+
+
+def let(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(costly)``, with ``costly`` computed once however often ``use`` refers to it."""
+    return F.transform(F.array(costly), use)[0]

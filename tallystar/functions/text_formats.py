@@ -9,23 +9,34 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One RFC 4180 field. The possessive quantifiers keep matching linear in the length of the line.
-_FIELD = r'"(?:[^"]++|"")*+"|[^,"]*+'
+from tallystar.functions.planning import let
+
+# A line holds no line break, so these two are free to mark the end of a field and a misplaced quote.
+_FIELD_END = "\n"
+_MISPLACED = "\r"
 
 
 def csv_fields(line: Column) -> Column:
-    """The fields of one CSV record, still in their quotes; null if the line is not well formed."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(rf"\G,({_FIELD})"))
-    return F.when(line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"), fields)
-
-
-def csv_value(column: str) -> Column:
-    """The text of one of those fields; null if it is empty."""
-    field = f"`{column}`"
-    unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return F.expr(
-        f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN startswith({field}, '"') THEN {unquoted} ELSE {field} END"""
-    )
+    """The unquoted fields of a one-line RFC 4180 record; null if the line is not well formed.
+
+    Cut at its quotes, a line alternates between pieces outside and inside of them. Only outside pieces
+    separate fields, and an empty one stands for a doubled quote.
+    """
+
+    def unquote(piece: Column, place: Column) -> Column:
+        return (
+            F.when(place % 2 == 1, piece)
+            .when(piece == "", '"')
+            .when(piece.startswith(",") & piece.endswith(","), F.replace(piece, F.lit(","), F.lit(_FIELD_END)))
+            .otherwise(_MISPLACED)
+        )
+
+    def cut(text: Column) -> Column:
+        fields = let(F.split(text, _FIELD_END), lambda padded: F.slice(padded, 2, F.size(padded) - 2))
+        return F.when(text.endswith(_FIELD_END) & ~text.contains(_MISPLACED), fields)
+
+    pieces = F.split(F.concat(F.lit(","), line, F.lit(",")), '"')
+    return let(F.array_join(F.transform(pieces, unquote), ""), cut)
 
 
 def json_document(text: Column) -> Column:

@@ -41,9 +41,9 @@ from tallystar.plans.reports.answers import answer_associations, answer_shares,
 from tallystar.plans.reports.combinations import frequent_option_sets, option_pairs
 from tallystar.plans.reports.intervals import bootstrap_pay_intervals
 from tallystar.plans.reports.mart import respondent_wide_mart
-from tallystar.plans.reports.option_pay import approx_pay_quantiles, option_pay_premium, pay_by_option
+from tallystar.plans.reports.option_pay import option_pay_premium, pay_by_option
 from tallystar.plans.reports.pay import pay_by_experience, pay_cube, pay_percentiles_by_country, pay_rank_in_country
-from tallystar.plans.reports.sketches import approx_common_lists, approx_option_reach
+from tallystar.plans.reports.sketches import approx_common_lists, approx_option_reach, approx_pay_quantiles
 from tallystar.plans.reports.weights import raking_weights
 from tallystar.plans.reports.wishes import language_attraction_rank, language_switch_flows, used_versus_wanted
 from tallystar.streaming.bridges import stream_distinct_bridges

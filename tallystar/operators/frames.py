@@ -42,9 +42,9 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | S
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of all frames, with columns matched by name. With ``fill_missing``, absent columns are null."""
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
 def stack_columns(frame: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str, value: str) -> DataFrame:

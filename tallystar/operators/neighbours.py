@@ -24,10 +24,14 @@ BLOCK_SIZE = 2048
 PROBES = 256
 
 
-def jaccard(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The similarity of every row of one 0/1 matrix to every row of another. No row may be empty."""
-    shared = (left.astype(np.float32) @ right.astype(np.float32).T).astype(np.int32)
-    return shared / (left.sum(axis=1, dtype=np.int32)[:, None] + right.sum(axis=1, dtype=np.int32) - shared)
+def _greatest_per_row(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of up to ``count`` of the greatest non-negative scores in each row, which it uses up."""
+    rows, found = np.arange(len(scores)), []
+    for _ in range(count):
+        columns = scores.argmax(axis=1)
+        found.append(np.stack([rows, columns])[:, scores[rows, columns] >= 0])
+        scores[rows, columns] = -1
+    return tuple(np.hstack(found))
 
 
 def nearest_in_group(
@@ -36,7 +40,7 @@ def nearest_in_group(
     """Give each of the materialized ``members (group, id, bits, payload)`` its nearest others of the same group.
 
     Returns ``(id, neighbour, similarity, payload)`` with the neighbour's payload, a double. Similarities are
-    exact, and those of the probes add up to at least ``min_quality`` of the best possible.
+    exact, and those of the probes add up to at least ``min_quality`` of the best possible. No set may be empty.
     """
     search = _Search(width, neighbours, block_size)
     sizes = materialize(members.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("blocks")))
@@ -104,21 +108,22 @@ class _Search:
         return candidates.withColumn("place", place).where(F.col("place") <= self._neighbours).drop("place")
 
     def _nearest(self, seekers: pa.Table, others: pa.Table) -> pa.Table:
-        similarity = jaccard(*(bit_matrix(side["bits"], self._width) for side in (seekers, others)))
+        """Each seeker's most similar others. They are picked in single precision and then measured exactly."""
+        own, theirs = (bit_matrix(side["bits"], self._width).astype(np.float32) for side in (seekers, others))
+        shared = own @ theirs.T
+        either = own.sum(axis=1)[:, None] + theirs.sum(axis=1) - shared
         groups = pa.concat_arrays([side["group"].combine_chunks().cast(pa.string()) for side in (seekers, others)])
         own_group, their_group = np.split(groups.dictionary_encode().indices.to_numpy(), [seekers.num_rows])
         own_id, their_id = seekers["id"].to_numpy(), others["id"].to_numpy()
-        similarity[(own_group[:, None] != their_group) | (own_id[:, None] == their_id)] = -1
 
-        kept = min(self._neighbours, others.num_rows)
-        top = np.argpartition(similarity, -kept, axis=1)[:, -kept:]
-        rows, places = np.nonzero(np.take_along_axis(similarity, top, axis=1) >= 0)
-        chosen = top[rows, places]
+        scores = shared / either
+        scores[(own_group[:, None] != their_group) | (own_id[:, None] == their_id)] = -1
+        rows, chosen = _greatest_per_row(scores, self._neighbours)
         return pa.table(
             {
                 "id": own_id[rows],
                 "neighbour": their_id[chosen],
-                "similarity": similarity[rows, chosen],
+                "similarity": shared[rows, chosen].astype(np.float64) / either[rows, chosen],
                 "payload": others["payload"].take(chosen),
             }
         )

@@ -11,7 +11,8 @@ from tallystar.questionnaire import BRIDGES, DIMENSIONS
 from tallystar.runtime import materialize
 from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Warehouse
-from tallystar.star.dimensions import require_unique, unstored_dimension_rows, with_serial_ids
+from tallystar.star.catalog import OPTION_KEY, options_by_bridge
+from tallystar.star.dimensions import has_dimensions, require_unique, unstored_dimension_rows, with_serial_ids
 from tallystar.star.items import list_items, unknown_items
 from tallystar.star.storage import PARTITION_COLUMNS, dimension_rows
 
@@ -21,7 +22,7 @@ def set_up_dimensions(warehouse: Warehouse, options: DataFrame) -> None:
     names = options.groupBy("dimension", F.col("option_name").alias("name")).agg(F.min("option_id").alias("listed_as"))
     rows = with_serial_ids(names, "listed_as", "name").select("dimension", "id", "name")
     unstored = unstored_dimension_rows(warehouse, materialize(rows))
-    if DIMENSIONS not in warehouse.tables() or not unstored.isEmpty():
+    if not has_dimensions(warehouse) or not unstored.isEmpty():
         warehouse.write(DIMENSIONS, unstored, partition_by="dimension")
 
 
@@ -63,21 +64,35 @@ def dimension_extend(spark: SparkSession, data_dir: str, output: str | None = No
     return extended
 
 
-def derive_star_vocabulary(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """Store dimensions made of every item ever named, and bridges to them; return the items with their links."""
-    mentions = materialize(list_items(responses, "response_id").distinct())
-    counted = mentions.groupBy("dimension", "item").agg(F.count("*").alias("links"))
-    vocabulary = materialize(with_serial_ids(counted, "item").select("dimension", "item", "id", "links"))
-    links = lookup(mentions, vocabulary.drop("links"), ["dimension", "item"], salt_by="response_id")
+def derive_star_vocabulary(warehouse: Warehouse, responses: DataFrame) -> None:
+    """Store dimensions made of every item ever named, and bridges to them.
+
+    The answers are read twice, for the names and for the links, so that no shuffle carries a text per link.
+    """
+    mentions = list_items(responses, "response_id")
+    vocabulary = materialize(with_serial_ids(mentions.select("dimension", "item").distinct(), "item"))
+    links = lookup(mentions, vocabulary, ["dimension", "item"], salt_by="response_id")
     tables = {
         DIMENSIONS: vocabulary.selectExpr("dimension", "id", "item AS name"),
-        BRIDGES: links.selectExpr("bridge", "response_id", "id AS option_id"),
+        BRIDGES: links.selectExpr("bridge", "response_id", "id AS option_id").distinct(),
     }
     with warehouse.load() as load:
         load.write_all(tables, "overwrite", PARTITION_COLUMNS)
-    return vocabulary
+
+
+def links_per_option(star: Tables) -> DataFrame:
+    """Every stored ``item`` that has links, with its ``id`` and their number over the bridges of its dimension."""
+    return (
+        star.stored_bridges.groupBy(*OPTION_KEY)
+        .count()
+        .join(options_by_bridge(star.options, keep=["dimension"]), OPTION_KEY)
+        .groupBy("dimension", F.col("option_name").alias("item"), F.col("option_id").alias("id"))
+        .agg(F.sum("count").alias("links"))
+    )
 
 
 def derived_dimensions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build dimensions and bridges from the answers themselves, write-ins included, without an option list."""
-    return derive_star_vocabulary(Warehouse(spark, output), spread(Tables(spark, data_dir).responses))
+    warehouse = Warehouse(spark, output)
+    derive_star_vocabulary(warehouse, spread(Tables(spark, data_dir).responses))
+    return links_per_option(Tables(spark, warehouse.root))

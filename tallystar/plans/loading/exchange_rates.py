@@ -1,16 +1,15 @@
-"""Exchange rates over time, from stored replies of the rate service. No job calls the service itself."""
+"""Exchange rates over time, and pay at the rates of other days."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.numbers import in_usd, is_usable_rate
-from tallystar.functions.planning import computed_once
-from tallystar.functions.text_formats import json_document, json_number
+from tallystar.functions.numbers import in_usd
 from tallystar.operators.periods import as_of_join, days_in_force
 from tallystar.questionnaire import FACT_TABLE, MAX_PAY_USD, VERSION_ORDER
 from tallystar.runtime import materialize
+from tallystar.sources.rate_service import bad_payloads, quotes
 from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Warehouse
 from tallystar.star.cleaning import Rates, with_written_pay
@@ -20,30 +19,6 @@ DAILY_RATE_TABLE = "DailyRate"
 BAD_PAYLOAD_TABLE = "QuarantinedPayload"
 
 
-def _with_rates(snapshots: DataFrame) -> DataFrame:
-    """Add ``rates``: a map of the entries of a complete reply in dollars, or null for any other payload."""
-    rates = F.expr(
-        "if(try_variant_get(reply, '$.base', 'string') = 'USD',"
-        " try_variant_get(reply, '$.rates', 'map<string, variant>'), NULL)"
-    )
-    return snapshots.withColumn("reply", computed_once(json_document(F.col("payload")))).withColumn("rates", rates)
-
-
-def quotes(snapshots: DataFrame) -> DataFrame:
-    """Rows ``(code, fetched_at, rate)``: the positive, finite numbers of the good payloads."""
-    return (
-        _with_rates(snapshots.select("fetched_at", "payload").distinct())
-        .selectExpr("fetched_at", "explode_outer(rates) AS (code, value)")
-        .select("code", "fetched_at", computed_once(json_number(F.col("value"))).alias("rate"))
-        .where(is_usable_rate(F.col("rate")))
-    )
-
-
-def bad_payloads(snapshots: DataFrame) -> DataFrame:
-    """The snapshots that are cut off, are no JSON object, report an error or have another base."""
-    return _with_rates(snapshots).where("rates IS NULL").select("fetched_at", "payload").distinct()
-
-
 def _last_day(snapshots: DataFrame) -> Column:
     """The day of the last fetch, good or not."""
     return F.lit(snapshots.agg(F.max("fetched_at").cast("string")).first()[0]).cast("date")

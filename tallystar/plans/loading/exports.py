@@ -10,6 +10,7 @@ from tallystar.operators.joins import broadcast_if_small
 from tallystar.questionnaire import BRIDGE_NAMES, BRIDGES, DIMENSION_NAMES, DIMENSIONS, FACT_TABLE
 from tallystar.runtime import materialize, new_folder
 from tallystar.sources.exports import AUDIT_COLUMNS, EXPORT_PREFIX, audit_headers, parse_lines
+from tallystar.sources.files import scratch_folder
 from tallystar.sources.landing import LandedExports, archived_headers, landed_lines, restore_exports
 from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Warehouse
@@ -35,16 +36,23 @@ def load_exports(
     Options that the dimensions lack are added. Unusable files and lines go to an audit and a quarantine table.
     Exports do not say which wave they belong to; a given ``survey_year`` is stored with the fact rows.
     """
-    exports = LandedExports(landed_lines(warehouse.spark, path, prefix))
-    tables = {
-        **fact_and_bridges(accept(exports.records(), rates), open_catalog(options)),
+    with LandedExports.parse(landed_lines(warehouse.spark, path, prefix)).staged() as exports:
+        tables = star_tables(exports, warehouse, rates, options)
+        if survey_year is not None:
+            tables[FACT_TABLE] = tables[FACT_TABLE].withColumn("survey_year", F.lit(survey_year))
+        with warehouse.load() as load:
+            load.write_all(tables, partition_by=PARTITION_COLUMNS)
+
+
+def star_tables(
+    exports: LandedExports, warehouse: Warehouse, rates: Rates, options: DataFrame, *keep: str
+) -> dict[str, DataFrame]:
+    """What the exports add to each table of the warehouse. Fact rows and links also get the columns ``keep``."""
+    return {
+        **fact_and_bridges(accept(exports.records(), rates), open_catalog(options), *keep),
         DIMENSIONS: unstored_dimension_rows(warehouse, dimension_rows(options)),
         **set_aside(exports),
     }
-    if survey_year is not None:
-        tables[FACT_TABLE] = tables[FACT_TABLE].withColumn("survey_year", F.lit(survey_year))
-    with warehouse.load() as load:
-        load.write_all(tables, partition_by=PARTITION_COLUMNS)
 
 
 def set_aside(exports: LandedExports) -> dict[str, DataFrame]:
@@ -54,35 +62,23 @@ def set_aside(exports: LandedExports) -> dict[str, DataFrame]:
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """One row for each of the star's 27 tables, also the empty ones: rows, distinct ids and total pay."""
-    sizes = union_all(
-        [
-            warehouse.read(FACT_TABLE)
-            .groupBy(F.lit(FACT_TABLE).alias("table_name"))
-            .agg(*_size_columns("count(*)", "count(DISTINCT response_id)", "NULL", "sum(comp_total_usd)")),
-            warehouse.read(BRIDGES)
-            .groupBy(F.col("bridge").alias("table_name"))
-            .agg(*_size_columns("count(*)", "count(DISTINCT response_id)", "0", "NULL")),
-            warehouse.read(BRIDGES)
-            .groupBy(F.col("bridge").alias("table_name"))
-            .agg(*_size_columns("0", "0", "count(DISTINCT option_id)", "NULL")),
-            warehouse.read(DIMENSIONS)
-            .groupBy(F.col("dimension").alias("table_name"))
-            .agg(*_size_columns("count(*)", "NULL", "count(DISTINCT id)", "NULL")),
-            _empty_sizes(warehouse.spark),
-        ]
+
+    def measured(table: str, name: str, *figures: str) -> DataFrame:
+        return warehouse.read(table).groupBy(F.expr(name).alias("table_name")).agg(*map(F.expr, figures))
+
+    rows, responses = "count(*) AS row_count", "count(DISTINCT response_id) AS responses"
+    parts = (
+        _empty_sizes(warehouse.spark),
+        measured(FACT_TABLE, f"'{FACT_TABLE}'", rows, responses, "sum(comp_total_usd) AS usd_sum"),
+        # Two distinct counts in one aggregate would double every link before the shuffle.
+        measured(BRIDGES, "bridge", responses),
+        measured(BRIDGES, "bridge", rows, "count(DISTINCT option_id) AS option_ids"),
+        measured(DIMENSIONS, "dimension", rows, "count(DISTINCT id) AS option_ids"),
     )
+    sizes = union_all(parts, fill_missing=True)
     return sizes.groupBy("table_name").agg(*(F.sum(column).alias(column) for column in sizes.columns[1:]))
 
 
-def _size_columns(rows: str, responses: str, option_ids: str, usd: str) -> list:
-    return [
-        F.expr(f"bigint({rows}) AS row_count"),
-        F.expr(f"bigint({responses}) AS responses"),
-        F.expr(f"bigint({option_ids}) AS option_ids"),
-        F.expr(f"double({usd}) AS usd_sum"),
-    ]
-
-
 def _empty_sizes(spark: SparkSession) -> DataFrame:
     rows = [
         (FACT_TABLE, 0, 0, None, 0.0),
@@ -97,20 +93,17 @@ def csv_star_load(spark: SparkSession, data_dir: str, output: str | None = None)
     """Restore the archived exports as files, load them into the star and return the size of each table."""
     tables = Tables(spark, data_dir)
     warehouse = Warehouse(spark, output)
-    load_exports(_restored(tables.export_lines), warehouse, Rates(tables.rates), tables.options)
+    with scratch_folder(spark, "landing") as landing:
+        restore_exports(tables.export_lines, landing)
+        load_exports(landing, warehouse, Rates(tables.rates), tables.options)
     return table_sizes(warehouse)
 
 
 def csv_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived exports as files and read their records into one schema, whatever their layouts."""
-    landing = _restored(Tables(spark, data_dir).export_lines)
-    return LandedExports(landed_lines(spark, landing), parse_once=False).records()
-
-
-def _restored(archive: DataFrame) -> str:
-    landing = new_folder(archive.sparkSession, "landing")
-    restore_exports(archive, landing)
-    return landing
+    landing = new_folder(spark, "landing")
+    restore_exports(Tables(spark, data_dir).export_lines, landing)
+    return LandedExports.parse(landed_lines(spark, landing)).records()
 
 
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,9 @@ class ForestModel:
     folder: str
 
     @staticmethod
-    def train(training: DataFrame, catalog: SmallCatalog, warehouse: Warehouse, trees: int = 16, depth: int = 6) -> None:
+    def train(
+        training: DataFrame, catalog: SmallCatalog, warehouse: Warehouse, trees: int = 16, depth: int = 6
+    ) -> None:
         """Fit and save both parts, unless there are no training rows. The trees grow together, a pass per level."""
         additive = additive_model(training, catalog)
         if additive is None:

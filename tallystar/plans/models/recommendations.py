@@ -35,7 +35,9 @@ def hold_out_one(sets: DataFrame, catalog: SmallCatalog, bridge: str) -> DataFra
     )
 
 
-def recommend(sets: DataFrame, catalog: SmallCatalog, bridge: str, places: int = 5, penalty: float = 500.0) -> DataFrame:
+def recommend(
+    sets: DataFrame, catalog: SmallCatalog, bridge: str, places: int = 5, penalty: float = 500.0
+) -> DataFrame:
     """Rows ``(response_id, place, option_id)``: the likeliest options of a bridge that each respondent lacks."""
     sets = materialize_spread(sets.select("response_id", "choices"), "response_id")
     width, slots = catalog.width, catalog.slots(bridge)

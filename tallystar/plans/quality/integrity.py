@@ -66,11 +66,12 @@ def integrity_checks(star: Star) -> DataFrame:
         .agg(F.count("*").alias("n"), F.count_if(sound_pay).alias("sound"))
         .selectExpr(f"'{FACT_TABLE}'", "stack(2, 'repeated_key', n, n - 1, 'bad_pay', n, n - sound)")
     )
-    per_bridge = ", ".join(f"'{bridge}', rows_{n}, options_{n}" for n, bridge in enumerate(BRIDGE_NAMES))
+    per_bridge = ", ".join(f"'{bridge}', sum(rows_{n}), sum(options_{n})" for n, bridge in enumerate(BRIDGE_NAMES))
     keys = (
         _link_counts(star.links, BRIDGE_NAMES)
         .join(respondent_ids(star.fact).withColumn("known", F.lit(True)), "response_id", "left")
-        .selectExpr("known", f"stack({len(BRIDGE_NAMES)}, {per_bridge}) AS (bridge, n, links)")
+        .groupBy("known")
+        .agg(F.expr(f"stack({len(BRIDGE_NAMES)}, {per_bridge}) AS (bridge, n, links)"))
         .selectExpr("bridge", "stack(2, 'repeated_key', n, n - links, 'orphan_response', n, if(known, 0L, n))")
     )
     options = (

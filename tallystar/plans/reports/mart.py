@@ -6,12 +6,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallystar.operators.batches import bit_matrix, map_batches, sparse_rows
 from tallystar.questionnaire import ITEM_SEPARATOR
 from tallystar.runtime import new_folder
 from tallystar.sources.extracts import read_extract, write_extract
-from tallystar.star.catalog import SmallCatalog
+from tallystar.star.catalog import Catalog, SmallCatalog, open_catalog
 from tallystar.star.stored import Star, current_respondents
 
 MART_COLUMNS = ("survey_year", "country", "dev_type", "comp_total_usd")
@@ -19,7 +20,20 @@ MART_COLUMNS = ("survey_year", "country", "dev_type", "comp_total_usd")
 
 def flatten(star: Star) -> DataFrame:
     """One row per respondent, with the names of their choices, in id order, under each multi-select question."""
-    catalog = SmallCatalog.of(star.options)
+    catalog = open_catalog(star.options)
+    sets = star.with_choices(catalog, current_respondents(star.fact, *MART_COLUMNS), keep_all=True)
+    return _named_in_place(sets, catalog) if catalog.is_small else _named_by_join(sets, catalog)
+
+
+def _named_by_join(sets: DataFrame, catalog: Catalog) -> DataFrame:
+    in_order = f"listagg(option_name, '{ITEM_SEPARATOR}') WITHIN GROUP (ORDER BY option_id)"
+    lists = (f"{in_order} FILTER (WHERE bridge = '{each.bridge}') AS {each.column}" for each in catalog.questions)
+    named = catalog.describe(catalog.members(sets)).groupBy("response_id").agg(*map(F.expr, lists))
+    return sets.drop("choices").join(named, "response_id", "left")
+
+
+def _named_in_place(sets: DataFrame, catalog: SmallCatalog) -> DataFrame:
+    """Spell out bit sets batch by batch, without a row per link."""
     names = pa.array([option.option_name for option in catalog.options], pa.string())
     slots = [np.array(catalog.slots(question.bridge), int) for question in catalog.questions]
 
@@ -27,7 +41,6 @@ def flatten(star: Star) -> DataFrame:
         chosen = bit_matrix(batch["choices"], len(names))
         return [_joined_names(chosen[:, of_bridge], names.take(of_bridge)) for of_bridge in slots]
 
-    sets = star.with_choices(catalog, current_respondents(star.fact, *MART_COLUMNS), keep_all=True)
     schema = ", ".join(f"{question.column} string" for question in catalog.questions)
     return map_batches(sets, spell_out, schema, keep=("response_id", *MART_COLUMNS))
 

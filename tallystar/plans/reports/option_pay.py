@@ -28,24 +28,6 @@ def pay_by_option(spark: SparkSession, data_dir: str) -> DataFrame:
     return option_pay(Star.read(spark, data_dir))
 
 
-def approximate_pay_bands(star: Star, rank_error: float = 0.002) -> DataFrame:
-    """Per option and wave: the 10th, 50th and 90th percentile of pay from mergeable sketches, in one pass."""
-    catalog = open_catalog(star.options)
-    bands = F.percentile_approx("pay", [0.1, 0.5, 0.9], round(1 / rank_error))
-    return (
-        catalog.members(star.with_choices(catalog, paid_respondents(star.fact, "survey_year")))
-        .groupBy("slot", "survey_year")
-        .agg(F.count("*").alias("respondents"), bands.alias("bands"))
-        .transform(catalog.describe)
-        .selectExpr(*OPTION_KEY, "survey_year", "respondents", "bands[0] AS p10", "bands[1] AS p50", "bands[2] AS p90")
-    )
-
-
-def approx_pay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate pay bands for every option and wave."""
-    return approximate_pay_bands(Star.read(spark, data_dir))
-
-
 def pay_premiums(star: Star) -> DataFrame:
     """Per option: the pay of its users relative to others who answered the question, in the same country and wave.
 

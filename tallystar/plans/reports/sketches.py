@@ -9,23 +9,46 @@ from tallystar.functions.cells import is_answered, items
 from tallystar.functions.planning import computed_once
 from tallystar.operators.frames import spread, stack_columns
 from tallystar.questionnaire import ITEM_SEPARATOR, LIST_COLUMNS
-from tallystar.runtime import tuned
+from tallystar.runtime import materialize, tuned
 from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Warehouse
 from tallystar.star.catalog import OPTION_KEY, Catalog, open_catalog
 from tallystar.star.cleaning import newest_responses
+from tallystar.star.stored import Star, paid_respondents
 
 REACH_TABLE = "MonthlyReach"
 
+# A KLL sketch of this size is off by less than 0.3% in rank, 99 times in 100.
+_KLL_SIZE = 1000
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _LOG2_REGISTERS = 14
-# A task holds this many of those sketches, 64 MB in all, before it falls back on sorting its rows.
-_SKETCHES_IN_MEMORY = 4096
+# A task holds this many of either sketch, some 100 MB at most, before it falls back on sorting its rows.
+_MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 # With this many counters a frequent-items sketch is off by less than 0.05% of the rows it has seen.
 _COUNTERS = 6000
 _TASKS_PER_MERGE = 256
 
 
+def approximate_pay_bands(star: Star) -> DataFrame:
+    """Per option and wave: the 10th, 50th and 90th percentile of pay from KLL sketches, in one pass."""
+    catalog = open_catalog(star.options)
+    quantiles = f"kll_sketch_get_quantile_double(kll_sketch_agg_double(pay, {_KLL_SIZE}), array(0.1D, 0.5D, 0.9D))"
+    bands = (
+        catalog.members(star.with_choices(catalog, paid_respondents(star.fact, "survey_year")))
+        .groupBy("slot", "survey_year")
+        .agg(F.count("*").alias("respondents"), F.expr(quantiles).alias("bands"))
+        .transform(catalog.describe)
+        .selectExpr(*OPTION_KEY, "survey_year", "respondents", "bands[0] AS p10", "bands[1] AS p50", "bands[2] AS p90")
+    )
+    with tuned(bands.sparkSession, _MANY_SKETCHES):
+        return materialize(bands)
+
+
+def approx_pay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate pay bands for every option and wave."""
+    return approximate_pay_bands(Star.read(spark, data_dir))
+
+
 def monthly_sketches(responses: DataFrame, catalog: Catalog) -> DataFrame:
     """Per option and month of landing: a HyperLogLog ``sketch`` of the responses that named it."""
     monthly = responses.withColumn("month", F.expr("left(string(date(landed_at)), 7)"))
@@ -50,7 +73,7 @@ def approx_option_reach(spark: SparkSession, data_dir: str, output: str | None =
     """Store monthly sketches of who named each option, and estimate its reach from them."""
     tables = Tables(spark, data_dir)
     sketches = monthly_sketches(spread(tables.responses), open_catalog(tables.options))
-    with tuned(spark, {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(_SKETCHES_IN_MEMORY)}):
+    with tuned(spark, _MANY_SKETCHES):
         return reach(Warehouse(spark, output).write(REACH_TABLE, sketches, "overwrite"))
 
 

@@ -9,18 +9,17 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.planning import constant_array
 from tallystar.operators.frames import literal_frame, spread
 from tallystar.questionnaire import LANGUAGES, QUESTIONS
 from tallystar.sources.tables import Tables
-from tallystar.star.catalog import SmallCatalog
+from tallystar.star.catalog import OPTION_KEY, Catalog, SmallCatalog, open_catalog
 from tallystar.star.cleaning import newest_responses
 
 # Each topic has the columns <topic>_worked and <topic>_wanted, which share a dimension.
 TOPICS = ("language", "database", "platform")
 
 
-def _worked_and_wanted(responses: DataFrame, catalog: SmallCatalog) -> DataFrame:
+def _worked_and_wanted(responses: DataFrame, catalog: Catalog) -> DataFrame:
     """The sets ``worked`` and ``wanted`` of each response's newest row. Only these sets are shuffled."""
     wishes = [replace(question, column=question.column.replace("_worked", "_wanted")) for question in catalog.questions]
     with_sets = catalog.with_row_choices(catalog.with_row_choices(responses, "worked"), "wanted", wishes)
@@ -32,10 +31,12 @@ def loyalty(responses: DataFrame, options: DataFrame, topics: Sequence[str] = TO
 
     A response counts in a topic only if it names both an option it uses and one it wants.
     """
-    catalog = SmallCatalog.of(options, [QUESTIONS[f"{topic}_worked"] for topic in topics])
+    catalog = open_catalog(options, [QUESTIONS[f"{topic}_worked"] for topic in topics])
     bridges = [question.bridge for question in catalog.questions]
-    takes_part = (F.least(catalog.count(bridge, "worked"), catalog.count(bridge, "wanted")) > 0 for bridge in bridges)
-    topic_no = constant_array((bridges.index(option.bridge) for option in catalog.options), "int")[F.col("slot")]
+    takes_part = (
+        F.when(F.least(catalog.count(bridge, "worked"), catalog.count(bridge, "wanted")) > 0, bridge)
+        for bridge in bridges
+    )
     moves = (
         _worked_and_wanted(responses, catalog)
         .withColumn("takes_part", F.array(*takes_part))
@@ -45,17 +46,17 @@ def loyalty(responses: DataFrame, options: DataFrame, topics: Sequence[str] = TO
         .selectExpr("takes_part", "stack(3, 'kept', kept, 'dropped', dropped, 'gained', gained) AS (move, choices)")
     )
     return (
-        catalog.members(moves)
-        .where(F.col("takes_part")[topic_no])
-        .groupBy("slot")
+        catalog.unpack(moves)
+        .where("array_contains(takes_part, bridge)")
+        .groupBy(*OPTION_KEY)
         .agg(
             F.expr("count_if(move <> 'gained') AS users"),
             F.expr("count_if(move = 'kept') AS staying"),
             F.expr("count_if(move = 'gained') AS newcomers"),
         )
-        .withColumn("topic", constant_array(topics, "string")[topic_no])
-        .transform(catalog.describe)
-        .select("topic", "option_id", "option_name", "users", "staying", "newcomers")
+        .join(catalog.table, OPTION_KEY)
+        .replace(bridges, list(topics), "bridge")
+        .selectExpr("bridge AS topic", "option_id", "option_name", "users", "staying", "newcomers")
         .withColumn("retention", F.try_divide("staying", "users"))
     )
 
@@ -66,7 +67,7 @@ def used_versus_wanted(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty(spread(tables.responses), tables.options)
 
 
-def switch_flows(responses: DataFrame, catalog: SmallCatalog) -> DataFrame:
+def switch_flows(responses: DataFrame, catalog: Catalog) -> DataFrame:
     """Within the one topic of ``catalog``: the moves from options that people would drop to ones they would gain.
 
     Each response shares a weight of 1 among its moves. Responses with the same moves are counted together
@@ -93,7 +94,7 @@ def switch_flows(responses: DataFrame, catalog: SmallCatalog) -> DataFrame:
 def language_switch_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where developers want to move, from language to language."""
     tables = Tables(spark, data_dir)
-    return switch_flows(spread(tables.responses), SmallCatalog.of(tables.options, [LANGUAGES]))
+    return switch_flows(spread(tables.responses), open_catalog(tables.options, [LANGUAGES]))
 
 
 def attraction(responses: DataFrame, catalog: SmallCatalog, damping: float = 0.85) -> DataFrame:

@@ -146,3 +146,20 @@ FACT_COLUMNS = (
     "industry",
     "comp_total_usd",
 )
+
+# The columns of the fact and the bridges, and their names in the style of the CSV headers.
+HEADER_STYLE_NAMES = {
+    **REQUIRED_HEADERS,
+    "language_count": "LanguageCount",
+    "database_count": "DatabaseCount",
+    "cloud_count": "CloudCount",
+    "webframe_count": "WebframeCount",
+    "embedded_count": "EmbeddedCount",
+    "misc_tech_count": "MiscTechCount",
+    "dev_tool_count": "DevToolCount",
+    "collab_tools_count": "CollabToolsCount",
+    "op_sys_count": "OpSysCount",
+    "ai_search_dev_count": "AISearchDevCount",
+    "comp_total_usd": "CompTotal(USD)",
+    "option_id": "id",
+}

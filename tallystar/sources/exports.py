@@ -6,11 +6,13 @@ exports differ in layout. Here the headers form a small table of their own that
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.planning import computed_once, constant_array
-from tallystar.functions.text_formats import csv_fields, csv_value
+from tallystar.functions.text_formats import csv_fields
 from tallystar.questionnaire import ID_HEADER, REQUIRED_ANSWERS, REQUIRED_HEADERS
 
 EXPORT_PREFIX = "raw-data/"
@@ -20,7 +22,7 @@ AUDIT_COLUMNS = ("object_key", "status", "absent_headers", "repeated_headers", "
 
 def is_export(object_key: Column, prefix: str = EXPORT_PREFIX) -> Column:
     """Whether a file of the landing bucket is meant to be loaded."""
-    return object_key.startswith(prefix) & object_key.endswith(EXPORT_SUFFIX)
+    return object_key.rlike(rf"(?s)\A(?={re.escape(prefix)}).*{re.escape(EXPORT_SUFFIX)}\z")
 
 
 def audit_headers(headers: DataFrame, prefix: str = EXPORT_PREFIX) -> DataFrame:
@@ -30,7 +32,6 @@ def audit_headers(headers: DataFrame, prefix: str = EXPORT_PREFIX) -> DataFrame:
     1-based ``positions`` of the required headers.
     """
     required = constant_array(REQUIRED_HEADERS.values(), "string")
-    fields = F.coalesce(csv_fields(F.col("header")), F.array())
     names = F.col("_names")
     repeated = F.filter(required, lambda name: F.size(names) - F.size(F.array_remove(names, name)) > 1)
     status = (
@@ -39,8 +40,7 @@ def audit_headers(headers: DataFrame, prefix: str = EXPORT_PREFIX) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        # No required name holds a quote, so doubled quotes inside a name need not be undone.
-        headers.withColumn("_names", F.transform(fields, lambda field: F.regexp_replace(field, r'\A"|"\z', "")))
+        headers.withColumn("_names", computed_once(F.coalesce(csv_fields(F.col("header")), F.array())))
         .withColumns(
             {
                 "absent_headers": F.array_join(F.sort_array(F.array_except(required, names)), ";"),
@@ -58,25 +58,21 @@ def audit_headers(headers: DataFrame, prefix: str = EXPORT_PREFIX) -> DataFrame:
 def parse_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """Read lines that carry ``line_text`` and the ``width`` and ``positions`` of their file.
 
-    Returns ``keep``, ``line_text``, ``reason``, ``response_id`` and the required answers as text. ``reason``
-    is null for a record, and otherwise says why the line is none.
+    Returns ``keep``, ``line_text``, ``reason``, ``response_id`` and the required answers as text, null
+    where empty. ``reason`` is null for a record, and otherwise says why the line is none.
     """
-    raw = (
-        f"try_element_at(_fields, positions[{index}]) AS {column}" for index, column in enumerate(REQUIRED_HEADERS)
-    )
-    reason = (
-        F.when(F.expr("line_text = ''"), "blank")
-        .when(~F.col("_fits"), "shape")
-        .when(F.col("response_id") == ID_HEADER, "header")
-        .when(~F.col("_has_id"), "bad_id")
-    )
+    cells = (f"try_element_at(_fields, positions[{place}]) AS {name}" for place, name in enumerate(REQUIRED_HEADERS))
+    has_id = r"response_id RLIKE r'\A\d{1,18}\z'"
+    reason = f"""CASE WHEN line_text = '' THEN 'blank' WHEN NOT _fits THEN 'shape' WHEN {has_id} THEN NULL
+                      WHEN response_id = '{ID_HEADER}' THEN 'header' ELSE 'bad_id' END"""
     return (
         lines.withColumn("_fields", computed_once(csv_fields(F.col("line_text"))))
-        .selectExpr(*keep, "line_text", "size(_fields) <=> width AS _fits", *raw)
-        .withColumns({column: csv_value(column) for column in REQUIRED_HEADERS})
-        .withColumn("_has_id", F.coalesce(F.col("response_id").rlike(r"\A\d{1,18}\z"), F.lit(False)))
-        .withColumn("reason", reason)
+        .selectExpr(*keep, "line_text", "size(_fields) <=> width AS _fits", *cells)
         .selectExpr(
-            *keep, "line_text", "reason", "if(_has_id, bigint(response_id), NULL) AS response_id", *REQUIRED_ANSWERS
+            *keep,
+            "line_text",
+            f"{reason} AS reason",
+            f"if({has_id}, bigint(response_id), NULL) AS response_id",
+            *(f"nullif({name}, '') AS {name}" for name in REQUIRED_ANSWERS),
         )
     )

@@ -7,9 +7,9 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.runtime import new_folder
+from tallystar.runtime import new_folder, tuned
 
 
 class Folder:
@@ -66,11 +66,25 @@ class Folder:
 
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """Make a uniquely named folder in the shared folder, and remove that folder when the ``with`` block ends."""
+    """Make a uniquely named folder in the shared folder, and remove it when the ``with`` block has succeeded.
+
+    After a failure it stays, since a stream that is started again may have to replay its files.
+    """
     path = new_folder(spark, purpose)
     made = Folder(spark, path)
     made.make()
-    try:
-        yield path
-    finally:
-        made._files.delete(made._root, True)
+    yield path
+    made._files.delete(made._root, True)
+
+
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """``frame`` as a Parquet table that lasts for the ``with`` block.
+
+    Unlike a checkpoint it lets each reader skip the columns and row groups that it does not need.
+    """
+    spark = frame.sparkSession
+    with scratch_folder(spark, "staged") as folder:
+        with tuned(spark):
+            frame.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(frame.schema).parquet(f"{folder}/rows")

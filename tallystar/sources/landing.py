@@ -7,22 +7,31 @@ Either way its lines are read in splits, so a very large export is shared among
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallystar.operators.joins import broadcast_if_small
 from tallystar.questionnaire import REQUIRED_HEADERS
-from tallystar.runtime import materialize
+from tallystar.runtime import materialize, tuned
 from tallystar.sources.exports import AUDIT_COLUMNS, EXPORT_PREFIX, audit_headers, is_export, parse_lines
-from tallystar.sources.files import Folder
+from tallystar.sources.files import Folder, staged
 
 LINES_PER_PART = 100_000
 
+# By default a stream overlooks a file that is dated a week before the newest one, as a restored copy may be.
+_EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 def landed_lines(spark: SparkSession, path: str, prefix: str = EXPORT_PREFIX) -> DataFrame:
     """The lines of the exports under a landing folder, or of the one export that ``path`` names."""
     folder = Folder(spark, path)
-    text = spark.read.option("recursiveFileLookup", True).text(path)
+    with tuned(spark):
+        text = spark.read.option("recursiveFileLookup", True).text(path)
     if folder.is_file():
         return _locate(text, folder.uri.rpartition("/")[0], prefix="")
     return _locate(text, folder.uri, prefix)
@@ -30,21 +39,29 @@ def landed_lines(spark: SparkSession, path: str, prefix: str = EXPORT_PREFIX) ->
 
 def landing_stream(spark: SparkSession, path: str, prefix: str = EXPORT_PREFIX) -> DataFrame:
     """The same lines as a stream that sees each file once. The parts of an export must land together."""
-    # By default Spark overlooks a file that is dated a week before the newest one, as a restored copy may be.
-    text = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d").text(path)
-    return _locate(text, Folder(spark, path).uri, prefix)
+    return _locate(spark.readStream.options(**_EVERY_FILE).text(path), Folder(spark, path).uri, prefix)
+
+
+def inbox_stream(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A stream of the responses that land as Parquet files; without a ``schema``, that of the files already there."""
+    schema = schema or spark.read.option("recursiveFileLookup", True).parquet(path).schema
+    return spark.readStream.schema(schema).options(**_EVERY_FILE).parquet(path)
 
 
 def _locate(text: DataFrame, root_uri: str, prefix: str) -> DataFrame:
-    """Add each line's ``file``, ``split`` and ``object_key``, and skip the files that are no exports."""
-    below_root = _unescape(F.substr("_metadata.file_path", F.lit(len(root_uri.rstrip("/")) + 2)))
-    key_of_part = F.regexp_extract(below_root, r"\Aobject_key=([^/]+)/part=\d+/[^/]+\z", 1)
+    """Add each line's ``file`` below the root and its ``split``. Files that are no exports are never opened."""
     return text.select(
-        F.col("_metadata.file_path").alias("file"),
+        F.substr("_metadata.file_path", F.lit(len(root_uri.rstrip("/")) + 2)).alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.when(key_of_part != "", _unescape(key_of_part)).otherwise(below_root).alias("object_key"),
         F.col("value").alias("line_text"),
-    ).where(is_export(F.col("object_key"), prefix))
+    ).where(is_export(_object_key(), prefix))
+
+
+def _object_key() -> Column:
+    """The key of the export that ``file`` is, or is a part of."""
+    is_part = F.expr("startswith(file, 'object_key=') AND contains(file, '/part=')")
+    escaped_key = F.expr("substr(substring_index(file, '/', 1), length('object_key=') + 1)")
+    return _unescape(F.when(is_part, _unescape(escaped_key)).otherwise(F.col("file")))
 
 
 def _unescape(path: Column) -> Column:
@@ -52,22 +69,28 @@ def _unescape(path: Column) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
+@dataclass(frozen=True)
 class LandedExports:
-    """The records, bad lines and file audit of landed lines.
+    """The records, bad lines and file audit of landed lines."""
 
-    A first pass finds the headers and a second one parses. With ``parse_once`` the parsed lines are
-    materialized, for callers that use several results or one result several times.
-    """
+    _files: DataFrame
+    _parsed: DataFrame
 
-    def __init__(self, lines: DataFrame, parse_once: bool = True):
+    @classmethod
+    def parse(cls, lines: DataFrame) -> LandedExports:
+        """Find and judge the headers now. The lines are parsed whenever a result is used."""
         lines = lines.withColumn("row", F.monotonically_increasing_id())
-        headers = lines.where("split = 0").groupBy("file", "object_key").agg(F.expr("min_by(line_text, row) AS header"))
-        self._files = materialize(audit_headers(headers, prefix=""))
-        usable = self._files.where("status = 'ok'").select("file", "object_key", "width", "positions")
-        parsed = parse_lines(
-            lines.drop("object_key").join(broadcast_if_small(usable), "file"), "object_key", "file", "split", "row"
-        ).withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
-        self._parsed = materialize(parsed) if parse_once else parsed
+        headers = lines.where("split = 0").groupBy("file").agg(F.expr("min_by(line_text, row) AS header"))
+        files = materialize(audit_headers(headers.withColumn("object_key", _object_key()), prefix=""))
+        usable = files.where("status = 'ok'").select("file", "object_key", "width", "positions")
+        parsed = parse_lines(lines.join(broadcast_if_small(usable), "file"), "object_key", "file", "split", "row")
+        return cls(files, parsed.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)")))
+
+    @contextmanager
+    def staged(self) -> Iterator[LandedExports]:
+        """The same exports parsed just once, for a ``with`` block that makes several tables of them."""
+        with staged(self._parsed) as parsed:
+            yield replace(self, _parsed=parsed)
 
     def audit(self) -> DataFrame:
         """Every export that has a header, with what is wrong with it."""

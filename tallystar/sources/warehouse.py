@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallystar.operators.frames import literal_frame
-from tallystar.runtime import concurrently, new_folder
+from tallystar.runtime import concurrently, new_folder, tuned
 from tallystar.sources.files import Folder
 
 SAVE_MODES = ("append", "overwrite", "replace_partitions", "ignore", "error")
@@ -128,7 +128,8 @@ class Load:
             _require_same_layout(table, existing, rows.schema, partition_by)
 
         folder = f"write_id={self._number}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._warehouse.root}/{table}/{folder}", partitionBy=partition_by)
+        with tuned(rows.sparkSession):
+            rows.write.parquet(f"{self._warehouse.root}/{table}/{folder}", partitionBy=partition_by)
         kept = existing["folders"] if existing else []
         if mode == "replace_partitions":
             kept = self._other_partitions(table, kept, folder)

@@ -21,7 +21,7 @@ from tallystar.functions.cells import items
 from tallystar.functions.planning import constant_array
 from tallystar.operators.frames import TooManyRows, collect_bounded, literal_frame
 from tallystar.operators.joins import broadcast_if_small
-from tallystar.questionnaire import LINK_COLUMNS, LIST_QUESTIONS, ListQuestion
+from tallystar.questionnaire import LINK_COLUMNS, LIST_QUESTIONS, VERSION_ORDER, ListQuestion
 from tallystar.star.items import list_items
 
 MAX_SLOTS = 4096
@@ -46,13 +46,15 @@ def open_catalog(options: DataFrame, questions: Sequence[ListQuestion] = LIST_QU
         return Catalog(broadcast_if_small(table), questions)
 
 
-def options_by_bridge(options: DataFrame, questions: Sequence[ListQuestion] = LIST_QUESTIONS) -> DataFrame:
-    """Rows ``(bridge, option_id, option_name)``: a dimension's options once for each bridge that uses it."""
+def options_by_bridge(
+    options: DataFrame, questions: Sequence[ListQuestion] = LIST_QUESTIONS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Rows ``(bridge, option_id, option_name, keep...)``: a dimension's options once for each bridge that uses it."""
     pairs = ", ".join(f"'{question.bridge}', '{question.dimension}'" for question in questions)
     return (
         options.selectExpr("*", f"stack({len(questions)}, {pairs}) AS (bridge, bridge_dimension)")
         .where("dimension = bridge_dimension")
-        .selectExpr("bridge", "bigint(option_id) AS option_id", "option_name")
+        .selectExpr("bridge", "bigint(option_id) AS option_id", "option_name", *keep)
     )
 
 
@@ -83,6 +85,14 @@ class Catalog:
         keys = ("response_id", *keep)
         return self.matched_items(responses, *keys).groupBy(*keys).agg(self._gather().alias("choices"))
 
+    def with_row_choices(
+        self, responses: DataFrame, name: str = "choices", questions: Sequence[ListQuestion] | None = None
+    ) -> DataFrame:
+        """Add the set that each delivered row's own cells name, in the columns of ``questions`` if given."""
+        sets = Catalog(self.table, questions or self.questions).pack_answers(responses, *VERSION_ORDER)
+        with_sets = responses.join(sets.withColumnRenamed("choices", name), ["response_id", *VERSION_ORDER], "left")
+        return with_sets.withColumn(name, self.or_empty(name))
+
     def pack(self, links: DataFrame) -> DataFrame:
         """The ``choices`` of each ``response_id`` that has any. Repeated and dangling links add nothing."""
         return links.join(self.table, OPTION_KEY).groupBy("response_id").agg(self._gather().alias("choices"))
@@ -151,7 +161,7 @@ class SmallCatalog(Catalog):
     def with_row_choices(
         self, responses: DataFrame, name: str = "choices", questions: Sequence[ListQuestion] | None = None
     ) -> DataFrame:
-        """Add the set that each row's own cells name. It takes no aggregate, so it also suits a stream."""
+        """Here the set takes neither a join nor an aggregate, so it also suits a stream."""
         return (
             responses.withColumn("_slots", F.concat(*map(self._named_slots, questions or self.questions)))
             .withColumn(name, bitsets.from_array("_slots", self.width))

@@ -11,7 +11,7 @@ from tallystar.functions.numbers import whole_years
 from tallystar.plans.models.ridge import LABELS, LinearModel, train_pay_model
 from tallystar.questionnaire import GATES, LANGUAGES, VERSION_ORDER
 from tallystar.sources.tables import Tables
-from tallystar.sources.warehouse import Load, Warehouse
+from tallystar.sources.warehouse import Warehouse
 from tallystar.star.cleaning import VERDICT_INPUTS, Rates, with_verdict
 from tallystar.star.stored import Star
 from tallystar.streaming.runner import drain, first_sightings, replay
@@ -26,16 +26,12 @@ def estimate_missing_pay(stream: DataFrame, warehouse: Warehouse, rates: Rates,
 
     Estimates have a table of their own, so that no report mistakes them for answers.
     """
-    keys = (*VERSION_ORDER, "response_id")
     unpaid = with_verdict(stream, rates).where(~F.col("reason").isin(*GATES))
-    with_inputs = model.encoding.catalog(warehouse.spark).with_row_choices(
+    examples = model.encoding.catalog(warehouse.spark).with_row_choices(
         unpaid.withColumns({number: whole_years(number) for number in model.encoding.numbers})
     )
-
-    def write(load: Load, batch: DataFrame) -> None:
-        load.write(ESTIMATE_TABLE, model.score(batch, *keys))
-
-    drain(first_sightings(with_inputs.select(*keys, *model.encoding.inputs())), warehouse, "estimates", write)
+    estimates = first_sightings(model.score(examples, *VERSION_ORDER, "response_id"))
+    drain(estimates, warehouse, "estimates", lambda load, batch: load.write(ESTIMATE_TABLE, batch))
 
 
 def stream_pay_estimates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

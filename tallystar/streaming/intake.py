@@ -7,17 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.plans.loading.exports import set_aside
-from tallystar.questionnaire import BRIDGES, DIMENSIONS, FACT_TABLE
-from tallystar.runtime import new_folder
+from tallystar.plans.loading.exports import star_tables
+from tallystar.questionnaire import BRIDGES, FACT_TABLE
 from tallystar.sources.exports import EXPORT_PREFIX
+from tallystar.sources.files import scratch_folder
 from tallystar.sources.landing import LandedExports, landing_stream, restore_exports
 from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Load, Warehouse
-from tallystar.star.catalog import open_catalog
-from tallystar.star.cleaning import Rates, accept
-from tallystar.star.dimensions import unstored_dimension_rows
-from tallystar.star.storage import PARTITION_COLUMNS, dimension_rows, fact_and_bridges
+from tallystar.star.cleaning import Rates
+from tallystar.star.storage import PARTITION_COLUMNS
 from tallystar.streaming.runner import drain
 
 LOADED_TABLE = "LoadedExport"
@@ -29,14 +27,10 @@ def take_in_exports(
     """Load the exports that have landed since the last run. Fact rows and links carry their ``object_key``."""
 
     def write(load: Load, lines: DataFrame) -> None:
-        exports = LandedExports(lines)
-        tables = {
-            **fact_and_bridges(accept(exports.records(), rates), open_catalog(options), "object_key"),
-            DIMENSIONS: unstored_dimension_rows(warehouse, dimension_rows(options)),
-            **set_aside(exports),
-            LOADED_TABLE: exports.records().groupBy("object_key").agg(F.count("*").alias("records")),
-        }
-        load.write_all(tables, partition_by=PARTITION_COLUMNS)
+        with LandedExports.parse(lines).staged() as exports:
+            tables = star_tables(exports, warehouse, rates, options, "object_key")
+            tables[LOADED_TABLE] = exports.records().groupBy("object_key").agg(F.count("*").alias("records"))
+            load.write_all(tables, partition_by=PARTITION_COLUMNS)
 
     drain(landing_stream(warehouse.spark, landing, prefix), warehouse, "intake", write)
 
@@ -63,11 +57,11 @@ def daily_file_intake(spark: SparkSession, data_dir: str, output: str | None = N
     """Let the archived exports land over two days, run the intake on these and on a quiet third day, and report."""
     tables = Tables(spark, data_dir)
     warehouse = Warehouse(spark, output)
-    landing = new_folder(spark, "landing")
-    run = partial(take_in_exports, landing, warehouse, Rates(tables.rates), tables.options)
     on_first_day = F.xxhash64("object_key") < 0
-    for lands_today in (on_first_day, ~on_first_day):
-        restore_exports(tables.export_lines.where(lands_today), landing)
+    with scratch_folder(spark, "landing") as landing:
+        run = partial(take_in_exports, landing, warehouse, Rates(tables.rates), tables.options)
+        for lands_today in (on_first_day, ~on_first_day):
+            restore_exports(tables.export_lines.where(lands_today), landing)
+            run()
         run()
-    run()
     return stored_per_export(warehouse)

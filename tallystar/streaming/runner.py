@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.frames import spread
 from tallystar.questionnaire import VERSION_ORDER
-from tallystar.runtime import cores, new_folder, tuned
-from tallystar.sources.files import Folder
+from tallystar.runtime import cores, tuned
+from tallystar.sources.files import Folder, scratch_folder
+from tallystar.sources.landing import inbox_stream
 from tallystar.sources.warehouse import Load, Warehouse
 
 REPLAY_RUNS = 3
@@ -57,15 +58,16 @@ def drain(stream: DataFrame, warehouse: Warehouse, job: str, write: Callable[[Lo
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it.
+    """Each delivered line once, in the batch that first brings it.
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregate combines them before the
-    shuffle; a row is new if the first and the last batch that saw it are the same.
+    ``dropDuplicates`` would send all copies of a line to one task. An aggregate combines them before the
+    shuffle; a line is new if the first and the last batch that saw it are the same.
     """
+    values = (F.min(column).alias(column) for column in stream.columns if column not in VERSION_ORDER)
     return (
         stream.withColumn("_batch", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.expr("min(_batch) = max(_batch) AS _new"))
+        .groupBy(*VERSION_ORDER)
+        .agg(*values, F.expr("min(_batch) = max(_batch) AS _new"))
         .where("_new")
         .drop("_new")
     )
@@ -77,12 +79,13 @@ def replay(responses: DataFrame, run: Callable[[DataFrame], None], runs: int = R
     The instalments ignore the order of delivery, and every run resumes from the progress of the one before.
     """
     spark = responses.sparkSession
-    root = new_folder(spark, "replay")
-    folder = Folder(spark, root)
-    instalment = F.pmod(F.xxhash64(*VERSION_ORDER), F.lit(runs))
-    spread(responses).withColumn("instalment", instalment).write.parquet(f"{root}/waiting", partitionBy="instalment")
-    folder.make("inbox")
-    stream = spark.readStream.schema(responses.schema).option("recursiveFileLookup", True).parquet(f"{root}/inbox")
-    for name in folder.names("waiting/instalment=*"):
-        folder.move(f"waiting/{name}", f"inbox/{name}")
-        run(stream)
+    instalments = spread(responses).withColumn("instalment", F.pmod(F.xxhash64(*VERSION_ORDER), F.lit(runs)))
+    with scratch_folder(spark, "replay") as root:
+        with tuned(spark):
+            instalments.write.parquet(f"{root}/waiting", partitionBy="instalment")
+        folder = Folder(spark, root)
+        folder.make("inbox")
+        stream = inbox_stream(spark, f"{root}/inbox", responses.schema)
+        for name in folder.names("waiting/instalment=*"):
+            folder.move(f"waiting/{name}", f"inbox/{name}")
+            run(stream)

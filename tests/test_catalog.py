@@ -48,6 +48,10 @@ def test_bit_sets_hold_every_slot_across_word_boundaries(spark):
         "copied_response_rings",
         "pay_outliers",
         "pay_at_landing_rate",
+        "respondent_wide_mart",
+        "used_versus_wanted",
+        "language_switch_flows",
+        "csv_star_load",
     ],
 )
 def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, monkeypatch, name):

@@ -6,8 +6,7 @@ import pytest
 from tallystar.definitions import definition_sql
 from tallystar.plans.models.profiles import similar_respondents
 from tallystar.plans.reports.intervals import bootstrap_pay_intervals, middle_ranks
-from tallystar.plans.reports.option_pay import approx_pay_quantiles
-from tallystar.plans.reports.sketches import approx_common_lists, approx_option_reach
+from tallystar.plans.reports.sketches import approx_common_lists, approx_option_reach, approx_pay_quantiles
 from tests.brute_force import best_similarities, choice_sets, defined_frame, query_items, set_similarity
 from tests.support import rows_of
 
@@ -58,7 +57,8 @@ def test_peers_are_compatriots_with_exact_and_nearly_best_similarity(spark, data
     chosen = {one: choices for one, choices in choice_sets(data_dir).items() if len(choices) >= 5}
     people = defined_frame(data_dir, "current_rows").set_index("response_id")
     people = people[people.index.isin(chosen) & ~people.country.fillna("").isin(["", "NA"])]
-    best = np.concatenate([best_similarities([chosen[n] for n in ids]) for ids in people.groupby("country").groups.values()])
+    countries = people.groupby("country").groups.values()
+    best = np.concatenate([best_similarities([chosen[n] for n in ids]) for ids in countries])
     peers = similar_respondents(spark, data_dir).toArrow().to_pandas()
     assert len(peers) == len(best) == len(peers.query("response_id != peer_id").groupby(["response_id", "peer_id"]))
     assert list(people.country[peers.response_id]) == list(people.country[peers.peer_id])

@@ -1,11 +1,16 @@
 """Reading real CSV files, and the commands that load them."""
 
+import csv
+import itertools
 import os
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallystar.cli import main
+from tallystar.functions.text_formats import csv_fields
 from tallystar.jobs import JOBS, JOBS_BY_TOPIC
 from tallystar.operators.frames import literal_frame
 from tallystar.plans.loading.exports import BAD_LINE_TABLE
@@ -46,7 +51,7 @@ def lookups(awkward_dir) -> list[str]:
 
 
 def test_each_file_is_read_by_its_own_header(spark, landing):
-    exports = LandedExports(landed_lines(spark, str(landing)))
+    exports = LandedExports.parse(landed_lines(spark, str(landing)))
     assert rows_of(exports.records().select("object_key", "response_id", "country", "language_worked")) == [
         ("raw-data/a b+c%.csv", 1, 'Isle, "North"', "Go"),
         ("raw-data/deep/shuffled.csv", 2, None, "Rust;Go"),
@@ -71,9 +76,18 @@ def test_a_large_export_is_shared_among_tasks_and_keeps_its_line_numbers(spark,
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         located = landed_lines(spark, str(tmp_path))
         assert located.rdd.getNumPartitions() > 10
-        exports = LandedExports(located)
-    assert exports.records().count() == lines.count(LINE)
-    assert rows_of(exports.bad_lines().select("line_no", "line_text")) == [(n, f"bad {n}") for n in range(7, 400, 7)]
+        with LandedExports.parse(located).staged() as exports:
+            assert exports.records().count() == lines.count(LINE)
+            bad_lines = rows_of(exports.bad_lines().select("line_no", "line_text"))
+    assert bad_lines == [(n, f"bad {n}") for n in range(7, 400, 7)]
+
+
+def test_every_short_line_is_split_as_the_standard_says(spark):
+    field = r'"(?:[^"]|"")*"|[^,"]*'
+    lines = ["".join(letters) for length in range(1, 8) for letters in itertools.product('é,"', repeat=length)]
+    expected = {text: next(csv.reader([text])) for text in lines if re.fullmatch(f"({field})(,({field}))*", text)}
+    found = literal_frame(spark, zip(lines), "line string").select("line", csv_fields(F.col("line")))
+    assert dict(rows_of(found)) == dict.fromkeys(lines) | expected
 
 
 def test_load_command_writes_a_star_that_reports_can_read(spark, landing, warehouse, lookups, tmp_path):
@@ -98,6 +112,31 @@ def test_load_command_appends_to_a_database(spark, landing, lookups, tmp_path):
         assert (database.read("Respondent").count(), database.read("ProgrammingLanguage").count()) == (4, 7)
 
 
+def test_database_columns_can_be_named_like_the_headers(spark, landing, lookups):
+    with embedded_database(spark) as database:
+        main(["load", str(landing), database.url, "--header-names", *lookups])
+        assert database.read("RespondentLanguage").columns == ["ResponseId", "id"]
+        fact = database.read("Respondent").select("ResponseId", "LanguageCount", "CompTotal(USD)")
+        assert rows_of(fact) == [(1, 1, 50000.0), (2, 2, 50000.0)]
+
+
+def test_rates_and_options_can_be_json_and_stored_dimensions_are_reused(landing, warehouse, tmp_path):
+    rates = land(tmp_path, "rates.json", ['{"base": "USD",', '"rates": {"USD": 2}}'])
+    options = land(tmp_path, "options.json", ['{"ProgrammingLanguage": ["Rust", "Go"]}'])
+    command = ["load", str(landing / "raw-data/deep/shuffled.csv"), warehouse.root, "--rates", str(rates)]
+    with pytest.raises(SystemExit, match="no dimensions yet"):
+        main(command)
+    main([*command, "--options", str(options)])
+    main(command)
+    assert rows_of(read_table(warehouse, "ProgrammingLanguage")) == [(1, "Rust"), (2, "Go")]
+    assert rows_of(warehouse.read(FACT_TABLE).select("comp_total_usd")) == [(25000.0,)] * 2
+
+
+def test_an_error_reply_in_place_of_rates_stops_the_load(spark, landing, warehouse, tmp_path):
+    with pytest.raises(SystemExit, match="holds no exchange rates"):
+        main(["load", str(landing), warehouse.root, "--rates", str(land(tmp_path, "rates.json", ['{"error": true}']))])
+
+
 def test_intake_command_loads_each_file_once_even_if_it_is_dated_long_ago(landing, warehouse, lookups):
     command = ["intake", str(landing), warehouse.root, *lookups]
     main(command)

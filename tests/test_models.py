@@ -33,7 +33,8 @@ def held_out_error(data_dir: str, predicted: pd.Series) -> tuple[float, float]:
     paid = defined_frame(data_dir, "paid_rows").set_index("response_id").assign(y=lambda rows: np.log(rows.pay))
     training, test = paid[paid.index % 5 != 0], paid[paid.index % 5 == 0]
     by_country = test.country.map(training.groupby("country").y.median()).fillna(training.y.median())
-    model, overall, country = ((test.y - y).abs().mean() for y in (predicted[test.index], training.y.median(), by_country))
+    guesses = (predicted[test.index], training.y.median(), by_country)
+    model, overall, country = ((test.y - guess).abs().mean() for guess in guesses)
     return model / overall, model / country
 
 
@@ -105,7 +106,8 @@ def test_roles_are_known_labels_and_beat_the_commonest_one(spark, request, table
     assert found.predicted_dev_type.isin(training).all()
     if gain:
         known = found.dropna()
-        assert (known.dev_type == known.predicted_dev_type).mean() >= (known.dev_type == training.mode()[0]).mean() + gain
+        baseline = (known.dev_type == training.mode()[0]).mean()
+        assert (known.dev_type == known.predicted_dev_type).mean() >= baseline + gain
 
 
 def test_segments_are_tight_and_their_profiles_are_stored(spark, medium_dir, warehouse):

@@ -127,7 +127,8 @@ def test_raking_by_joins_equals_raking_in_a_task(spark):
 @pytest.mark.parametrize("max_dense_width", [100, 0])
 def test_ridge_by_either_method_is_the_exact_solution(spark, max_dense_width):
     generator = np.random.default_rng(0)
-    hot, x, y, folds = generator.integers(-1, 3, 80), generator.random(80), generator.normal(9, 1, 80), np.arange(80) % 2
+    hot, x, y = generator.integers(-1, 3, 80), generator.random(80), generator.normal(9, 1, 80)
+    folds = np.arange(80) % 2
     frame = literal_frame(spark, zip(hot, x, y, folds), "hot int, x double, target double, fold int")
 
     def features(batch):
