@@ -25,11 +25,14 @@ from tallystar.plans.models.forest import pay_model_explanations, pay_nonlinear_
 from tallystar.plans.models.neural import pay_neural_model
 from tallystar.plans.models.profiles import dev_type_classifier, respondent_segments, similar_respondents
 from tallystar.plans.models.recommendations import option_recommendations
+from tallystar.plans.models.reliability import pay_model_errors, pay_prediction_ranges
 from tallystar.plans.models.ridge import pay_model_selection, pay_ridge_model
+from tallystar.plans.quality.careless import careless_responses
 from tallystar.plans.quality.copies import copied_response_rings, duplicate_submissions
 from tallystar.plans.quality.deliveries import column_profile, delivery_drift, delivery_reconciliation
 from tallystar.plans.quality.integrity import incomplete_bridge_report, star_integrity_audit, warehouse_repair
-from tallystar.plans.quality.outliers import pay_outliers
+from tallystar.plans.quality.losses import pay_coverage, unquoted_currencies
+from tallystar.plans.quality.outliers import currency_mismatches, pay_outliers
 from tallystar.plans.quality.vocabulary import misspelled_item_matches, renamed_item_bridges, unmatched_items
 from tallystar.plans.reports.adoption import (
     ai_workflow_stances,
@@ -44,7 +47,7 @@ from tallystar.plans.reports.mart import respondent_wide_mart
 from tallystar.plans.reports.option_pay import option_pay_premium, pay_by_option
 from tallystar.plans.reports.pay import pay_by_experience, pay_cube, pay_percentiles_by_country, pay_rank_in_country
 from tallystar.plans.reports.sketches import approx_common_lists, approx_option_reach, approx_pay_quantiles
-from tallystar.plans.reports.weights import raking_weights
+from tallystar.plans.reports.weights import raking_weights, weighted_option_trend
 from tallystar.plans.reports.wishes import language_attraction_rank, language_switch_flows, used_versus_wanted
 from tallystar.streaming.bridges import stream_distinct_bridges
 from tallystar.streaming.current_state import stream_latest_response, stream_option_pay
@@ -89,6 +92,10 @@ JOBS_BY_TOPIC = {
         incomplete_bridge_report,
         warehouse_repair,
         pay_outliers,
+        currency_mismatches,
+        careless_responses,
+        pay_coverage,
+        unquoted_currencies,
         unmatched_items,
         misspelled_item_matches,
         renamed_item_bridges,
@@ -115,6 +122,7 @@ JOBS_BY_TOPIC = {
         approx_option_reach,
         approx_common_lists,
         raking_weights,
+        weighted_option_trend,
         used_versus_wanted,
         language_switch_flows,
         language_attraction_rank,
@@ -139,6 +147,8 @@ JOBS_BY_TOPIC = {
         option_recommendations,
         pay_ridge_model,
         pay_model_selection,
+        pay_model_errors,
+        pay_prediction_ranges,
     ),
 }
 

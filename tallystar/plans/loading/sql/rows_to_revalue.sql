@@ -1,3 +1,5 @@
 -- uses: current_rows
-SELECT response_id, employment, currency, comp_total, comp_total_usd AS old_usd, '' AS attention_check, '' AS main_branch
+-- The current fact rows in the shape that cleaned_rows reads.
+SELECT response_id, country, employment, currency, comp_total, comp_total_usd AS old_usd,
+       '' AS attention_check, '' AS main_branch
 FROM current_rows

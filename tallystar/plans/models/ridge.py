@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.operators.batches import map_batches
@@ -73,23 +73,33 @@ class LinearModel:
         )
 
 
-def pay_problem(examples: DataFrame, encoding: Encoding, folded: bool = False, target: Column | None = None):
-    """The least-squares problem of predicting log pay, or another ``target``, from encoded examples."""
-    target = F.col("log_pay") if target is None else target
-    inputs = examples.select(*encoding.inputs(), target.alias("target"), (fold() if folded else F.lit(0)).alias("fold"))
+def pay_problem(examples: DataFrame, encoding: Encoding, folded: bool = False) -> RidgeProblem:
+    """The least-squares problem of predicting log pay from encoded examples."""
+    fold_no = fold() if folded else F.lit(0)
+    inputs = examples.select(*encoding.inputs(), F.col("log_pay").alias("target"), fold_no.alias("fold"))
     return RidgeProblem(inputs, encoding.rows, encoding.width, FOLDS if folded else 1)
 
 
-def train_pay_model(star: Star, warehouse: Warehouse, penalty: float = 1.0) -> DataFrame:
-    """Fit and save the model, unless nobody trains it. Returns the held-out examples."""
+def linear_examples(star: Star) -> tuple[DataFrame, SmallCatalog]:
+    """The paid respondents with the linear model's inputs, and the catalog of their ``choices``."""
     catalog = SmallCatalog.of(star.options, [LANGUAGES])
-    examples = pay_examples(star, catalog, *LABELS, *NUMBERS)
-    training = examples.where("NOT is_test")
+    return pay_examples(star, catalog, *LABELS, *NUMBERS), catalog
+
+
+def fit_pay_model(training: DataFrame, catalog: SmallCatalog, penalty: float = 1.0) -> LinearModel | None:
+    """The linear model of the training examples, or None if there are none."""
     encoding = Encoding.fit(training, LABELS, NUMBERS, catalog)
     problem = pay_problem(training, encoding)
-    if problem.rows.sum():
+    return LinearModel.solve(problem, encoding, penalty) if problem.rows.sum() else None
+
+
+def train_pay_model(star: Star, warehouse: Warehouse, penalty: float = 1.0) -> DataFrame:
+    """Fit and save the model, unless nobody trains it. Returns the held-out examples."""
+    examples, catalog = linear_examples(star)
+    model = fit_pay_model(examples.where("NOT is_test"), catalog, penalty)
+    if model:
         with warehouse.load() as load:
-            LinearModel.solve(problem, encoding, penalty).save(load)
+            model.save(load)
     return examples.where("is_test")
 
 
@@ -107,8 +117,7 @@ def select_penalty(star: Star, warehouse: Warehouse, penalties: Sequence[float]
     One encoding serves every fold: a value that only the held-out fold has gets the coefficient 0, just as if
     it had no indicator.
     """
-    catalog = SmallCatalog.of(star.options, [LANGUAGES])
-    examples = pay_examples(star, catalog, *LABELS, *NUMBERS)
+    examples, catalog = linear_examples(star)
     encoding = Encoding.fit(examples, LABELS, NUMBERS, catalog)
     problem = pay_problem(examples, encoding, folded=True)
     everyone = problem.rows.sum()

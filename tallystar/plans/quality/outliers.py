@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,27 +12,34 @@ from tallystar.operators.joins import lookup
 from tallystar.operators.quantiles import even_slices, exact_quantiles
 from tallystar.runtime import materialize
 from tallystar.sources.tables import Tables
+from tallystar.star.cleaning import Rates, with_written_pay
 from tallystar.star.stored import paid_respondents
 
 # The median absolute deviation of a standard normal variable.
 _NORMAL_DEVIATION = 0.6745
 
 
+def _with_log_pay(fact: DataFrame, *columns: str) -> DataFrame:
+    """The paid respondents who named their country, with their log pay as ``x``."""
+    return paid_respondents(fact, "country", *columns).where(is_answered("country")).withColumn("x", F.log("pay"))
+
+
+def _with_country_median(rows: DataFrame, value: str, name: str, min_respondents: int) -> DataFrame:
+    """Add the exact median of ``value`` in each row's country, leaving out the countries that are too small."""
+    medians = exact_quantiles(rows, ["country"], value, {name: 0.5}, even_slices)
+    large_enough = medians.where(F.col("group_size") >= min_respondents).select("country", name)
+    return lookup(rows, materialize(large_enough), ["country"], salt_by="response_id")
+
+
 def implausible_pay(fact: DataFrame, max_score: float = 3.5, min_respondents: int = 10) -> DataFrame:
     """Respondents whose log pay has a modified z-score beyond ``max_score`` within their country.
 
     The score rests on the exact median and median absolute deviation, which the outliers cannot drag along.
     """
-    paid = materialize(paid_respondents(fact, "country").where(is_answered("country")).withColumn("x", F.log("pay")))
-
-    def with_median(rows: DataFrame, value: str, name: str) -> DataFrame:
-        medians = exact_quantiles(rows, ["country"], value, {name: 0.5}, even_slices)
-        large_enough = medians.where(F.col("group_size") >= min_respondents).select("country", name)
-        return lookup(rows, materialize(large_enough), ["country"], salt_by="response_id")
-
-    centred = with_median(paid, "x", "centre").withColumn("gap", F.expr("abs(x - centre)"))
+    paid = materialize(_with_log_pay(fact))
+    centred = _with_country_median(paid, "x", "centre", min_respondents).withColumn("gap", F.expr("abs(x - centre)"))
     return (
-        with_median(centred, "gap", "deviation")
+        _with_country_median(centred, "gap", "deviation", min_respondents)
         .withColumn("score", F.expr(f"try_divide({_NORMAL_DEVIATION}D * (x - centre), deviation)"))
         .where(F.abs("score") > max_score)
         .selectExpr("response_id", "country", "pay", "exp(centre) AS typical_pay", "score")
@@ -40,3 +49,33 @@ def implausible_pay(fact: DataFrame, max_score: float = 3.5, min_respondents: in
 def pay_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag pay that is far from its country's, such as a monthly figure or one in the wrong unit."""
     return implausible_pay(Tables(spark, data_dir).stored_respondents)
+
+
+def wrong_currencies(fact: DataFrame, rates: Rates, max_factor: float = 3.0, min_respondents: int = 10) -> DataFrame:
+    """Respondents whose amount makes sense only in the currency that most of their compatriots named.
+
+    Pay makes sense if it is within ``max_factor`` of the country's median. ``likely_pay`` is the same amount
+    in that ``usual_code``, at the given rates.
+    """
+    written = with_written_pay(_with_log_pay(fact, "currency", "comp_total"))
+    paid = materialize(written.selectExpr("response_id", "country", "code AS named_code", "comp_total", "pay", "x"))
+    usual = (
+        paid.where("named_code IS NOT NULL")
+        .groupBy("country", "named_code")
+        .count()
+        .groupBy("country")
+        .agg(F.expr("min_by(named_code, (-count, named_code)) AS currency"))
+    )
+    limit = math.log(max_factor)
+    far_off = _with_country_median(paid, "x", "centre", min_respondents).where(F.expr("abs(x - centre)") > limit)
+    return (
+        rates.convert(lookup(far_off, materialize(usual), ["country"], salt_by="response_id"))
+        .where(F.expr("named_code <> code") & (F.expr("abs(ln(comp_total_usd) - centre)") <= limit))
+        .selectExpr("response_id", "country", "named_code", "code AS usual_code", "pay", "comp_total_usd AS likely_pay")
+    )
+
+
+def currency_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find pay that was stored under a wrongly picked currency, and say what it probably should be."""
+    tables = Tables(spark, data_dir)
+    return wrong_currencies(tables.stored_respondents, Rates(tables.rates))

@@ -12,10 +12,15 @@ from tallystar.operators.joins import lookup
 from tallystar.operators.raking import rake
 from tallystar.runtime import materialize
 from tallystar.sources.tables import Tables
-from tallystar.star.stored import current_respondents
+from tallystar.star.catalog import OPTION_KEY, open_catalog
+from tallystar.star.stored import Star, current_respondents
+from tallystar.star.tallies import tally_bridges, tally_options
 
 RAKED_VARIABLES = ("country", "age", "dev_type")
 
+# A normal variable lies within this many standard deviations of its mean 95 times in 100.
+_Z_95 = 1.96
+
 
 def wave_weights(fact: DataFrame, variables: Sequence[str] = RAKED_VARIABLES, sweeps: int = 10) -> DataFrame:
     """Each respondent's weight after raking their wave to the mix of all waves together.
@@ -45,3 +50,33 @@ def _targets(counts: DataFrame, variable: str) -> DataFrame:
 def raking_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight each wave's respondents to one common mix of country, age and role."""
     return wave_weights(Tables(spark, data_dir).stored_respondents)
+
+
+def weighted_adoption(star: Star) -> DataFrame:
+    """Per wave and chosen option: its share of those who answered the question, as counted and as weighted.
+
+    Unequal weights carry less information than as many equal ones. ``effective_respondents`` is the size of
+    an unweighted sample that is worth as much (Kish), and the 95% ``margin`` of error rests on it.
+    """
+    catalog = open_catalog(star.options)
+    weighted = wave_weights(star.fact).withColumn("square", F.expr("weight * weight"))
+    sets = materialize(star.with_choices(catalog, weighted))
+    return (
+        tally_options(catalog, sets, ["survey_year"], sums=["weight"])
+        .join(tally_bridges(catalog, sets, ["survey_year"], sums=["weight", "square"]), ["survey_year", "bridge"])
+        .selectExpr(
+            *OPTION_KEY,
+            "survey_year",
+            "option_name",
+            "respondents",
+            "respondents / bridge_respondents AS share",
+            "if(respondents = bridge_respondents, 1, weight / bridge_weight) AS weighted_share",
+            "bridge_weight * bridge_weight / bridge_square AS effective_respondents",
+        )
+        .withColumn("margin", _Z_95 * F.expr("sqrt(weighted_share * (1 - weighted_share) / effective_respondents)"))
+    )
+
+
+def weighted_option_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adoption per wave under raking weights, to tell a real trend from a change in who took part."""
+    return weighted_adoption(Star.read(spark, data_dir))

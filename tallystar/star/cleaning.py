@@ -76,10 +76,18 @@ def with_verdict(responses: DataFrame, rates: Rates) -> DataFrame:
     return rates.convert(responses).withColumns({"qualified": qualified, "accepted": reason.isNull(), "reason": reason})
 
 
+def passes_gates() -> Column:
+    """Whether a row is an attentive, employed professional's, whatever its pay. Null if a gate's cell is."""
+    return reduce(operator.and_, _gate_tests().values())
+
+
+def _gate_tests() -> dict[str, Column]:
+    return {column: F.col(column).isin(*admitted) for column, admitted in GATES.items()}
+
+
 def _qualifying_tests() -> dict[str, Column]:
     """The tests that need no exchange rate, by the reason they give. A null cell fails its test."""
-    gates = {column: F.col(column).isin(*admitted) for column, admitted in GATES.items()}
-    return {**gates, "no_pay": F.col("comp_total") != MISSING}
+    return {**_gate_tests(), "no_pay": F.col("comp_total") != MISSING}
 
 
 def with_whole_years(responses: DataFrame) -> DataFrame:

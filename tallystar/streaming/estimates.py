@@ -5,14 +5,13 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallystar.functions.numbers import whole_years
 from tallystar.plans.models.ridge import LABELS, LinearModel, train_pay_model
-from tallystar.questionnaire import GATES, LANGUAGES, VERSION_ORDER
+from tallystar.questionnaire import LANGUAGES, VERSION_ORDER
 from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Warehouse
-from tallystar.star.cleaning import VERDICT_INPUTS, Rates, with_verdict
+from tallystar.star.cleaning import VERDICT_INPUTS, Rates, passes_gates, with_verdict
 from tallystar.star.stored import Star
 from tallystar.streaming.runner import drain, first_sightings, replay
 
@@ -26,7 +25,7 @@ def estimate_missing_pay(stream: DataFrame, warehouse: Warehouse, rates: Rates,
 
     Estimates have a table of their own, so that no report mistakes them for answers.
     """
-    unpaid = with_verdict(stream, rates).where(~F.col("reason").isin(*GATES))
+    unpaid = with_verdict(stream.where(passes_gates()), rates).where("NOT accepted")
     examples = model.encoding.catalog(warehouse.spark).with_row_choices(
         unpaid.withColumns({number: whole_years(number) for number in model.encoding.numbers})
     )

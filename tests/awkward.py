@@ -174,7 +174,8 @@ def _responses(chance: random.Random) -> list[dict]:
         submitted_at = landed_at - timedelta(hours=chance.choice((-1, 2, 168)), microseconds=chance.randrange(2))
         times = {"landed_at": landed_at, "submitted_at": usually(submitted_at, (None,))}
         rows.append(response(response_id, delivery, number, survey_year=2024 + number % 2, **times, **cells))
-    return rows + chance.choices(rows, k=30)
+    ticks_everything = response(900, 7, **dict.fromkeys(LIST_COLUMNS, ";".join(_OPTIONS.values())))
+    return [*rows, *chance.choices(rows, k=30), ticks_everything]
 
 
 def _export_lines(chance: random.Random, responses: list[dict]) -> list[tuple]:
@@ -214,5 +215,8 @@ def _stored_star(chance: random.Random) -> tuple[list[dict], list[tuple]]:
         (chance.randrange(-140, 80), chance.choice((*BRIDGE_NAMES, "Unknown")), chance.choice((*_OPTIONS, 1, 1, 2, 65)))
         for _ in range(6000)
     ]
+    for number, (currency, pay) in enumerate([("USD", 40_000.0)] * 10 + [("JPY yen", 270.0), ("EUR", 43_000.0)], 1000):
+        paid = {"country": "East", "currency": currency, "comp_total": "40000", "comp_total_usd": pay}
+        fact.append(fact[1] | {"row_no": number, "response_id": number, **paid})
     ticks_everything = fact[0]["response_id"]
     return fact, links + [(ticks_everything, bridge, option) for bridge in BRIDGE_NAMES for option in _OPTIONS]

@@ -17,6 +17,7 @@ from tallystar.plans.models.profiles import (
     respondent_segments,
 )
 from tallystar.plans.models.recommendations import option_recommendations
+from tallystar.plans.models.reliability import pay_model_errors, pay_prediction_ranges
 from tallystar.plans.models.ridge import LABELS, NUMBERS, LinearModel, pay_model_selection, pay_ridge_model
 from tallystar.star.stored import Star
 from tests.awkward import awkward_tables, write_tables
@@ -65,6 +66,31 @@ def test_cross_validation_equals_separate_fits_and_saves_the_best(spark, awkward
     assert [score for _, score in rows_of(model.score(everyone, "response_id"))] == pytest.approx(refitted)
 
 
+def test_errors_by_group_are_those_of_the_held_out_predictions(spark, awkward_dir):
+    examples = ridge_examples(awkward_dir)
+    training, test = examples[examples.response_id % 5 != 0], examples[examples.response_id % 5 == 0]
+    errors = ridge_predictions(training, test, 1.0) - np.log(test.pay)
+    expected = {
+        (question, answer): pytest.approx([len(part), part.mean(), part.abs().mean(), np.sqrt((part**2).mean())])
+        for question in LABELS
+        for answer, part in errors.groupby(test[question].fillna("NA").replace("", "NA"))
+    }
+    assert {row[:2]: list(row[2:]) for row in rows_of(pay_model_errors(spark, awkward_dir))} == expected
+
+
+def test_ranges_span_the_middle_of_the_calibration_errors(spark, awkward_dir):
+    examples = ridge_examples(awkward_dir)
+    test, calibration, training = (part for _, part in examples.groupby(np.minimum(examples.response_id % 5, 2)))
+    ends = np.quantile(np.log(calibration.pay) - ridge_predictions(training, calibration, 1.0), [0.1, 0.9])
+    found = result_of(pay_prediction_ranges, spark, awkward_dir)[["low_pay", "high_pay"]]
+    assert found.to_numpy() == pytest.approx(np.exp(ridge_predictions(training, test, 1.0)[:, None] + ends))
+
+
+def test_four_in_five_ranges_hold_the_true_pay(spark, large_dir):
+    found = result_of(pay_prediction_ranges, spark, large_dir)
+    assert found.pay.between(found.low_pay, found.high_pay).mean() == pytest.approx(0.8, abs=0.02)
+
+
 def test_forest_beats_the_overall_median_on_few_respondents(spark, medium_dir):
     assert held_out_error(medium_dir, result_of(pay_nonlinear_model, spark, medium_dir).predicted_log_pay)[0] <= 0.8
 
