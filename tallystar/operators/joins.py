@@ -10,6 +10,8 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, StructField, T
 
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 64 * 1024 * 1024
+# A Bloom filter of this many 64-bit words lets 1% of other keys through when it holds ten million.
+FILTER_WORDS = 2**21
 
 _FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampNTZType)
 
@@ -54,8 +56,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str,
 
 
 def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Spare a later join on a materialized table of ``keys`` the rows that cannot match.
+    """Drop, before any shuffle, most of the rows that a later join on the columns of ``keys`` cannot match.
 
-    If the keys fit a broadcast, other rows are dropped in the scan. If not, all rows are returned.
+    The keys are broadcast as a Bloom filter, which has at most ``FILTER_WORDS`` rows however many they are.
+    All rows of a listed key stay. Any other key stays or goes with all its rows.
     """
-    return rows.join(F.broadcast(keys), keys.columns, "semi") if fits_broadcast(keys) else rows
+    hashed = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"pmod(shiftright({hashed}, 18), {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {start}) & 63))" for start in (0, 6, 12)))
+    # A hash depends on the type, so the keys take that of the rows.
+    listed = keys.select(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns))
+    bloom = listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(bloom), (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits), "semi")

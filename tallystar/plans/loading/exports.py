@@ -115,12 +115,12 @@ def archived_bad_lines(archive: DataFrame) -> DataFrame:
     """The lines of usable archived exports that cannot become records, with their place and ``reason``."""
     usable = audit_headers(archived_headers(archive)).where("status = 'ok'")
     layouts = broadcast_if_small(materialize(usable.select("object_key", "header_line_no", "width", "positions")))
-    lines = archive.join(layouts, "object_key").where("line_no > header_line_no")
+    lines = spread(archive).join(layouts, "object_key").where("line_no > header_line_no")
     parsed = parse_lines(lines, "object_key", "line_no")
     return parsed.where("reason IS NOT NULL").select("object_key", "line_no", "reason", "line_text")
 
 
 def csv_line_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the archived lines that cannot become records, so that none vanishes unseen."""
-    bad_lines = archived_bad_lines(spread(Tables(spark, data_dir).export_lines))
+    bad_lines = archived_bad_lines(Tables(spark, data_dir).export_lines)
     return Warehouse(spark, output).write(BAD_LINE_TABLE, bad_lines, "overwrite")

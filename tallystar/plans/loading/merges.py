@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.operators.frames import spread, union_all
+from tallystar.operators.joins import narrow_to
 from tallystar.operators.versions import change_history
 from tallystar.questionnaire import (
     BRIDGES,
@@ -22,7 +23,7 @@ from tallystar.sources.warehouse import Warehouse
 from tallystar.star.catalog import Catalog, open_catalog
 from tallystar.star.cleaning import Rates, accept, fact_rows, newest_responses, with_verdict
 from tallystar.star.storage import PARTITION_COLUMNS, unstored_links
-from tallystar.star.stored import current_respondents, respondent_ids
+from tallystar.star.stored import current_respondents, respondent_ids, with_is_stored
 
 HISTORY_TABLE = "ResponseHistory"
 
@@ -30,12 +31,16 @@ _STORED_VALUES = (*FACT_COLUMNS[1:], "survey_year")
 
 
 def append_new_respondents(warehouse: Warehouse, accepted: DataFrame, catalog: Catalog) -> None:
-    """Append the newest accepted row of each response that the fact lacks, and its links that are not stored."""
-    rows = fact_rows(accepted, "survey_year", *VERSION_ORDER, *LIST_COLUMNS)
-    candidates = newest_responses(rows, *_STORED_VALUES, *LIST_COLUMNS)
-    new = materialize(candidates.join(respondent_ids(warehouse.read(FACT_TABLE)), "response_id", "anti"))
-    if new.isEmpty():
+    """Append the newest accepted row of each response that the fact lacks, and its links that are not stored.
+
+    The new ids are found first, so a repeated run reads no answers and shuffles nothing but ids.
+    """
+    # An anti join would be pushed below the removal of repeats, and send all rows of one id to one task.
+    new_ids = materialize(with_is_stored(respondent_ids(accepted), warehouse.read(FACT_TABLE)).where("NOT is_stored"))
+    if new_ids.isEmpty():
         return
+    rows = fact_rows(narrow_to(accepted, new_ids.select("response_id")), "survey_year", *VERSION_ORDER, *LIST_COLUMNS)
+    new = materialize(newest_responses(rows, *_STORED_VALUES, *LIST_COLUMNS).join(new_ids, "response_id"))
     tables = {
         FACT_TABLE: new.selectExpr("response_id", *_STORED_VALUES),
         BRIDGES: unstored_links(warehouse, new, catalog),
@@ -56,14 +61,13 @@ def idempotent_append(spark: SparkSession, data_dir: str, output: str | None = N
     append_new_respondents(warehouse, accepted, catalog)
     append_new_respondents(warehouse, accepted, catalog)
 
-    known = respondent_ids(tables.stored_respondents).withColumn("known", F.lit(True))
     return (
         warehouse.read(FACT_TABLE)
         .groupBy("response_id")
         .agg(F.count("*").alias("fact_rows"), F.max("comp_total_usd").alias("max_usd"))
         .join(warehouse.read(BRIDGES).groupBy("response_id").count(), "response_id", "left")
-        .join(known, "response_id", "left")
-        .selectExpr("response_id", "known IS NULL AS is_new", "fact_rows", "coalesce(count, 0) AS link_rows", "max_usd")
+        .transform(with_is_stored, tables.stored_respondents)
+        .selectExpr("response_id", "NOT is_stored AS is_new", "fact_rows", "coalesce(count, 0) AS link_rows", "max_usd")
     )
 
 

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.cells import items
+from tallystar.functions.cells import item_count, items
 from tallystar.functions.numbers import whole_years
 from tallystar.operators.frames import spread, stack_columns
+from tallystar.questionnaire import LIST_COLUMNS, VERSION_ORDER
 from tallystar.sources.tables import Tables
 from tallystar.star.catalog import Catalog, open_catalog
 from tallystar.star.cleaning import newest_responses, passes_gates
 
+FINDINGS = ("ticks_everything", "conflicting_stances", "impossible_experience")
+
 
 def careless_signs(responses: DataFrame, catalog: Catalog, max_share: float = 0.5) -> DataFrame:
     """One row per response and ``finding`` in its newest row, with whether that row ``passes_gates`` anyway.
@@ -20,15 +23,19 @@ def careless_signs(responses: DataFrame, catalog: Catalog, max_share: float = 0.
     same task, or claims more years of professional coding than of coding.
     """
     welcomed = F.concat(items("ai_tool_using"), items("ai_tool_interested"))
-    findings = {
-        "ticks_everything": catalog.count() > max_share * catalog.table.count(),
-        "conflicting_stances": F.arrays_overlap(welcomed, items("ai_tool_not_interested")),
-        "impossible_experience": whole_years("years_code_pro") > whole_years("years_code"),
-    }
-    judged = catalog.with_row_choices(responses).withColumns({"passes_gates": passes_gates(), **findings})
-    newest = newest_responses(judged, "passes_gates", *findings)
+    newest = newest_responses(
+        responses,
+        passes_gates().alias("passes_gates"),
+        F.arrays_overlap(welcomed, items("ai_tool_not_interested")).alias("conflicting_stances"),
+        (whole_years("years_code_pro") > whole_years("years_code")).alias("impossible_experience"),
+    )
+    most_options = max_share * catalog.table.count()
+    long_enough = responses.where(sum(map(item_count, LIST_COLUMNS)) > most_options)
+    ticked = catalog.pack_answers(long_enough, *VERSION_ORDER)
+    judged = newest.join(ticked, ["response_id", *VERSION_ORDER], "left")
     return (
-        stack_columns(newest, ["response_id", "passes_gates"], list(findings), "finding", "applies")
+        judged.withColumn("ticks_everything", catalog.count() > most_options)
+        .transform(stack_columns, ["response_id", "passes_gates"], FINDINGS, "finding", "applies")
         .where("applies")
         .selectExpr("response_id", "finding", "passes_gates IS TRUE AS passes_gates")
     )

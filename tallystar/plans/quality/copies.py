@@ -41,7 +41,9 @@ def _with_group(members: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def exact_copies(responses: DataFrame, min_answers: int = 20) -> DataFrame:
     """The responses that agree with another in all required answers; nearly empty forms agree by chance."""
-    forms = _forms(responses, REQUIRED_ANSWERS, min_answers, F.expr("unhex(sha2(to_json(cells), 256))"))
+    # The hash of the array tells forms apart whose joined text is equal but is cut into cells differently.
+    digest = F.expr("unhex(sha2(concat_ws('|', cells, xxhash64(cells)), 256))")
+    forms = _forms(responses, REQUIRED_ANSWERS, min_answers, digest)
     return _with_group(forms, ["fingerprint"]).select("response_id", "first_response_id", "group_size")
 
 

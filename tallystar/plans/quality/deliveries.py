@@ -13,7 +13,7 @@ from tallystar.questionnaire import MISSING, REQUIRED_ANSWERS, UNUSED_ANSWERS, V
 from tallystar.runtime import materialize
 from tallystar.sources.tables import Tables
 from tallystar.star.cleaning import is_late
-from tallystar.star.stored import respondent_ids
+from tallystar.star.stored import with_is_stored
 
 DRIFT_COLUMNS = ("country", "dev_type", "employment", "industry", "remote_work")
 
@@ -62,9 +62,9 @@ def reconcile_deliveries(responses: DataFrame, fact: DataFrame) -> DataFrame:
     sightings = (
         responses.groupBy("response_id")
         .agg(F.min("delivery_id").alias("delivery_id"))
-        .join(respondent_ids(fact).withColumn("stored", F.lit(True)), "response_id", "left")
+        .transform(with_is_stored, fact)
         .groupBy("delivery_id")
-        .agg(F.count("*").alias("first_seen"), F.count("stored").alias("revisions"))
+        .agg(F.count("*").alias("first_seen"), F.count_if("is_stored").alias("revisions"))
     )
     return rows.join(sightings, "delivery_id", "left").selectExpr(
         "delivery_id",

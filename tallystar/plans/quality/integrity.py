@@ -25,7 +25,7 @@ from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Warehouse
 from tallystar.star.catalog import OPTION_KEY, open_catalog, options_by_bridge
 from tallystar.star.storage import PARTITION_COLUMNS, dimension_rows
-from tallystar.star.stored import Star, current_respondents, current_rows, respondent_ids
+from tallystar.star.stored import Star, current_respondents, current_rows, with_is_stored
 
 BAD_LINK_TABLE = "QuarantinedLink"
 
@@ -69,10 +69,10 @@ def integrity_checks(star: Star) -> DataFrame:
     per_bridge = ", ".join(f"'{bridge}', sum(rows_{n}), sum(options_{n})" for n, bridge in enumerate(BRIDGE_NAMES))
     keys = (
         _link_counts(star.links, BRIDGE_NAMES)
-        .join(respondent_ids(star.fact).withColumn("known", F.lit(True)), "response_id", "left")
-        .groupBy("known")
+        .transform(with_is_stored, star.fact)
+        .groupBy("is_stored")
         .agg(F.expr(f"stack({len(BRIDGE_NAMES)}, {per_bridge}) AS (bridge, n, links)"))
-        .selectExpr("bridge", "stack(2, 'repeated_key', n, n - links, 'orphan_response', n, if(known, 0L, n))")
+        .selectExpr("bridge", "stack(2, 'repeated_key', n, n - links, 'orphan_response', n, if(is_stored, 0L, n))")
     )
     options = (
         star.links.where(F.col("bridge").isin(*BRIDGE_NAMES))

@@ -34,6 +34,12 @@ def respondent_ids(fact: DataFrame) -> DataFrame:
     return fact.select("response_id").distinct()
 
 
+def with_is_stored(responses: DataFrame, fact: DataFrame) -> DataFrame:
+    """Add ``is_stored`` to one-row-per-response data: whether the fact has the response. Never null."""
+    stored = respondent_ids(fact).withColumn("is_stored", F.lit(True))
+    return responses.join(stored, "response_id", "left").fillna(False, "is_stored")
+
+
 @dataclass(frozen=True)
 class Star:
     """The fact table with ``row_no`` and ``survey_year``, the stacked bridges and the stacked dimensions."""

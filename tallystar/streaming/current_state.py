@@ -43,7 +43,7 @@ class CurrentRows:
         self._compact_after = compact_after
 
     def read(self, needed: DataFrame | None = None) -> DataFrame:
-        """The current rows; given a materialized table of ``needed`` ids, at least theirs."""
+        """The current rows; given a table of ``needed`` ids, at least theirs."""
         stored = self._warehouse.read(self._table, self._schema)
         return newest(stored if needed is None else narrow_to(stored, needed), "response_id", VERSION_ORDER)
 

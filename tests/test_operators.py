@@ -13,7 +13,7 @@ from tallystar.operators.attribution import Node, leaves, shapley_values
 from tallystar.operators.frames import TooManyRows, collect_bounded, literal_frame
 from tallystar.operators.graphs import connected_components, follow_chains
 from tallystar.operators.itemsets import frequent_sets
-from tallystar.operators.joins import fits_broadcast, salted_join
+from tallystar.operators.joins import fits_broadcast, narrow_to, salted_join
 from tallystar.operators.least_squares import FeatureRows, Fit, RidgeProblem
 from tallystar.operators.neighbours import nearest_in_group
 from tallystar.operators.network import Network, train
@@ -53,6 +53,13 @@ def test_salted_join_spreads_a_hot_key(spark):
         assert max(Counter(rows_of(joined.selectExpr("spark_partition_id()", "value IS NULL"))).values()) < 2500
 
 
+@pytest.mark.parametrize(("words", "most_kept"), [(1, 9000), (256, 1200), (2**21, 1000)])
+def test_narrowing_keeps_every_listed_key_however_full_its_filter_is(spark, monkeypatch, words, most_kept):
+    monkeypatch.setattr("tallystar.operators.joins.FILTER_WORDS", words)
+    kept = rows_of(narrow_to(spark.range(9000), spark.range(0, 9000, 9).selectExpr("int(id) AS id")))
+    assert set(zip(range(0, 9000, 9))) <= set(kept) and len(kept) <= most_kept
+
+
 def test_quantiles_and_ranks_are_exact(spark):
     generator = np.random.default_rng(0)
     groups = {
