@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -36,6 +37,8 @@ STREAMS = ("bridges", "latest", "option-pay", "funnel", "new-items", "estimates"
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tallystar").setLevel(logging.INFO)
     arguments.command(arguments)
 
 
@@ -47,7 +50,6 @@ def _parser() -> argparse.ArgumentParser:
     load.set_defaults(command=_load)
     load.add_argument("path", help="one CSV file, or a landing folder")
     load.add_argument("warehouse", help="a folder for Parquet tables, or a jdbc: address")
-    load.add_argument("--survey-year", type=int, help="the wave to store with the fact rows of a Parquet warehouse")
     jdbc = load.add_argument_group("with a jdbc: address")
     jdbc.add_argument("--connection", type=Path, help="a file of name=value JDBC properties, such as user and password")
     jdbc.add_argument("--quarantine", help="a folder for the audit of the files and their bad lines")
@@ -65,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("warehouse", help="a folder for Parquet tables")
 
     for command in (load, intake):
+        command.add_argument("--survey-year", type=int, help="the wave to store in a Parquet warehouse's fact rows")
         command.add_argument(
             "--prefix", default=EXPORT_PREFIX, help="where in the landing folder exports lie (default: %(default)s)"
         )
@@ -110,7 +113,8 @@ def _load(arguments: argparse.Namespace) -> None:
 def _intake(arguments: argparse.Namespace) -> None:
     spark = build_session()
     warehouse = Warehouse(spark, arguments.warehouse)
-    take_in_exports(arguments.path, warehouse, _rates(spark, arguments), _options(spark, arguments), arguments.prefix)
+    rates, options = _rates(spark, arguments), _options(spark, arguments)
+    take_in_exports(arguments.path, warehouse, rates, options, arguments.prefix, arguments.survey_year)
 
 
 def _follow(arguments: argparse.Namespace) -> None:

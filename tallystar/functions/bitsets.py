@@ -70,9 +70,27 @@ def as_digits(bitset: str, width: int) -> Column:
 
 def explode_members(frame: DataFrame, bitset: str, width: int) -> DataFrame:
     """Replace the set by one row per member, in a column ``slot``. Works a byte at a time, in generated code."""
-    byte_value = F.expr(f"int(shiftright({bitset}[shiftright(_byte, 3)], (_byte & 7) * 8) & 255)")
     return (
-        frame.withColumn("_byte", F.explode(constant_array(range((width + 7) // 8), "int")))
-        .withColumn("_bit", F.explode(constant_array(_BITS_OF_BYTE, "array<int>")[byte_value]))
+        frame.withColumn("_byte", F.explode(_bytes(width)))
+        .withColumn("_bit", F.explode(_bits_in(bitset, F.col("_byte"))))
         .selectExpr(f"* EXCEPT ({bitset}, _byte, _bit)", "_byte * 8 + _bit AS slot")
     )
+
+
+def to_array(bitset: str, width: int) -> Column:
+    """The members in ascending order, as an ``array<int>``."""
+
+    def slots_in(byte: Column) -> Column:
+        return F.transform(_bits_in(bitset, byte), lambda bit: byte * 8 + bit)
+
+    return F.flatten(F.transform(_bytes(width), slots_in))
+
+
+def _bytes(width: int) -> Column:
+    return constant_array(range((width + 7) // 8), "int")
+
+
+def _bits_in(bitset: str, byte: Column) -> Column:
+    """The places of the 1s within one byte of a set."""
+    shifted = F.call_function("shiftright", F.col(bitset)[F.shiftright(byte, 3)], byte.bitwiseAND(7) * 8)
+    return constant_array(_BITS_OF_BYTE, "array<int>")[shifted.bitwiseAND(255).cast("int")]

@@ -6,6 +6,8 @@ expression in a single call to Spark.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ def label(column: str) -> Column:
     return F.expr(f"coalesce(nullif(`{column}`, ''), '{MISSING}') AS `{column}`")
 
 
+def labels(columns: Iterable[str]) -> Column:
+    """The :func:`label` of many cells as one array."""
+    return F.transform(F.array(*columns), lambda cell: F.when(cell != "", cell).otherwise(MISSING))
+
+
 def items(column: str) -> Column:
     """The items of a list cell in their given order: trimmed of spaces, repeats kept, blanks left out."""
     pieces = f"split(coalesce(`{column}`, ''), '{ITEM_SEPARATOR}')"

@@ -81,10 +81,13 @@ class RidgeProblem:
             return [rows.take(batch["fold"].to_numpy() == fold) for fold in range(folds)]
 
         def moments(batch: pa.RecordBatch) -> list[np.ndarray]:
-            return [matrix.T @ matrix for matrix in map(FeatureRows.to_array, by_fold(batch))]
+            return [np.triu(matrix.T @ matrix) for matrix in map(FeatureRows.to_array, by_fold(batch))]
 
         self._frame, self._by_fold, self._width, self._folds = frame, by_fold, width, folds
-        self._moments = sum_arrays(frame, moments, (folds, width + 2, width + 2)) if width <= max_dense_width else None
+        self._moments = None
+        if width <= max_dense_width:
+            upper = sum_arrays(frame, moments, (folds, width + 2, width + 2))
+            self._moments = upper + np.triu(upper, 1).swapaxes(1, 2)
         constant_and_target = self._times(np.eye(width + 2, 2, -width))
         self._sums, self._with_target = constant_and_target[:, :-1, 0], constant_and_target[:, :-1, 1]
 

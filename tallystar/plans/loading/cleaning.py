@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.operators.frames import spread
-from tallystar.questionnaire import COUNT_COLUMNS, REQUIRED_ANSWERS, VERSION_ORDER
+from tallystar.questionnaire import COUNT_COLUMNS, REQUIRED_ANSWERS, ROW_KEY
 from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Warehouse
 from tallystar.star.cleaning import (
@@ -20,28 +20,26 @@ from tallystar.star.cleaning import (
 
 REJECTED_TABLE = "RejectedResponse"
 
-_ROW = ("response_id", *VERSION_ORDER)
-
 
 def qualify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of attentive, employed professionals who answered the pay question, without unused columns."""
-    return qualify(require_answers(Tables(spark, data_dir).responses).selectExpr(*_ROW, *REQUIRED_ANSWERS))
+    return qualify(require_answers(Tables(spark, data_dir).responses).selectExpr(*ROW_KEY, *REQUIRED_ANSWERS))
 
 
 def pay_to_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's currency code, amount and pay in dollars at the current rates."""
     tables = Tables(spark, data_dir)
-    return Rates(tables.rates).convert(tables.responses).select(*_ROW, "code", "amount", "comp_total_usd")
+    return Rates(tables.rates).convert(tables.responses).select(*ROW_KEY, "code", "amount", "comp_total_usd")
 
 
 def experience_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's years of coding and of work as whole numbers."""
-    return with_whole_years(Tables(spark, data_dir).responses.select(*_ROW, *YEAR_COLUMNS))
+    return with_whole_years(Tables(spark, data_dir).responses.select(*ROW_KEY, *YEAR_COLUMNS))
 
 
 def item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's number of items in the ten counted multi-select answers."""
-    return with_item_counts(spread(Tables(spark, data_dir).responses)).selectExpr(*_ROW, *COUNT_COLUMNS)
+    return with_item_counts(spread(Tables(spark, data_dir).responses)).selectExpr(*ROW_KEY, *COUNT_COLUMNS)
 
 
 def rejections(responses: DataFrame, rates: Rates) -> DataFrame:
@@ -54,4 +52,4 @@ def rejected_responses(spark: SparkSession, data_dir: str, output: str | None =
     tables = Tables(spark, data_dir)
     rejected = rejections(tables.responses, Rates(tables.rates))
     stored = Warehouse(spark, output).write(REJECTED_TABLE, rejected, "overwrite")
-    return stored.select(*_ROW, "reason", "currency", "comp_total")
+    return stored.select(*ROW_KEY, "reason", "currency", "comp_total")

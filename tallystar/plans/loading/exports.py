@@ -37,22 +37,19 @@ def load_exports(
     Exports do not say which wave they belong to; a given ``survey_year`` is stored with the fact rows.
     """
     with LandedExports.parse(landed_lines(warehouse.spark, path, prefix)).staged() as exports:
-        tables = star_tables(exports, warehouse, rates, options)
-        if survey_year is not None:
-            tables[FACT_TABLE] = tables[FACT_TABLE].withColumn("survey_year", F.lit(survey_year))
+        tables = star_tables(exports, warehouse, rates, options, survey_year)
         with warehouse.load() as load:
             load.write_all(tables, partition_by=PARTITION_COLUMNS)
 
 
 def star_tables(
-    exports: LandedExports, warehouse: Warehouse, rates: Rates, options: DataFrame, *keep: str
+    exports: LandedExports, warehouse: Warehouse, rates: Rates, options: DataFrame, survey_year: int | None, *keep: str
 ) -> dict[str, DataFrame]:
     """What the exports add to each table of the warehouse. Fact rows and links also get the columns ``keep``."""
-    return {
-        **fact_and_bridges(accept(exports.records(), rates), open_catalog(options), *keep),
-        DIMENSIONS: unstored_dimension_rows(warehouse, dimension_rows(options)),
-        **set_aside(exports),
-    }
+    tables = fact_and_bridges(accept(exports.records(), rates), open_catalog(options), *keep)
+    if survey_year is not None:
+        tables[FACT_TABLE] = tables[FACT_TABLE].withColumn("survey_year", F.lit(survey_year))
+    return {**tables, DIMENSIONS: unstored_dimension_rows(warehouse, dimension_rows(options)), **set_aside(exports)}
 
 
 def set_aside(exports: LandedExports) -> dict[str, DataFrame]:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.cells import label
 from tallystar.operators.frames import literal_frame, stack_columns
-from tallystar.operators.quantiles import even_slices, exact_quantiles
 from tallystar.plans.models.encoding import fold
 from tallystar.plans.models.ridge import LABELS, LinearModel, fit_pay_model, linear_examples
 from tallystar.star.stored import Star
@@ -50,14 +49,15 @@ def predicted_ranges(
     This is split conformal prediction: the range spans the middle of the errors on ``calibration``, examples
     that the model has not seen, and assumes nothing about their shape. Without any, its ends are null.
     """
-    errors = model.score(calibration, "log_pay").selectExpr("'all' AS scope", "log_pay - predicted_log_pay AS error")
-    levels = {"low": (1 - coverage) / 2, "high": (1 + coverage) / 2}
-    ends = exact_quantiles(errors, ["scope"], "error", levels, even_slices).first() or dict.fromkeys(levels)
+    error = F.expr("log_pay - predicted_log_pay")
+    levels = {"low_pay": (1 - coverage) / 2, "high_pay": (1 + coverage) / 2}
+    quantiles = (F.percentile_approx(error, level).alias(end) for end, level in levels.items())
+    ends = model.score(calibration, "log_pay").agg(*quantiles).first()
     return model.score(examples, "response_id", "log_pay").select(
         "response_id",
         F.exp("log_pay").alias("pay"),
         F.exp("predicted_log_pay").alias("predicted_pay"),
-        *(F.exp(F.col("predicted_log_pay") + ends[end]).alias(f"{end}_pay") for end in levels),
+        *(F.exp(F.col("predicted_log_pay") + ends[end]).alias(end) for end in levels),
     )
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.cells import label
+from tallystar.functions.cells import labels
 from tallystar.operators.frames import spread
 from tallystar.operators.graphs import connected_components
 from tallystar.operators.joins import lookup
@@ -23,7 +23,7 @@ from tallystar.star.cleaning import newest_responses
 
 def _forms(responses: DataFrame, columns: Sequence[str], min_answers: int, fingerprint: Column) -> DataFrame:
     """The ``fingerprint``, an expression over the array ``cells``, of each newest row that is full enough."""
-    with_cells = responses.withColumn("cells", F.array(*map(label, columns)))
+    with_cells = responses.withColumn("cells", labels(columns))
     answered = F.size(F.array_remove("cells", MISSING))
     forms = newest_responses(with_cells, answered.alias("answered"), fingerprint.alias("fingerprint"))
     return materialize(forms.where(F.col("answered") >= min_answers).select("response_id", "fingerprint"))

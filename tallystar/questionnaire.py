@@ -11,6 +11,7 @@ LATE_AFTER_HOURS = 168
 
 # Of two rows of one response, the one that is greater in these columns is the newer.
 VERSION_ORDER = ("delivery_id", "line_no")
+ROW_KEY = ("response_id", *VERSION_ORDER)
 
 # The answers that mark an attentive, employed, professional developer, in the order they are tested.
 GATES = {

@@ -22,6 +22,7 @@ _STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -49,14 +50,24 @@ def _tuning(spark: SparkSession) -> dict[str, str]:
     return {
         # One open file per bridge spares the sort before a partitioned write.
         "spark.sql.maxConcurrentOutputFileWriters": "16",
+        # A hot key in a join is split even if the next step then needs a shuffle of its own.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Answers compress very well and fan out to dozens of links, so few bytes are already much work.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.sql.files.openCostInBytes": "512k",
-        # Spark would otherwise start a task for every folder that it lists.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark)),
+        **task_per_core(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism"),
     }
 
 
+def task_per_core(spark: SparkSession, setting: str) -> dict[str, str]:
+    """On a single machine, a number of tasks cut down to its cores. A cluster may yet grow, and keeps its own."""
+    return {setting: str(cores(spark))} if _is_single_machine(spark) else {}
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
@@ -77,7 +88,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tallystar-")
     if context.getCheckpointDir() is None:

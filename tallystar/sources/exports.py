@@ -11,7 +11,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.planning import computed_once, constant_array
+from tallystar.functions.planning import computed_once, constant_array, let
 from tallystar.functions.text_formats import csv_fields
 from tallystar.questionnaire import ID_HEADER, REQUIRED_ANSWERS, REQUIRED_HEADERS
 
@@ -61,18 +61,18 @@ def parse_lines(lines: DataFrame, *keep: str) -> DataFrame:
     Returns ``keep``, ``line_text``, ``reason``, ``response_id`` and the required answers as text, null
     where empty. ``reason`` is null for a record, and otherwise says why the line is none.
     """
-    cells = (f"try_element_at(_fields, positions[{place}]) AS {name}" for place, name in enumerate(REQUIRED_HEADERS))
-    has_id = r"response_id RLIKE r'\A\d{1,18}\z'"
-    reason = f"""CASE WHEN line_text = '' THEN 'blank' WHEN NOT _fits THEN 'shape' WHEN {has_id} THEN NULL
-                      WHEN response_id = '{ID_HEADER}' THEN 'header' ELSE 'bad_id' END"""
-    return (
-        lines.withColumn("_fields", computed_once(csv_fields(F.col("line_text"))))
-        .selectExpr(*keep, "line_text", "size(_fields) <=> width AS _fits", *cells)
-        .selectExpr(
-            *keep,
-            "line_text",
-            f"{reason} AS reason",
-            f"if({has_id}, bigint(response_id), NULL) AS response_id",
-            *(f"nullif({name}, '') AS {name}" for name in REQUIRED_ANSWERS),
-        )
+
+    def required_cells(fields: Column) -> Column:
+        cells = F.transform("positions", lambda position: F.nullif(F.element_at(fields, position), F.lit("")))
+        return F.when(F.size(fields) == F.col("width"), cells)
+
+    has_id = r"get(_cells, 0) RLIKE r'\A\d{1,18}\z'"
+    reason = f"""CASE WHEN line_text = '' THEN 'blank' WHEN _cells IS NULL THEN 'shape' WHEN {has_id} THEN NULL
+                      WHEN get(_cells, 0) = '{ID_HEADER}' THEN 'header' ELSE 'bad_id' END"""
+    return lines.withColumn("_cells", computed_once(let(csv_fields(F.col("line_text")), required_cells))).selectExpr(
+        *keep,
+        "line_text",
+        f"{reason} AS reason",
+        f"if({has_id}, bigint(get(_cells, 0)), NULL) AS response_id",
+        *(f"get(_cells, {place}) AS {name}" for place, name in enumerate(REQUIRED_ANSWERS, 1)),
     )

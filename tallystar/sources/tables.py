@@ -61,11 +61,10 @@ class Tables:
         """The fact table as append-only loads left it. A fact that was loaded without a wave has wave 0."""
         if FACT_TABLE not in self._published:
             return self._read("stored_respondents", "row_no", "response_id", "survey_year")
-        fact = self._warehouse.read_with_load_no(FACT_TABLE)
-        # Rows of one load have no order, so a hash of their content gives them a repeatable one.
-        fallbacks = {"row_no": "shiftleft(load_no, 40) + shiftrightunsigned(xxhash64(*), 24)", "survey_year": "0"}
-        added = (f"{value} AS {name}" for name, value in fallbacks.items() if name not in fact.columns)
-        return fact.selectExpr(*added, "*").drop("load_no")
+        fact = self._warehouse.read(FACT_TABLE)
+        if "row_no" not in fact.columns:
+            fact = self._warehouse.read_numbered(FACT_TABLE)
+        return fact if "survey_year" in fact.columns else fact.selectExpr("*", "0 AS survey_year")
 
     @cached_property
     def stored_bridges(self) -> DataFrame:

@@ -9,6 +9,7 @@ ever changed or removed. A warehouse has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ SAVE_MODES = ("append", "overwrite", "replace_partitions", "ignore", "error")
 
 _MARKERS = "_published"
 
+_log = logging.getLogger(__name__)
+
 
 class MissingTable(LookupError):
     """A table has not been published."""
@@ -59,14 +62,19 @@ class Warehouse:
         A table that does not exist is an error, unless ``or_empty`` gives a schema to stand in for it.
         """
         try:
-            return self.read_with_load_no(table).drop("load_no")
+            return self._scan(table)
         except MissingTable:
             if or_empty is None:
                 raise
             return literal_frame(self.spark, [], or_empty)
 
-    def read_with_load_no(self, table: str) -> DataFrame:
-        """The table with ``load_no``, which is greater for rows of later loads."""
+    def read_numbered(self, table: str) -> DataFrame:
+        """The table after a ``row_no`` that is greater in later loads, and arbitrary but repeatable within one."""
+        load_no = "bigint(split_part(write_id, '-', 1))"
+        within_load = "shiftrightunsigned(xxhash64(_metadata.file_path, _metadata.row_index), 24)"
+        return self._scan(table, f"shiftleft({load_no}, 40) + {within_load} AS row_no")
+
+    def _scan(self, table: str, *leading: str) -> DataFrame:
         entry = self._marker()["tables"].get(table)
         if not entry:
             raise MissingTable(f"no table {table} has been published in {self.root}")
@@ -74,9 +82,7 @@ class Warehouse:
         base = f"{self.root}/{table}"
         folders = (f"{base}/{folder}" for folder in entry["folders"])
         reader = self.spark.read.schema(StructType([*schema]).add("write_id", "string")).option("basePath", base)
-        return reader.parquet(*folders).selectExpr(
-            *(f"`{name}`" for name in schema.names), "bigint(split_part(write_id, '-', 1)) AS load_no"
-        )
+        return reader.parquet(*folders).selectExpr(*leading, *(f"`{name}`" for name in schema.names))
 
     @contextmanager
     def load(self, name: str | None = None) -> Iterator[Load]:
@@ -86,6 +92,7 @@ class Warehouse:
         marker["number"] += 1
         marker["loads"] += [name] if name else []
         self.folder.publish_text(f"{_MARKERS}/{marker['number']:010}.json", json.dumps(marker))
+        _log.info("published load %s in %s", name or marker["number"], self.root)
 
     def write(self, table: str, rows: DataFrame, mode: str = "append", partition_by: str | None = None) -> DataFrame:
         """Publish a single write and return the whole table as read back."""

@@ -21,12 +21,13 @@ from tallystar.functions.cells import items
 from tallystar.functions.planning import constant_array
 from tallystar.operators.frames import TooManyRows, collect_bounded, literal_frame
 from tallystar.operators.joins import broadcast_if_small
-from tallystar.questionnaire import LINK_COLUMNS, LIST_QUESTIONS, VERSION_ORDER, ListQuestion
+from tallystar.questionnaire import LINK_COLUMNS, LIST_QUESTIONS, ROW_KEY, VERSION_ORDER, ListQuestion
 from tallystar.star.items import list_items
 
 MAX_SLOTS = 4096
 
 OPTION_KEY = ["bridge", "option_id"]
+OPTION_KEY_TYPE = "struct<bridge: string, option_id: bigint>"
 
 
 class Option(NamedTuple):
@@ -58,6 +59,10 @@ def options_by_bridge(
     )
 
 
+def _key_array(options: Iterable[tuple[str, int]]) -> Column:
+    return constant_array((dict(zip(OPTION_KEY, option, strict=True)) for option in options), OPTION_KEY_TYPE)
+
+
 class Catalog:
     """A catalog of any size. A slot is the option's key, and sets are arrays, which never outgrow the catalog."""
 
@@ -90,7 +95,7 @@ class Catalog:
     ) -> DataFrame:
         """Add the set that each delivered row's own cells name, in the columns of ``questions`` if given."""
         sets = Catalog(self.table, questions or self.questions).pack_answers(responses, *VERSION_ORDER)
-        with_sets = responses.join(sets.withColumnRenamed("choices", name), ["response_id", *VERSION_ORDER], "left")
+        with_sets = responses.join(sets.withColumnRenamed("choices", name), list(ROW_KEY), "left")
         return with_sets.withColumn(name, self.or_empty(name))
 
     def pack(self, links: DataFrame) -> DataFrame:
@@ -109,6 +114,10 @@ class Catalog:
         """Replace ``slot`` by ``bridge``, ``option_id`` and ``option_name``."""
         return rows.join(self.table, "slot").drop("slot")
 
+    def option_keys(self) -> Column:
+        """The ``choices`` as an array of ``(bridge, option_id)``, which stays valid when the catalog changes."""
+        return F.col("choices")
+
     def or_empty(self, choices: str) -> Column:
         """The set, or the empty set where an outer join left null."""
         return F.coalesce(choices, F.array())
@@ -123,8 +132,7 @@ class Catalog:
 
     def count_among(self, options: Iterable[tuple[str, int]]) -> Column:
         """How many of the given ``(bridge, option_id)`` are among the ``choices``."""
-        listed = (dict(zip(OPTION_KEY, option, strict=True)) for option in options)
-        return F.size(F.array_intersect("choices", constant_array(listed, "struct<bridge: string, option_id: bigint>")))
+        return F.size(F.array_intersect("choices", _key_array(options)))
 
     def _gather(self) -> Column:
         return F.collect_set("slot")
@@ -171,6 +179,10 @@ class SmallCatalog(Catalog):
     def members(self, sets: DataFrame) -> DataFrame:
         return bitsets.explode_members(sets, "choices", self.width)
 
+    def option_keys(self) -> Column:
+        keys = _key_array(option[:2] for option in self.options)
+        return F.transform(bitsets.to_array("choices", self.width), lambda slot: keys[slot])
+
     def or_empty(self, choices: str) -> Column:
         return F.coalesce(choices, bitsets.empty(self.width))
 

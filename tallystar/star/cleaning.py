@@ -21,13 +21,14 @@ from tallystar.questionnaire import (
     MAX_PAY_USD,
     MISSING,
     REQUIRED_HEADERS,
+    ROW_KEY,
     UNUSED_ANSWERS,
     VERSION_ORDER,
 )
 
 YEAR_COLUMNS = ("years_code", "work_exp")
 # The columns that identify a row and decide whether it is accepted.
-VERDICT_INPUTS = ("response_id", *VERSION_ORDER, *GATES, "currency", "comp_total")
+VERDICT_INPUTS = (*ROW_KEY, *GATES, "currency", "comp_total")
 
 
 class Rates:
@@ -112,7 +113,7 @@ def require_answers(responses: DataFrame) -> DataFrame:
 
 def newest_responses(responses: DataFrame, *columns: str | Column) -> DataFrame:
     """Each response's newest row, cut down to its id, its place in the deliveries and ``columns``."""
-    return newest(responses.select("response_id", *VERSION_ORDER, *columns), "response_id", VERSION_ORDER)
+    return newest(responses.select(*ROW_KEY, *columns), "response_id", VERSION_ORDER)
 
 
 def is_late() -> Column:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tallystar.functions.cells import item_count
 from tallystar.operators.joins import narrow_to
 from tallystar.operators.versions import newest
-from tallystar.questionnaire import LANGUAGES, LIST_COLUMNS, VERSION_ORDER
+from tallystar.questionnaire import LANGUAGES, LIST_COLUMNS, ROW_KEY, VERSION_ORDER
 from tallystar.runtime import concurrently, materialize
 from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Load, Warehouse
-from tallystar.star.catalog import OPTION_KEY, Catalog, open_catalog
+from tallystar.star.catalog import OPTION_KEY, OPTION_KEY_TYPE, Catalog, open_catalog
 from tallystar.star.cleaning import VERDICT_INPUTS, Rates, newest_responses, with_verdict
 from tallystar.streaming.runner import drain, replay
 
@@ -25,7 +25,7 @@ OPTION_PAY_TABLE = "OptionPay"
 _ROW_SCHEMA = "response_id bigint, delivery_id bigint, line_no int"
 _LATEST_SCHEMA = f"{_ROW_SCHEMA}, accepted boolean, country string, comp_total_usd double, language_count int"
 # Pay is added and taken back in decimals, so that the sums never drift.
-_CONTRIBUTION_SCHEMA = f"{_ROW_SCHEMA}, pay decimal(9,2), links array<struct<bridge: string, option_id: bigint>>"
+_CONTRIBUTION_SCHEMA = f"{_ROW_SCHEMA}, pay decimal(9,2), links array<{OPTION_KEY_TYPE}>"
 _OPTION_PAY_SCHEMA = "bridge string, option_id bigint, respondents bigint, total_pay decimal(38,2), mean_pay double"
 
 
@@ -74,7 +74,7 @@ def track_latest(stream: DataFrame, warehouse: Warehouse, rates: Rates) -> None:
     def write(load: Load, batch: DataFrame) -> None:
         latest_responses(warehouse).update(load, newest(batch, "response_id", VERSION_ORDER))
 
-    drain(with_verdict(stream, rates).select("response_id", *VERSION_ORDER, *values), warehouse, "latest", write)
+    drain(with_verdict(stream, rates).select(*ROW_KEY, *values), warehouse, "latest", write)
 
 
 def stream_latest_response(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -102,31 +102,27 @@ def track_option_pay(stream: DataFrame, warehouse: Warehouse, rates: Rates, cata
                 "old IS NULL OR (delivery_id, line_no) > (old.delivery_id, old.line_no)"
             )
         )
-        report = _adjusted(warehouse.read(OPTION_PAY_TABLE, _OPTION_PAY_SCHEMA), changes)
+        report = _adjusted(warehouse.read(OPTION_PAY_TABLE, _OPTION_PAY_SCHEMA), changes, catalog)
+        current = changes.select(*ROW_KEY, "pay", catalog.option_keys().alias("links"))
         writes = [
-            partial(contributions.update, load, changes.drop("old")),
+            partial(contributions.update, load, current),
             partial(load.write, OPTION_PAY_TABLE, report, "overwrite"),
         ]
         concurrently(warehouse.spark, writes)
 
-    rows = with_verdict(stream, rates).select("response_id", *VERSION_ORDER, pay, *LIST_COLUMNS)
+    rows = with_verdict(stream, rates).select(*ROW_KEY, pay, *LIST_COLUMNS)
     drain(rows, warehouse, "option-pay", write)
 
 
 def _contributions(batch: DataFrame, catalog: Catalog) -> DataFrame:
-    """The newest row of each response in a batch, with its ``pay`` and ``links``; both null if it adds nothing."""
-    rows = newest_responses(batch, "pay", *LIST_COLUMNS)
-    links = (
-        catalog.links(rows.where("pay IS NOT NULL"))
-        .groupBy("response_id")
-        .agg(F.collect_list(F.struct(*OPTION_KEY)).alias("links"))
-    )
-    return rows.drop(*LIST_COLUMNS).join(links, "response_id", "left")
+    """The newest row of each response in a batch, with its ``pay`` and ``choices``; null if it adds nothing."""
+    sets = catalog.pack_answers(batch.where("pay IS NOT NULL"), *VERSION_ORDER)
+    return newest_responses(batch, "pay").join(sets, list(ROW_KEY), "left")
 
 
-def _adjusted(report: DataFrame, changes: DataFrame) -> DataFrame:
+def _adjusted(report: DataFrame, changes: DataFrame, catalog: Catalog) -> DataFrame:
     """The report with the new contributions added and the ``old`` ones taken back."""
-    added = changes.selectExpr("inline(links)", "1L AS respondents", "pay AS total_pay")
+    added = catalog.unpack(changes).selectExpr(*OPTION_KEY, "1L AS respondents", "pay AS total_pay")
     taken_back = changes.selectExpr("inline(old.links)", "-1L AS respondents", "-old.pay AS total_pay")
     return (
         added.union(taken_back)

@@ -22,13 +22,18 @@ LOADED_TABLE = "LoadedExport"
 
 
 def take_in_exports(
-    landing: str, warehouse: Warehouse, rates: Rates, options: DataFrame, prefix: str = EXPORT_PREFIX
+    landing: str,
+    warehouse: Warehouse,
+    rates: Rates,
+    options: DataFrame,
+    prefix: str = EXPORT_PREFIX,
+    survey_year: int | None = None,
 ) -> None:
     """Load the exports that have landed since the last run. Fact rows and links carry their ``object_key``."""
 
     def write(load: Load, lines: DataFrame) -> None:
         with LandedExports.parse(lines).staged() as exports:
-            tables = star_tables(exports, warehouse, rates, options, "object_key")
+            tables = star_tables(exports, warehouse, rates, options, survey_year, "object_key")
             tables[LOADED_TABLE] = exports.records().groupBy("object_key").agg(F.count("*").alias("records"))
             load.write_all(tables, partition_by=PARTITION_COLUMNS)
 

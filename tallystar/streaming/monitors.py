@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.operators.joins import broadcast_if_small, narrow_to
-from tallystar.questionnaire import LIST_COLUMNS, VERSION_ORDER
+from tallystar.operators.joins import lookup, narrow_to
+from tallystar.questionnaire import LIST_COLUMNS, ROW_KEY, VERSION_ORDER
 from tallystar.runtime import materialize
 from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Load, Warehouse
@@ -73,7 +73,7 @@ def watch_new_items(stream: DataFrame, warehouse: Warehouse, options: DataFrame,
     """
 
     def write(load: Load, batch: DataFrame) -> None:
-        named = materialize(batch.distinct().join(raised_alerts(warehouse), _ITEM, "anti"))
+        named = materialize(lookup(batch, raised_alerts(warehouse), _ITEM, "response_id", "anti").distinct())
         earlier = narrow_to(warehouse.read(MENTION_TABLE, _MENTION_SCHEMA), named.select(*_ITEM))
         fresh = named.join(earlier, named.columns, "anti")
         alerts = materialize(
@@ -84,7 +84,7 @@ def watch_new_items(stream: DataFrame, warehouse: Warehouse, options: DataFrame,
             .where(F.col("fresh") & (F.col("responses_at_alert") >= threshold))
             .drop("fresh")
         )
-        waiting = fresh.join(broadcast_if_small(alerts), _ITEM, "anti")
+        waiting = lookup(fresh, alerts, _ITEM, "response_id", "anti")
         load.write_all({ALERT_TABLE: alerts, MENTION_TABLE: waiting})
 
     drain(unknown_items(stream, options, "response_id").select(*_ITEM, "response_id"), warehouse, "new-items", write)
@@ -99,6 +99,6 @@ def stream_new_item_alerts(spark: SparkSession, data_dir: str, output: str | Non
     """Stream the responses past the watch for new items, and return the alerts it raised."""
     tables = Tables(spark, data_dir)
     warehouse = Warehouse(spark, output)
-    responses = tables.responses.select("response_id", *VERSION_ORDER, *LIST_COLUMNS)
+    responses = tables.responses.select(*ROW_KEY, *LIST_COLUMNS)
     replay(responses, partial(watch_new_items, warehouse=warehouse, options=tables.options))
     return raised_alerts(warehouse)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.frames import spread
 from tallystar.questionnaire import VERSION_ORDER
-from tallystar.runtime import cores, tuned
+from tallystar.runtime import task_per_core, tuned
 from tallystar.sources.files import Folder, scratch_folder
 from tallystar.sources.landing import inbox_stream
 from tallystar.sources.warehouse import Load, Warehouse
@@ -46,7 +46,7 @@ def drain(stream: DataFrame, warehouse: Warehouse, job: str, write: Callable[[Lo
         with warehouse.load(name) as load:
             write(load, batch)
 
-    with tuned(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores(spark))}):
+    with tuned(spark, _STATE_SETTINGS | task_per_core(spark, "spark.sql.shuffle.partitions")):
         query = (
             stream.writeStream.foreachBatch(publish)
             .outputMode("update")

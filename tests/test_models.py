@@ -81,7 +81,8 @@ def test_errors_by_group_are_those_of_the_held_out_predictions(spark, awkward_di
 def test_ranges_span_the_middle_of_the_calibration_errors(spark, awkward_dir):
     examples = ridge_examples(awkward_dir)
     test, calibration, training = (part for _, part in examples.groupby(np.minimum(examples.response_id % 5, 2)))
-    ends = np.quantile(np.log(calibration.pay) - ridge_predictions(training, calibration, 1.0), [0.1, 0.9])
+    errors = np.log(calibration.pay) - ridge_predictions(training, calibration, 1.0)
+    ends = np.quantile(errors, [0.1, 0.9], method="inverted_cdf")
     found = result_of(pay_prediction_ranges, spark, awkward_dir)[["low_pay", "high_pay"]]
     assert found.to_numpy() == pytest.approx(np.exp(ridge_predictions(training, test, 1.0)[:, None] + ends))
 

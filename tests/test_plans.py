@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tallystar.plans.loading.star_load import bridge_tables_load
+from tallystar.plans.loading.star_load import bridge_tables_load, respondent_fact_load
 from tallystar.questionnaire import BRIDGES, FACT_TABLE
+from tallystar.sources.exports import parse_lines
 from tallystar.sources.tables import Tables
 from tallystar.star.catalog import open_catalog
 from tallystar.star.cleaning import Rates, accept
@@ -56,3 +57,15 @@ def test_respondents_meet_their_choices_with_one_shuffle_each(spark, small_dir,
 def test_one_bridge_is_read_without_the_others(spark, small_dir, warehouse, plan_of):
     bridge_tables_load(spark, small_dir, warehouse.root)
     assert re.search(r"PartitionFilters: .*= RespondentOS", plan_of(read_table(warehouse, "RespondentOS")))
+
+
+def test_a_report_on_a_loaded_warehouse_reads_only_its_columns(spark, small_dir, warehouse, plan_of):
+    respondent_fact_load(spark, small_dir, warehouse.root)
+    plan = plan_of(paid_respondents(Tables(spark, warehouse.root).stored_respondents))
+    assert "comp_total_usd" in plan and "country" not in plan
+
+
+def test_parsing_generates_no_method_too_long_for_the_jvm_to_compile(spark, small_dir, capsys):
+    lines = Tables(spark, small_dir).export_lines.selectExpr("*", "line_no AS width", "array(line_no) AS positions")
+    parse_lines(lines, "object_key").explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
