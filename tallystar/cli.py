@@ -26,10 +26,11 @@ from tallystar.sources.warehouse import Warehouse
 from tallystar.star.catalog import open_catalog
 from tallystar.star.cleaning import Rates
 from tallystar.star.dimensions import has_dimensions, options_from_lists
+from tallystar.star.storage import create_views
 from tallystar.streaming.bridges import append_unseen_links
 from tallystar.streaming.current_state import track_latest, track_option_pay
 from tallystar.streaming.estimates import estimate_missing_pay
-from tallystar.streaming.intake import take_in_exports
+from tallystar.streaming.intake import take_in_exports, take_in_exports_to_database
 from tallystar.streaming.monitors import track_funnel, watch_new_items
 
 STREAMS = ("bridges", "latest", "option-pay", "funnel", "new-items", "estimates")
@@ -49,16 +50,10 @@ def _parser() -> argparse.ArgumentParser:
     load = commands.add_parser("load", help="load CSV exports into the star")
     load.set_defaults(command=_load)
     load.add_argument("path", help="one CSV file, or a landing folder")
-    load.add_argument("warehouse", help="a folder for Parquet tables, or a jdbc: address")
-    jdbc = load.add_argument_group("with a jdbc: address")
-    jdbc.add_argument("--connection", type=Path, help="a file of name=value JDBC properties, such as user and password")
-    jdbc.add_argument("--quarantine", help="a folder for the audit of the files and their bad lines")
-    jdbc.add_argument("--header-names", action="store_true", help="name columns like the CSV headers, as ResponseId")
 
     intake = commands.add_parser("intake", help="load the exports that have landed since the last intake")
     intake.set_defaults(command=_intake)
     intake.add_argument("path", help="the landing folder")
-    intake.add_argument("warehouse", help="a folder for Parquet tables")
 
     follow = commands.add_parser("follow", help="update a table from the responses that have landed since its last run")
     follow.set_defaults(command=_follow)
@@ -67,43 +62,59 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("warehouse", help="a folder for Parquet tables")
 
     for command in (load, intake):
-        command.add_argument("--survey-year", type=int, help="the wave to store in a Parquet warehouse's fact rows")
-        command.add_argument(
-            "--prefix", default=EXPORT_PREFIX, help="where in the landing folder exports lie (default: %(default)s)"
-        )
+        _add_target(command)
     for command in (load, intake, follow):
-        command.add_argument(
-            "--rates", help=f"a Parquet table of {', '.join(RATE_COLUMNS)}, or a .json reply of the rate service"
-        )
-        command.add_argument(
-            "--options",
-            help=f"a Parquet table of {', '.join(OPTION_COLUMNS)}, or a .json object with a list of names per"
-            " dimension (default: the dimensions that the warehouse holds)",
-        )
+        _add_lookups(command)
 
     run = commands.add_parser("run", help="run one job on a folder of tables or on a warehouse")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from the command 'jobs'")
     run.add_argument("data_dir", help="the folder of the input tables")
     run.add_argument("--output", help="where the job stores its tables, if it has any")
-    run.add_argument("--result", help="a new folder for the result as Parquet; otherwise its first rows are shown")
+
+    sql = commands.add_parser("sql", help="query the tables of a warehouse with Spark SQL")
+    sql.set_defaults(command=_sql)
+    sql.add_argument("warehouse", help="a folder of Parquet tables")
+    sql.add_argument("query", help="for example 'SHOW VIEWS' or 'SELECT * FROM QuarantinedLine'")
+
+    for command in (run, sql):
+        command.add_argument("--result", help="a new folder for the result as Parquet; otherwise its top is shown")
 
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     return parser
 
 
+def _add_target(command: argparse.ArgumentParser) -> None:
+    command.add_argument("warehouse", help="a folder for Parquet tables, or a jdbc: address")
+    command.add_argument(
+        "--prefix", default=EXPORT_PREFIX, help="where in the landing folder exports lie (default: %(default)s)"
+    )
+    parquet = command.add_argument_group("with a folder")
+    parquet.add_argument("--survey-year", type=int, help="the wave to store with the fact rows")
+    jdbc = command.add_argument_group("with a jdbc: address")
+    jdbc.add_argument("--connection", type=Path, help="a file of name=value JDBC properties, such as user and password")
+    jdbc.add_argument("--journal", help="a folder for the audit of the files, their bad lines and an intake's progress")
+    jdbc.add_argument("--header-names", action="store_true", help="name columns like the CSV headers, as ResponseId")
+
+
+def _add_lookups(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "--rates", help=f"a Parquet table of {', '.join(RATE_COLUMNS)}, or a .json reply of the rate service"
+    )
+    command.add_argument(
+        "--options",
+        help=f"a Parquet table of {', '.join(OPTION_COLUMNS)}, or a .json object with a list of names per"
+        " dimension (default: the dimensions that the warehouse holds)",
+    )
+
+
 def _load(arguments: argparse.Namespace) -> None:
     spark = build_session()
     rates = _rates(spark, arguments)
-    if arguments.warehouse.startswith("jdbc:"):
-        database = Database(spark, arguments.warehouse, _properties(arguments.connection))
-        quarantine = Warehouse(spark, arguments.quarantine)
-        if arguments.options:
-            create_dimensions(database, _options(spark, arguments))
-        load_exports_into_database(
-            arguments.path, database, quarantine, rates, arguments.prefix, arguments.header_names
-        )
-        print(f"Loaded. The audit of the files and any bad lines are in {quarantine.root}")
+    if database := _database(spark, arguments):
+        journal = Warehouse(spark, arguments.journal)
+        load_exports_into_database(arguments.path, database, journal, rates, arguments.prefix, arguments.header_names)
+        print(f"Loaded. The audit of the files and any bad lines are in {journal.root}")
     else:
         warehouse, options = Warehouse(spark, arguments.warehouse), _options(spark, arguments)
         load_exports(arguments.path, warehouse, rates, options, arguments.prefix, arguments.survey_year)
@@ -112,9 +123,13 @@ def _load(arguments: argparse.Namespace) -> None:
 
 def _intake(arguments: argparse.Namespace) -> None:
     spark = build_session()
-    warehouse = Warehouse(spark, arguments.warehouse)
-    rates, options = _rates(spark, arguments), _options(spark, arguments)
-    take_in_exports(arguments.path, warehouse, rates, options, arguments.prefix, arguments.survey_year)
+    rates = _rates(spark, arguments)
+    if database := _database(spark, arguments):
+        journal = Warehouse(spark, arguments.journal)
+        take_in_exports_to_database(arguments.path, database, journal, rates, arguments.prefix, arguments.header_names)
+    else:
+        warehouse, options = Warehouse(spark, arguments.warehouse), _options(spark, arguments)
+        take_in_exports(arguments.path, warehouse, rates, options, arguments.prefix, arguments.survey_year)
 
 
 def _follow(arguments: argparse.Namespace) -> None:
@@ -142,11 +157,14 @@ def _run(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     if arguments.output and "output" not in inspect.signature(job).parameters:
         raise SystemExit(f"{arguments.job} stores no tables; use --result to keep its result")
-    result = job(build_session(), arguments.data_dir, **({"output": arguments.output} if arguments.output else {}))
-    if arguments.result:
-        result.write.parquet(arguments.result)
-    else:
-        result.show()
+    stored_in = {"output": arguments.output} if arguments.output else {}
+    _deliver(job(build_session(), arguments.data_dir, **stored_in), arguments.result)
+
+
+def _sql(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    create_views(Warehouse(spark, arguments.warehouse))
+    _deliver(spark.sql(arguments.query), arguments.result)
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
@@ -156,6 +174,23 @@ def _list_jobs(_: argparse.Namespace) -> None:
             print(f"  {job.__name__:28}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show(50, truncate=40)
+
+
+def _database(spark: SparkSession, arguments: argparse.Namespace) -> Database | None:
+    """The target if it is a database, with the dimensions that it lacked made from the given options."""
+    if not arguments.warehouse.startswith("jdbc:"):
+        return None
+    database = Database(spark, arguments.warehouse, _properties(arguments.connection))
+    if arguments.options:
+        create_dimensions(database, _options(spark, arguments))
+    return database
+
+
 def _rates(spark: SparkSession, arguments: argparse.Namespace) -> Rates:
     """The given rates. Having none is an error, because a load would then quietly reject every respondent."""
     path = arguments.rates

@@ -7,14 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.plans.loading.exports import star_tables
+from tallystar.operators.joins import broadcast_if_small
+from tallystar.plans.loading.database_load import load_database
+from tallystar.plans.loading.exports import set_aside, star_tables
 from tallystar.questionnaire import BRIDGES, FACT_TABLE
+from tallystar.sources.database import Database
 from tallystar.sources.exports import EXPORT_PREFIX
 from tallystar.sources.files import scratch_folder
 from tallystar.sources.landing import LandedExports, landing_stream, restore_exports
 from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Load, Warehouse
-from tallystar.star.cleaning import Rates
+from tallystar.star.cleaning import Rates, accept
 from tallystar.star.storage import PARTITION_COLUMNS
 from tallystar.streaming.runner import drain
 
@@ -34,12 +37,40 @@ def take_in_exports(
     def write(load: Load, lines: DataFrame) -> None:
         with LandedExports.parse(lines).staged() as exports:
             tables = star_tables(exports, warehouse, rates, options, survey_year, "object_key")
-            tables[LOADED_TABLE] = exports.records().groupBy("object_key").agg(F.count("*").alias("records"))
+            tables[LOADED_TABLE] = _per_export(exports.records())
             load.write_all(tables, partition_by=PARTITION_COLUMNS)
 
     drain(landing_stream(warehouse.spark, landing, prefix), warehouse, "intake", write)
 
 
+def take_in_exports_to_database(
+    landing: str,
+    database: Database,
+    journal: Warehouse,
+    rates: Rates,
+    prefix: str = EXPORT_PREFIX,
+    header_names: bool = False,
+) -> None:
+    """The same into a database that has the dimensions. ``journal`` keeps the progress and what is unusable.
+
+    The database lists the exports it holds, so a batch that is replayed after its commit adds nothing.
+    """
+
+    def write(load: Load, lines: DataFrame) -> None:
+        with LandedExports.parse(lines).staged() as exports:
+            records = exports.records()
+            if database.has_table(LOADED_TABLE):
+                records = records.join(broadcast_if_small(database.read(LOADED_TABLE)), "object_key", "anti")
+            load_database(database, accept(records, rates), header_names, {LOADED_TABLE: _per_export(records)})
+            load.write_all(set_aside(exports))
+
+    drain(landing_stream(journal.spark, landing, prefix), journal, "intake", write)
+
+
+def _per_export(records: DataFrame) -> DataFrame:
+    return records.groupBy("object_key").agg(F.count("*").alias("records"))
+
+
 def stored_per_export(warehouse: Warehouse) -> DataFrame:
     """Per loaded export that had records: their number, and the fact rows, links and pay stored for it."""
     schema = "object_key string, records bigint, comp_total_usd double"

@@ -104,7 +104,8 @@ def test_load_command_writes_a_star_that_reports_can_read(spark, landing, wareho
 
 
 def test_load_command_appends_to_a_database(spark, landing, lookups, tmp_path):
-    connection = land(tmp_path, "connection.properties", ["# made up for the test", "user = APP", "password = a=b"])
+    login = ["# made up for the test", "user = APP", "password = a=b"]
+    connection = land(tmp_path, "connection.properties", [*login, "driver = org.apache.derby.jdbc.EmbeddedDriver"])
     with embedded_database(spark) as database:
         for _ in range(2):
             main(["load", str(landing), database.url, "--connection", str(connection), *lookups])
@@ -151,6 +152,25 @@ def test_intake_command_loads_each_file_once_even_if_it_is_dated_long_ago(landin
     ]
 
 
+def test_intake_into_a_database_loads_each_file_once_even_if_its_progress_is_lost(spark, landing, lookups, tmp_path):
+    with embedded_database(spark) as database:
+        command = ["intake", str(landing), database.url, *lookups, "--journal"]
+        main([*command, str(tmp_path / "lost")])
+        land(landing, "raw-data/next.csv", export([response(3, language_worked="Rust")]))
+        main([*command, str(tmp_path / "new")])
+        assert rows_of(database.read("Respondent").select("response_id")) == [(1,), (2,), (3,)]
+        assert rows_of(database.read("RespondentLanguage")) == [(1, 1), (2, 1), (2, 2), (3, 2)]
+
+
+def test_sql_command_sees_each_table_under_its_own_name(spark, landing, warehouse, lookups, tmp_path):
+    main(["load", str(landing), warehouse.root, *lookups])
+    query = """SELECT name, sum(comp_total_usd) AS pay, (SELECT count(*) FROM Database) AS databases
+               FROM Respondent NATURAL JOIN RespondentLanguage JOIN ProgrammingLanguage ON option_id = id
+               GROUP BY name"""
+    main(["sql", warehouse.root, query, "--result", str(tmp_path / "answer")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [("Go", 100000.0, 7), ("Rust", 50000.0, 7)]
+
+
 def test_jobs_command_describes_every_job(capsys):
     main(["jobs"])
     assert {line.split()[0] for line in capsys.readouterr().out.splitlines()} == {*JOBS, *JOBS_BY_TOPIC}

@@ -1,12 +1,13 @@
 """Publishing tables: save modes, all-or-nothing loads, dimensions and relational databases."""
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
 from tallystar.operators.frames import literal_frame
 from tallystar.plans.loading.dimensions import set_up_dimensions
 from tallystar.questionnaire import DIMENSIONS
-from tallystar.sources.database import embedded_database
+from tallystar.sources.database import Database, embedded_database
 from tallystar.sources.warehouse import SAVE_MODES, MissingTable
 from tallystar.star.dimensions import InvalidDimension, options_from_lists
 from tallystar.star.storage import read_table
@@ -94,3 +95,31 @@ def test_database_keeps_case_and_text_under_every_save_mode(spark):
             database.write("Mixed Case", rows, "error")
         database.write("Mixed Case", rows.where("survey_year = 2"), "overwrite")
         assert rows_of(database.read("Mixed Case")) == [(2, None)]
+
+
+def user_tables(database: Database) -> list[str]:
+    catalog = database.spark.read.jdbc(database.url, "SYS.SYSTABLES").where("TABLETYPE = 'T'")
+    return [name for (name,) in rows_of(catalog.select("TABLENAME"))]
+
+
+def test_database_tables_change_together_or_not_at_all(spark):
+    rows = years(spark, (1, "a"))
+    with embedded_database(spark) as database:
+        database.append_together({"T": rows, "U": rows})
+        with pytest.raises(Py4JJavaError, match="extra"):
+            database.append_together({"T": rows, "New": rows, "U": rows.selectExpr("*", "1 AS extra")})
+        database.append_together({"U": rows.select("name", "survey_year")})
+        assert (rows_of(database.read("T")), rows_of(database.read("U"))) == ([(1, "a")], [(1, "a")] * 2)
+        assert user_tables(database) == ["T", "U"]
+
+
+def test_a_partition_that_was_written_twice_reaches_the_database_once(spark, monkeypatch):
+    write, repeats = Database.write, [1]
+
+    def write_with_a_lost_executor(database, table, rows, mode):
+        write(database, table, rows.union(rows.limit(repeats.pop() if repeats else 0)), mode)
+
+    monkeypatch.setattr(Database, "write", write_with_a_lost_executor)
+    with embedded_database(spark) as database:
+        database.append_together({"T": years(spark, (1, "a"), (2, "b"))})
+        assert rows_of(database.read("T")) == [(1, "a"), (2, "b")] and not repeats
