@@ -16,11 +16,11 @@ FILTER_WORDS = 2**21
 _FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampNTZType)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame, allowance: int = 1) -> bool:
     """Measure ``table`` in rows and bytes. This runs its plan, so pass a stored or materialized table."""
     row_bytes = " + ".join(map(_cell_bytes, table.schema))
     rows, size = table.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
-    return rows <= BROADCAST_ROWS and size <= BROADCAST_BYTES
+    return rows <= allowance * BROADCAST_ROWS and size <= allowance * BROADCAST_BYTES
 
 
 def _cell_bytes(field: StructField) -> str:
@@ -29,12 +29,12 @@ def _cell_bytes(field: StructField) -> str:
     return f"8L + coalesce(octet_length(string(`{field.name}`)), 0)"
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Hint a broadcast if ``table`` is measured to fit.
+def broadcast_if_small(table: DataFrame, allowance: int = 1) -> DataFrame:
+    """Hint a broadcast if ``table`` is measured to fit ``allowance`` times the usual limits.
 
     A larger table is joined by a shuffle, in which adaptive execution splits the partitions of hot keys.
     """
-    return F.broadcast(table) if fits_broadcast(table) else table
+    return F.broadcast(table) if fits_broadcast(table, allowance) else table
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str, how: str = "inner") -> DataFrame:

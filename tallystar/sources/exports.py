@@ -26,7 +26,7 @@ def is_export(object_key: Column, prefix: str = EXPORT_PREFIX) -> Column:
 
 
 def audit_headers(headers: DataFrame, prefix: str = EXPORT_PREFIX) -> DataFrame:
-    """Judge files by their ``object_key`` and ``header`` line.
+    """Check files by their ``object_key`` and ``header`` line.
 
     Adds the audit columns and the layout that :func:`parse_lines` needs: the header's ``width`` and the
     1-based ``positions`` of the required headers.

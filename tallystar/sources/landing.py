@@ -22,6 +22,8 @@ from tallystar.sources.exports import AUDIT_COLUMNS, EXPORT_PREFIX, audit_header
 from tallystar.sources.files import Folder, staged
 
 LINES_PER_PART = 100_000
+# The alternative to broadcasting the files' layouts is to shuffle every line, so they may take more room than usual.
+_LAYOUT_ALLOWANCE = 8
 
 # By default a stream overlooks a file that is dated a week before the newest one, as a restored copy may be.
 _EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
@@ -78,12 +80,13 @@ class LandedExports:
 
     @classmethod
     def parse(cls, lines: DataFrame) -> LandedExports:
-        """Find and judge the headers now. The lines are parsed whenever a result is used."""
+        """Find and check the headers now. The lines are parsed whenever a result is used."""
         lines = lines.withColumn("row", F.monotonically_increasing_id())
         headers = lines.where("split = 0").groupBy("file").agg(F.expr("min_by(line_text, row) AS header"))
         files = materialize(audit_headers(headers.withColumn("object_key", _object_key()), prefix=""))
         usable = files.where("status = 'ok'").select("file", "object_key", "width", "positions")
-        parsed = parse_lines(lines.join(broadcast_if_small(usable), "file"), "object_key", "file", "split", "row")
+        layouts = broadcast_if_small(usable, _LAYOUT_ALLOWANCE)
+        parsed = parse_lines(lines.join(layouts, "file"), "object_key", "file", "split", "row")
         return cls(files, parsed.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)")))
 
     @contextmanager

@@ -32,6 +32,7 @@ def test_bit_sets_hold_every_slot_across_word_boundaries(spark):
     )
     assert rows_of(bitsets.explode_members(packed, "bits", 130)) == [(1, slot) for slot in sets[0][1]] + [(2, 63)]
     assert rows_of(packed.select("id", bitsets.count_among("bits", [1, 63, 127, 129]))) == [(1, 3), (2, 1), (3, 0)]
+    assert rows_of(packed.select("id", bitsets.to_array("bits", 130))) == [sets[0], (2, [63]), (3, [])]
     assert packed.where("id = 2").select(bitsets.as_digits("bits", 130)).first()[0] == "0" * 63 + "1" + "0" * 66
 
 
@@ -52,6 +53,9 @@ def test_bit_sets_hold_every_slot_across_word_boundaries(spark):
         "used_versus_wanted",
         "language_switch_flows",
         "csv_star_load",
+        "careless_responses",
+        "stream_option_pay",
+        "stream_distinct_bridges",
     ],
 )
 def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, monkeypatch, name):

@@ -64,6 +64,18 @@ def test_each_file_is_read_by_its_own_header(spark, landing):
     assert rows_of(exports.audit().where("status <> 'ok'")) == [("raw-data/lacking.csv", "refused", "Age", "", 1)]
 
 
+def test_files_that_are_no_utf8_text_do_not_stop_the_read(spark, tmp_path):
+    # These corrupted files are made up for the test. Opening the broken archive would be an error.
+    folder = land(tmp_path, "raw-data/broken.csv.gz", ["no archive"]).parent
+    (folder / "empty.csv").write_bytes(b"")
+    (folder / "binary.csv").write_bytes(bytes(range(255, -1, -1)) * 9)
+    for encoding in ("utf-16", "latin-1"):
+        (folder / f"{encoding}.csv").write_bytes(f"{HEADER}\n{LINE.replace('Isle', 'Île')}".encode(encoding))
+    exports = LandedExports.parse(landed_lines(spark, str(tmp_path)))
+    assert rows_of(exports.records().select("object_key", "country")) == [("raw-data/latin-1.csv", '\ufffdle, "North"')]
+    assert exports.audit().where("status = 'refused'").count() == 2
+
+
 @pytest.mark.parametrize("in_parts", [False, True])
 def test_a_large_export_is_shared_among_tasks_and_keeps_its_line_numbers(spark, tmp_path, in_parts):
     lines = [HEADER] + [f"bad {number}" if number % 7 == 0 else LINE for number in range(2, 400)]

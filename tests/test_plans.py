@@ -9,7 +9,7 @@ from tallystar.questionnaire import BRIDGES, FACT_TABLE
 from tallystar.sources.exports import parse_lines
 from tallystar.sources.tables import Tables
 from tallystar.star.catalog import open_catalog
-from tallystar.star.cleaning import Rates, accept
+from tallystar.star.cleaning import Rates, accept, newest_responses
 from tallystar.star.storage import fact_and_bridges, read_table
 from tallystar.star.stored import Star, paid_respondents
 from tests.support import settings
@@ -54,6 +54,11 @@ def test_respondents_meet_their_choices_with_one_shuffle_each(spark, small_dir,
     assert steps(plan).count("Exchange") == 2 and "country" not in plan
 
 
+def test_the_versions_of_a_response_are_reduced_before_the_shuffle(spark, small_dir, plan_of):
+    found = steps(plan_of(newest_responses(Tables(spark, small_dir).responses, "country")))
+    assert found.index("WindowGroupLimit") < found.index("Exchange")
+
+
 def test_one_bridge_is_read_without_the_others(spark, small_dir, warehouse, plan_of):
     bridge_tables_load(spark, small_dir, warehouse.root)
     assert re.search(r"PartitionFilters: .*= RespondentOS", plan_of(read_table(warehouse, "RespondentOS")))
