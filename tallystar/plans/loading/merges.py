@@ -103,9 +103,8 @@ def merge_links(links: DataFrame, responses: DataFrame, rates: Rates, catalog: C
     Stored and wanted links are compared as sets, one row per response. Only dangling links, which no set
     can hold, are handled row by row.
     """
-    delivered = respondent_ids(responses).withColumn("delivered", F.lit(True))
-    accepted = newest_responses(with_verdict(responses, rates), "accepted", *LIST_COLUMNS).where("accepted")
-    wanted = delivered.join(catalog.pack_answers(accepted), "response_id", "left")
+    delivered = newest_responses(responses).withColumn("delivered", F.lit(True))
+    wanted = catalog.attach_choices(delivered, accept(responses, rates))
     compared = (
         catalog.pack(links)
         .withColumnRenamed("choices", "before")

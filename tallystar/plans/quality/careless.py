@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallystar.functions.cells import item_count, items
 from tallystar.functions.numbers import whole_years
 from tallystar.operators.frames import spread, stack_columns
-from tallystar.questionnaire import LIST_COLUMNS, ROW_KEY, VERSION_ORDER
+from tallystar.questionnaire import LIST_COLUMNS
 from tallystar.sources.tables import Tables
 from tallystar.star.catalog import Catalog, open_catalog
 from tallystar.star.cleaning import newest_responses, passes_gates
@@ -31,10 +31,9 @@ def careless_signs(responses: DataFrame, catalog: Catalog, max_share: float = 0.
     )
     most_options = max_share * catalog.table.count()
     long_enough = responses.where(sum(map(item_count, LIST_COLUMNS)) > most_options)
-    ticked = catalog.pack_answers(long_enough, *VERSION_ORDER)
-    judged = newest.join(ticked, list(ROW_KEY), "left")
     return (
-        judged.withColumn("ticks_everything", catalog.count() > most_options)
+        catalog.attach_choices(newest, long_enough)
+        .withColumn("ticks_everything", catalog.count() > most_options)
         .transform(stack_columns, ["response_id", "passes_gates"], FINDINGS, "finding", "applies")
         .where("applies")
         .selectExpr("response_id", "finding", "passes_gates IS TRUE AS passes_gates")

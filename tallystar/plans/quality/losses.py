@@ -22,8 +22,8 @@ def coverage(responses: DataFrame, rates: Rates, questions: Sequence[str] = COVE
     ``representation`` is the group's acceptance rate over that of its wave. Below 1, the star holds fewer
     of the group than took part. Only each response's newest row counts.
     """
-    judged = with_verdict(responses, rates).withColumn("eligible", passes_gates())
-    eligible = newest_responses(judged, "survey_year", "eligible", "accepted", *map(label, questions)).where("eligible")
+    tested = with_verdict(responses, rates).withColumn("eligible", passes_gates())
+    eligible = newest_responses(tested, "survey_year", "eligible", "accepted", *map(label, questions)).where("eligible")
     asked = ["survey_year", "question"]
     groups = (
         stack_columns(eligible, ["survey_year", "accepted"], questions, "question", "answer")

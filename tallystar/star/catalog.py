@@ -94,10 +94,17 @@ class Catalog:
         self, responses: DataFrame, name: str = "choices", questions: Sequence[ListQuestion] | None = None
     ) -> DataFrame:
         """Add the set that each delivered row's own cells name, in the columns of ``questions`` if given."""
-        sets = Catalog(self.table, questions or self.questions).pack_answers(responses, *VERSION_ORDER)
-        with_sets = responses.join(sets.withColumnRenamed("choices", name), list(ROW_KEY), "left")
+        with_sets = Catalog(self.table, questions or self.questions).attach_choices(responses, responses, name)
         return with_sets.withColumn(name, self.or_empty(name))
 
+    def attach_choices(self, rows: DataFrame, answers: DataFrame, name: str = "choices") -> DataFrame:
+        """Add to delivered ``rows`` the set that the same row names in ``answers``, or null if it names none there.
+
+        The cells are packed where they are read, so ``rows`` can be picked without shuffling any of their text.
+        """
+        sets = self.pack_answers(answers, *VERSION_ORDER).withColumnRenamed("choices", name)
+        return rows.join(sets, list(ROW_KEY), "left")
+
     def pack(self, links: DataFrame) -> DataFrame:
         """The ``choices`` of each ``response_id`` that has any. Repeated and dangling links add nothing."""
         return links.join(self.table, OPTION_KEY).groupBy("response_id").agg(self._gather().alias("choices"))

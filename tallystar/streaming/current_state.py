@@ -95,7 +95,7 @@ def track_option_pay(stream: DataFrame, warehouse: Warehouse, rates: Rates, cata
     pay = F.expr("cast(if(accepted AND comp_total_usd > 0, comp_total_usd, NULL) AS decimal(9,2)) AS pay")
 
     def write(load: Load, batch: DataFrame) -> None:
-        arrived = materialize(_contributions(batch, catalog))
+        arrived = materialize(catalog.attach_choices(newest_responses(batch, "pay"), batch.where("pay IS NOT NULL")))
         previous = contributions.read(arrived.select("response_id")).selectExpr("response_id", "struct(*) AS old")
         changes = materialize(
             arrived.join(previous, "response_id", "left").where(
@@ -114,12 +114,6 @@ def track_option_pay(stream: DataFrame, warehouse: Warehouse, rates: Rates, cata
     drain(rows, warehouse, "option-pay", write)
 
 
-def _contributions(batch: DataFrame, catalog: Catalog) -> DataFrame:
-    """The newest row of each response in a batch, with its ``pay`` and ``choices``; null if it adds nothing."""
-    sets = catalog.pack_answers(batch.where("pay IS NOT NULL"), *VERSION_ORDER)
-    return newest_responses(batch, "pay").join(sets, list(ROW_KEY), "left")
-
-
 def _adjusted(report: DataFrame, changes: DataFrame, catalog: Catalog) -> DataFrame:
     """The report with the new contributions added and the ``old`` ones taken back."""
     added = catalog.unpack(changes).selectExpr(*OPTION_KEY, "1L AS respondents", "pay AS total_pay")

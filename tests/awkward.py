@@ -126,6 +126,17 @@ def export(rows: list[dict], columns: list[str] | None = None, quoting: int = cs
     return [csv_line(list(record), quoting).replace("\r", " ").replace("\n", " ") for record in records]
 
 
+HEADER, LINE = export([response(1, language_worked="Go", country='Isle, "North"')])
+
+
+def land(folder: Path, key: str, lines: list[str], ending: str = "\n") -> Path:
+    """Put a file of these lines into a landing folder."""
+    file = folder / key
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes("".join(line + ending for line in lines).encode())
+    return file
+
+
 def awkward_tables(seed: int = 1) -> dict[str, list]:
     chance = random.Random(seed)
     responses = _responses(chance)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tallystar.questionnaire import REQUIRED_HEADERS
 from tallystar.runtime import build_session
 from tallystar.sources.warehouse import Warehouse
-from tests.awkward import awkward_tables, write_tables
+from tests.awkward import HEADER, LINE, awkward_tables, export, land, response, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +56,16 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture
+def landing(tmp_path) -> Path:
+    folder = tmp_path / "landing é+1"
+    shuffled = export([response(2, language_worked="Rust;Go")], [*reversed(REQUIRED_HEADERS), "Unused"])
+    # The damaged lines are made up for the test.
+    land(folder, "raw-data/a b+c%.csv", ["\ufeff" + HEADER, LINE, LINE[:-9], "", HEADER], ending="\r\n")
+    land(folder, "raw-data/deep/shuffled.csv", shuffled)
+    land(folder, "raw-data/lacking.csv", [HEADER.replace("Age", "age"), LINE])
+    land(folder, "raw-data/a.csv.tmp", [HEADER, LINE])
+    land(folder, "drafts/a.csv", [HEADER, LINE])
+    return folder

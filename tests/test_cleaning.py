@@ -1,9 +1,12 @@
 """The rules that turn a response into a fact row and links, on hand-made rows."""
 
+import itertools
+import math
+
 import pytest
 
 from tallystar.functions.cells import item_count
-from tallystar.functions.numbers import whole_years
+from tallystar.functions.numbers import whole_amount, whole_years
 from tallystar.operators.frames import literal_frame
 from tallystar.plans.loading.cleaning import rejections
 from tallystar.questionnaire import UNUSED_ANSWERS
@@ -60,6 +63,19 @@ def test_years_are_cut_to_whole_numbers(spark):
     assert dict(rows_of(texts.select("text", whole_years("text")))) == cases
 
 
+def test_every_short_text_is_read_as_python_reads_numbers(spark):
+    def expected(text: str) -> tuple[int | None, int | None]:
+        try:
+            amount, years = math.trunc(float(text)), math.trunc(round(float(text), 6))
+        except (ValueError, OverflowError):
+            return None, None
+        return None if "E" in text and "." not in text else amount, years if abs(years) < 2**31 else None
+
+    texts = ["".join(letters) for length in range(6) for letters in itertools.product("09.eE-+ d", repeat=length)]
+    found = literal_frame(spark, zip(texts), "text string").select("text", whole_amount("text"), whole_years("text"))
+    assert rows_of(found) == [(text, *expected(text)) for text in sorted(texts)]
+
+
 def test_counts_keep_repeats_and_unknown_items(spark):
     cases = {" A ;;B;A;NA": 3, "Go;": 1, "\t": 1, " NA ": 0, "": 0, None: 0}
     cells = literal_frame(spark, ([cell] for cell in cases), "cell string")

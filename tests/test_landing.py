@@ -1,54 +1,18 @@
-"""Reading real CSV files, and the commands that load them."""
+"""Reading real CSV files from a landing folder."""
 
 import csv
 import itertools
-import os
 import re
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallystar.cli import main
 from tallystar.functions.text_formats import csv_fields
-from tallystar.jobs import JOBS, JOBS_BY_TOPIC
 from tallystar.operators.frames import literal_frame
-from tallystar.plans.loading.exports import BAD_LINE_TABLE
-from tallystar.questionnaire import FACT_TABLE, REQUIRED_HEADERS
-from tallystar.sources.database import embedded_database
 from tallystar.sources.landing import LandedExports, landed_lines, restore_exports
-from tallystar.star.storage import read_table
-from tallystar.streaming.intake import stored_per_export
-from tests.awkward import export, response
+from tests.awkward import HEADER, LINE, land
 from tests.support import rows_of, settings
 
-HEADER, LINE = export([response(1, language_worked="Go", country='Isle, "North"')])
-
-
-def land(folder: Path, key: str, lines: list[str], ending: str = "\n") -> Path:
-    file = folder / key
-    file.parent.mkdir(parents=True, exist_ok=True)
-    file.write_bytes("".join(line + ending for line in lines).encode())
-    return file
-
-
-@pytest.fixture
-def landing(tmp_path) -> Path:
-    folder = tmp_path / "landing é+1"
-    shuffled = export([response(2, language_worked="Rust;Go")], [*reversed(REQUIRED_HEADERS), "Unused"])
-    # The damaged lines are made up for the test.
-    land(folder, "raw-data/a b+c%.csv", ["﻿" + HEADER, LINE, LINE[:-9], "", HEADER], ending="\r\n")
-    land(folder, "raw-data/deep/shuffled.csv", shuffled)
-    land(folder, "raw-data/lacking.csv", [HEADER.replace("Age", "age"), LINE])
-    land(folder, "raw-data/a.csv.tmp", [HEADER, LINE])
-    land(folder, "drafts/a.csv", [HEADER, LINE])
-    return folder
-
-
-@pytest.fixture
-def lookups(awkward_dir) -> list[str]:
-    return ["--rates", f"{awkward_dir}/fx_rates.parquet", "--options", f"{awkward_dir}/answer_options.parquet"]
-
 
 def test_each_file_is_read_by_its_own_header(spark, landing):
     exports = LandedExports.parse(landed_lines(spark, str(landing)))
@@ -100,89 +64,3 @@ def test_every_short_line_is_split_as_the_standard_says(spark):
     expected = {text: next(csv.reader([text])) for text in lines if re.fullmatch(f"({field})(,({field}))*", text)}
     found = literal_frame(spark, zip(lines), "line string").select("line", csv_fields(F.col("line")))
     assert dict(rows_of(found)) == dict.fromkeys(lines) | expected
-
-
-def test_load_command_writes_a_star_that_reports_can_read(spark, landing, warehouse, lookups, tmp_path):
-    main(["load", str(landing), warehouse.root, "--survey-year", "2025", *lookups])
-    raised = land(tmp_path, "raise.csv", export([response(2, comp_total="70000", language_worked="Go")]))
-    main(["load", str(raised), warehouse.root, "--survey-year", "2025", *lookups])
-    assert rows_of(read_table(warehouse, "RespondentLanguage")) == [(1, 1), (2, 1), (2, 1), (2, 2)]
-    assert read_table(warehouse, "ProgrammingLanguage").count() == 7
-    assert warehouse.read(BAD_LINE_TABLE).count() == 3
-
-    main(["run", "pay_by_option", warehouse.root, "--result", str(tmp_path / "report")])
-    report = spark.read.parquet(str(tmp_path / "report")).select("option_name", "respondents", "median_pay")
-    assert rows_of(report) == [("Go", 2, 60000.0), ("Rust", 1, 70000.0)]
-
-
-def test_load_command_appends_to_a_database(spark, landing, lookups, tmp_path):
-    login = ["# made up for the test", "user = APP", "password = a=b"]
-    connection = land(tmp_path, "connection.properties", [*login, "driver = org.apache.derby.jdbc.EmbeddedDriver"])
-    with embedded_database(spark) as database:
-        for _ in range(2):
-            main(["load", str(landing), database.url, "--connection", str(connection), *lookups])
-        assert rows_of(database.read("RespondentLanguage")) == sorted([(1, 1), (2, 1), (2, 2)] * 2)
-        assert (database.read("Respondent").count(), database.read("ProgrammingLanguage").count()) == (4, 7)
-
-
-def test_database_columns_can_be_named_like_the_headers(spark, landing, lookups):
-    with embedded_database(spark) as database:
-        main(["load", str(landing), database.url, "--header-names", *lookups])
-        assert database.read("RespondentLanguage").columns == ["ResponseId", "id"]
-        fact = database.read("Respondent").select("ResponseId", "LanguageCount", "CompTotal(USD)")
-        assert rows_of(fact) == [(1, 1, 50000.0), (2, 2, 50000.0)]
-
-
-def test_rates_and_options_can_be_json_and_stored_dimensions_are_reused(landing, warehouse, tmp_path):
-    rates = land(tmp_path, "rates.json", ['{"base": "USD",', '"rates": {"USD": 2}}'])
-    options = land(tmp_path, "options.json", ['{"ProgrammingLanguage": ["Rust", "Go"]}'])
-    command = ["load", str(landing / "raw-data/deep/shuffled.csv"), warehouse.root, "--rates", str(rates)]
-    with pytest.raises(SystemExit, match="no dimensions yet"):
-        main(command)
-    main([*command, "--options", str(options)])
-    main(command)
-    assert rows_of(read_table(warehouse, "ProgrammingLanguage")) == [(1, "Rust"), (2, "Go")]
-    assert rows_of(warehouse.read(FACT_TABLE).select("comp_total_usd")) == [(25000.0,)] * 2
-
-
-def test_an_error_reply_in_place_of_rates_stops_the_load(spark, landing, warehouse, tmp_path):
-    with pytest.raises(SystemExit, match="holds no exchange rates"):
-        main(["load", str(landing), warehouse.root, "--rates", str(land(tmp_path, "rates.json", ['{"error": true}']))])
-
-
-def test_intake_command_loads_each_file_once_even_if_it_is_dated_long_ago(landing, warehouse, lookups):
-    command = ["intake", str(landing), warehouse.root, *lookups]
-    main(command)
-    main(command)
-    assert warehouse.write_count(FACT_TABLE) == 1
-    os.utime(land(landing, "raw-data/restored.csv", [HEADER, LINE, LINE]), (1e9, 1e9))
-    main(command)
-    assert rows_of(stored_per_export(warehouse)) == [
-        ("raw-data/a b+c%.csv", 1, 1, 1, 50000.0),
-        ("raw-data/deep/shuffled.csv", 1, 1, 2, 50000.0),
-        ("raw-data/restored.csv", 2, 2, 1, 100000.0),
-    ]
-
-
-def test_intake_into_a_database_loads_each_file_once_even_if_its_progress_is_lost(spark, landing, lookups, tmp_path):
-    with embedded_database(spark) as database:
-        command = ["intake", str(landing), database.url, *lookups, "--journal"]
-        main([*command, str(tmp_path / "lost")])
-        land(landing, "raw-data/next.csv", export([response(3, language_worked="Rust")]))
-        main([*command, str(tmp_path / "new")])
-        assert rows_of(database.read("Respondent").select("response_id")) == [(1,), (2,), (3,)]
-        assert rows_of(database.read("RespondentLanguage")) == [(1, 1), (2, 1), (2, 2), (3, 2)]
-
-
-def test_sql_command_sees_each_table_under_its_own_name(spark, landing, warehouse, lookups, tmp_path):
-    main(["load", str(landing), warehouse.root, *lookups])
-    query = """SELECT name, sum(comp_total_usd) AS pay, (SELECT count(*) FROM Database) AS databases
-               FROM Respondent NATURAL JOIN RespondentLanguage JOIN ProgrammingLanguage ON option_id = id
-               GROUP BY name"""
-    main(["sql", warehouse.root, query, "--result", str(tmp_path / "answer")])
-    assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [("Go", 100000.0, 7), ("Rust", 50000.0, 7)]
-
-
-def test_jobs_command_describes_every_job(capsys):
-    main(["jobs"])
-    assert {line.split()[0] for line in capsys.readouterr().out.splitlines()} == {*JOBS, *JOBS_BY_TOPIC}

@@ -1,12 +1,10 @@
 """Streams under resent, corrected and stale rows, restarts and replayed batches."""
 
-import shutil
 from functools import partial
 from pathlib import Path
 
 import pytest
 
-from tallystar.cli import STREAMS, main
 from tallystar.definitions import definition_sql
 from tallystar.operators.frames import literal_frame
 from tallystar.questionnaire import BRIDGES
@@ -25,7 +23,6 @@ from tallystar.streaming.current_state import (
 )
 from tallystar.streaming.estimates import stream_pay_estimates
 from tallystar.streaming.monitors import (
-    MENTION_TABLE,
     current_funnel,
     raised_alerts,
     stream_new_item_alerts,
@@ -132,18 +129,6 @@ def test_estimates_are_the_linear_models_predictions(spark, awkward_dir):
     assert [row[3] for row in found] == pytest.approx(ridge_predictions(training, unpaid, 1.0))
 
 
-@pytest.mark.parametrize("stream", STREAMS)
-def test_follow_command_handles_each_file_once(spark, awkward_dir, warehouse, tmp_path, stream):
-    shutil.copy(f"{awkward_dir}/survey_responses.parquet", tmp_path / "day-1.parquet")
-    if stream == "estimates":
-        main(["run", "pay_ridge_model", awkward_dir, "--output", warehouse.root])
-    lookups = ["--rates", f"{awkward_dir}/fx_rates.parquet", "--options", f"{awkward_dir}/answer_options.parquet"]
-    for _ in range(2):
-        main(["follow", stream, f"{tmp_path}/day-*", warehouse.root, *lookups])
-    assert warehouse.has_load(f"{stream}-0") and not warehouse.has_load(f"{stream}-1")
-    assert not any(warehouse.read(table).isEmpty() for table in warehouse.tables() if table != MENTION_TABLE)
-
-
 def test_compaction_keeps_the_current_rows(spark, warehouse):
     schema = "response_id bigint, delivery_id bigint, line_no int"
     table = CurrentRows(warehouse, "T", schema, compact_after=2)
