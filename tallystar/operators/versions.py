@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,45 +36,59 @@ def change_history(
 
     Returns the key, ``version_no``, the ``order`` of the run's first row, ``valid_from`` and ``valid_to``
     taken from ``time``, ``changed_columns`` and the tracked columns. Ordinary keys take one shuffle and
-    two windows. Keys with more than ``max_rows_in_window`` rows are compared across tasks instead.
+    two windows. Keys with more than ``max_rows_in_window`` rows are cut into blocks of that size first.
     """
     rows = frame.selectExpr(key, *order, f"{time} AS valid_from", f"struct({', '.join(tracked)}) AS _state")
-    changed = ", ".join(f"if(_state.{name} <=> _beside.{name}, NULL, '{name}')" for name in sorted(tracked))
-
-    def versions(part: DataFrame, beside: Callable[..., DataFrame]) -> DataFrame:
-        starts = (
-            beside(part, key, order, "_state", -1)
-            .where("NOT _state <=> _beside")
-            .selectExpr(*rows.columns, f"if(_position > 1, concat_ws(';', {changed}), NULL) AS changed_columns")
-        )
-        return beside(starts, key, order, "valid_from", 1).selectExpr(
-            key,
-            "int(_position) AS version_no",
-            *order,
-            "valid_from",
-            "_beside AS valid_to",
-            "changed_columns",
-            "_state.*",
-        )
-
+    whole = rows.selectExpr("*", "0L AS _block", "false AS _borrowed")
+    columns = (key, "version_no", *order, "valid_from", "valid_to", "changed_columns", "_state.*")
     hot_keys = materialize(rows.groupBy(key).count().where(F.col("count") > max_rows_in_window).select(key))
     if hot_keys.isEmpty():
-        return versions(rows, _beside_in_window)
+        return _versions_by_block(whole, key, order, tracked).select(*columns)
+
     hot_keys = broadcast_if_small(hot_keys)
-    hot_rows = materialize(rows.join(hot_keys, key, "semi").distinct())
-    return versions(rows.join(hot_keys, key, "anti"), _beside_in_window).unionByName(
-        versions(hot_rows, _beside_across_tasks)
+    ordinary = _versions_by_block(whole.join(hot_keys, key, "anti"), key, order, tracked)
+    blocks = _overlapping_blocks(rows.join(hot_keys, key, "semi"), key, order, max_rows_in_window)
+    hot = _chain_blocks(materialize(_versions_by_block(blocks, key, order, tracked)), key)
+    return ordinary.select(*columns).union(hot.select(*columns))
+
+
+def _overlapping_blocks(rows: DataFrame, key: str, order: Sequence[str], size: int) -> DataFrame:
+    """Give each distinct row its ``_block``. A block's last row also opens the next one, marked ``_borrowed``."""
+    place = [key, *order]
+    positions = with_position(rows.select(*place).distinct(), [key], order, "_position")
+    own_block = f"(_position - 1) DIV {size}"
+    return (
+        rows.dropDuplicates(place)
+        .join(positions, place)
+        .withColumn("_block", F.expr(f"explode(sequence({own_block}, _position DIV {size}))"))
+        .selectExpr(*rows.columns, "_block", f"_block > {own_block} AS _borrowed")
     )
 
 
-def _beside_in_window(rows: DataFrame, key: str, order: Sequence[str], column: str, step: int) -> DataFrame:
-    """Add each row's ``_position`` in its key and, as ``_beside``, ``column`` of the row ``step`` further on."""
-    window = Window.partitionBy(key).orderBy(*order)
-    return rows.withColumns({"_position": F.row_number().over(window), "_beside": F.lead(column, step).over(window)})
+def _versions_by_block(blocks: DataFrame, key: str, order: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """The rows that differ from the one before, numbered and given an end within their block."""
+    window = Window.partitionBy(key, "_block").orderBy(*order)
+    changed = ", ".join(f"if(_state.{name} <=> _before.{name}, NULL, '{name}')" for name in sorted(tracked))
+    return (
+        blocks.withColumn("_before", F.lag("_state").over(window))
+        .where("NOT (_borrowed OR _state <=> _before)")
+        .withColumn("changed_columns", F.expr(f"if(_before IS NULL, NULL, concat_ws(';', {changed}))"))
+        .drop("_before", "_borrowed")
+        .withColumns({"version_no": F.row_number().over(window), "valid_to": F.lead("valid_from").over(window)})
+    )
 
 
-def _beside_across_tasks(rows: DataFrame, key: str, order: Sequence[str], column: str, step: int) -> DataFrame:
-    """The same columns from a join on the position, which spreads evenly whatever the size of a key."""
-    numbered = with_position(rows, [key], order, "_position")
-    shifted = numbered.selectExpr(key, f"_position - ({step}) AS _position", f"{column} AS _beside")
-    return numbered.join(shifted, [key, "_position"], "left")
+def _chain_blocks(versions: DataFrame, key: str) -> DataFrame:
+    """Let version numbers run on from block to block, and end each block's last version where the next one starts."""
+    in_key = Window.partitionBy(key).orderBy("_block")
+    blocks = (
+        versions.groupBy(key, "_block")
+        .agg(F.count("*").alias("_versions"), F.min_by("valid_from", "version_no").alias("_start"))
+        .withColumns({"_so_far": F.sum("_versions").over(in_key), "_next_start": F.lead("_start").over(in_key)})
+    )
+    return versions.join(broadcast_if_small(materialize(blocks)), [key, "_block"]).withColumns(
+        {
+            "version_no": F.expr("int(_so_far - _versions + version_no)"),
+            "valid_to": F.expr("if(version_no = _versions, _next_start, valid_to)"),
+        }
+    )

@@ -89,13 +89,14 @@ def test_positions_run_on_across_partitions(spark):
     assert rows_of(numbered) == rows_of(frame.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY name)"))
 
 
-def test_history_of_a_hot_key_equals_that_from_a_window(spark):
+@pytest.mark.parametrize("block_size", [1, 3, 50])
+def test_history_of_a_hot_key_equals_that_from_a_window(spark, block_size):
     rows = spark.range(900).selectExpr(
         "if(id % 3 = 0, id % 40, 0) AS key", "id AS step", "id * 2 AS at", "nullif(pmod(hash(id DIV 4), 3), 0) AS x"
     )
     arguments = (rows.union(rows.where("step % 5 = 0")), "key", ["step"], ["x"], "at")
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        assert rows_of(change_history(*arguments, max_rows_in_window=50)) == rows_of(change_history(*arguments))
+        assert rows_of(change_history(*arguments, block_size)) == rows_of(change_history(*arguments))
 
 
 def test_components_of_long_chains_and_large_stars(spark):
