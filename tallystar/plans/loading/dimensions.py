@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.frames import spread
 from tallystar.operators.joins import lookup
-from tallystar.questionnaire import BRIDGES, DIMENSIONS
+from tallystar.questionnaire import BRIDGES, DIMENSIONS, LINK_COLUMNS
 from tallystar.runtime import materialize
 from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Warehouse
-from tallystar.star.catalog import OPTION_KEY, options_by_bridge
+from tallystar.star.catalog import OPTION_KEY, open_catalog, options_by_bridge
 from tallystar.star.dimensions import has_dimensions, require_unique, unstored_dimension_rows, with_serial_ids
 from tallystar.star.items import list_items, unknown_items
 from tallystar.star.storage import PARTITION_COLUMNS, dimension_rows
@@ -64,17 +64,20 @@ def dimension_extend(spark: SparkSession, data_dir: str, output: str | None = No
     return extended
 
 
-def derive_star_vocabulary(warehouse: Warehouse, responses: DataFrame) -> None:
+def derive_star_vocabulary(warehouse: Warehouse, responses: DataFrame, one_in: int = 2000) -> None:
     """Store dimensions made of every item ever named, and bridges to them.
 
-    The answers are read twice, for the names and for the links, so that no shuffle carries a text per link.
+    The vocabulary may be far too large to broadcast, but at most ``one_in`` items can each make up one in
+    that many mentions. These few are linked like options, and only the long tail meets the whole vocabulary.
     """
-    mentions = list_items(responses, "response_id")
-    vocabulary = materialize(with_serial_ids(mentions.select("dimension", "item").distinct(), "item"))
-    links = lookup(mentions, vocabulary, ["dimension", "item"], salt_by="response_id")
+    counted = materialize(list_items(responses).groupBy("dimension", "item").count())
+    vocabulary = materialize(with_serial_ids(counted, "item").withColumnRenamed("id", "option_id"))
+    options = vocabulary.withColumnRenamed("item", "option_name")
+    common = options.where(F.col("count") * one_in >= counted.agg(F.sum("count")).first()[0])
+    rare = lookup(unknown_items(responses, common, "response_id"), vocabulary, ["dimension", "item"], "response_id")
     tables = {
-        DIMENSIONS: vocabulary.selectExpr("dimension", "id", "item AS name"),
-        BRIDGES: links.selectExpr("bridge", "response_id", "id AS option_id").distinct(),
+        DIMENSIONS: dimension_rows(options),
+        BRIDGES: open_catalog(common).links(responses).union(rare.select(*LINK_COLUMNS).distinct()),
     }
     with warehouse.load() as load:
         load.write_all(tables, "overwrite", PARTITION_COLUMNS)

@@ -131,7 +131,7 @@ def bridge_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
     """Merge the deliveries into the bridges, and return the links that this inserts and deletes."""
     tables = Tables(spark, data_dir)
     merged, changes = merge_links(
-        tables.stored_bridges, tables.responses, Rates(tables.rates), open_catalog(tables.options)
+        tables.stored_bridges, spread(tables.responses), Rates(tables.rates), open_catalog(tables.options)
     )
     Warehouse(spark, output).write(BRIDGES, merged, "overwrite", partition_by="bridge")
     return changes

@@ -1,7 +1,9 @@
 """What the maintenance jobs store, and that repeating them changes nothing."""
 
+import pytest
+
 from tallystar.plans.loading.cleaning import REJECTED_TABLE, rejected_responses
-from tallystar.plans.loading.dimensions import derived_dimensions, dimension_extend, extended_options
+from tallystar.plans.loading.dimensions import derive_star_vocabulary, dimension_extend, extended_options
 from tallystar.plans.loading.exchange_rates import BAD_PAYLOAD_TABLE, pay_revaluation, rates_history_load
 from tallystar.plans.loading.merges import bridge_upsert, merge_links, merge_respondents, respondent_upsert
 from tallystar.plans.quality.integrity import BAD_LINK_TABLE, warehouse_repair
@@ -45,8 +47,9 @@ def test_extending_the_extended_dimensions_adds_nothing(spark, awkward_dir, ware
     assert again.where("is_new").isEmpty()
 
 
-def test_derived_bridges_lead_back_to_the_named_items(spark, awkward_dir, warehouse):
-    derived_dimensions(spark, awkward_dir, warehouse.root)
+@pytest.mark.parametrize("one_in", [1, 200, 2000])
+def test_derived_bridges_lead_back_to_the_named_items(spark, awkward_dir, warehouse, one_in):
+    derive_star_vocabulary(warehouse, Tables(spark, awkward_dir).responses, one_in)
     derived = Tables(spark, warehouse.root)
     named = derived.stored_bridges.join(open_catalog(derived.options).table, OPTION_KEY)
     mentions = list_items(Tables(spark, awkward_dir).responses, "response_id").drop("dimension").distinct()
