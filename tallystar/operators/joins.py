@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StructField, TimestampNTZType
 
+from tallystar.runtime import shuffle_partitions
+
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 64 * 1024 * 1024
 # A Bloom filter of this many 64-bit words lets 1% of other keys through when it holds ten million.
@@ -42,7 +44,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by:
 
     A row of ``table`` is copied only to the salts that its key really has, so rare keys cost nothing extra.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(salts)))
     copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

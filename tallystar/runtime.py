@@ -80,6 +80,11 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the deployment has chosen for its shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach, named by ``spark.checkpoint.dir``.
 
@@ -102,10 +107,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, where it outlives any executor."""
+    """Compute ``frame`` once into the shared folder, where it outlives any executor, and free its shuffle files."""
     shared_folder(frame.sparkSession)
-    with tuned(frame.sparkSession):
-        return frame.checkpoint()
+    with tuned(frame.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        # The projection has an execution of its own, so no shuffle that the caller's frame has run is freed.
+        return frame.select("*").checkpoint()
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
