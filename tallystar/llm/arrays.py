@@ -85,7 +85,8 @@ def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def packed_values(cells: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
     """The values in all cells of a :func:`binary_column`, end to end."""
-    return utf8_bytes(cells.combine_chunks() if isinstance(cells, pa.ChunkedArray) else cells)[0].view(kind)
+    chunks = cells.chunks if isinstance(cells, pa.ChunkedArray) else [cells]
+    return np.concatenate([utf8_bytes(chunk)[0] for chunk in chunks]).view(kind)
 
 
 def ragged_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:

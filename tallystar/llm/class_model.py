@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,8 @@ BROADCAST_WORDS = 1 << 18
 BROADCAST_WORD_BYTES = 64
 
 _ENDING_BYTES = 3
-_TEXT_SLICE_BYTES = 1 << 22
+_TEXT_SLICE_BYTES = 5 << 20
+_SLICES_PER_SUM = 8
 _MAX_NGRAM_CELLS = 1 << 24
 
 
@@ -119,11 +121,10 @@ class ClassModel:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = [pa.table({"word": words, "part": np.bincount(tokens)}) for words, tokens, _ in _tokenized(batch)]
-        if parts:
-            summed = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("part", "sum")])
-            yield from summed.to_batches()
+    sliced = (part for batch in batches for part in _tokenized(batch))
+    counts = (pa.table({"word": words, "part": np.bincount(tokens)}) for words, tokens, _ in sliced)
+    while parts := list(islice(counts, _SLICES_PER_SUM)):
+        yield from pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("part", "sum")]).to_batches()
 
 
 def _commonest(vocabulary: DataFrame, limit: int) -> pa.Table:

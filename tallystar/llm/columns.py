@@ -20,6 +20,9 @@ cloudpickle.register_pickle_by_value(tallystar)
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 1 << 22
+
 
 class _ByValue:
     def __init__(self, value: object):
@@ -34,6 +37,16 @@ def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(model))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Let the session send rows to Python in small batches, unless the deployment has chosen their size.
+
+    Both sides keep the memory of their largest batch, which for documents is 64 MB by default, several times over.
+    The setting changes no result. It has to outlast the call, as Spark reads it only when a plan runs.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def named(name: str) -> Column:
     """The column of exactly this name, dots and backticks included."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -74,6 +87,7 @@ def kernel_column(
 
     The kernel gets a few rows at a time, by the size of the first column, which bounds its working memory.
     """
+    limit_batches(SparkSession.active())
     result = StructType.fromDDL(schema)
     fields = to_arrow_schema(result)
 

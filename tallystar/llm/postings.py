@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.arrays import binary_column, cell_sizes, changes, mix, offsets_of, packed_values, slices
+from tallystar.llm.columns import limit_batches
 from tallystar.runtime import materialize, shuffle_partitions
 
 # Postings that a task holds at once, both when it deals them and when it sorts a bucket.
@@ -37,6 +38,7 @@ def shared_keys(texts: DataFrame, keys_of: KeysOf, expected_postings: int) -> Da
     ``expected_postings`` and the sample that finds hot keys only balance the work.
     """
     spark = texts.sparkSession
+    limit_batches(spark)
     owner = [name for name in texts.columns if name != "text"]
     partitions = shuffle_partitions(spark)
     buckets = partitions * max(math.ceil(expected_postings / partitions / BUCKET_POSTINGS), 1)

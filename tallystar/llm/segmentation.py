@@ -19,13 +19,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallystar.llm.arrays import cell_sizes, offsets_of, ragged_column, slices, struct_column
-from tallystar.llm.columns import broadcast_model, kernel_column, named, text_of
+from tallystar.llm.columns import broadcast_model, kernel_column, limit_batches, named, text_of
 from tallystar.llm.lattice import PerturbedSearch, Pieces, log_inclusion
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE_MARK = "▁"
-_SLICE_BYTES = 1 << 20
 _SAMPLES = "samples array<struct<ids: array<int>, log_probability: double, log_inclusion: double>>, round_trip boolean"
 
 
@@ -85,6 +84,7 @@ def sample_segmentations(
     """
     if samples < 1:
         raise ValueError("at least one sample is needed")
+    limit_batches(docs.sparkSession)
     shared = broadcast_model(docs.sparkSession, pieces)
     schema = StructType().add(key, docs.select(named(key)).schema[0].dataType)
     schema = StructType([*schema, *StructType.fromDDL(_SAMPLES)])
@@ -92,7 +92,7 @@ def sample_segmentations(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch[rows] for rows in slices(cell_sizes(batch["text"]), _SLICE_BYTES)):
+            for part in (batch[rows] for rows in slices(cell_sizes(batch["text"]))):
                 columns = sample_batch(part["text"], part["seed"].to_numpy(), shared.value, samples)
                 yield pa.record_batch([part["key"], *columns], schema=fields)
 
