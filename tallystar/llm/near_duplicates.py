@@ -3,19 +3,19 @@
 1. Exact copies fall together by digest, and the texts that hold each shingle are counted over the whole corpus.
 2. Weighted MinHash samples of each text are cut into bands. Texts with an equal band share a *bucket*.
 3. Each text is compared with the *pivot* of each of its buckets, and the links found are closed into components.
-4. A bucket that still spans several components has its remaining pairs compared, but for those that a bound rules
-   out. So the classes are those that comparing all pairs of all buckets would give, at a cost that is linear in
-   the size of a group of copies.
+4. A text that is left outside its pivot's component is compared with that pivot's other texts, but for those that
+   a bound rules out. So no link within a bucket is lost, and a group of copies costs in proportion to its size.
 
 Every link is verified on the whole weighted shingle sets.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallystar.llm.arrays import cell_sizes, slices
+from tallystar.llm.arrays import SLICE_ROWS, cell_sizes, slices
 from tallystar.llm.columns import named, row_hash, text_of, unused_name
 from tallystar.llm.postings import shared_keys
 from tallystar.llm.weighted_minhash import (
@@ -38,10 +38,9 @@ from tallystar.operators.graphs import connected_components
 from tallystar.operators.joins import broadcast_if_small, lookup
 from tallystar.runtime import materialize, shuffle_partitions
 
-# The shingle sets that one task holds while it verifies pairs.
-TILE_BYTES = 1 << 24
-# The members of a large bucket are split into parts of this size before they are paired.
-PART_MEMBERS = 64
+# A group is compared in parts of so many members while that spreads it over more tasks, and of so many bytes at most.
+PART_MEMBERS = 128
+PART_BYTES = 1 << 23
 
 _BYTES_PER_WORD = 6
 _ROUNDING = 1e-6
@@ -176,93 +175,112 @@ def _sketches(texts: DataFrame, distinct_texts: int, words: int, similarity: Sim
 
 def _components(sketches: DataFrame, threshold: float) -> DataFrame:
     """``(node, component)`` for every text that has a link."""
-    banded = materialize(sketches.select("node", "total", "shared", "rarity", "bands"))
-    seats = banded.select("node", "total", "shared", "rarity", F.explode("bands").alias("bucket"))
+    size = (F.length("shingles") + F.length("weights")).alias("bytes")
+    banded = materialize(sketches.select("node", size, "rarity", "bands"))
+    seats = banded.select("node", "bytes", "rarity", F.explode("bands").alias("bucket"))
     # The text with the commonest shingles is the likeliest original of a group of edited copies.
     pivots = seats.groupBy("bucket").agg(F.expr("min(struct(rarity, node)).node AS pivot"), F.count("*").alias("size"))
-    seats = lookup(seats.drop("rarity"), materialize(pivots.where("size > 1")), ["bucket"], salt_by="node")
-    seats = materialize(seats.where("node <> pivot"))
-
-    to_pivots = _similarities(seats.select("node", F.col("pivot").alias("other")), sketches)
-    components = materialize(connected_components(_links(to_pivots, threshold)))
-    open_pairs = _open_pairs(seats.where("size > 2"), to_pivots, components, threshold)
-    more_links = _links(_similarities(open_pairs, sketches), threshold)
+    seats = lookup(seats, materialize(pivots.where("size > 1")), ["bucket"], salt_by="node")
+    groups = seats.select("pivot", "node", "bytes").distinct().withColumn("left", F.expr("node = pivot"))
+
+    schema = "pivot binary, node binary, bytes int, similarity double"
+    compared = _compare_in_tiles(groups, sketches, _similarities_to_pivot, schema)
+    components = materialize(connected_components(_edges(compared.where(F.col("similarity") >= threshold), "pivot")))
+    more_links = _compare_in_tiles(
+        _open_members(compared, components, threshold),
+        sketches,
+        partial(_joining_links, threshold=threshold),
+        "node binary, other binary",
+    )
     if more_links.isEmpty():
         return components
-    known_links = components.where("node <> component").toDF("node", "parent")
-    return connected_components(known_links.union(more_links))
+    known_links = _edges(components.where("node <> component"), "component")
+    return connected_components(known_links.union(_edges(more_links, "other")))
 
 
-def _links(compared: DataFrame, threshold: float) -> DataFrame:
-    linked = compared.where(F.col("similarity") >= threshold)
-    return linked.selectExpr("greatest(node, other) AS node", "least(node, other) AS parent")
+def _edges(links: DataFrame, other: str) -> DataFrame:
+    return links.select(F.greatest("node", other).alias("node"), F.least("node", other).alias("parent"))
 
 
-def _open_pairs(seats: DataFrame, to_pivots: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``(node, other)`` that share a bucket, lie in different components and could still be linked.
+def _open_members(compared: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
+    """Of each pivot's group, the *outsiders* of its component on the left, and those they may join on the right.
 
-    One of the two must be an *outsider*, which is not in its pivot's component. Weighted Jaccard distance is a
-    metric, so linked texts cannot differ by more than ``1 - threshold`` in their similarity to the pivot.
+    Weighted Jaccard distance is a metric, so two linked texts cannot differ by more than ``1 - threshold`` in their
+    similarity to the pivot.
     """
-    compared = lookup(to_pivots.withColumnRenamed("other", "pivot"), components, ["node"], "pivot", "left")
-    compared = lookup(compared, components.toDF("pivot", "home"), ["pivot"], "node", "left").selectExpr(
-        "node",
-        "pivot",
-        "similarity",
-        "coalesce(component, node) AS component",
-        "coalesce(component, node) <> coalesce(home, pivot) AS outsider",
-    )
-    seats = materialize(seats.join(compared, ["node", "pivot"]).drop("pivot"))
-    summaries = seats.where("outsider").groupBy("bucket")
+    members = lookup(compared, components, ["node"], salt_by="pivot", how="left")
+    members = lookup(members, components.toDF("pivot", "home"), ["pivot"], salt_by="node", how="left")
+    members = members.withColumn("component", F.coalesce("component", "node"))
+    members = materialize(members.withColumn("outsider", F.expr("component <> coalesce(home, pivot)")))
+    summaries = members.where("outsider").groupBy("pivot")
     summaries = summaries.agg(F.max("similarity").alias("closest"), F.expr("min(component) < max(component) AS mixed"))
-    reach = 1 - threshold
-    partners = (
-        lookup(seats, materialize(summaries), ["bucket"], salt_by="node")
-        .where(f"if(outsider, mixed, similarity <= closest + {reach})")
-        .selectExpr("bucket", f"pmod(xxhash64(node), ceil(size / {PART_MEMBERS})) AS part", "struct(*) AS b")
-    )
-    parts = partners.select("bucket", "part").distinct()
-    outsiders = seats.where("outsider").selectExpr("bucket", "struct(*) AS a").join(parts, "bucket")
-    most_common = "least(a.shared, b.shared)"
-    return (
-        outsiders.join(partners.hint("shuffle_hash"), ["bucket", "part"])
-        .where("NOT b.outsider OR a.component < b.component")
-        .where(f"abs(a.similarity - b.similarity) <= {reach}")
-        .where(f"{most_common} >= {threshold} * (a.total + b.total - {most_common})")
-        .selectExpr("greatest(a.node, b.node) AS node", "least(a.node, b.node) AS other")
+    partners = lookup(members, materialize(summaries), ["pivot"], salt_by="node")
+    partners = partners.where(f"if(outsider, mixed, similarity <= closest + {1 - threshold})")
+    columns = ("pivot", "node", "bytes", "component")
+    outsiders = members.where("outsider").selectExpr(*columns, "true AS left")
+    return outsiders.union(partners.selectExpr(*columns, "false AS left"))
+
+
+def _similarities(left: list[dict], right: list[dict]) -> Iterator[np.ndarray]:
+    ours, theirs = (
+        [(np.frombuffer(row["shingles"], np.int64), np.frombuffer(row["weights"], np.float32)) for row in side]
+        for side in (left, right)
     )
+    return weighted_jaccard(ours, theirs)
+
+
+def _similarities_to_pivot(pivot: list[dict], members: list[dict]) -> Iterator[dict]:
+    for row, similarity in zip(members, next(_similarities(pivot, members)), strict=True):
+        yield {"pivot": row["pivot"], "node": row["node"], "bytes": row["bytes"], "similarity": similarity}
 
 
-def _similarities(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The distinct pairs ``(node, other)`` with their exact ``similarity``.
+def _joining_links(outsiders: list[dict], partners: list[dict], threshold: float) -> Iterator[dict]:
+    """Just enough links between components to join all those in which the tile holds a similar pair."""
+    coded = pa.array([row["component"] for row in outsiders + partners]).dictionary_encode()
+    names, labels = coded.dictionary.to_pylist(), np.array(coded.indices)
+    for number, similarities in enumerate(_similarities(outsiders, partners)):
+        own = labels[number]
+        reached = set(labels[len(outsiders) :][similarities >= threshold]) - {own}
+        yield from ({"node": names[own], "other": names[other]} for other in reached)
+        labels[np.isin(labels, list(reached))] = own
 
-    Pairs are laid on a grid by the hashes of their two ends, and a shingle set travels once to each tile that
-    needs it. So a text with a million partners is copied once per row of the grid, not once per partner.
+
+def _compare_in_tiles(
+    members: DataFrame, sketches: DataFrame, compare: Callable[[list[dict], list[dict]], Iterator[dict]], schema: str
+) -> DataFrame:
+    """Let each ``left`` member of a pivot's group meet each other member once, and return what ``compare`` finds.
+
+    Both sides are cut into parts, and each two parts form a tile. So pairs never become rows, a shingle set travels
+    once per tile, and a large group is spread over all tasks.
     """
-    pairs = materialize(pairs.distinct())
-    count = pairs.count()
-    if not count:
-        return pairs.withColumn("similarity", F.lit(0.0)).limit(0)
-    texts, size = sketches.selectExpr("count(*)", "avg(length(shingles) + length(weights))").first()
-    needed = min(math.sqrt(2 * count * size / TILE_BYTES), 2 * texts * size / TILE_BYTES)
-    partitions = shuffle_partitions(pairs.sparkSession)
-    side = math.ceil(max(needed, math.sqrt(partitions)))
-    tile = f"int(pmod(xxhash64(node), {side}) * {side} + pmod(xxhash64(other), {side}))"
-    tiled = pairs.withColumn("tile", F.expr(tile))
-    ends = tiled.selectExpr("explode(array(node, other)) AS node", "tile")
-    wanted = ends.groupBy("node").agg(F.collect_set("tile").alias("tiles"))
-    sets = sketches.join(broadcast_if_small(materialize(wanted)), "node")
-
-    def compare(tile_pairs: pa.Table, tile_sets: pa.Table) -> pa.Table:
-        held = {
-            row["end"]: (np.frombuffer(row["shingles"], np.int64), np.frombuffer(row["weights"], np.float32))
-            for row in tile_sets.to_pylist()
-        }
-        both = zip(tile_pairs["node"].to_pylist(), tile_pairs["other"].to_pylist(), strict=True)
-        found = pa.array([weighted_jaccard(held[node], held[other]) for node, other in both], pa.float64())
-        return tile_pairs.select(["node", "other"]).append_column("similarity", found)
-
-    sets = sets.select(F.explode("tiles").alias("tile"), F.col("node").alias("end"), "shingles", "weights")
-    by_tile = [frame.repartitionById(partitions, "tile").groupBy("tile") for frame in (tiled, sets)]
-    schema = "node binary, other binary, similarity double"
-    return materialize(by_tile[0].cogroup(by_tile[1]).applyInArrow(compare, schema))
+    members, partitions = materialize(members), shuffle_partitions(members.sparkSession)
+
+    def parts(side: str) -> Column:
+        to_spread = f"least(ceil(count_if({side}) / {PART_MEMBERS}), {partitions})"
+        return F.expr(f"greatest(ceil(sum(if({side}, bytes, 0)) / {PART_BYTES}), {to_spread})")
+
+    grids = members.groupBy("pivot").agg(parts("left").alias("left_parts"), parts("NOT left").alias("right_parts"))
+    placed = lookup(members, materialize(grids.where("least(left_parts, right_parts) > 0")), ["pivot"], salt_by="node")
+    own = "pmod(xxhash64(node), if(left, left_parts, right_parts))"
+    tiles = (
+        sketches.select("node", "shingles", "weights")
+        .join(broadcast_if_small(materialize(placed)), "node")
+        .withColumn("facing", F.expr("explode(sequence(0, if(left, right_parts, left_parts) - 1))"))
+        .withColumn("tile", F.expr(f"xxhash64(if(left, {own}, facing), if(left, facing, {own}))"))
+        .select(*members.columns, "tile", "shingles", "weights")
+    )
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        pieces = (batch[rows] for batch in batches for rows in slices(cell_sizes(batch["shingles"])))
+        for _, tile in groupby((row for piece in pieces for row in piece.to_pylist()), itemgetter("pivot", "tile")):
+            right, left = (list(side) for _, side in groupby(tile, itemgetter("left")))
+            yield from compare(left, right)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = compare_tiles(batches)
+        while rows := list(islice(found, SLICE_ROWS)):
+            yield pa.RecordBatch.from_pylist(rows, fields)
+
+    dealt = tiles.repartition(partitions, "pivot", "tile").sortWithinPartitions("pivot", "tile", "left")
+    return materialize(dealt.mapInArrow(run, schema))

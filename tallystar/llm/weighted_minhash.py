@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallystar.llm.arrays import mix, offsets_of, ranges, run_hashes, utf8_bytes, word_bounds
+from tallystar.llm.arrays import mix, offsets_of, ranges, row_sums, run_hashes, utf8_bytes, word_bounds
+
+# Sorted distinct shingles, and their weights.
+WeightedSet = tuple[np.ndarray, np.ndarray]
 
 _BLOCK_SHINGLES = 512
 
@@ -56,9 +61,14 @@ def band_hashes(samples: np.ndarray, bands: int) -> np.ndarray:
     return mix(mix(samples) + np.arange(len(samples))).reshape(bands, -1).sum(axis=1)
 
 
-def weighted_jaccard(ours: tuple[np.ndarray, np.ndarray], theirs: tuple[np.ndarray, np.ndarray]) -> float:
-    """The sum of the lesser weights over that of the greater ones, for two ``(sorted shingles, weights)``."""
-    (shingles, weights), (other_shingles, other_weights) = ours, theirs
-    at = np.searchsorted(other_shingles[:-1], shingles)
-    common = np.minimum(weights, other_weights[at])[other_shingles[at] == shingles].sum(dtype=float)
-    return common / (weights.sum(dtype=float) + other_weights.sum(dtype=float) - common)
+def weighted_jaccard(ours: Iterable[WeightedSet], theirs: Sequence[WeightedSet]) -> Iterator[np.ndarray]:
+    """For each of ``ours``, with all of ``theirs``: the sum of the lesser weights over that of the greater ones."""
+    offsets = offsets_of([len(shingles) for shingles, _ in theirs])
+    all_shingles, all_weights = map(np.concatenate, zip(*theirs, strict=True))
+    known, codes = np.unique(all_shingles, return_inverse=True)
+    totals = row_sums(all_weights.astype(float), offsets)
+    for shingles, weights in ours:
+        at = np.searchsorted(known[:-1], shingles)
+        spread = np.bincount(at, weights * (known[at] == shingles), len(known))
+        common = row_sums(np.minimum(spread[codes], all_weights), offsets)
+        yield common / (weights.sum(dtype=float) + totals - common)

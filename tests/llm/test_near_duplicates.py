@@ -60,7 +60,7 @@ def test_samples_agree_as_often_as_the_weighted_similarity():
         ours = (shingles[:1400], draw.lognormal(0, 1, 1400).astype(np.float32))
         theirs = (shingles[50:1400], (ours[1][50:] * draw.lognormal(0, spread, 1350)).astype(np.float32))
         agreeing = np.mean(consistent_samples(*ours, 4000) == consistent_samples(*theirs, 4000))
-        assert agreeing == pytest.approx(weighted_jaccard(ours, theirs), abs=0.03)
+        assert agreeing == pytest.approx(next(weighted_jaccard([ours], [theirs]))[0], abs=0.03)
 
 
 def test_classes_of_the_documents_match_all_pairs(spark, medium_dir):
