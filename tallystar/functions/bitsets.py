@@ -48,11 +48,6 @@ def difference(left: str, right: str, width: int) -> Column:
     return _array(f"{left}[{word}] & ~{right}[{word}]" for word in _words(width))
 
 
-def contains(bitset: str, slot: Column) -> Column:
-    """Whether a slot is a member."""
-    return F.getbit(F.col(bitset)[F.shiftright(slot, 6)], slot.bitwiseAND(63)) == 1
-
-
 def count_among(bitset: str, slots: Iterable[int]) -> Column:
     """How many of the given slots are members."""
     masks: dict[int, int] = {}

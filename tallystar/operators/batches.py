@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.typing import ArrayLike
 from pyspark import cloudpickle
 from pyspark.ml.linalg import VectorUDT
@@ -20,18 +21,18 @@ import tallystar
 cloudpickle.register_pickle_by_value(tallystar)
 
 
-def bit_matrix(bitsets: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """A column of bit sets as a 0/1 matrix with one row per set and one column per slot."""
-    if isinstance(bitsets, pa.ChunkedArray):
-        bitsets = bitsets.combine_chunks()
-    octets = bitsets.flatten().to_numpy().astype("<i8").view(np.uint8).reshape(len(bitsets), -1)
-    return np.unpackbits(octets, axis=1, count=width, bitorder="little")
+def list_entries(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """``(rows, values)`` of all elements of a column of integer arrays."""
+    return pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
 
 
-def sparse_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(offsets, columns)`` of the non-zero cells: those of row ``n`` are ``columns[offsets[n] : offsets[n + 1]]``."""
-    rows, columns = np.nonzero(matrix)
-    return np.searchsorted(rows, np.arange(len(matrix) + 1)).astype(np.int32), columns.astype(np.int32)
+def membership(sets: pa.Array | pa.ChunkedArray, slots: np.ndarray) -> np.ndarray:
+    """A 0/1 matrix with one row per set, given as an array of slots, and one column for each of ``slots`` only."""
+    rows, values = list_entries(sets)
+    columns = pc.index_in(values, pa.array(slots.astype(values.dtype))).fill_null(len(slots)).to_numpy()
+    matrix = np.zeros((len(sets), len(slots) + 1), np.uint8)
+    matrix[rows, columns] = 1
+    return matrix[:, :-1]
 
 
 def list_column(matrix: np.ndarray) -> pa.ListArray:
@@ -56,13 +57,14 @@ def map_batches(
     return frame.mapInArrow(run, spark_schema)
 
 
-def with_sparse_vectors(frame: DataFrame, bitsets: str, width: int, name: str) -> DataFrame:
-    """Add a column of bit sets once more, as the sparse 0/1 vectors that MLlib learns from."""
+def with_sparse_vectors(frame: DataFrame, sets: str, width: int, name: str) -> DataFrame:
+    """Add a column of ascending slot arrays once more, as the sparse 0/1 vectors that MLlib learns from."""
     size = max(width, 1)
     fields = list(to_arrow_type(VectorUDT()))
 
     def vectors(batch: pa.RecordBatch) -> list[pa.Array]:
-        offsets, slots = sparse_rows(bit_matrix(batch[bitsets], width))
+        rows, slots = list_entries(batch[sets])
+        offsets = np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32)
         parts = {
             "type": pa.repeat(0, batch.num_rows),
             "size": pa.repeat(size, batch.num_rows),

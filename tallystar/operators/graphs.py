@@ -1,4 +1,4 @@
-"""Connected components and chain following, each in a logarithmic number of steps."""
+"""Connected components and chain following, each in a logarithmic number of steps, and PageRank."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.operators.joins import fits_broadcast, salted_join
+from tallystar.operators.joins import fits_broadcast, lookup, salted_join
 from tallystar.runtime import materialize
 
 
@@ -53,6 +53,30 @@ def _small_star(edges: DataFrame, small: bool) -> DataFrame:
     return moved.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()
 
 
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """``(node, score)`` for weighted edges ``(node, target, weight)`` between the given nodes, by power iteration.
+
+    What does not flow along an edge, from dead ends too, lands evenly on all nodes. The iteration ends when a step
+    moves less than ``tolerance`` of the total score, which shrinks by ``damping`` or faster with every step.
+    """
+    edges, count = materialize(edges), max(nodes.count(), 1)
+    totals = materialize(edges.groupBy("node").agg(F.sum("weight").alias("total")))
+    shares = lookup(edges, totals, ["node"], "target").selectExpr("node", "target", "weight / total AS share")
+    shares, small = materialize(shares), fits_broadcast(nodes)
+    scores, moved = nodes.withColumn("score", F.lit(1 / count)), 1.0
+    while moved > tolerance:
+        sent = shares.join(F.broadcast(scores), "node") if small else salted_join(shares, scores, ["node"], "target")
+        inflow = sent.selectExpr("target AS node", f"{damping}D * score * share AS inflow", "0D AS before")
+        step = inflow.union(scores.selectExpr("node", "0D", "score")).groupBy("node")
+        step = materialize(step.agg(F.sum("inflow").alias("inflow"), F.sum("before").alias("before")))
+        gap = "inflow - before"
+        flowed, least, most = step.selectExpr("sum(inflow)", f"min({gap})", f"max({gap})").fillna(0).first()
+        scores = step.select("node", (F.col("inflow") + (1 - flowed) / count).alias("score"))
+        # The changes add up to zero, so their range bounds each of them.
+        moved = count * (most - least) / 2
+    return scores
+
+
 def follow_chains(steps: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Follow the steps ``(scope..., source, target, arrived)``, one per source, until one has ``arrived``.
 

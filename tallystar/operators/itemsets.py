@@ -1,4 +1,4 @@
-"""Which slots of a bit set column occur together: pair counts, and frequent sets of any size."""
+"""Which slots of a column of ascending arrays occur together: pair counts, and frequent sets of any size."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallystar.operators.batches import bit_matrix, sum_cells
+from tallystar.operators.batches import membership, sum_cells
 from tallystar.operators.frames import union_all
 from tallystar.runtime import materialize
 
@@ -17,29 +18,24 @@ CANDIDATES_PER_PASS = 2_000_000
 _CANDIDATES_PER_STEP = 1024
 
 
-def co_occurrence(members: np.ndarray) -> np.ndarray:
-    """For the 0/1 matrix of one batch: how many rows hold each two slots. Single precision is exact below 2**24."""
-    members = members.astype(np.float32 if len(members) < 2**24 else np.float64)
-    return members.T @ members
-
-
-def pair_counts(sets: DataFrame, column: str, width: int) -> DataFrame:
+def pair_counts(sets: DataFrame, column: str) -> DataFrame:
     """Rows ``(a, b, together)`` with ``a <= b``; where the two are equal, ``together`` counts that slot alone.
 
-    Each task multiplies its own 0/1 matrix, so the pairs within a set are never enumerated.
+    Only pairs that occur are ever formed, and they are counted before the shuffle.
     """
-    cells = sum_cells(sets.select(column), lambda batch: np.triu(co_occurrence(bit_matrix(batch[column], width))))
-    return cells.selectExpr(f"int(cell DIV {width}) AS a", f"int(cell % {width}) AS b", "bigint(total) AS together")
+    firsts = sets.select(column, F.posexplode(column).alias("place", "a"))
+    pairs = firsts.selectExpr("a", f"explode(slice({column}, place + 1, size({column}))) AS b")
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("together"))
 
 
-def frequent_sets(sets: DataFrame, column: str, width: int, min_count: int, max_size: int) -> DataFrame:
+def frequent_sets(sets: DataFrame, column: str, min_count: int, max_size: int) -> DataFrame:
     """Rows ``(slots, count)``: the ascending arrays of 2 to ``max_size`` slots held by at least ``min_count`` rows.
 
     This is Apriori with count distribution: every task counts a level's candidates in its own rows, and only
     counts are shuffled. Unlike FP-growth it stops at ``max_size`` and sends no popular slot's rows to one
     task. ``sets`` is read once per level, so it should be materialized.
     """
-    pairs = pair_counts(sets, column, width).where(f"a < b AND together >= {min_count}")
+    pairs = pair_counts(sets, column).where(f"a < b AND together >= {min_count}")
     levels = [materialize(pairs.selectExpr("array(a, b) AS slots", "together AS count"))]
     for size in range(3, max_size + 1):
         candidates = materialize(_candidates(levels[-1], size))
@@ -47,7 +43,7 @@ def frequent_sets(sets: DataFrame, column: str, width: int, min_count: int, max_
         if not passes:
             break
         shares = (candidates.where(f"pmod(xxhash64(slots), {passes}) = {share}") for share in range(passes))
-        counted = (_count_candidates(sets, column, width, share, size) for share in shares)
+        counted = (_count_candidates(sets, column, share, size) for share in shares)
         levels.append(union_all(materialize(share.where(f"count >= {min_count}")) for share in counted))
     return union_all(levels)
 
@@ -59,13 +55,14 @@ def _candidates(frequent: DataFrame, size: int) -> DataFrame:
     return heads.join(tails, "middle").selectExpr("concat(array(head), tail) AS slots")
 
 
-def _count_candidates(sets: DataFrame, column: str, width: int, candidates: DataFrame, size: int) -> DataFrame:
+def _count_candidates(sets: DataFrame, column: str, candidates: DataFrame, size: int) -> DataFrame:
     """Count a share of candidates small enough to be sent to every task."""
     listed = candidates.toArrow()["slots"].combine_chunks()
-    slots = listed.flatten().to_numpy().reshape(-1, size)
+    used, slots = np.unique(listed.flatten().to_numpy().reshape(-1, size), return_inverse=True)
+    slots = slots.astype(np.min_scalar_type(len(used)))
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
-        return np.concatenate([[], *_supports(bit_matrix(batch[column], width), slots)])
+        return np.concatenate([[], *_supports(membership(batch[column], used), slots)])
 
     names = sets.sparkSession.createDataFrame(pa.table({"cell": np.arange(len(slots)), "slots": listed}))
     return sum_cells(sets.select(column), count).join(names, "cell").selectExpr("slots", "bigint(total) AS count")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StructField, TimestampNTZType
 
@@ -57,6 +57,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str,
     return salted_join(rows, table, keys, salt_by, how)
 
 
+def within_ranges_of(keys: DataFrame, column: str, ranges: int = 16) -> Column:
+    """A condition that all the stored integer ``keys`` meet, and by which a Parquet scan can skip row groups."""
+    parts = keys.repartitionByRange(ranges, column).groupBy(F.spark_partition_id())
+    bounds = parts.agg(F.min(column), F.max(column)).collect()
+    return F.expr(" OR ".join(f"{column} >= {low} AND {column} <= {high}" for _, low, high in bounds) or "false")
+
+
 def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop, before any shuffle, most of the rows that a later join on the columns of ``keys`` cannot match.
 

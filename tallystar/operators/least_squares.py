@@ -16,40 +16,55 @@ from pyspark.sql import DataFrame
 from tallystar.operators.batches import sum_arrays
 
 MAX_DENSE_WIDTH = 2048
-_TOLERANCE = 1e-12
+EXACT = 1e-12
 
 
 class FeatureRows(NamedTuple):
     """Rows of a matrix with ``width`` columns: many indicators, followed by the columns of ``dense``.
 
-    ``hot`` lists, for each row, the indicators that are 1; an entry of -1 sets none.
+    The indicators that are 1 lie at ``(rows[n], hot[n])``.
     """
 
+    rows: np.ndarray
     hot: np.ndarray
     dense: np.ndarray
     width: int
 
-    def take(self, rows: np.ndarray) -> FeatureRows:
-        return FeatureRows(self.hot[rows], self.dense[rows], self.width)
-
-    def to_array(self, dtype: type = np.float64) -> np.ndarray:
-        matrix = np.zeros((len(self.dense), self.width), dtype)
-        rows, places = np.nonzero(self.hot >= 0)
-        matrix[rows, self.hot[rows, places]] = 1
-        matrix[:, self.width - self.dense.shape[1] :] = self.dense
+    @property
+    def first_dense(self) -> int:
+        return self.width - self.dense.shape[1]
+
+    def split(self, parts: np.ndarray, count: int) -> list[FeatureRows]:
+        """The rows of each of ``count`` parts, in their order; ``parts`` gives each row's part."""
+        of_entry = parts[self.rows]
+        order = np.argsort(of_entry, kind="stable")
+        by_part = np.split(order, np.searchsorted(of_entry[order], np.arange(1, count)))
+        members = [np.flatnonzero(parts == part) for part in range(count)]
+        return [
+            FeatureRows(np.searchsorted(rows, self.rows[entries]), self.hot[entries], self.dense[rows], self.width)
+            for rows, entries in zip(members, by_part, strict=True)
+        ]
+
+    def to_array(self) -> np.ndarray:
+        matrix = np.zeros((len(self.dense), self.width))
+        matrix[self.rows, self.hot] = 1
+        matrix[:, self.first_dense :] = self.dense
         return matrix
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """``matrix @ weights`` without forming the matrix."""
-        padded = np.concatenate([weights, np.zeros_like(weights[:1])])
-        return padded[self.hot].sum(axis=1) + self.dense @ weights[self.width - self.dense.shape[1] :]
+        return _gather(weights, self.hot, self.rows, len(self.dense)) + self.dense @ weights[self.first_dense :]
 
     def transposed_times(self, values: np.ndarray) -> np.ndarray:
         """``matrix.T @ values`` without forming the matrix."""
-        padded = np.zeros((self.width + 1, values.shape[1]))
-        np.add.at(padded, self.hot, values[:, None])
-        padded[self.width - self.dense.shape[1] : -1] = self.dense.T @ values
-        return padded[:-1]
+        return np.concatenate([_gather(values, self.rows, self.hot, self.first_dense), self.dense.T @ values])
+
+
+def _gather(values: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+    """Add each source's row of ``values`` to its target's row of a new array."""
+    if values.ndim == 1:
+        return np.bincount(targets, values[sources], size)
+    return np.column_stack([_gather(column, sources, targets, size) for column in values.T])
 
 
 class Fit(NamedTuple):
@@ -75,10 +90,9 @@ class RidgeProblem:
         max_dense_width: int = MAX_DENSE_WIDTH,
     ):
         def by_fold(batch: pa.RecordBatch) -> list[FeatureRows]:
-            hot, dense, _ = features(batch)
+            rows, hot, dense, _ = features(batch)
             dense = np.column_stack([dense, np.ones(batch.num_rows), batch["target"].to_numpy()])
-            rows = FeatureRows(hot, dense, width + 2)
-            return [rows.take(batch["fold"].to_numpy() == fold) for fold in range(folds)]
+            return FeatureRows(rows, hot, dense, width + 2).split(batch["fold"].to_numpy(), folds)
 
         def moments(batch: pa.RecordBatch) -> list[np.ndarray]:
             return [np.triu(matrix.T @ matrix) for matrix in map(FeatureRows.to_array, by_fold(batch))]
@@ -101,13 +115,13 @@ class RidgeProblem:
         """The mean of each feature over all folds."""
         return self._sums[:, :-1].sum(axis=0) / self.rows.sum()
 
-    def solve(self, fits: Sequence[Fit]) -> np.ndarray:
+    def solve(self, fits: Sequence[Fit], tolerance: float = EXACT) -> np.ndarray:
         """One column per fit: its coefficients and, last, its unpenalised intercept. Each needs training rows."""
         trains_on = np.array([[fold != fit.held_out for fit in fits] for fold in range(self._folds)], float)
         penalties = np.column_stack([np.append(np.broadcast_to(fit.penalty, self._width), 0.0) for fit in fits])
         targets = self._with_target.T @ trains_on
         if self._moments is None:
-            return self._conjugate_gradients(trains_on, penalties, targets)
+            return self._conjugate_gradients(trains_on, penalties, targets, tolerance)
         solutions = (
             np.linalg.solve(np.tensordot(folds, self._moments[:, :-1, :-1], 1) + np.diag(penalty), target)
             for folds, penalty, target in zip(trains_on.T, penalties.T, targets.T, strict=True)
@@ -130,7 +144,9 @@ class RidgeProblem:
 
         return sum_arrays(self._frame, product, (self._folds, *vectors.shape))
 
-    def _conjugate_gradients(self, trains_on: np.ndarray, penalties: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def _conjugate_gradients(
+        self, trains_on: np.ndarray, penalties: np.ndarray, targets: np.ndarray, tolerance: float
+    ) -> np.ndarray:
         def ratio(top: np.ndarray, bottom: np.ndarray) -> np.ndarray:
             return np.divide(top, bottom, out=np.zeros_like(top), where=bottom > 0)
 
@@ -139,7 +155,7 @@ class RidgeProblem:
         solutions, residual = np.zeros_like(targets), targets
         direction = residual / scale
         size = start = (residual * direction).sum(axis=0)
-        while (size > _TOLERANCE**2 * start).any():
+        while (size > tolerance**2 * start).any():
             per_fold = self._times(np.pad(direction, ((0, 1), (0, 0))))[:, :-1]
             moved = (per_fold * trains_on[:, None]).sum(axis=0) + penalties * direction
             step = ratio(size, (direction * moved).sum(axis=0))

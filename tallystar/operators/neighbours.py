@@ -1,129 +1,71 @@
-"""Nearest neighbours of bit sets by Jaccard similarity, within groups of any size.
+"""Nearest neighbours of sets by Jaccard similarity, within groups of any size.
 
-Members are only ever compared inside blocks of bounded size, where one matrix product does the work and
-only each member's best few leave the task. A group that fits one block is solved exactly. Larger groups
-are cut into blocks again and again, in MinHash order so that similar sets meet, until the neighbours of a
-sample of probes come close enough to their true ones.
+A group is sorted by MinHash, so that similar sets lie together, and cut into blocks of bounded size. Inside a block
+one matrix product does the work, and only each member's best few leave the task. This is done under several
+independent hashes at once, and each member keeps the best that any of them found.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.operators.batches import bit_matrix, map_batches
+from tallystar.operators.batches import list_entries, membership
 from tallystar.operators.joins import lookup
-from tallystar.runtime import materialize
-
-BLOCK_SIZE = 2048
-PROBES = 256
-
-
-def _greatest_per_row(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of up to ``count`` of the greatest non-negative scores in each row, which it uses up."""
-    rows, found = np.arange(len(scores)), []
-    for _ in range(count):
-        columns = scores.argmax(axis=1)
-        found.append(np.stack([rows, columns])[:, scores[rows, columns] >= 0])
-        scores[rows, columns] = -1
-    return tuple(np.hstack(found))
-
-
-def nearest_in_group(
-    members: DataFrame, width: int, neighbours: int, min_quality: float = 0.85, block_size: int = BLOCK_SIZE
-) -> DataFrame:
-    """Give each of the materialized ``members (group, id, bits, payload)`` its nearest others of the same group.
-
-    Returns ``(id, neighbour, similarity, payload)`` with the neighbour's payload, a double. Similarities are
-    exact, and those of the probes add up to at least ``min_quality`` of the best possible. No set may be empty.
+from tallystar.operators.ordering import with_position
+from tallystar.runtime import materialize, shuffle_partitions
+
+_SIGNATURE_HASHES = 4
+_SLOTS_PER_PRODUCT = 2048
+_SCHEMA = "id bigint, neighbour bigint, similarity double, payload double"
+
+
+def _nearest_in_block(block: pa.Table, neighbours: int) -> pa.Table:
+    """Each member's most similar others. They are picked in single precision and then measured exactly."""
+    owners, slots = list_entries(block["slots"])
+    sizes, (slots, holders) = np.bincount(owners).astype(np.float32), np.unique(slots, return_counts=True)
+    slots, shared = slots[holders > 1], np.zeros((len(sizes), len(sizes)), np.float32)
+    for start in range(0, len(slots), _SLOTS_PER_PRODUCT):
+        members = membership(block["slots"], slots[start : start + _SLOTS_PER_PRODUCT]).astype(np.float32)
+        shared += members @ members.T
+    scores = shared / (sizes[:, None] + sizes - shared)
+    rows = np.arange(len(sizes))
+    picks = [rows]
+    for _ in range(min(neighbours, len(rows) - 1)):
+        scores[rows, picks[-1]] = -1
+        picks.append(scores.argmax(axis=1))
+    rows, chosen = np.tile(rows, len(picks) - 1), np.concatenate(picks)[len(rows) :]
+    common = shared[rows, chosen].astype(np.float64)
+    similarity = common / (sizes[rows] + sizes[chosen] - common)
+    found = [block["id"].take(rows), block["id"].take(chosen), similarity, block["payload"].take(chosen)]
+    return pa.table(found, ["id", "neighbour", "similarity", "payload"])
+
+
+def nearest_in_group(members: DataFrame, neighbours: int, orders: int = 6, block_size: int = 1024) -> DataFrame:
+    """Give each of the materialized ``members (group, id, slots, payload)`` its nearest others of the same group.
+
+    Returns ``(id, neighbour, similarity, payload)`` with the neighbour's payload, a double. Similarities are exact.
+    Accuracy and cost both grow with ``orders`` times ``block_size``, the most others that a member is compared
+    with. A group that fits one block is the same in every order, and is searched once. No set may be empty.
     """
-    search = _Search(width, neighbours, block_size)
-    sizes = materialize(members.groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("blocks")))
-    sized = lookup(members, sizes, ["group"], salt_by="id")
-    small, large = sized.where("blocks = 1"), sized.where("blocks > 1")
-    probes = large.orderBy(F.xxhash64("id", "group")).limit(PROBES).toArrow()
-    if not probes.num_rows:
-        return search.in_random_blocks(small)
-
-    of_probes = f"id IN ({', '.join(map(str, probes['id'].to_pylist()))})"
-    goal = min_quality * _total_similarity(search.exhaustively(probes, large))
-    found = materialize(search.in_random_blocks(large))
-    seeds = itertools.count()
-    while _total_similarity(found.where(of_probes)) < goal - 1e-9:
-        found = materialize(search.best(found.union(search.in_sorted_blocks(large, next(seeds))).distinct()))
-    return search.in_random_blocks(small).union(found)
-
-
-def _total_similarity(found: DataFrame) -> float:
-    return found.agg(F.sum("similarity")).first()[0] or 0.0
-
-
-class _Search:
-    """The ways of finding candidates. All return ``(id, neighbour, similarity, payload)``."""
-
-    _SCHEMA = "id bigint, neighbour bigint, similarity double, payload double"
-
-    def __init__(self, width: int, neighbours: int, block_size: int):
-        self._width, self._neighbours, self._block_size = width, neighbours, block_size
-
-    def in_random_blocks(self, members: DataFrame) -> DataFrame:
-        def search(block: pa.Table) -> pa.Table:
-            return self._nearest(block, block)
-
-        blocked = members.withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-        return blocked.groupBy("group", "block").applyInArrow(search, self._SCHEMA)
-
-    def in_sorted_blocks(self, members: DataFrame, seed: int) -> DataFrame:
-        """Sort by the bits in a random order of slots: sets with the same first members then lie together."""
-        order = np.random.default_rng(seed).permutation(self._width)
-
-        def signature(batch: pa.RecordBatch) -> list:
-            return [list(map(bytes, np.packbits(bit_matrix(batch["bits"], self._width)[:, order], axis=1)))]
-
-        def search(batch: pa.RecordBatch) -> list:
-            size = math.ceil(batch.num_rows / math.ceil(batch.num_rows / self._block_size))
-            blocks = (pa.table(batch.slice(start, size)) for start in range(0, batch.num_rows, size))
-            found = pa.concat_tables(self._nearest(block, block) for block in blocks)
-            return [column.combine_chunks() for column in found.columns]
-
-        signed = map_batches(members, signature, "signature binary", keep=("group", "id", "bits", "payload"))
-        in_order = ("group", "signature", "id")
-        return map_batches(signed.repartitionByRange(*in_order).sortWithinPartitions(*in_order), search, self._SCHEMA)
-
-    def exhaustively(self, probes: pa.Table, members: DataFrame) -> DataFrame:
-        """The true neighbours of a few probes, from one pass over all members."""
-
-        def search(batch: pa.RecordBatch) -> list:
-            return [column.combine_chunks() for column in self._nearest(probes, pa.table(batch)).columns]
-
-        return self.best(map_batches(members, search, self._SCHEMA))
-
-    def best(self, candidates: DataFrame) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour"))
-        return candidates.withColumn("place", place).where(F.col("place") <= self._neighbours).drop("place")
-
-    def _nearest(self, seekers: pa.Table, others: pa.Table) -> pa.Table:
-        """Each seeker's most similar others. They are picked in single precision and then measured exactly."""
-        own, theirs = (bit_matrix(side["bits"], self._width).astype(np.float32) for side in (seekers, others))
-        shared = own @ theirs.T
-        either = own.sum(axis=1)[:, None] + theirs.sum(axis=1) - shared
-        groups = pa.concat_arrays([side["group"].combine_chunks().cast(pa.string()) for side in (seekers, others)])
-        own_group, their_group = np.split(groups.dictionary_encode().indices.to_numpy(), [seekers.num_rows])
-        own_id, their_id = seekers["id"].to_numpy(), others["id"].to_numpy()
-
-        scores = shared / either
-        scores[(own_group[:, None] != their_group) | (own_id[:, None] == their_id)] = -1
-        rows, chosen = _greatest_per_row(scores, self._neighbours)
-        return pa.table(
-            {
-                "id": own_id[rows],
-                "neighbour": their_id[chosen],
-                "similarity": shared[rows, chosen].astype(np.float64) / either[rows, chosen],
-                "payload": others["payload"].take(chosen),
-            }
-        )
+    sizes = materialize(members.groupBy("group").agg(F.count("*").alias("size")))
+    signature = f"slice(sort_array(transform(slots, slot -> hash(slot, order))), 1, {_SIGNATURE_HASHES})"
+    signed = (
+        lookup(members, sizes, ["group"], salt_by="id")
+        .withColumn("order", F.expr(f"explode(sequence(1, if(size > {block_size}, {orders}, 1)))"))
+        .withColumn("signature", F.expr(signature))
+    )
+    placed = with_position(signed, ["group", "order"], ["signature", "id"], "place")
+    block = F.expr(f"floor((place - 1) / size * ceil(size / {block_size})) AS block")
+
+    def search(rows: pa.Table) -> pa.Table:
+        return _nearest_in_block(rows.sort_by("id"), neighbours)
+
+    keys = ("group", "order", "block")
+    blocks = placed.select("group", "order", block, "id", "slots", "payload")
+    blocks = blocks.repartition(shuffle_partitions(members.sparkSession), *keys)
+    found = blocks.groupBy(*keys).applyInArrow(search, _SCHEMA).repartition("id").distinct()
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour"))
+    return found.withColumn("place", place).where(F.col("place") <= neighbours).drop("place")

@@ -39,25 +39,24 @@ class Network:
         first_layer = np.random.default_rng(seed).normal(0, 0.05, len(weights) * hidden)
         return cls(len(weights), hidden, np.concatenate([first_layer, np.zeros(2 * hidden), weights, [intercept]]))
 
-    def predict(self, rows: np.ndarray) -> np.ndarray:
+    def predict(self, rows: FeatureRows) -> np.ndarray:
         return self._forward(rows)[1]
 
-    def gradient(self, rows: np.ndarray, target: np.ndarray) -> np.ndarray:
+    def gradient(self, rows: FeatureRows, target: np.ndarray) -> np.ndarray:
         """The gradient of the mean Huber loss, laid out like the parameters."""
         units, prediction = self._forward(rows)
-        error = np.clip(prediction - target, -HUBER_DELTA, HUBER_DELTA) / len(rows)
+        error = np.clip(prediction - target, -HUBER_DELTA, HUBER_DELTA) / len(target)
         at_units = np.outer(error, self._layers()[2]) * (units > 0)
-        return np.concatenate(
-            [(rows.T @ at_units).ravel(), at_units.sum(axis=0), error @ units, error @ rows, [error.sum()]]
-        )
+        first_layer, linear = rows.transposed_times(at_units), rows.transposed_times(error)
+        return np.concatenate([first_layer.ravel(), at_units.sum(axis=0), error @ units, linear, [error.sum()]])
 
     def _layers(self) -> list[np.ndarray]:
         return np.split(self.parameters, np.cumsum([self.inputs * self.hidden, self.hidden, self.hidden, self.inputs]))
 
-    def _forward(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _forward(self, rows: FeatureRows) -> tuple[np.ndarray, np.ndarray]:
         first_layer, bias, second_layer, linear, intercept = self._layers()
-        units = np.maximum(rows @ first_layer.reshape(self.inputs, self.hidden) + bias, 0)
-        return units, units @ second_layer + rows @ linear + intercept
+        units = np.maximum(rows.times(first_layer.reshape(self.inputs, self.hidden)) + bias, 0)
+        return units, units @ second_layer + rows.times(linear) + intercept
 
 
 def train(
@@ -88,8 +87,10 @@ def _local_fit(
         for batch in batches:
             rows, target = features(batch), batch["target"].to_numpy()
             seen += batch.num_rows
-            for picked in np.array_split(generator.permutation(batch.num_rows), math.ceil(batch.num_rows / minibatch)):
-                gradient = network.gradient(rows.take(picked).to_array(), target[picked])
+            count = math.ceil(batch.num_rows / minibatch)
+            parts = generator.permutation(batch.num_rows) % count
+            for part, picked in enumerate(rows.split(parts, count)):
+                gradient = network.gradient(picked, target[parts == part])
                 steps += 1
                 momentum = 0.9 * momentum + 0.1 * gradient
                 energy = 0.99 * energy + 0.01 * gradient**2

@@ -4,43 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.operators.joins import lookup
+from tallystar.operators.joins import fits_broadcast, salted_join
 from tallystar.runtime import materialize
 
-MAX_CELLS_IN_TASK = 1_000_000
 
-
-def rake(
-    cells: DataFrame, group: str, variables: Sequence[str], sweeps: int, max_cells_in_task: int = MAX_CELLS_IN_TASK
-) -> DataFrame:
+def rake(cells: DataFrame, group: str, variables: Sequence[str], sweeps: int) -> DataFrame:
     """Add the ``weight`` of one member of each cell, fitted separately within each ``group``.
 
     ``cells`` is materialized and has one row per group and combination of values, with its ``members`` and,
     for each variable, ``<variable>_target``: the total weight wanted for the cell's value. A sweep scales
-    the weights to each variable's targets in turn. Groups measured to be small do all sweeps in one task
-    each; otherwise every scaling is an aggregate and a join.
+    the weights to each variable's targets in turn. A weight is thus a product of one factor per variable, and
+    each step rewrites only one table of factors, never the cells.
     """
-    cells = cells.withColumn("weight", F.lit(1.0))
-    steps = list(variables) * sweeps
-
-    def fit_group(rows: pd.DataFrame) -> pd.DataFrame:
-        values = {variable: rows[variable].factorize()[0] for variable in variables}
-        for variable in steps:
-            totals = (rows["weight"] * rows["members"]).groupby(values[variable]).transform("sum")
-            rows["weight"] *= rows[f"{variable}_target"] / totals
-        return rows
-
-    if cells.groupBy(group).count().where(F.col("count") > max_cells_in_task).isEmpty():
-        return materialize(cells.groupBy(group).applyInPandas(fit_group, cells.schema))
-
-    cells = cells.withColumn("_cell", F.xxhash64(*variables))
-    for variable in steps:
-        totals = materialize(cells.groupBy(group, variable).agg(F.expr("sum(weight * members) AS _total")))
-        with_totals = lookup(cells, totals, [group, variable], salt_by="_cell")
-        scaled = with_totals.withColumn("weight", F.expr(f"weight * {variable}_target / _total"))
-        cells = materialize(scaled.drop("_total"))
-    return cells.drop("_cell")
+    factors: dict[str, DataFrame] = {}
+    small: dict[str, bool] = {}
+
+    def weighted(without: str | None = None) -> DataFrame:
+        rows = cells.withColumns({"weight": F.lit(1.0), "_cell": F.xxhash64(*variables)})
+        for name in (name for name in factors if name != without):
+            keys, table = [group, name], factors[name]
+            rows = rows.join(F.broadcast(table), keys) if small[name] else salted_join(rows, table, keys, "_cell")
+            rows = rows.withColumn("weight", F.expr("weight * _factor")).drop("_factor")
+        return rows.drop("_cell")
+
+    for variable in list(variables) * sweeps:
+        factor = F.expr(f"max({variable}_target) / sum(weight * members) AS _factor")
+        factors[variable] = materialize(weighted(without=variable).groupBy(group, variable).agg(factor))
+        if variable not in small:
+            small[variable] = fits_broadcast(factors[variable])
+    return materialize(weighted())

@@ -2,26 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.cells import label
-from tallystar.operators.batches import bit_matrix
-from tallystar.operators.frames import collect_bounded, materialize_spread, stack_columns
+from tallystar.operators.batches import list_entries
+from tallystar.operators.frames import literal_frame, materialize_spread, stack_columns
+from tallystar.operators.joins import broadcast_if_small, fits_broadcast
 from tallystar.operators.least_squares import FeatureRows
-from tallystar.questionnaire import COUNT_COLUMNS, LIST_QUESTIONS
-from tallystar.star.catalog import Option, SmallCatalog
+from tallystar.operators.ordering import with_position
+from tallystar.questionnaire import COUNT_COLUMNS, LANGUAGES, LIST_QUESTIONS
+from tallystar.runtime import materialize
+from tallystar.star.catalog import NumberedCatalog, number_options
 from tallystar.star.stored import Star, paid_respondents
 
 FOLDS = 5
-MAX_FEATURES = 200_000
 
 # Every stored answer that may predict pay. The written amount and its currency are the target in disguise.
 ALL_LABELS = (
@@ -54,98 +54,83 @@ def is_test() -> Column:
     return fold() == 0
 
 
-def pay_examples(star: Star, catalog: SmallCatalog, *answers: str) -> DataFrame:
+def pay_examples(star: Star, catalog: NumberedCatalog, *answers: str) -> DataFrame:
     """The paid respondents with the given answers, ``choices``, ``log_pay`` and ``is_test``, materialized."""
     examples = star.with_choices(catalog, paid_respondents(star.fact, *answers), keep_all=True)
     examples = examples.withColumns({"log_pay": F.log("pay"), "is_test": is_test()}).drop("pay")
     return materialize_spread(examples, "response_id")
 
 
-class Feature(NamedTuple):
-    """One column of the feature matrix: of a ``label``, a ``number`` or an ``option``."""
-
-    kind: str
-    source: str
-    value: str
-    option_id: int | None = None
+@dataclass(frozen=True)
+class RowReader:
+    """Turns a batch of :meth:`Encoding.inputs` into rows of the feature matrix, inside a task."""
 
+    numbers: tuple[str, ...]
+    width: int
 
-FEATURE_SCHEMA = "kind string, source string, value string, option_id bigint"
+    def __call__(self, batch: pa.RecordBatch) -> FeatureRows:
+        dense = []
+        for name in self.numbers:
+            number = batch[name].fill_null(-1).to_numpy()
+            dense += [np.log1p(np.maximum(number, 0)), number < 0]
+        return FeatureRows(*list_entries(batch["places"]), np.column_stack(dense), self.width)
 
 
-@dataclass(frozen=True)
 class Encoding:
-    """The feature preparation of a model.
+    """The feature preparation of a model, as a table ``features (place, kind, source, value, option_id)`` of any size.
 
-    A label gives one indicator per known value. A number gives ``ln(1 + x)`` and, with 0 in that place, an
-    indicator of being null or negative. An option gives one indicator.
+    A ``label`` gives one indicator per known value, and an ``option`` one indicator. A ``number`` gives ``ln(1 + x)``
+    and, with 0 in that place, an indicator of being null or negative. The features of one source, a column or a
+    bridge, lie side by side: ``sources`` lists them in order, and ``sizes`` their numbers of features.
     """
 
-    labels: dict[str, list[str]]
-    numbers: tuple[str, ...]
-    options: tuple[Option, ...]
+    def __init__(self, features: DataFrame):
+        self.features = features.select("place", "kind", "source", "value", "option_id")
+        runs = features.groupBy("kind", "source").agg(F.min("place").alias("first"), F.count("*").alias("size"))
+        runs = sorted(runs.collect(), key=lambda run: run.first)
+        self.sources, self.sizes = [run.source for run in runs], [run.size for run in runs]
+        self.labels, self.numbers = (tuple(r.source for r in runs if r.kind == kind) for kind in ("label", "number"))
+        self.width = sum(self.sizes)
+        self.rows = RowReader(self.numbers, self.width)
+        options = features.where("kind = 'option'").selectExpr("source AS bridge", "option_id", "value AS option_name")
+        # The catalog as it was in training. Choices must be packed with it, whatever has been added since.
+        questions = [question for question in LIST_QUESTIONS if question.bridge in self.sources]
+        self.catalog = number_options(options, questions or [LANGUAGES])
 
     @classmethod
     def fit(
-        cls,
-        examples: DataFrame,
-        labels: Sequence[str],
-        numbers: Sequence[str],
-        catalog: SmallCatalog,
-        most_common: int | None = None,
+        cls, examples: DataFrame, labels: Sequence[str], numbers: Sequence[str], catalog: NumberedCatalog
     ) -> Encoding:
-        """Learn the values of the labels: all of them, or only the ``most_common`` across the labels."""
-        cells = stack_columns(examples.select(*map(label, labels)), [], labels, "source", "value")
-        counted = cells.groupBy("source", "value").count()
-        if most_common:
-            counted = counted.orderBy(F.desc("count"), "source", "value").limit(most_common)
-        known = sorted(collect_bounded(counted, MAX_FEATURES, "distinct label values"))
-        values = {name: [row.value for row in known if row.source == name] for name in labels}
-        return cls(values, tuple(numbers), tuple(catalog.options))
-
-    @classmethod
-    def from_features(cls, features: Iterable[Feature]) -> Encoding:
-        """The inverse of :meth:`features`."""
-        labels, numbers, options = {}, {}, []
-        for kind, source, value, option_id in features:
-            if kind == "option":
-                options.append(Option(source, option_id, value))
-            else:
-                (labels if kind == "label" else numbers).setdefault(source, []).append(value)
-        return cls(labels, tuple(numbers), tuple(options))
-
-    def features(self) -> list[Feature]:
-        """The columns of the matrix, in order."""
-        return [
-            *(Feature("label", name, value) for name, values in self.labels.items() for value in values),
-            *(Feature("number", name, part) for name in self.numbers for part in ("ln(1 + x)", "unknown")),
-            *(Feature("option", bridge, name, option_id) for bridge, option_id, name in self.options),
-        ]
-
-    @property
-    def width(self) -> int:
-        return sum(map(len, self.labels.values())) + 2 * len(self.numbers) + len(self.options)
-
-    def catalog(self, spark: SparkSession) -> SmallCatalog:
-        """The catalog as it was in training. ``choices`` must be packed with it, whatever was added since."""
-        bridges = {option.bridge for option in self.options}
-        questions = [question for question in LIST_QUESTIONS if question.bridge in bridges]
-        return SmallCatalog(spark, self.options, questions)
-
-    def inputs(self) -> list[Column | str]:
-        """The columns that :meth:`rows` reads."""
-        return [*map(label, self.labels), *self.numbers, "choices"]
-
-    def rows(self, batch: pa.RecordBatch) -> FeatureRows:
-        """Encode a batch of :meth:`inputs`. A value that training did not see sets no indicator."""
-        hot, first = [], 0
-        for name, values in self.labels.items():
-            places = pc.index_in(batch[name], pa.array(values, batch[name].type))
-            hot.append(pc.add(places, first).fill_null(-1).to_numpy())
-            first += len(values)
-        dense = []
-        for name in self.numbers:
-            number = batch[name].fill_null(-1).to_numpy()
-            dense += [np.log1p(np.maximum(number, 0)), number < 0]
-        dense.append(bit_matrix(batch["choices"], len(self.options)))
-        return FeatureRows(np.column_stack(hot), np.column_stack(dense), self.width)
+        """Learn all values of the labels, however many."""
+        cells = stack_columns(examples.select(*map(label, labels)), [], labels, "source", "value").distinct()
+        parts = ((name, part) for name in numbers for part in ("ln(1 + x)", "unknown"))
+        of_numbers = literal_frame(examples.sparkSession, parts, "source string, value string")
+        features = (
+            cells.selectExpr("0 AS section", "'label' AS kind", "*", "bigint(NULL) AS option_id")
+            .union(catalog.table.selectExpr("1", "'option'", "bridge", "option_name", "option_id"))
+            .union(of_numbers.selectExpr("2", "'number'", "*", "NULL"))
+        )
+        placed = with_position(materialize(features), [], ["section", "source", "option_id", "value"], "place")
+        return cls(materialize(placed.withColumn("place", F.expr("int(place - 1)"))))
+
+    def inputs(self, examples: DataFrame, *keep: str) -> DataFrame:
+        """The columns ``keep`` and those that ``rows`` reads. A value that training did not see sets no indicator."""
+        known = self.features.where("kind = 'label'")
+        hinted = F.broadcast if fits_broadcast(known) else broadcast_if_small
+        first_option = sum(self.sizes[: len(self.labels)])
+        for name in self.labels:
+            places = known.where(F.col("source") == name).selectExpr(f"value AS {name}", f"place AS {name}_place")
+            examples = examples.withColumn(name, label(name)).join(hinted(places), name, "left")
+        of_labels = F.array_compact(F.array(*(f"{name}_place" for name in self.labels)).cast("array<int>"))
+        of_options = F.transform(self.catalog.slot_array(), lambda slot: slot + first_option)
+        return examples.select(*keep, *self.numbers, F.concat(of_labels, of_options).alias("places"))
+
+    def with_figures(self, **figures: np.ndarray | pa.Array) -> DataFrame:
+        """The features, each with its row of the given arrays."""
+        table = pa.table({"place": np.arange(self.width, dtype=np.int32), **figures})
+        return self.features.join(self.features.sparkSession.createDataFrame(table), "place")
+
+
+def figures_of(stored: DataFrame, *columns: str) -> pa.Table:
+    """The inverse of :meth:`Encoding.with_figures`: only the numbers, in order of place."""
+    return stored.select("place", *columns).toArrow().sort_by("place").select(columns)

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions import bitsets
 from tallystar.operators.frames import literal_frame
 from tallystar.operators.joins import lookup
 from tallystar.plans.models.encoding import pay_examples
 from tallystar.runtime import materialize
 from tallystar.sources.warehouse import Warehouse
-from tallystar.star.catalog import SmallCatalog
+from tallystar.star.catalog import open_numbered_catalog
 from tallystar.star.cleaning import YEAR_COLUMNS
 from tallystar.star.stored import Star
 
@@ -28,7 +27,7 @@ def export_features(star: Star, warehouse: Warehouse, prior_weight: int = 10) ->
     All statistics come from training respondents only. ``country_level`` is the country's mean log pay, shrunk
     towards the overall mean as if by ``prior_weight`` more respondents, and never uses the row's own pay.
     """
-    catalog = SmallCatalog.of(star.options)
+    catalog = open_numbered_catalog(star.options)
     # As a struct the country joins also where it is null.
     examples = pay_examples(star, catalog, "country", *YEAR_COLUMNS).withColumn("origin", F.struct("country"))
     training = examples.where("NOT is_test")
@@ -48,7 +47,7 @@ def export_features(star: Star, warehouse: Warehouse, prior_weight: int = 10) ->
         "log_pay",
         *(F.expr(f"coalesce({value}, {means[name]!r}D) AS {name}_filled") for name, value in valid_years.items()),
         F.expr(level).alias("country_level"),
-        bitsets.as_digits("choices", catalog.width).alias("option_flags"),
+        catalog.digits().alias("option_flags"),
     )
     tables = {
         TRAINING_TABLE: features.where("NOT is_test"),

@@ -26,22 +26,22 @@ from tallystar.plans.models.ridge import SCORE_SCHEMA, LinearModel, pay_problem
 from tallystar.questionnaire import LIST_COLUMNS, LIST_QUESTIONS
 from tallystar.runtime import materialize
 from tallystar.sources.warehouse import Warehouse
-from tallystar.star.catalog import SmallCatalog
+from tallystar.star.catalog import NumberedCatalog, open_numbered_catalog
 from tallystar.star.cleaning import YEAR_COLUMNS
 from tallystar.star.stored import Star
 
 FOREST_TABLE = "PayForest"
+ADDITIVE_TABLE = "PayForestCoefficient"
 ANSWERS = (*ALL_LABELS, *YEAR_COLUMNS, *LIST_COLUMNS)
 EXPLANATION_SCHEMA = (
     "response_id bigint, answer string, contribution double, base_log_pay double, predicted_log_pay double"
 )
 
-COMMON_LABEL_VALUES = 1200
 # Countries differ far more in pay than other answers do, so their effects are shrunk far less.
 COUNTRY_PENALTY = 1.0
 OTHER_PENALTY = 300.0
-# Pay in the wrong unit leaves huge residuals; the trees see them cut to this size.
-MAX_RESIDUAL = 0.5
+# The additive part is only a start for the trees or the network, so an iterative solver may stop early.
+ADDITIVE_TOLERANCE = 1e-5
 
 # A bridge and its count column belong to the answer that they were made from.
 _ANSWER_OF = {
@@ -49,26 +49,30 @@ _ANSWER_OF = {
 }
 
 
-def additive_model(training: DataFrame, catalog: SmallCatalog) -> LinearModel | None:
+def additive_model(training: DataFrame, catalog: NumberedCatalog) -> LinearModel | None:
     """A linear model of log pay from all answers, or None without training rows."""
-    encoding = Encoding.fit(training, ALL_LABELS, ALL_NUMBERS, catalog, most_common=COMMON_LABEL_VALUES)
+    encoding = Encoding.fit(training, ALL_LABELS, ALL_NUMBERS, catalog)
     problem = pay_problem(training, encoding)
-    penalties = [COUNTRY_PENALTY if feature.source == "country" else OTHER_PENALTY for feature in encoding.features()]
-    return LinearModel.solve(problem, encoding, np.array(penalties)) if problem.rows.sum() else None
+    penalties = [COUNTRY_PENALTY if source == "country" else OTHER_PENALTY for source in encoding.sources]
+    if not problem.rows.sum():
+        return None
+    return LinearModel.solve(problem, encoding, np.repeat(penalties, encoding.sizes), ADDITIVE_TOLERANCE)
 
 
 def with_effects(additive: LinearModel, examples: DataFrame, *keep: str) -> DataFrame:
     """The columns ``keep``, the ``additive`` prediction and ``effects``: what each of ``ANSWERS`` adds to the mean."""
-    features = additive.encoding.features()
-    answers = [ANSWERS.index(_ANSWER_OF.get(feature.source, feature.source)) for feature in features]
-    by_answer = np.eye(len(ANSWERS))[answers] * additive.weights[:, None]
+    encoding, weights, intercept, count = additive.encoding, additive.weights, additive.intercept, len(ANSWERS)
+    answers = np.repeat([ANSWERS.index(_ANSWER_OF.get(source, source)) for source in encoding.sources], encoding.sizes)
+    read_rows, mean_terms = encoding.rows, np.bincount(answers, additive.means * weights, count)
 
     def effects(batch: pa.RecordBatch) -> list:
-        terms = additive.encoding.rows(batch).times(by_answer)
-        return [terms.sum(axis=1) + additive.intercept, list_column(terms - additive.means @ by_answer)]
+        rows = read_rows(batch)
+        dense = slice(rows.first_dense, None)
+        terms = (rows.dense * weights[dense]) @ np.eye(count)[answers[dense]]
+        np.add.at(terms, (rows.rows, answers[rows.hot]), weights[rows.hot])
+        return [terms.sum(axis=1) + intercept, list_column(terms - mean_terms)]
 
-    inputs = examples.select(*keep, *additive.encoding.inputs())
-    scored = map_batches(inputs, effects, "additive double, effects array<double>", keep)
+    scored = map_batches(encoding.inputs(examples, *keep), effects, "additive double, effects array<double>", keep)
     return scored.withColumn("features", array_to_vector("effects"))
 
 
@@ -82,13 +86,22 @@ class ForestModel:
 
     @staticmethod
     def train(
-        training: DataFrame, catalog: SmallCatalog, warehouse: Warehouse, trees: int = 16, depth: int = 6
+        training: DataFrame,
+        catalog: NumberedCatalog,
+        warehouse: Warehouse,
+        trees: int = 16,
+        depth: int = 6,
+        huber_delta: float = 0.5,
     ) -> None:
-        """Fit and save both parts, unless there are no training rows. The trees grow together, a pass per level."""
+        """Fit and save both parts, unless there are no training rows. The trees grow together, a pass per level.
+
+        Pay in the wrong unit leaves huge residuals, so the trees fit the gradient of the Huber loss: residuals cut
+        to ``huber_delta`` in log pay. That is also the most by which they can correct the additive part.
+        """
         additive = additive_model(training, catalog)
         if additive is None:
             return
-        residual = F.expr(f"greatest(least(log_pay - additive, {MAX_RESIDUAL}D), -{MAX_RESIDUAL}D) AS label")
+        residual = F.expr(f"greatest(least(log_pay - additive, {huber_delta}D), -{huber_delta}D) AS label")
         residuals = materialize(with_effects(additive, training, "log_pay").select("features", residual))
         learner = RandomForestRegressor(
             numTrees=trees, maxDepth=depth, minInstancesPerNode=50, featureSubsetStrategy="0.7", seed=0
@@ -96,7 +109,7 @@ class ForestModel:
         folder = f"forests/{uuid.uuid4().hex}"
         learner.fit(residuals).save(f"{warehouse.root}/{folder}")
         with warehouse.load() as load:
-            additive.save(load)
+            additive.save(load, ADDITIVE_TABLE)
             load.write(FOREST_TABLE, literal_frame(warehouse.spark, [[folder]], "folder string"), "overwrite")
 
     @classmethod
@@ -105,7 +118,7 @@ class ForestModel:
         if FOREST_TABLE not in warehouse.tables():
             return None
         folder = f"{warehouse.root}/{warehouse.read(FOREST_TABLE).first().folder}"
-        return cls(LinearModel.load(warehouse), RandomForestRegressionModel.load(folder), folder)
+        return cls(LinearModel.load(warehouse, ADDITIVE_TABLE), RandomForestRegressionModel.load(folder), folder)
 
     def score(self, examples: DataFrame, *keep: str) -> DataFrame:
         """The columns ``keep``, ``predicted_log_pay`` and the ``effects`` it was made from."""
@@ -151,7 +164,7 @@ class ForestModel:
 
 def _trained(star: Star, warehouse: Warehouse) -> tuple[ForestModel | None, DataFrame]:
     """The model as reloaded after training, and all examples."""
-    catalog = SmallCatalog.of(star.options)
+    catalog = open_numbered_catalog(star.options)
     examples = pay_examples(star, catalog, *ALL_LABELS, *ALL_NUMBERS)
     ForestModel.train(examples.where("NOT is_test"), catalog, warehouse)
     return ForestModel.load(warehouse), examples

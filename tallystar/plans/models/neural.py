@@ -5,22 +5,24 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.operators.batches import map_batches
 from tallystar.operators.frames import literal_frame, materialize_spread
 from tallystar.operators.network import Network, train
-from tallystar.plans.models.encoding import ALL_LABELS, ALL_NUMBERS, FEATURE_SCHEMA, Encoding, Feature, is_test
+from tallystar.plans.models.encoding import ALL_LABELS, ALL_NUMBERS, Encoding, figures_of, is_test
 from tallystar.plans.models.forest import additive_model
 from tallystar.questionnaire import MAX_PAY_USD
+from tallystar.runtime import materialize
 from tallystar.sources.warehouse import Warehouse
-from tallystar.star.catalog import SmallCatalog
+from tallystar.star.catalog import NumberedCatalog, open_numbered_catalog
 from tallystar.star.stored import Star, current_respondents
 
 NETWORK_TABLE = "PayNetwork"
+FEATURE_TABLE = "PayNetworkFeature"
 
-_NETWORK_SCHEMA = f"features array<struct<{FEATURE_SCHEMA}>>, hidden int, parameters array<double>"
 _SCORE_SCHEMA = "response_id bigint, is_test boolean, log_pay double, predicted_log_pay double"
 
 
@@ -33,35 +35,35 @@ class NeuralModel:
 
     @classmethod
     def train(
-        cls, training: DataFrame, catalog: SmallCatalog, hidden: int = 32, epochs: int = 6, learning_rate: float = 0.003
+        cls, training: DataFrame, catalog: NumberedCatalog, hidden: int = 32, epochs: int = 6, rate: float = 0.003
     ) -> NeuralModel | None:
         """Fit a network, starting from the additive model so that few epochs suffice. None without training rows."""
         additive = additive_model(training, catalog)
         if additive is None:
             return None
         encoding = additive.encoding
-        inputs = training.select(*encoding.inputs(), F.col("log_pay").alias("target"))
+        inputs = materialize(encoding.inputs(training.withColumnRenamed("log_pay", "target"), "target"))
         start = Network.around(additive.weights, additive.intercept, hidden)
-        return cls(encoding, train(start, inputs, encoding.rows, epochs, learning_rate))
+        return cls(encoding, train(start, inputs, encoding.rows, epochs, rate))
 
     def score(self, examples: DataFrame, *keep: str) -> DataFrame:
         """The columns ``keep`` and ``predicted_log_pay``."""
-        return map_batches(
-            examples.select(*keep, *self.encoding.inputs()),
-            lambda batch: [self.network.predict(self.encoding.rows(batch).to_array())],
-            "predicted_log_pay double",
-            keep,
-        )
+        network, rows, inputs = self.network, self.encoding.rows, self.encoding.inputs(examples, *keep)
+        return map_batches(inputs, lambda batch: [network.predict(rows(batch))], "predicted_log_pay double", keep)
 
     def save(self, warehouse: Warehouse) -> None:
-        row = (self.encoding.features(), self.network.hidden, self.network.parameters)
-        warehouse.write(NETWORK_TABLE, literal_frame(warehouse.spark, [row], _NETWORK_SCHEMA), "overwrite")
+        values = self.network.parameters
+        parameters = warehouse.spark.createDataFrame(pa.table({"place": np.arange(len(values)), "value": values}))
+        tables = {FEATURE_TABLE: self.encoding.features, NETWORK_TABLE: parameters}
+        with warehouse.load() as load:
+            load.write_all(tables, "overwrite")
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> NeuralModel:
-        features, hidden, parameters = warehouse.read(NETWORK_TABLE).first()
-        encoding = Encoding.from_features(map(Feature._make, features))
-        return cls(encoding, Network(encoding.width, hidden, np.array(parameters)))
+        encoding = Encoding(warehouse.read(FEATURE_TABLE))
+        parameters = figures_of(warehouse.read(NETWORK_TABLE), "value")[0].to_numpy()
+        hidden = (len(parameters) - encoding.width - 1) // (encoding.width + 2)
+        return cls(encoding, Network(encoding.width, hidden, parameters))
 
 
 def pay_neural_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -70,7 +72,7 @@ def pay_neural_model(spark: SparkSession, data_dir: str, output: str | None = No
     ``log_pay`` is null for respondents without usable pay. They and those with ``is_test`` did not train it.
     """
     star = Star.read(spark, data_dir)
-    catalog = SmallCatalog.of(star.options)
+    catalog = open_numbered_catalog(star.options)
     log_pay = F.expr(f"if(comp_total_usd <= {MAX_PAY_USD}, ln(comp_total_usd), NULL) AS log_pay")
     everyone = current_respondents(star.fact, *ALL_LABELS, *ALL_NUMBERS, log_pay).withColumn("is_test", is_test())
     examples = materialize_spread(star.with_choices(catalog, everyone, keep_all=True), "response_id")

@@ -2,49 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.cells import answer, is_answered
-from tallystar.functions.planning import constant_array
 from tallystar.operators.batches import with_sparse_vectors
-from tallystar.operators.frames import collect_bounded, literal_frame, materialize_spread
+from tallystar.operators.frames import literal_frame, materialize_spread
+from tallystar.operators.joins import lookup
 from tallystar.operators.neighbours import nearest_in_group
 from tallystar.plans.models.encoding import is_test
 from tallystar.runtime import materialize
 from tallystar.sources.warehouse import Warehouse
-from tallystar.star.catalog import OPTION_KEY, SmallCatalog
+from tallystar.star.catalog import OPTION_KEY, open_numbered_catalog
 from tallystar.star.stored import Star, current_respondents
 from tallystar.star.tallies import tally_options
 
 SEGMENT_TABLE = "Segment"
 SEGMENT_OPTION_TABLE = "SegmentOption"
 
-# The classifier holds one row of weights per role.
-MAX_ROLES = 10_000
+_PRIOR = 100
 
 
-def predict_roles(star: Star) -> DataFrame:
-    """The role that naive Bayes reads from the choices of each held-out or unlabelled respondent."""
-    catalog = SmallCatalog.of(star.options)
-    everyone = current_respondents(star.fact, answer("dev_type"))
-    sets = materialize(star.with_choices(catalog, everyone, keep_all=True))
+def predict_roles(star: Star, nominees: int = 2) -> DataFrame:
+    """The role that naive Bayes reads from the choices of each held-out or unlabelled respondent.
+
+    The model is two tables of counts, so there may be any number of roles and options. Each option nominates the
+    ``nominees`` roles that it speaks for most, and a respondent's candidates are the nominees of their choices and
+    the commonest role. Options are smoothed toward their overall share, as if by a hundred more choices.
+    """
+    catalog = open_numbered_catalog(star.options)
+    sets = materialize(star.with_choices(catalog, current_respondents(star.fact, answer("dev_type")), keep_all=True))
     trains = F.col("dev_type").isNotNull() & ~is_test()
-    known = collect_bounded(sets.where(trains).select("dev_type").distinct(), MAX_ROLES, "roles")
-    if not known:
+    training, others = sets.where(trains).withColumnRenamed("dev_type", "role"), sets.where(~trains)
+    roles = materialize(training.groupBy("role").agg(F.count("*").alias("size"), F.sum(catalog.count()).alias("links")))
+    commonest, all_links = roles.selectExpr("min(struct(-size, role)).role", "sum(links)").first()
+    if commonest is None:
         return literal_frame(sets.sparkSession, [], "response_id bigint, dev_type string, predicted_dev_type string")
 
-    roles = constant_array(sorted(row.dev_type for row in known), "string")
-    training, others = (
-        with_sparse_vectors(sets.where(side), "choices", catalog.width, "features") for side in (trains, ~trains)
+    counts = materialize(catalog.members(training).groupBy("slot", "role").count())
+    shares = counts.groupBy("slot").agg((F.sum("count") / max(all_links, 1)).alias("share"))
+    counts = lookup(lookup(counts, materialize(shares), ["slot"], "role"), roles, ["role"], "slot")
+    evidence = F.expr("count * ln(count / (links * share))")
+    place = F.row_number().over(Window.partitionBy("slot").orderBy(evidence.desc(), "role"))
+    nominated = counts.select("slot", "role", place.alias("place")).where(F.col("place") <= nominees)
+    weights = materialize(counts.selectExpr("slot", "role", f"ln(1 + count / ({_PRIOR} * share)) AS weight"))
+
+    candidates = (
+        lookup(catalog.members(others), materialize(nominated), ["slot"], "response_id")
+        .groupBy("response_id")
+        .agg(F.array_union(F.collect_set("role"), F.array(F.lit(commonest))).alias("roles"))
+        .join(others, "response_id")
+        .select("response_id", F.explode("roles").alias("role"), "choices")
     )
-    model = NaiveBayes(modelType="bernoulli").fit(
-        training.withColumn("label", F.array_position(roles, F.col("dev_type")) - 1)
+    scored = (
+        catalog.members(materialize_spread(candidates, "response_id"))
+        .transform(lookup, weights, ["slot", "role"], "response_id", "left")
+        .groupBy("response_id", "role")
+        .agg(F.zeroifnull(F.sum("weight")).alias("weight"), F.count("*").alias("chosen"))
     )
-    predicted = roles[F.col("prediction").cast("int")]
-    return model.transform(others).select("response_id", "dev_type", predicted.alias("predicted_dev_type"))
+    score = f"round(ln(size) + weight - chosen * ln(links + {_PRIOR}), 9)"
+    best = lookup(scored, roles, ["role"], "response_id").groupBy("response_id")
+    best = best.agg(F.expr(f"min(struct(-{score}, role)).role AS role"))
+    predicted = F.coalesce("role", F.lit(commonest)).alias("predicted_dev_type")
+    return others.join(best, "response_id", "left").select("response_id", "dev_type", predicted)
 
 
 def dev_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +79,13 @@ def segment_respondents(star: Star, warehouse: Warehouse, segments: int = 12, ma
     The first centres are random respondents. Spark's default favours distant points, which here are the few
     people who tick nearly everything, and would spend most segments on one of them each.
     """
-    catalog = SmallCatalog.of(star.options)
+    catalog = open_numbered_catalog(star.options)
     sets = materialize_spread(star.with_choices(catalog), "response_id")
     if sets.isEmpty():
         assigned = sets.withColumn("segment", F.lit(0))
     else:
-        examples = materialize(with_sparse_vectors(sets, "choices", catalog.width, "features"))
+        slotted = sets.withColumn("slots", catalog.slot_array())
+        examples = materialize(with_sparse_vectors(slotted, "slots", catalog.width, "features").drop("slots"))
         means = KMeans(k=segments, initMode="random", maxIter=max_steps, seed=0, solver="row", predictionCol="segment")
         assigned = materialize(means.fit(examples).transform(examples).drop("features"))
 
@@ -86,14 +108,15 @@ def respondent_segments(spark: SparkSession, data_dir: str, output: str | None =
 
 def find_peers(star: Star, peers: int = 5, min_choices: int = 5) -> DataFrame:
     """Each respondent's most similar compatriots by Jaccard similarity of their choices, and those peers' pay."""
-    catalog = SmallCatalog.of(star.options)
+    catalog = open_numbered_catalog(star.options)
     located = current_respondents(star.fact, "country", "comp_total_usd").where(is_answered("country"))
     members = (
         star.with_choices(catalog, located)
         .where(catalog.count() >= min_choices)
-        .selectExpr("country AS group", "response_id AS id", "choices AS bits", "comp_total_usd AS payload")
+        .withColumn("slots", catalog.slot_array())
+        .selectExpr("country AS group", "response_id AS id", "slots", "comp_total_usd AS payload")
     )
-    found = nearest_in_group(materialize_spread(members, "id"), catalog.width, peers)
+    found = nearest_in_group(materialize_spread(members, "id"), peers)
     return found.toDF("response_id", "peer_id", "similarity", "peer_pay")
 
 

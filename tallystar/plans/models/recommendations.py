@@ -1,68 +1,74 @@
 """Suggest options from what people with similar tools use.
 
-The model predicts each option linearly from all the others. It has a closed form in the options'
-co-occurrence counts, so training is one pass (Steck, "Embarrassingly Shallow Autoencoders for Sparse
-Data", 2019).
+Every option has a short list of the options that its users choose most often, from sparse counts of pairs
+(Deshpande and Karypis, "Item-Based Top-N Recommendation Algorithms", 2004). A respondent's choices vote for the
+options on their lists, and a choice that few people make has the louder voice.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallystar.functions import bitsets
-from tallystar.functions.planning import constant_array
-from tallystar.operators.batches import bit_matrix, map_batches, sum_arrays
 from tallystar.operators.frames import materialize_spread
-from tallystar.operators.itemsets import co_occurrence
+from tallystar.operators.joins import lookup
+from tallystar.operators.ordering import with_position
 from tallystar.plans.models.encoding import FOLDS, is_test
 from tallystar.questionnaire import LANGUAGES
-from tallystar.star.catalog import SmallCatalog
+from tallystar.runtime import materialize
+from tallystar.star.catalog import open_numbered_catalog
 from tallystar.star.stored import Star
 
 
-def hold_out_one(sets: DataFrame, catalog: SmallCatalog, bridge: str) -> DataFrame:
-    """Hide one choice of each test respondent with several in the bridge, so that suggestions can be scored."""
-    chosen = F.filter(constant_array(catalog.slots(bridge), "int"), lambda slot: bitsets.contains("choices", slot))
-    place = F.pmod(F.expr(f"response_id DIV {FOLDS}"), catalog.count(bridge))
-    return (
-        sets.withColumn("hidden", F.array(F.when(is_test() & (catalog.count(bridge) > 1), chosen[place])))
-        .withColumn("hidden", bitsets.from_array("hidden", catalog.width))
-        .withColumn("choices", catalog.difference("choices", "hidden"))
-        .drop("hidden")
-    )
+def hold_out_one(sets: DataFrame) -> DataFrame:
+    """Hide one of the ``targets`` of each test respondent who has several, so that suggestions can be scored."""
+    place = F.pmod(F.expr(f"response_id DIV {FOLDS}"), F.size("targets"))
+    hidden = F.when(is_test() & (F.size("targets") > 1), F.col("targets")[place]).otherwise(-1)
+    return sets.withColumns({name: F.array_remove(name, hidden) for name in ("slots", "targets")})
 
 
-def recommend(
-    sets: DataFrame, catalog: SmallCatalog, bridge: str, places: int = 5, penalty: float = 500.0
-) -> DataFrame:
-    """Rows ``(response_id, place, option_id)``: the likeliest options of a bridge that each respondent lacks."""
-    sets = materialize_spread(sets.select("response_id", "choices"), "response_id")
-    width, slots = catalog.width, catalog.slots(bridge)
-    option_ids = np.array([catalog.options[slot].option_id for slot in slots], np.int64)
+def _votes(sets: DataFrame, neighbours: int, prior: int) -> DataFrame:
+    """Per ``slot``: its votes for its likeliest targets. Shares are shrunk as if ``prior`` more users chose none."""
+    chosen = sets.select(F.explode("slots").alias("slot"), "targets")
+    users = materialize(chosen.groupBy("slot").agg(F.count("*").alias("users")))
+    together = chosen.select("slot", F.explode("targets").alias("target")).groupBy("slot", "target").count()
+    place = F.row_number().over(Window.partitionBy("slot").orderBy(F.desc("count"), "target"))
+    listed = together.withColumn("place", place).where(F.col("place") <= neighbours).join(users, "slot")
+    vote = F.expr(f"count / (users + {prior}) * ln(1 + {sets.count()} / users) AS vote")
+    return materialize(listed.select("slot", "target", vote))
 
-    def with_constant(batch: pa.RecordBatch) -> np.ndarray:
-        return np.pad(bit_matrix(batch["choices"], width), ((0, 0), (0, 1)), constant_values=1)
 
-    counts = sum_arrays(sets, lambda batch: co_occurrence(with_constant(batch)), (width + 1, width + 1))
-    # The constant is hardly penalised, so with little evidence the suggestions fall back on popularity.
-    precision = np.linalg.inv(counts + np.diag([*[penalty] * width, 1e-6]))
-    weights = (-precision / precision.diagonal())[:, slots]
+def recommend(sets: DataFrame, offered: DataFrame, places: int = 5, neighbours: int = 30, prior: int = 20) -> DataFrame:
+    """Rows ``(response_id, place, option_id)``: the likeliest ``offered`` options that each respondent lacks.
 
-    def suggest(batch: pa.RecordBatch) -> list:
-        members = with_constant(batch)
-        scores = np.where(members[:, slots], -np.inf, members @ weights)
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :places]
-        rows, ranks = np.nonzero(np.take_along_axis(scores, best, axis=1) > -np.inf)
-        return [batch["response_id"].take(rows), ranks + 1, option_ids[best[rows, ranks]]]
+    ``sets`` holds each respondent's ``slots`` and, among them, the ``targets`` that are ``offered (slot, option_id)``.
+    Where the votes name too few options, the most popular ones fill up.
+    """
+    sets = materialize_spread(sets.select("response_id", "slots", "targets"), "response_id")
+    popularity = sets.select(F.explode("targets").alias("slot")).groupBy("slot").agg((-F.count("*")).alias("rarity"))
+    ranked = with_position(offered.join(popularity, "slot", "left").fillna(0), [], ["rarity", "slot"], "rank")
+    ranked = materialize(ranked.selectExpr("slot AS target", "option_id", "int(rank) AS rank"))
+    votes = materialize(lookup(_votes(sets, neighbours, prior), ranked, ["target"], "slot").drop("option_id", "target"))
 
-    return map_batches(sets, suggest, "response_id bigint, place int, option_id bigint")
+    def each(name: str, values: str) -> DataFrame:
+        return sets.selectExpr("response_id", f"explode({values}) AS {name}")
+
+    voted = lookup(each("slot", "slots"), votes, ["slot"], "response_id").select("response_id", "rank", "vote")
+    popular = each("rank", f"sequence(1, size(targets) + {places})").withColumn("vote", F.lit(0.0))
+    owned = lookup(each("target", "targets"), ranked, ["target"], "response_id")
+    vetoes = owned.select("response_id", "rank", F.lit(float("-inf")))
+    scores = voted.union(popular).union(vetoes).groupBy("response_id", "rank").agg(F.sum("vote").alias("score"))
+    place = F.row_number().over(Window.partitionBy("response_id").orderBy(F.round("score", 9).desc(), "rank"))
+    best = scores.where("score >= 0").withColumn("place", place).where(F.col("place") <= places)
+    return lookup(best, ranked, ["rank"], "response_id").select("response_id", "place", "option_id")
 
 
 def option_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest five languages to every respondent, with one language of each test respondent held out."""
     star = Star.read(spark, data_dir)
-    catalog = SmallCatalog.of(star.options)
-    return recommend(hold_out_one(star.with_choices(catalog), catalog, LANGUAGES.bridge), catalog, LANGUAGES.bridge)
+    catalog = open_numbered_catalog(star.options)
+    languages = materialize(catalog.table.where(F.col("bridge") == LANGUAGES.bridge).select("slot", "option_id"))
+    first, last = languages.selectExpr("min(slot)", "max(slot)").first()
+    sets = star.with_choices(catalog).withColumn("slots", catalog.slot_array())
+    sets = sets.withColumn("targets", F.filter("slots", lambda slot: slot.between(first, last)))
+    return recommend(hold_out_one(sets), languages)

@@ -6,16 +6,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.operators.batches import map_batches
-from tallystar.operators.frames import collect_bounded, literal_frame
-from tallystar.operators.least_squares import FeatureRows, Fit, RidgeProblem
-from tallystar.plans.models.encoding import FEATURE_SCHEMA, FOLDS, MAX_FEATURES, Encoding, Feature, fold, pay_examples
+from tallystar.operators.frames import literal_frame
+from tallystar.operators.least_squares import EXACT, Fit, RidgeProblem
+from tallystar.plans.models.encoding import FOLDS, Encoding, figures_of, fold, pay_examples
 from tallystar.questionnaire import LANGUAGES
+from tallystar.runtime import materialize
 from tallystar.sources.warehouse import Load, Warehouse
-from tallystar.star.catalog import SmallCatalog
+from tallystar.star.catalog import NumberedCatalog, open_numbered_catalog
 from tallystar.star.stored import Star
 
 LABELS = ("country", "dev_type", "ed_level", "employment", "org_size")
@@ -24,8 +26,6 @@ PENALTIES = (0.1, 1.0, 10.0, 100.0, 1000.0)
 COEFFICIENT_TABLE = "PayCoefficient"
 SCORE_SCHEMA = "response_id bigint, log_pay double, predicted_log_pay double"
 
-_INTERCEPT = Feature("intercept", "", "")
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -37,56 +37,52 @@ class LinearModel:
     means: np.ndarray
 
     @classmethod
-    def solve(cls, problem: RidgeProblem, encoding: Encoding, penalty: float | np.ndarray) -> LinearModel:
+    def solve(
+        cls, problem: RidgeProblem, encoding: Encoding, penalty: float | np.ndarray, tolerance: float = EXACT
+    ) -> LinearModel:
         """The model of all the problem's rows, of which there must be some."""
-        solution = problem.solve([Fit(penalty)])[:, 0]
+        solution = problem.solve([Fit(penalty)], tolerance)[:, 0]
         return cls(encoding, solution[:-1], solution[-1], problem.means)
 
-    def predict(self, rows: FeatureRows) -> np.ndarray:
-        return rows.times(self.weights) + self.intercept
-
     def score(self, examples: DataFrame, *keep: str) -> DataFrame:
         """The columns ``keep`` and ``predicted_log_pay``."""
-        inputs = examples.select(*keep, *self.encoding.inputs())
-        return map_batches(
-            inputs, lambda batch: [self.predict(self.encoding.rows(batch))], "predicted_log_pay double", keep
-        )
+        rows, weights, intercept = self.encoding.rows, self.weights, self.intercept
+
+        def predict(batch: pa.RecordBatch) -> list[np.ndarray]:
+            return [rows(batch).times(weights) + intercept]
+
+        return map_batches(self.encoding.inputs(examples, *keep), predict, "predicted_log_pay double", keep)
 
-    def save(self, load: Load) -> None:
+    def save(self, load: Load, table: str = COEFFICIENT_TABLE) -> None:
         """Store the model as a table of named coefficients, which analysts can read as it is."""
-        columns = ([*self.encoding.features(), _INTERCEPT], [*self.weights, self.intercept], [*self.means, 1.0])
-        rows = ((place, *feature, *figures) for place, (feature, *figures) in enumerate(zip(*columns, strict=True)))
-        schema = f"place int, {FEATURE_SCHEMA}, coefficient double, training_mean double"
-        load.write(COEFFICIENT_TABLE, literal_frame(load.spark, rows, schema), "overwrite")
+        features = self.encoding.with_figures(coefficient=self.weights, training_mean=self.means)
+        intercept = (self.encoding.width, "intercept", "", "", None, self.intercept, 1.0)
+        load.write(table, features.union(literal_frame(load.spark, [intercept], features.schema)), "overwrite")
 
     @classmethod
-    def load(cls, warehouse: Warehouse) -> LinearModel | None:
+    def load(cls, warehouse: Warehouse, table: str = COEFFICIENT_TABLE) -> LinearModel | None:
         """The saved model, or None if none has been saved."""
-        if COEFFICIENT_TABLE not in warehouse.tables():
+        if table not in warehouse.tables():
             return None
-        *rows, intercept = sorted(collect_bounded(warehouse.read(COEFFICIENT_TABLE), 2 * MAX_FEATURES, "coefficients"))
-        return cls(
-            Encoding.from_features(Feature(row.kind, row.source, row.value, row.option_id) for row in rows),
-            np.array([row.coefficient for row in rows]),
-            intercept.coefficient,
-            np.array([row.training_mean for row in rows]),
-        )
+        stored = warehouse.read(table)
+        weights, means = (column.to_numpy() for column in figures_of(stored, "coefficient", "training_mean"))
+        return cls(Encoding(stored.where("kind <> 'intercept'")), weights[:-1], weights[-1], means[:-1])
 
 
 def pay_problem(examples: DataFrame, encoding: Encoding, folded: bool = False) -> RidgeProblem:
     """The least-squares problem of predicting log pay from encoded examples."""
-    fold_no = fold() if folded else F.lit(0)
-    inputs = examples.select(*encoding.inputs(), F.col("log_pay").alias("target"), fold_no.alias("fold"))
+    examples = examples.withColumns({"target": F.col("log_pay"), "fold": fold() if folded else F.lit(0)})
+    inputs = materialize(encoding.inputs(examples, "target", "fold"))
     return RidgeProblem(inputs, encoding.rows, encoding.width, FOLDS if folded else 1)
 
 
-def linear_examples(star: Star) -> tuple[DataFrame, SmallCatalog]:
+def linear_examples(star: Star) -> tuple[DataFrame, NumberedCatalog]:
     """The paid respondents with the linear model's inputs, and the catalog of their ``choices``."""
-    catalog = SmallCatalog.of(star.options, [LANGUAGES])
+    catalog = open_numbered_catalog(star.options, [LANGUAGES])
     return pay_examples(star, catalog, *LABELS, *NUMBERS), catalog
 
 
-def fit_pay_model(training: DataFrame, catalog: SmallCatalog, penalty: float = 1.0) -> LinearModel | None:
+def fit_pay_model(training: DataFrame, catalog: NumberedCatalog, penalty: float = 1.0) -> LinearModel | None:
     """The linear model of the training examples, or None if there are none."""
     encoding = Encoding.fit(training, LABELS, NUMBERS, catalog)
     problem = pay_problem(training, encoding)

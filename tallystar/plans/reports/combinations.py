@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.functions.planning import constant_array
+from tallystar.operators.frames import materialize_spread
 from tallystar.operators.itemsets import frequent_sets, pair_counts
+from tallystar.operators.joins import lookup
 from tallystar.questionnaire import QUESTIONS
 from tallystar.runtime import materialize
-from tallystar.star.catalog import SmallCatalog
+from tallystar.star.catalog import open_numbered_catalog
 from tallystar.star.stored import Star
 
 STACK_COLUMNS = ("language_worked", "database_worked", "platform_worked", "webframe_worked")
@@ -17,19 +18,20 @@ STACK_COLUMNS = ("language_worked", "database_worked", "platform_worked", "webfr
 
 def pair_statistics(star: Star) -> DataFrame:
     """Per two options that anyone chose together, within or across bridges: their count, lift and Jaccard index."""
-    catalog = SmallCatalog.of(star.options)
-    sets = materialize(star.with_choices(catalog).select("choices"))
+    catalog = open_numbered_catalog(star.options)
+    sets = materialize_spread(star.with_choices(catalog).withColumn("choices", catalog.slot_array()), "response_id")
+    counts = materialize(pair_counts(sets, "choices"))
+    users = counts.where("a = b").selectExpr("a AS slot", "double(together) AS users")
+    users = materialize(users.join(catalog.table, "slot"))
 
     def side(name: str) -> DataFrame:
-        return catalog.table.selectExpr(f"slot AS {name}", f"bridge AS bridge_{name}", f"option_id AS option_{name}")
+        names = (name, f"bridge_{name}", f"option_{name}", f"users_{name}")
+        return users.select("slot", "bridge", "option_id", "users").toDF(*names)
 
-    alone = F.expr("max(if(a = b, double(together), NULL))")
     return (
-        pair_counts(sets, "choices", catalog.width)
-        .withColumns({f"users_{name}": alone.over(Window.partitionBy(name)) for name in "ab"})
-        .where("a < b")
-        .join(side("a"), "a")
-        .join(side("b"), "b")
+        counts.where("a < b")
+        .transform(lookup, side("a"), ["a"], salt_by="b")
+        .transform(lookup, side("b"), ["b"], salt_by="a")
         .selectExpr(
             "bridge_a",
             "option_a",
@@ -52,16 +54,16 @@ def common_stacks(star: Star, min_respondents: int = 5, one_in: int = 200, max_s
 
     Enough means at least ``min_respondents``, and at least one in every ``one_in`` who use any of them.
     """
-    catalog = SmallCatalog.of(star.options, [QUESTIONS[column] for column in STACK_COLUMNS])
-    baskets = materialize(star.with_choices(catalog).select("choices"))
+    catalog = open_numbered_catalog(star.options, [QUESTIONS[column] for column in STACK_COLUMNS])
+    baskets = materialize(star.with_choices(catalog).select(catalog.slot_array().alias("choices")))
     total = baskets.count()
     min_count = max(min_respondents, (total + one_in - 1) // one_in)
-    names = constant_array((f"{option.bridge}:{option.option_id}" for option in catalog.options), "string")
-    return frequent_sets(baskets, "choices", catalog.width, min_count, max_size).select(
-        F.array_join(F.transform("slots", lambda slot: names[slot]), ";").alias("option_set"),
-        F.size("slots").alias("set_size"),
-        F.col("count").alias("respondents"),
-        F.try_divide("count", F.lit(total)).alias("support"),
+    found = frequent_sets(baskets, "choices", min_count, max_size)
+    members = catalog.describe(found.withColumn("slot", F.explode("slots")))
+    spelt = F.expr("listagg(bridge || ':' || option_id, ';') WITHIN GROUP (ORDER BY bridge, option_id) AS option_set")
+    named = members.groupBy("slots", "count").agg(spelt)
+    return named.selectExpr(
+        "option_set", "size(slots) AS set_size", "count AS respondents", f"try_divide(count, {total}) AS support"
     )
 
 

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.operators.batches import bit_matrix, map_batches, sparse_rows
-from tallystar.questionnaire import ITEM_SEPARATOR
+from tallystar.functions.planning import computed_once, constant_array
+from tallystar.questionnaire import ITEM_SEPARATOR, ListQuestion
 from tallystar.runtime import new_folder
 from tallystar.sources.extracts import read_extract, write_extract
 from tallystar.star.catalog import Catalog, SmallCatalog, open_catalog
@@ -33,23 +30,16 @@ def _named_by_join(sets: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def _named_in_place(sets: DataFrame, catalog: SmallCatalog) -> DataFrame:
-    """Spell out bit sets batch by batch, without a row per link."""
-    names = pa.array([option.option_name for option in catalog.options], pa.string())
-    slots = [np.array(catalog.slots(question.bridge), int) for question in catalog.questions]
+    """Spell out bit sets within their rows, without a row per link."""
 
-    def spell_out(batch: pa.RecordBatch) -> list[pa.Array]:
-        chosen = bit_matrix(batch["choices"], len(names))
-        return [_joined_names(chosen[:, of_bridge], names.take(of_bridge)) for of_bridge in slots]
+    def cell(question: ListQuestion) -> Column:
+        own = (option.option_name if option.bridge == question.bridge else None for option in catalog.options)
+        names = constant_array(own, "string")
+        joined = F.array_join(F.transform("slots", lambda slot: names[slot]), ITEM_SEPARATOR)
+        return F.when(catalog.count(question.bridge) > 0, joined).alias(question.column)
 
-    schema = ", ".join(f"{question.column} string" for question in catalog.questions)
-    return map_batches(sets, spell_out, schema, keep=("response_id", *MART_COLUMNS))
-
-
-def _joined_names(chosen: np.ndarray, names: pa.Array) -> pa.Array:
-    """Per row of a 0/1 matrix: the names of its set columns as one list cell, or null if it has none."""
-    offsets, columns = sparse_rows(chosen)
-    lists = pa.ListArray.from_arrays(offsets, names.take(columns), mask=pa.array(np.diff(offsets) == 0))
-    return pc.binary_join(lists, ITEM_SEPARATOR)
+    with_slots = sets.withColumn("slots", computed_once(catalog.slot_array()))
+    return with_slots.select("response_id", *MART_COLUMNS, *map(cell, catalog.questions))
 
 
 def respondent_wide_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.operators.frames import literal_frame, spread
+from tallystar.operators.frames import spread
+from tallystar.operators.graphs import page_rank
 from tallystar.questionnaire import LANGUAGES, QUESTIONS
+from tallystar.runtime import materialize
 from tallystar.sources.tables import Tables
-from tallystar.star.catalog import OPTION_KEY, Catalog, SmallCatalog, open_catalog
+from tallystar.star.catalog import OPTION_KEY, Catalog, open_catalog
 from tallystar.star.cleaning import newest_responses
 
 # Each topic has the columns <topic>_worked and <topic>_wanted, which share a dimension.
@@ -97,28 +98,15 @@ def language_switch_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return switch_flows(spread(tables.responses), open_catalog(tables.options, [LANGUAGES]))
 
 
-def attraction(responses: DataFrame, catalog: SmallCatalog, damping: float = 0.85) -> DataFrame:
-    """The PageRank of each option of one topic in the graph of its :func:`switch_flows`.
-
-    Spark reduces the responses to one edge per two options. The catalog's checked size bounds that graph,
-    so its stationary distribution is solved directly rather than iterated.
-    """
-    flows = switch_flows(responses, catalog).toArrow()
-    option_ids = [option.option_id for option in catalog.options]
-    source, target = (np.searchsorted(option_ids, flows[end].to_numpy()) for end in ("from_option_id", "to_option_id"))
-    weight = flows["weight"].to_numpy()
-    inflow = np.zeros((catalog.width, catalog.width))
-    inflow[target, source] = weight / np.bincount(source, weight)[source]
-    # Jumps land evenly, from dead ends too, so they only scale the solution.
-    visits = np.linalg.solve(np.eye(catalog.width) - damping * inflow, np.ones(catalog.width))
-    rows = (
-        (option.option_id, option.option_name, share)
-        for option, share in zip(catalog.options, visits / visits.sum(), strict=True)
-    )
-    return literal_frame(responses.sparkSession, rows, "option_id bigint, option_name string, score double")
+def attraction(responses: DataFrame, catalog: Catalog) -> DataFrame:
+    """The PageRank of each option of one topic in the graph of its :func:`switch_flows`."""
+    edges = switch_flows(responses, catalog).selectExpr("from_option_id AS node", "to_option_id AS target", "weight")
+    options = materialize(catalog.table.select("option_id", "option_name"))
+    scores = page_rank(options.selectExpr("option_id AS node"), edges).toDF("option_id", "score")
+    return options.join(scores, "option_id")
 
 
 def language_attraction_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score languages by where developers would end up if they kept following today's wishes."""
     tables = Tables(spark, data_dir)
-    return attraction(spread(tables.responses), SmallCatalog.of(tables.options, [LANGUAGES]))
+    return attraction(spread(tables.responses), open_catalog(tables.options, [LANGUAGES]))

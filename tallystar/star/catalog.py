@@ -21,10 +21,14 @@ from tallystar.functions.cells import items
 from tallystar.functions.planning import constant_array
 from tallystar.operators.frames import TooManyRows, collect_bounded, literal_frame
 from tallystar.operators.joins import broadcast_if_small
+from tallystar.operators.ordering import with_position
 from tallystar.questionnaire import LINK_COLUMNS, LIST_QUESTIONS, ROW_KEY, VERSION_ORDER, ListQuestion
+from tallystar.runtime import materialize
 from tallystar.star.items import list_items
 
+# Up to so many options, with names of so many bytes each, sets are bit sets. Beyond, they are arrays.
 MAX_SLOTS = 4096
+MAX_NAME_BYTES = 4096
 
 OPTION_KEY = ["bridge", "option_id"]
 OPTION_KEY_TYPE = "struct<bridge: string, option_id: bigint>"
@@ -40,11 +44,26 @@ class Option(NamedTuple):
 
 def open_catalog(options: DataFrame, questions: Sequence[ListQuestion] = LIST_QUESTIONS) -> Catalog:
     """The catalog of the stacked dimensions ``options``: with bit sets if it is small enough, else with arrays."""
+    by_bridge = options_by_bridge(options, questions)
     try:
-        return SmallCatalog.of(options, questions)
+        return SmallCatalog.of(by_bridge, questions)
     except TooManyRows:
-        table = options_by_bridge(options, questions).withColumn("slot", F.struct(*OPTION_KEY))
-        return Catalog(broadcast_if_small(table), questions)
+        return Catalog(broadcast_if_small(by_bridge.withColumn("slot", F.struct(*OPTION_KEY))), questions)
+
+
+def open_numbered_catalog(options: DataFrame, questions: Sequence[ListQuestion] = LIST_QUESTIONS) -> NumberedCatalog:
+    """The same with numbers for slots at any size, as vectors over the options need them."""
+    return number_options(options_by_bridge(options, questions), questions)
+
+
+def number_options(by_bridge: DataFrame, questions: Sequence[ListQuestion]) -> NumberedCatalog:
+    """The numbered catalog of rows ``(bridge, option_id, option_name)``."""
+    try:
+        return SmallCatalog.of(by_bridge, questions)
+    except TooManyRows:
+        numbered = with_position(by_bridge, [], OPTION_KEY, "slot").withColumn("slot", F.expr("int(slot - 1)"))
+        table = materialize(numbered)
+        return NumberedCatalog(broadcast_if_small(table), questions, table.count())
 
 
 def options_by_bridge(
@@ -148,26 +167,55 @@ class Catalog:
         return F.col("slot")[field]
 
 
-class SmallCatalog(Catalog):
-    """A catalog of at most ``MAX_SLOTS`` options. Slots are numbers from 0, and sets are bit sets over them.
+class NumberedCatalog(Catalog):
+    """A catalog of any size whose slots are the numbers below ``width``, in the order of bridge and option id."""
+
+    def __init__(self, table: DataFrame, questions: Sequence[ListQuestion], width: int):
+        super().__init__(table, questions)
+        self.width = width
+
+    def slot_array(self) -> Column:
+        """The ``choices`` as an ascending ``array<int>``."""
+        return F.sort_array("choices")
 
-    Slots follow the order of bridge and option id. Models use them as the columns of their matrices.
-    """
+    def digits(self) -> Column:
+        """The ``choices`` as one character per slot: ``1`` for a member and ``0`` otherwise."""
+        ends = F.array_append(self.slot_array(), self.width)
+        starts = F.array_prepend(self.slot_array(), -1)
+        return F.array_join(F.zip_with(starts, ends, lambda start, end: F.repeat(F.lit("0"), end - start - 1)), "1")
+
+    def unpack(self, sets: DataFrame) -> DataFrame:
+        return self.describe(self.members(sets)).drop("option_name")
+
+
+class SmallCatalog(NumberedCatalog):
+    """A numbered catalog that is small enough to stand in the plan itself. Its sets are bit sets."""
 
     is_small = True
 
     def __init__(self, spark: SparkSession, options: Iterable[Option], questions: Sequence[ListQuestion]):
         self.options = sorted(set(options))
-        self.width = len(self.options)
         rows = ((*option, slot) for slot, option in enumerate(self.options))
         table = literal_frame(spark, rows, "bridge string, option_id bigint, option_name string, slot int")
-        super().__init__(F.broadcast(table), questions)
+        super().__init__(F.broadcast(table), questions, len(self.options))
 
     @classmethod
-    def of(cls, options: DataFrame, questions: Sequence[ListQuestion] = LIST_QUESTIONS) -> SmallCatalog:
-        """Read the stacked dimensions; fails if they hold too many options."""
-        rows = collect_bounded(options_by_bridge(options, questions), MAX_SLOTS, "options")
-        return cls(options.sparkSession, map(Option._make, rows), questions)
+    def of(cls, by_bridge: DataFrame, questions: Sequence[ListQuestion]) -> SmallCatalog:
+        """Read rows ``(bridge, option_id, option_name)``; fails if they are too many or a name is too long."""
+        too_long = f"octet_length(option_name) > {MAX_NAME_BYTES}"
+        rows = collect_bounded(by_bridge.selectExpr(f"if({too_long}, NULL, struct(*))"), MAX_SLOTS, "options")
+        if any(option is None for (option,) in rows):
+            raise TooManyRows(f"an option's name has more than {MAX_NAME_BYTES} bytes")
+        return cls(by_bridge.sparkSession, (Option(*option) for (option,) in rows), questions)
+
+    def slot_array(self) -> Column:
+        return bitsets.to_array("choices", self.width)
+
+    def digits(self) -> Column:
+        return bitsets.as_digits("choices", self.width)
+
+    def unpack(self, sets: DataFrame) -> DataFrame:
+        return Catalog.unpack(self, sets)
 
     def slots(self, bridge: str | None = None) -> list[int]:
         """The slots of one bridge, or all."""

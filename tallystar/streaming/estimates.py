@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.functions.numbers import whole_years
 from tallystar.plans.models.ridge import LABELS, LinearModel, train_pay_model
-from tallystar.questionnaire import LANGUAGES, VERSION_ORDER
+from tallystar.questionnaire import LANGUAGES, ROW_KEY, VERSION_ORDER
+from tallystar.runtime import materialize
 from tallystar.sources.tables import Tables
-from tallystar.sources.warehouse import Warehouse
+from tallystar.sources.warehouse import Load, Warehouse
 from tallystar.star.cleaning import VERDICT_INPUTS, Rates, passes_gates, with_verdict
 from tallystar.star.stored import Star
 from tallystar.streaming.runner import drain, first_sightings, replay
@@ -25,12 +26,16 @@ def estimate_missing_pay(stream: DataFrame, warehouse: Warehouse, rates: Rates,
 
     Estimates have a table of their own, so that no report mistakes them for answers.
     """
+    encoding = model.encoding
+    lists = [question.column for question in encoding.catalog.questions]
     unpaid = with_verdict(stream.where(passes_gates()), rates).where("NOT accepted")
-    examples = model.encoding.catalog(warehouse.spark).with_row_choices(
-        unpaid.withColumns({number: whole_years(number) for number in model.encoding.numbers})
-    )
-    estimates = first_sightings(model.score(examples, *VERSION_ORDER, "response_id"))
-    drain(estimates, warehouse, "estimates", lambda load, batch: load.write(ESTIMATE_TABLE, batch))
+    rows = unpaid.select(*ROW_KEY, *encoding.labels, *(whole_years(n).alias(n) for n in encoding.numbers), *lists)
+
+    def write(load: Load, batch: DataFrame) -> None:
+        examples = encoding.catalog.with_row_choices(materialize(batch))
+        load.write(ESTIMATE_TABLE, model.score(examples, *VERSION_ORDER, "response_id"))
+
+    drain(first_sightings(rows), warehouse, "estimates", write)
 
 
 def stream_pay_estimates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

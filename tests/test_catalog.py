@@ -56,6 +56,9 @@ def test_bit_sets_hold_every_slot_across_word_boundaries(spark):
         "careless_responses",
         "stream_option_pay",
         "stream_distinct_bridges",
+        "option_pairs",
+        "frequent_option_sets",
+        "pay_feature_table",
     ],
 )
 def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, monkeypatch, name):

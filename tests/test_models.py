@@ -61,7 +61,7 @@ def test_cross_validation_equals_separate_fits_and_saves_the_best(spark, awkward
         assert row.mean_rmse == pytest.approx(errors.rmse[errors.penalty == row.penalty].mean())
 
     model = LinearModel.load(warehouse)
-    everyone = pay_examples(Star.read(spark, awkward_dir), model.encoding.catalog(spark), *LABELS, *NUMBERS)
+    everyone = pay_examples(Star.read(spark, awkward_dir), model.encoding.catalog, *LABELS, *NUMBERS)
     refitted = ridge_predictions(examples, examples, errors.penalty[errors.mean_rmse.idxmin()])
     assert [score for _, score in rows_of(model.score(everyone, "response_id"))] == pytest.approx(refitted)
 

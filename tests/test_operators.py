@@ -8,7 +8,6 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallystar.functions import bitsets
 from tallystar.operators.attribution import Node, leaves, shapley_values
 from tallystar.operators.frames import TooManyRows, collect_bounded, literal_frame
 from tallystar.operators.graphs import connected_components, follow_chains
@@ -21,14 +20,12 @@ from tallystar.operators.ordering import with_position
 from tallystar.operators.quantiles import exact_quantiles, ranked_values
 from tallystar.operators.raking import rake
 from tallystar.operators.versions import change_history
-from tallystar.runtime import materialize
 from tests.brute_force import best_similarities, ridge_by_least_squares, set_similarity
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import rows_of, settings
 
 
-def bit_sets(spark, sets, width):
-    frame = literal_frame(spark, ((n, sorted(slots)) for n, slots in enumerate(sets)), "id bigint, slots array<int>")
-    return materialize(frame.select("id", bitsets.from_array("slots", width).alias("bits")))
+def slot_sets(spark, sets):
+    return literal_frame(spark, ((n, sorted(slots)) for n, slots in enumerate(sets)), "id bigint, slots array<int>")
 
 
 def test_broadcast_is_limited_in_rows_and_in_bytes(spark, monkeypatch):
@@ -119,17 +116,21 @@ def test_frequent_sets_counted_in_several_passes(spark, monkeypatch):
     chance, slots = random.Random(0), range(0, 70, 7)
     sets = [chance.sample(slots, chance.randrange(1, 9)) for _ in range(150)] + [slots] * 2
     held = Counter(part for s in sets for size in (2, 3, 4) for part in itertools.combinations(sorted(s), size))
-    found = frequent_sets(bit_sets(spark, sets, 70), "bits", 70, min_count=12, max_size=4)
+    found = frequent_sets(slot_sets(spark, sets), "slots", min_count=12, max_size=4)
     assert sorted((tuple(part), n) for part, n in rows_of(found)) == sorted(i for i in held.items() if i[1] >= 12)
 
 
-def test_raking_by_joins_equals_raking_in_a_task(spark):
+@pytest.mark.parametrize("broadcast_rows", [100, 1])
+def test_raking_equals_scaling_the_table_itself(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("tallystar.operators.joins.BROADCAST_ROWS", broadcast_rows)
     rows = [(g, a, b, 1 + (g + 3 * a + a * b) % 7, 10.0 + a, 16.5) for g in (1, 2) for a in range(3) for b in range(2)]
     cells = literal_frame(spark, rows, "g int, a int, b int, members bigint, a_target double, b_target double")
-    in_task, by_joins = (
-        rake(cells, "g", ["a", "b"], 2, limit).select("g", "a", "b", "weight").toArrow() for limit in (100, 1)
-    )
-    assert_same_rows(by_joins, in_task)
+    table = members = np.reshape([row[3] for row in rows], (2, 3, 2))
+    for _ in range(2):
+        table = table * (10.0 + np.arange(3))[:, None] / table.sum(axis=2, keepdims=True)
+        table = table * 16.5 / table.sum(axis=1, keepdims=True)
+    found = rows_of(rake(cells, "g", ["a", "b"], 2).select("g", "a", "b", "weight"))
+    assert [row[3] for row in found] == pytest.approx((table / members).ravel())
 
 
 @pytest.mark.parametrize("max_dense_width", [100, 0])
@@ -140,7 +141,8 @@ def test_ridge_by_either_method_is_the_exact_solution(spark, max_dense_width):
     frame = literal_frame(spark, zip(hot, x, y, folds), "hot int, x double, target double, fold int")
 
     def features(batch):
-        return FeatureRows(batch["hot"].to_numpy()[:, None], batch["x"].to_numpy()[:, None], 4)
+        places = batch["hot"].to_numpy()
+        return FeatureRows(np.flatnonzero(places >= 0), places[places >= 0], batch["x"].to_numpy()[:, None], 4)
 
     problem = RidgeProblem(frame, features, 4, folds=2, max_dense_width=max_dense_width)
     solutions = problem.solve([Fit(0.1), Fit(5.0, held_out=1)])
@@ -176,19 +178,20 @@ def test_network_learns_an_interaction_that_no_linear_model_can(spark):
     frame = spark.range(0, 16000, numPartitions=4).selectExpr("id % 2 AS a", "id DIV 2 % 2 AS b")
 
     def features(batch):
-        return FeatureRows(np.empty((batch.num_rows, 0), int), np.column_stack([batch["a"], batch["b"]]), 2)
+        return FeatureRows(*np.empty((2, 0), int), np.column_stack([batch["a"], batch["b"]]), 2)
 
     start = Network.around(np.zeros(2), 0.5, hidden=16)
     network = train(start, frame.selectExpr("*", "double(a ^ b) AS target"), features, epochs=5, learning_rate=0.02)
-    assert network.predict(np.array([[0, 0], [0, 1], [1, 0], [1, 1]])) == pytest.approx([0, 1, 1, 0], abs=0.05)
+    corners = features({"a": [0, 0, 1, 1], "b": [0, 1, 0, 1]})
+    assert network.predict(corners) == pytest.approx([0, 1, 1, 0], abs=0.05)
 
 
 def test_neighbours_in_small_blocks_reach_the_wanted_quality(spark):
     chance = random.Random(0)
     themes = [chance.sample(range(100), 12) for _ in range(20)]
     sets = [set(chance.sample(chance.choice(themes), 8)) for _ in range(600)] + [set(themes[0])] * 300
-    members = bit_sets(spark, sets, 100).selectExpr("'all' AS group", "id", "bits", "double(id) AS payload")
-    found = rows_of(nearest_in_group(members, 100, neighbours=5, block_size=40))
+    members = slot_sets(spark, sets).selectExpr("'all' AS group", "id", "slots", "double(id) AS payload")
+    found = rows_of(nearest_in_group(members, neighbours=5, block_size=40))
     assert Counter(member for member, *_ in set(found)) == dict.fromkeys(range(900), 5)
     best = sum(best_similarities(sets))
     assert all(a != b and similarity == set_similarity(sets[a], sets[b]) for a, b, similarity, _ in found)
