@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.numbers import is_finite
 from tallystar.operators.frames import literal_frame, union_all
+from tallystar.operators.joins import broadcast_if_small
 from tallystar.questionnaire import (
     BRIDGE_NAMES,
     BRIDGES,
@@ -36,8 +37,8 @@ _CHECKS = (
 )
 
 
-def _link_counts(links: DataFrame, bridges: Sequence[str]) -> DataFrame:
-    """Per ``response_id``, for the n-th of ``bridges``: its ``rows_<n>`` and its distinct ``options_<n>``.
+def _link_counts(links: DataFrame, bridges: Sequence[str], *keys: str) -> DataFrame:
+    """Per ``response_id`` and ``keys``, for the n-th of ``bridges``: its ``rows_<n>`` and its distinct ``options_<n>``.
 
     Option ids are gathered as bits, 64 ids to a group. A respondent's links thus shrink to about one row
     before the shuffle, whether or not their options exist.
@@ -46,13 +47,13 @@ def _link_counts(links: DataFrame, bridges: Sequence[str]) -> DataFrame:
     numbered = literal_frame(links.sparkSession, enumerate(bridges), "n int, bridge string")
     return (
         links.join(F.broadcast(numbered), "bridge")
-        .selectExpr("response_id", "n", "shiftright(option_id, 6) AS word", "shiftleft(1L, int(option_id & 63)) AS bit")
-        .groupBy("response_id", "word")
+        .selectExpr("*", "shiftright(option_id, 6) AS word", "shiftleft(1L, int(option_id & 63)) AS bit")
+        .groupBy("response_id", *keys, "word")
         .agg(
             *(F.expr(f"count_if(n = {n}) AS rows_{n}") for n in numbers),
             *(F.expr(f"bit_count(bit_or(if(n = {n}, bit, 0L))) AS options_{n}") for n in numbers),
         )
-        .groupBy("response_id")
+        .groupBy("response_id", *keys)
         .agg(*(F.expr(f"sum({kind}_{n}) AS {kind}_{n}") for kind in ("rows", "options") for n in numbers))
     )
 
@@ -67,19 +68,15 @@ def integrity_checks(star: Star) -> DataFrame:
         .selectExpr(f"'{FACT_TABLE}'", "stack(2, 'repeated_key', n, n - 1, 'bad_pay', n, n - sound)")
     )
     per_bridge = ", ".join(f"'{bridge}', sum(rows_{n}), sum(options_{n})" for n, bridge in enumerate(BRIDGE_NAMES))
-    keys = (
-        _link_counts(star.links, BRIDGE_NAMES)
+    options = broadcast_if_small(options_by_bridge(star.options).selectExpr(*OPTION_KEY, "true AS known"))
+    findings = """stack(3, 'repeated_key', n, n - links, 'orphan_response', n, if(is_stored, 0L, n),
+                           'dangling_option', n, if(known, 0L, n))"""
+    links = (
+        _link_counts(star.links.join(options, OPTION_KEY, "left"), BRIDGE_NAMES, "known")
         .transform(with_is_stored, star.fact)
-        .groupBy("is_stored")
+        .groupBy("is_stored", "known")
         .agg(F.expr(f"stack({len(BRIDGE_NAMES)}, {per_bridge}) AS (bridge, n, links)"))
-        .selectExpr("bridge", "stack(2, 'repeated_key', n, n - links, 'orphan_response', n, if(is_stored, 0L, n))")
-    )
-    options = (
-        star.links.where(F.col("bridge").isin(*BRIDGE_NAMES))
-        .groupBy(*OPTION_KEY)
-        .count()
-        .join(options_by_bridge(star.options), OPTION_KEY, "left")
-        .selectExpr("bridge", "'dangling_option'", "count", "if(option_name IS NULL, count, 0L)")
+        .selectExpr("bridge", findings)
     )
     names = (
         star.options.where(F.col("dimension").isin(*DIMENSION_NAMES))
@@ -93,7 +90,7 @@ def integrity_checks(star: Star) -> DataFrame:
         "table_name string, check_name string, checked_rows bigint, violations bigint",
     )
     return (
-        union_all(findings.toDF(*all_clear.columns) for findings in (all_clear, fact, keys, options, names))
+        union_all(findings.toDF(*all_clear.columns) for findings in (all_clear, fact, links, names))
         .groupBy("table_name", "check_name")
         .agg(F.sum("checked_rows").alias("checked_rows"), F.sum("violations").alias("violations"))
     )

@@ -47,8 +47,8 @@ def nearest_options(responses: DataFrame, options: DataFrame, max_distance: int
     by_length = options.select("*", _fold_case("option_name").alias("folded"), F.explode(near_lengths).alias("length"))
     return (
         unknown.join(broadcast_if_small(by_length), ["dimension", "length"])
-        .withColumn("distance", F.levenshtein("folded_item", "folded"))
-        .where(F.col("distance") <= max_distance)
+        .withColumn("distance", F.levenshtein("folded_item", "folded", max_distance))
+        .where(F.col("distance") >= 0)
         .groupBy("dimension", "item", "responses")
         .agg(F.min(F.struct("distance", "option_id", "option_name")).alias("best"))
         .select("dimension", "item", "best.option_id", "best.option_name", "best.distance", "responses")

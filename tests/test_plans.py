@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from tallystar.jobs import JOBS
 from tallystar.plans.loading.star_load import bridge_tables_load, respondent_fact_load
+from tallystar.plans.reports.mart import flatten
 from tallystar.questionnaire import BRIDGES, FACT_TABLE
 from tallystar.sources.exports import parse_lines
 from tallystar.sources.tables import Tables
@@ -59,6 +61,14 @@ def test_the_versions_of_a_response_are_reduced_before_the_shuffle(spark, small_
     assert found.index("WindowGroupLimit") < found.index("Exchange")
 
 
+def test_the_audit_scans_the_bridges_once(spark, small_dir, plan_of):
+    assert plan_of(JOBS["star_integrity_audit"](spark, small_dir)).count("stored_bridges.parquet") == 1
+
+
+def test_the_mart_needs_no_python_worker(spark, small_dir, plan_of):
+    assert not re.search("Python|Arrow", plan_of(flatten(Star.read(spark, small_dir))))
+
+
 def test_one_bridge_is_read_without_the_others(spark, small_dir, warehouse, plan_of):
     bridge_tables_load(spark, small_dir, warehouse.root)
     assert re.search(r"PartitionFilters: .*= RespondentOS", plan_of(read_table(warehouse, "RespondentOS")))
