@@ -21,6 +21,7 @@ from tallystar.sources.database import Database
 from tallystar.sources.exports import EXPORT_PREFIX
 from tallystar.sources.landing import inbox_stream
 from tallystar.sources.rate_service import last_quotes, read_replies
+from tallystar.sources.seed_script import read_seed_script
 from tallystar.sources.tables import OPTION_COLUMNS, RATE_COLUMNS, Tables
 from tallystar.sources.warehouse import Warehouse
 from tallystar.star.catalog import open_catalog
@@ -104,7 +105,8 @@ def _add_lookups(command: argparse.ArgumentParser) -> None:
     command.add_argument(
         "--options",
         help=f"a Parquet table of {', '.join(OPTION_COLUMNS)}, or a .json object with a list of names per"
-        " dimension (default: the dimensions that the warehouse holds)",
+        " dimension, or a .sql script that creates and fills the dimension tables"
+        " (default: the dimensions that the warehouse holds)",
     )
 
 
@@ -183,7 +185,11 @@ def _deliver(result: DataFrame, folder: str | None) -> None:
 
 def _database(spark: SparkSession, arguments: argparse.Namespace) -> Database | None:
     """The target if it is a database, with the dimensions that it lacked made from the given options."""
-    if not arguments.warehouse.startswith("jdbc:"):
+    is_database = arguments.warehouse.startswith("jdbc:")
+    for flag in ("survey_year",) if is_database else ("connection", "journal", "header_names"):
+        if getattr(arguments, flag):
+            raise SystemExit(f"--{flag.replace('_', '-')} does not apply to this kind of warehouse")
+    if not is_database:
         return None
     database = Database(spark, arguments.warehouse, _properties(arguments.connection))
     if arguments.options:
@@ -208,6 +214,8 @@ def _options(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         if not has_dimensions(Warehouse(spark, arguments.warehouse)):
             raise SystemExit(f"{arguments.warehouse} has no dimensions yet; give --options")
         return Tables(spark, arguments.warehouse).options
+    if path.endswith(".sql"):
+        return options_from_lists(spark, read_seed_script(spark, path))
     if path.endswith(".json"):
         return options_from_lists(spark, json.loads(spark.read.text(path, wholetext=True).first().value))
     return require_columns(spark.read.parquet(path), OPTION_COLUMNS, path)

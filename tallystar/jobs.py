@@ -9,8 +9,10 @@ from tallystar.plans.loading.cleaning import (
     qualify_responses,
     rejected_responses,
 )
+from tallystar.plans.loading.corrections import delivery_rollback, option_merge
 from tallystar.plans.loading.database_load import database_star_load
 from tallystar.plans.loading.dimensions import derived_dimensions, dimension_extend, dimension_tables_load
+from tallystar.plans.loading.erasure import respondent_erasure
 from tallystar.plans.loading.exchange_rates import pay_at_landing_rate, pay_revaluation, rates_history_load
 from tallystar.plans.loading.exports import csv_header_audit, csv_line_quarantine, csv_read_by_header, csv_star_load
 from tallystar.plans.loading.merges import bridge_upsert, idempotent_append, respondent_upsert, response_history
@@ -20,6 +22,7 @@ from tallystar.plans.loading.star_load import (
     respondent_fact_load,
     save_modes_publish,
 )
+from tallystar.plans.loading.waves import new_wave_refresh
 from tallystar.plans.models.feature_table import pay_feature_table
 from tallystar.plans.models.forest import pay_model_explanations, pay_nonlinear_model
 from tallystar.plans.models.neural import pay_neural_model
@@ -46,6 +49,8 @@ from tallystar.plans.reports.intervals import bootstrap_pay_intervals
 from tallystar.plans.reports.mart import respondent_wide_mart
 from tallystar.plans.reports.option_pay import option_pay_premium, pay_by_option
 from tallystar.plans.reports.pay import pay_by_experience, pay_cube, pay_percentiles_by_country, pay_rank_in_country
+from tallystar.plans.reports.pay_change import pay_change_decomposition
+from tallystar.plans.reports.release import public_microdata_release
 from tallystar.plans.reports.sketches import approx_common_lists, approx_option_reach, approx_pay_quantiles
 from tallystar.plans.reports.weights import raking_weights, weighted_option_trend
 from tallystar.plans.reports.wishes import language_attraction_rank, language_switch_flows, used_versus_wanted
@@ -81,6 +86,10 @@ JOBS_BY_TOPIC = {
         bridge_tables_load,
         interrupted_load_resume,
         save_modes_publish,
+        delivery_rollback,
+        option_merge,
+        respondent_erasure,
+        new_wave_refresh,
     ),
     "quality": (
         duplicate_submissions,
@@ -126,6 +135,8 @@ JOBS_BY_TOPIC = {
         used_versus_wanted,
         language_switch_flows,
         language_attraction_rank,
+        pay_change_decomposition,
+        public_microdata_release,
     ),
     "streaming": (
         stream_distinct_bridges,

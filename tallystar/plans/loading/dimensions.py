@@ -9,10 +9,17 @@ from tallystar.operators.frames import spread
 from tallystar.operators.joins import lookup
 from tallystar.questionnaire import BRIDGES, DIMENSIONS, LINK_COLUMNS
 from tallystar.runtime import materialize
+from tallystar.sources.seed_script import read_seed_script
 from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Warehouse
 from tallystar.star.catalog import OPTION_KEY, open_catalog, options_by_bridge
-from tallystar.star.dimensions import has_dimensions, require_unique, unstored_dimension_rows, with_serial_ids
+from tallystar.star.dimensions import (
+    has_dimensions,
+    options_from_lists,
+    require_unique,
+    unstored_dimension_rows,
+    with_serial_ids,
+)
 from tallystar.star.items import list_items, unknown_items
 from tallystar.star.storage import PARTITION_COLUMNS, dimension_rows
 
@@ -26,6 +33,11 @@ def set_up_dimensions(warehouse: Warehouse, options: DataFrame) -> None:
         warehouse.write(DIMENSIONS, unstored, partition_by="dimension")
 
 
+def set_up_from_script(warehouse: Warehouse, path: str) -> None:
+    """The same from an SQL seed script. A faulty script is refused before anything is written."""
+    set_up_dimensions(warehouse, options_from_lists(warehouse.spark, read_seed_script(warehouse.spark, path)))
+
+
 def dimension_tables_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set up the 12 dimension tables, repeat the set-up as a second deployment would, and return their rows."""
     options = Tables(spark, data_dir).options

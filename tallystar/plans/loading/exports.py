@@ -11,7 +11,7 @@ from tallystar.questionnaire import BRIDGE_NAMES, BRIDGES, DIMENSION_NAMES, DIME
 from tallystar.runtime import materialize, new_folder
 from tallystar.sources.exports import AUDIT_COLUMNS, EXPORT_PREFIX, audit_headers, parse_lines
 from tallystar.sources.files import scratch_folder
-from tallystar.sources.landing import LandedExports, archived_headers, landed_lines, restore_exports
+from tallystar.sources.landing import LandedExports, archived_headers, restore_exports
 from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Warehouse
 from tallystar.star.catalog import open_catalog
@@ -34,9 +34,10 @@ def load_exports(
     """The whole load: append the exports at ``path`` to the star, and publish all its tables together.
 
     Options that the dimensions lack are added. Unusable files and lines go to an audit and a quarantine table.
-    Exports do not say which wave they belong to; a given ``survey_year`` is stored with the fact rows.
+    Exports do not say which wave they belong to; a given ``survey_year`` is stored with the fact rows. Of
+    several rows of one response, reports use that of the last load, the greatest key and the last line.
     """
-    with LandedExports.parse(landed_lines(warehouse.spark, path, prefix)).staged() as exports:
+    with LandedExports.read(warehouse.spark, path, prefix).staged() as exports:
         tables = star_tables(exports, warehouse, rates, options, survey_year)
         with warehouse.load() as load:
             load.write_all(tables, partition_by=PARTITION_COLUMNS)
@@ -46,7 +47,7 @@ def star_tables(
     exports: LandedExports, warehouse: Warehouse, rates: Rates, options: DataFrame, survey_year: int | None, *keep: str
 ) -> dict[str, DataFrame]:
     """What the exports add to each table of the warehouse. Fact rows and links also get the columns ``keep``."""
-    tables = fact_and_bridges(accept(exports.records(), rates), open_catalog(options), *keep)
+    tables = fact_and_bridges(accept(exports.ordered_records(), rates), open_catalog(options), *keep)
     if survey_year is not None:
         tables[FACT_TABLE] = tables[FACT_TABLE].withColumn("survey_year", F.lit(survey_year))
     return {**tables, DIMENSIONS: unstored_dimension_rows(warehouse, dimension_rows(options)), **set_aside(exports)}
@@ -100,7 +101,7 @@ def csv_read_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived exports as files and read their records into one schema, whatever their layouts."""
     landing = new_folder(spark, "landing")
     restore_exports(Tables(spark, data_dir).export_lines, landing)
-    return LandedExports.parse(landed_lines(spark, landing)).records()
+    return LandedExports.read(spark, landing).records()
 
 
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,10 +137,14 @@ def bridge_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
     return changes
 
 
+def answer_history(responses: DataFrame) -> DataFrame:
+    """One row for each state that a response's required answers have had."""
+    return change_history(responses, "response_id", VERSION_ORDER, REQUIRED_ANSWERS, time="landed_at")
+
+
 def response_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every state that each response has had, with its period of validity and the answers that changed."""
-    responses = Tables(spark, data_dir).responses
-    history = change_history(responses, "response_id", VERSION_ORDER, REQUIRED_ANSWERS, time="landed_at")
+    history = answer_history(Tables(spark, data_dir).responses)
     stored = Warehouse(spark, output).write(HISTORY_TABLE, history, "overwrite")
     return stored.select(
         "response_id", "version_no", "delivery_id", "valid_from", "valid_to", "changed_columns", "comp_total"

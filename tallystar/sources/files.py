@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,28 @@ class Folder:
         found = self._files.globStatus(self._child(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
+    def walk(self, enter: Callable[[str], bool], below: str = "") -> Iterator[str]:
+        """The names of all files, also those that Spark takes for hidden, in the folders that ``enter`` accepts."""
+        for status in self._files.listStatus(self._child(f"./{below}")):
+            name = below + status.getPath().getName()
+            if not status.isDirectory():
+                yield name
+            elif enter(f"{name}/"):
+                yield from self.walk(enter, f"{name}/")
+
+    def publish_copy(self, name: str, source: Folder, source_name: str = ".") -> None:
+        """Copy a file so that it appears whole or not at all."""
+        draft = f"_{uuid.uuid4().hex}.draft"
+        with closing(source._files.open(source._child(source_name))) as original:
+            with closing(self._files.create(self._child(draft), False)) as copy:
+                original.transferTo(copy)
+        self._files.mkdirs(self._child(name).getParent())
+        self.move(draft, name)
+
+    def new_child(self, stem: str) -> OwnFolder:
+        """A name that starts with ``stem`` and has never been used."""
+        return OwnFolder(self, f"{stem}{uuid.uuid4().hex}")
+
     def read_text(self, name: str) -> str:
         with closing(self._files.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -64,6 +87,17 @@ class Folder:
         return self._make_path(self._root, name)
 
 
+@dataclass(frozen=True)
+class OwnFolder:
+    """A folder that this run has named and filled itself, and so may remove."""
+
+    parent: Folder
+    name: str
+
+    def remove(self) -> None:
+        self.parent._files.delete(self.parent._child(self.name), True)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a uniquely named folder in the shared folder, and remove it when the ``with`` block has succeeded.

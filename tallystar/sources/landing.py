@@ -1,30 +1,46 @@
 """The landing folder, where CSV exports wait to be loaded.
 
 An export is normally one file, and its key is its path below the landing folder. An export may also
-come in numbered parts, ``object_key=<escaped key>/part=<number>/<file>``, each starting with the header.
-Either way its lines are read in splits, so a very large export is shared among many tasks.
+come in numbered parts, ``export=<SHA-256 of its key>/part=<number>/<file>``, each starting with the header;
+the Parquet table ``_keys`` then lists its key, which may be of any length. Either way its lines are read in
+splits, so a very large export is shared among many tasks.
+
+Spark passes over files and folders whose names start with ``_`` or ``.``. Exports under such names are copied
+to a second landing folder, as parts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallystar.operators.frames import literal_frame, union_all
 from tallystar.operators.joins import broadcast_if_small
 from tallystar.questionnaire import REQUIRED_HEADERS
-from tallystar.runtime import materialize, tuned
-from tallystar.sources.exports import AUDIT_COLUMNS, EXPORT_PREFIX, audit_headers, is_export, parse_lines
+from tallystar.runtime import concurrently, materialize, new_folder, tuned
+from tallystar.sources.exports import AUDIT_COLUMNS, EXPORT_PREFIX, EXPORT_SUFFIX, audit_headers, is_export, parse_lines
 from tallystar.sources.files import Folder, staged
+from tallystar.sources.warehouse import ORDER_COLUMN
 
 LINES_PER_PART = 100_000
+# A backlog of Parquet files is worked off in batches of about this size, so that a failure loses only one of them.
+BYTES_PER_BATCH = 1 << 36
 # The alternative to broadcasting the files' layouts is to shuffle every line, so they may take more room than usual.
 _LAYOUT_ALLOWANCE = 8
 
+_KEYS = "_keys"
+_SPLIT = ["object_key", "file", "split"]
+_PART = r"\Aexport=([0-9a-f]{64})/part="
+_HIDDEN = re.compile(r"(\A|/)(\.|_(?!(common_)?metadata[^/]*/)[^/=]*(/|\Z))|\._COPYING_/")
+
 # By default a stream overlooks a file that is dated a week before the newest one, as a restored copy may be.
 _EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
@@ -44,10 +60,12 @@ def landing_stream(spark: SparkSession, path: str, prefix: str = EXPORT_PREFIX)
     return _locate(spark.readStream.options(**_EVERY_FILE).text(path), Folder(spark, path).uri, prefix)
 
 
-def inbox_stream(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def inbox_stream(
+    spark: SparkSession, path: str, schema: StructType | None = None, batch_bytes: int = BYTES_PER_BATCH
+) -> DataFrame:
     """A stream of the responses that land as Parquet files; without a ``schema``, that of the files already there."""
     schema = schema or spark.read.option("recursiveFileLookup", True).parquet(path).schema
-    return spark.readStream.schema(schema).options(**_EVERY_FILE).parquet(path)
+    return spark.readStream.schema(schema).options(**_EVERY_FILE, maxBytesPerTrigger=batch_bytes).parquet(path)
 
 
 def _locate(text: DataFrame, root_uri: str, prefix: str) -> DataFrame:
@@ -56,21 +74,47 @@ def _locate(text: DataFrame, root_uri: str, prefix: str) -> DataFrame:
         F.substr("_metadata.file_path", F.lit(len(root_uri.rstrip("/")) + 2)).alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("line_text"),
-    ).where(is_export(_object_key(), prefix))
-
-
-def _object_key() -> Column:
-    """The key of the export that ``file`` is, or is a part of."""
-    is_part = F.expr("startswith(file, 'object_key=') AND contains(file, '/part=')")
-    escaped_key = F.expr("substr(substring_index(file, '/', 1), length('object_key=') + 1)")
-    return _unescape(F.when(is_part, _unescape(escaped_key)).otherwise(F.col("file")))
+    ).where(F.col("file").rlike(_PART) | is_export(_unescaped("file"), prefix))
 
 
-def _unescape(path: Column) -> Column:
+def _unescaped(path: str) -> Column:
     """Undo percent-encoding. In a path, unlike in a web form, a plus sign is no space."""
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
+def _with_object_keys(files: DataFrame, landings: Iterable[str]) -> DataFrame:
+    """Add the key of the export that each ``file`` is, or is a part of."""
+    spark = files.sparkSession
+    listed = [f"{landing}/{_KEYS}" for landing in landings if Folder(spark, landing).exists(_KEYS)]
+    if not listed:
+        return files.withColumn("object_key", _unescaped("file"))
+    keys = spark.read.schema("object_key string").parquet(*(f"{folder}/*.parquet" for folder in listed)).distinct()
+    named = files.join(keys, F.regexp_extract("file", _PART, 1) == F.sha2("object_key", 256), "left")
+    return named.withColumn("object_key", F.coalesce("object_key", _unescaped("file")))
+
+
+def reveal_hidden_exports(spark: SparkSession, path: str, prefix: str, copies: str) -> bool:
+    """Copy each export that Spark would pass over, once, to the landing folder ``copies``. Says if that has any."""
+    source, target = Folder(spark, path), Folder(spark, copies)
+
+    def may_hold_exports(folder: str) -> bool:
+        return (folder.startswith(prefix) or prefix.startswith(folder)) and not re.match(_PART, f"{folder}part=")
+
+    if source.is_file():
+        files = [(path.rpartition("/")[2], ".")]
+    else:
+        files = ((key, f"./{key}") for key in source.walk(may_hold_exports) if key.startswith(prefix))
+    hidden = ((key, name) for key, name in files if key.endswith(EXPORT_SUFFIX) and _HIDDEN.search(key))
+    parts = ((key, name, f"export={sha256(key.encode()).hexdigest()}/part=0/lines.csv") for key, name in hidden)
+    uncopied = [(key, name, part) for key, name, part in parts if not target.exists(part)]
+    if uncopied:
+        keys = literal_frame(spark, ([key] for key, _, _ in uncopied), "object_key string")
+        keys.write.mode("append").parquet(f"{copies}/{_KEYS}")
+    for _, name, part in uncopied:
+        target.publish_copy(part, source, name)
+    return target.exists(_KEYS)
+
+
 @dataclass(frozen=True)
 class LandedExports:
     """The records, bad lines and file audit of landed lines."""
@@ -79,11 +123,20 @@ class LandedExports:
     _parsed: DataFrame
 
     @classmethod
-    def parse(cls, lines: DataFrame) -> LandedExports:
-        """Find and check the headers now. The lines are parsed whenever a result is used."""
+    def read(cls, spark: SparkSession, path: str, prefix: str = EXPORT_PREFIX) -> LandedExports:
+        """All exports under a landing folder, whatever their names, or the one export that ``path`` names."""
+        copies = new_folder(spark, "hidden-exports")
+        landings = [path, copies] if reveal_hidden_exports(spark, path, prefix, copies) else [path]
+        if Folder(spark, path).is_file():
+            return cls.parse(landed_lines(spark, landings[-1]), landings[1:])
+        return cls.parse(union_all(landed_lines(spark, landing, prefix) for landing in landings), landings, prefix)
+
+    @classmethod
+    def parse(cls, lines: DataFrame, landings: Iterable[str] = (), prefix: str = "") -> LandedExports:
+        """Find and check the headers now. The lines, read from ``landings``, are parsed whenever a result is used."""
         lines = lines.withColumn("row", F.monotonically_increasing_id())
         headers = lines.where("split = 0").groupBy("file").agg(F.expr("min_by(line_text, row) AS header"))
-        files = materialize(audit_headers(headers.withColumn("object_key", _object_key()), prefix=""))
+        files = materialize(audit_headers(_with_object_keys(headers, landings), prefix).where("status <> 'ignored'"))
         usable = files.where("status = 'ok'").select("file", "object_key", "width", "positions")
         layouts = broadcast_if_small(usable, _LAYOUT_ALLOWANCE)
         parsed = parse_lines(lines.join(layouts, "file"), "object_key", "file", "split", "row")
@@ -103,21 +156,33 @@ class LandedExports:
         """The well-formed records of the usable exports, with their ``object_key``."""
         return self._parsed.where("reason IS NULL").selectExpr("object_key", *REQUIRED_HEADERS)
 
+    def ordered_records(self) -> DataFrame:
+        """The same with ``ORDER_COLUMN``, a number that rises with the key and then with the line."""
+        lines_so_far = F.sum("data_lines").over(Window.orderBy(*_SPLIT))
+        shifts = materialize(self._splits.select(*_SPLIT, (lines_so_far - F.col("last_row")).alias("shift")))
+        placed = self._parsed.where("reason IS NULL").join(broadcast_if_small(shifts, _LAYOUT_ALLOWANCE), _SPLIT)
+        return placed.selectExpr("object_key", *REQUIRED_HEADERS, f"row + shift AS {ORDER_COLUMN}")
+
     def bad_lines(self) -> DataFrame:
         """The other lines of the usable exports, each with its ``line_no`` and ``reason``."""
         in_export = Window.partitionBy("object_key").orderBy("file", "split")
-        splits = (
-            self._parsed.groupBy("object_key", "file", "split")
-            .agg(F.expr("count(*) - int(split = 0) AS data_lines"), F.max("row").alias("last_row"))
-            .withColumn("last_line_no", 1 + F.sum("data_lines").over(in_export))
-        )
         return (
             self._parsed.where("reason IS NOT NULL")
-            .join(splits, ["object_key", "file", "split"])
+            .join(self._splits.withColumn("last_line_no", 1 + F.sum("data_lines").over(in_export)), _SPLIT)
             .where("last_row - row < data_lines")
             .selectExpr("object_key", "last_line_no - (last_row - row) AS line_no", "reason", "line_text")
         )
 
+    def refusing(self, keys: Column, status: str) -> LandedExports:
+        """Without the usable exports whose ``object_key`` meets a condition; the audit gives them ``status``."""
+        audited = F.when(keys & (F.col("status") == "ok"), status).otherwise(F.col("status"))
+        return LandedExports(self._files.withColumn("status", audited), self._parsed.where(~keys))
+
+    @property
+    def _splits(self) -> DataFrame:
+        sizes = F.expr("count(*) - int(split = 0) AS data_lines"), F.max("row").alias("last_row")
+        return self._parsed.groupBy(*_SPLIT).agg(*sizes)
+
 
 def archived_headers(archive: DataFrame) -> DataFrame:
     """Per export of a line archive ``(object_key, line_no, line_text)``: its first line and how many follow.
@@ -140,12 +205,15 @@ def restore_exports(archive: DataFrame, landing: str, lines_per_part: int = LINE
         .where("header <> opening")
         .select("object_key", "part", "header.*")
     )
-    (
+    parts = (
         lines.unionByName(repeated_headers)
-        .repartition("object_key", "part")
-        .sortWithinPartitions("object_key", "part", "line_no")
-        .select("object_key", "part", "line_text")
-        .write.mode("append")
-        .partitionBy("object_key", "part")
-        .text(landing)
+        .withColumn("export", F.sha2("object_key", 256))
+        .repartition("export", "part")
+        .sortWithinPartitions("export", "part", "line_no")
+        .select("export", "part", "line_text")
     )
+    writes = [
+        partial(parts.write.mode("append").partitionBy("export", "part").text, landing),
+        partial(archive.select("object_key").distinct().write.mode("append").parquet, f"{landing}/{_KEYS}"),
+    ]
+    concurrently(archive.sparkSession, writes)

@@ -46,6 +46,16 @@ class Tables:
         """Items whose wording changed between waves."""
         return self._read("option_renames", "dimension", "old_name", "new_name")
 
+    @cached_property
+    def option_merges(self) -> DataFrame:
+        """Options to give up, and those that take their place."""
+        return self._read("option_merges", "dimension", "old_option_id", "new_option_id")
+
+    @cached_property
+    def erasure_requests(self) -> DataFrame:
+        """The responses whose authors asked to be forgotten."""
+        return self._read("erasure_requests", "response_id", "requested_at")
+
     @cached_property
     def rates(self) -> DataFrame:
         """The current exchange rates in units per US dollar, one row per code."""

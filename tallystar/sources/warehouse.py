@@ -3,15 +3,14 @@
 Every write goes to a new folder, ``<table>/write_id=<id>/``. A load ends by creating the next marker,
 ``_published/<number>.json``, which lists the folders that now make up each table. Readers follow the
 last marker, so a load that stops halfway shows nothing and earlier tables stay readable. No file is
-ever changed or removed. A warehouse has one writer at a time.
+ever changed, and none that an earlier run wrote is removed. A warehouse has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
@@ -20,10 +19,13 @@ from pyspark.sql.types import StructType
 
 from tallystar.operators.frames import literal_frame
 from tallystar.runtime import concurrently, new_folder, tuned
-from tallystar.sources.files import Folder
+from tallystar.sources.files import Folder, OwnFolder
 
 SAVE_MODES = ("append", "overwrite", "replace_partitions", "ignore", "error")
 
+# Rows may be written with their place in the load under this name. It is kept in the files, and is no column.
+ORDER_COLUMN = "_order"
+
 _MARKERS = "_published"
 
 _log = logging.getLogger(__name__)
@@ -44,6 +46,7 @@ class Warehouse:
         self.spark = spark
         self.root = str(root or new_folder(spark, "warehouse")).rstrip("/")
         self.folder = Folder(spark, self.root)
+        self._own_writes: list[OwnFolder] = []
 
     def tables(self) -> list[str]:
         return sorted(self._marker()["tables"])
@@ -52,6 +55,10 @@ class Warehouse:
         """Whether a load of this name has finished. Jobs ask in order to skip work that is repeated."""
         return name in self._marker()["loads"]
 
+    def load_count(self, prefix: str) -> int:
+        """The number of finished loads whose names start with ``prefix``."""
+        return sum(name.startswith(prefix) for name in self._marker()["loads"])
+
     def write_count(self, table: str) -> int:
         """The number of folders that a reader of the table has to open."""
         return len(self._marker()["tables"].get(table, {}).get("folders", ()))
@@ -69,9 +76,13 @@ class Warehouse:
             return literal_frame(self.spark, [], or_empty)
 
     def read_numbered(self, table: str) -> DataFrame:
-        """The table after a ``row_no`` that is greater in later loads, and arbitrary but repeatable within one."""
+        """The table after a ``row_no`` that is greater in later loads, and follows ``ORDER_COLUMN`` within one.
+
+        Rows that were written without it have an arbitrary order, which is the same whenever they are read.
+        """
         load_no = "bigint(split_part(write_id, '-', 1))"
-        within_load = "shiftrightunsigned(xxhash64(_metadata.file_path, _metadata.row_index), 24)"
+        arbitrary = "shiftrightunsigned(xxhash64(_metadata.file_path, _metadata.row_index), 24)"
+        within_load = f"coalesce({ORDER_COLUMN}, {arbitrary})"
         return self._scan(table, f"shiftleft({load_no}, 40) + {within_load} AS row_no")
 
     def _scan(self, table: str, *leading: str) -> DataFrame:
@@ -81,7 +92,8 @@ class Warehouse:
         schema = StructType.fromJson(entry["schema"])
         base = f"{self.root}/{table}"
         folders = (f"{base}/{folder}" for folder in entry["folders"])
-        reader = self.spark.read.schema(StructType([*schema]).add("write_id", "string")).option("basePath", base)
+        in_files = StructType([*schema]).add(ORDER_COLUMN, "long").add("write_id", "string")
+        reader = self.spark.read.schema(in_files).option("basePath", base)
         return reader.parquet(*folders).selectExpr(*leading, *(f"`{name}`" for name in schema.names))
 
     @contextmanager
@@ -100,6 +112,27 @@ class Warehouse:
             load.write(table, rows, mode, partition_by)
         return self.read(table)
 
+    def remove_own_superseded(self, tables: Iterable[str]) -> list[str]:
+        """Remove what this object wrote to the tables and is no longer, or was never, published.
+
+        Returns the other folders of that kind, which earlier runs wrote and only their owner may remove.
+        """
+        published, left = self._marker()["tables"], []
+        own = {write.name: write for write in self._own_writes}
+        for table in tables:
+            in_use = {folder.partition("/")[0] for folder in published[table]["folders"]}
+            for name in (f"{table}/{name}" for name in self.folder.names(f"{table}/write_id=*") if name not in in_use):
+                if name in own:
+                    own[name].remove()
+                else:
+                    left.append(f"{self.root}/{name}")
+        return left
+
+    def _new_write(self, table: str, load_number: int) -> str:
+        write = self.folder.new_child(f"{table}/write_id={load_number}-")
+        self._own_writes.append(write)
+        return write.name.rpartition("/")[2]
+
     def _marker(self) -> dict:
         last = self.folder.last_name(f"{_MARKERS}/*.json")
         if last is None:
@@ -131,17 +164,18 @@ class Load:
             raise TableExists(f"table {table} already exists in {self._warehouse.root}")
         if existing and mode == "ignore":
             return
+        schema = StructType([field for field in rows.schema if field.name != ORDER_COLUMN])
         if existing:
-            _require_same_layout(table, existing, rows.schema, partition_by)
+            _require_same_layout(table, existing, schema, partition_by)
 
-        folder = f"write_id={self._number}-{uuid.uuid4().hex}"
+        folder = self._warehouse._new_write(table, self._number)
         with tuned(rows.sparkSession):
             rows.write.parquet(f"{self._warehouse.root}/{table}/{folder}", partitionBy=partition_by)
         kept = existing["folders"] if existing else []
         if mode == "replace_partitions":
             kept = self._other_partitions(table, kept, folder)
         self._tables[table] = {
-            "schema": existing["schema"] if existing else rows.schema.toNullable().jsonValue(),
+            "schema": existing["schema"] if existing else schema.toNullable().jsonValue(),
             "partition_by": partition_by,
             "folders": [*kept, folder],
         }

@@ -6,26 +6,33 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.questionnaire import BRIDGES, LIST_COLUMNS
+from tallystar.operators.joins import narrow_to
+from tallystar.questionnaire import BRIDGES, LINK_COLUMNS, LIST_COLUMNS
+from tallystar.runtime import materialize
 from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Load, Warehouse
 from tallystar.star.catalog import Catalog, open_catalog
 from tallystar.star.cleaning import VERDICT_INPUTS, Rates, accept
-from tallystar.star.storage import LINK_SCHEMA, unstored_links
-from tallystar.streaming.runner import drain, replay
+from tallystar.star.storage import LINK_SCHEMA
+from tallystar.streaming.runner import drain, first_sightings, replay
 
 
 def append_unseen_links(stream: DataFrame, warehouse: Warehouse, rates: Rates, catalog: Catalog) -> None:
     """Append the links of accepted rows that the bridges lack.
 
-    The bridges themselves record what has been seen. Stream state would be a second copy of the largest
-    table, and would not know the links that a batch load has stored.
+    The stream's keyed state knows the links that it has seen, so a batch costs what it brings. Only if other jobs
+    have written to the same bridges are these read as well.
     """
 
-    def write(load: Load, batch: DataFrame) -> None:
-        load.write(BRIDGES, unstored_links(warehouse, batch, catalog), partition_by="bridge")
+    def write(load: Load, unseen: DataFrame) -> None:
+        if warehouse.write_count(BRIDGES) > warehouse.load_count("bridges-"):
+            unseen = materialize(unseen)
+            stored = narrow_to(warehouse.read(BRIDGES), unseen.select("response_id"))
+            unseen = unseen.join(stored, list(LINK_COLUMNS), "anti")
+        load.write(BRIDGES, unseen, partition_by="bridge")
 
-    drain(accept(stream, rates).select("response_id", *LIST_COLUMNS), warehouse, "bridges", write)
+    links = catalog.matched_items(accept(stream, rates), "response_id").select(*LINK_COLUMNS)
+    drain(first_sightings(links, LINK_COLUMNS), warehouse, "bridges", write)
 
 
 def stream_distinct_bridges(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

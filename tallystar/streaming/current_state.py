@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.cells import item_count
-from tallystar.operators.joins import narrow_to
+from tallystar.operators.joins import narrow_to, within_ranges_of
 from tallystar.operators.versions import newest
 from tallystar.questionnaire import LANGUAGES, LIST_COLUMNS, ROW_KEY, VERSION_ORDER
 from tallystar.runtime import concurrently, materialize
@@ -16,10 +16,9 @@ from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Load, Warehouse
 from tallystar.star.catalog import OPTION_KEY, OPTION_KEY_TYPE, Catalog, open_catalog
 from tallystar.star.cleaning import VERDICT_INPUTS, Rates, newest_responses, with_verdict
+from tallystar.star.storage import CONTRIBUTION_TABLE, LATEST_TABLE
 from tallystar.streaming.runner import drain, replay
 
-LATEST_TABLE = "LatestResponse"
-CONTRIBUTION_TABLE = "OptionPayContribution"
 OPTION_PAY_TABLE = "OptionPay"
 
 _ROW_SCHEMA = "response_id bigint, delivery_id bigint, line_no int"
@@ -33,7 +32,8 @@ class CurrentRows:
     """A table with one current row per response.
 
     An update appends only the changed rows, and readers take the newest of each response. After
-    ``compact_after`` updates the table is rewritten without its superseded rows.
+    ``compact_after`` updates the table is rewritten without its superseded rows. Every write is sorted by
+    response, so a reader of some responses skips the row groups that lie between them.
     """
 
     def __init__(self, warehouse: Warehouse, table: str, schema: str, compact_after: int = 32):
@@ -45,15 +45,17 @@ class CurrentRows:
     def read(self, needed: DataFrame | None = None) -> DataFrame:
         """The current rows; given a table of ``needed`` ids, at least theirs."""
         stored = self._warehouse.read(self._table, self._schema)
-        return newest(stored if needed is None else narrow_to(stored, needed), "response_id", VERSION_ORDER)
+        if needed is not None:
+            stored = narrow_to(stored.where(within_ranges_of(needed, "response_id")), needed)
+        return newest(stored, "response_id", VERSION_ORDER)
 
     def update(self, load: Load, rows: DataFrame) -> None:
         """Store rows as part of a load. Those older than a stored row never become current."""
         if self._warehouse.write_count(self._table) < self._compact_after:
-            load.write(self._table, rows)
+            load.write(self._table, rows.orderBy("response_id"))
         else:
-            everything = self._warehouse.read(self._table).unionByName(rows)
-            load.write(self._table, newest(everything, "response_id", VERSION_ORDER), "overwrite")
+            current = newest(self._warehouse.read(self._table).unionByName(rows), "response_id", VERSION_ORDER)
+            load.write(self._table, current.orderBy("response_id"), "overwrite")
 
 
 def latest_responses(warehouse: Warehouse) -> CurrentRows:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +15,12 @@ from tallystar.questionnaire import BRIDGES, FACT_TABLE
 from tallystar.sources.database import Database
 from tallystar.sources.exports import EXPORT_PREFIX
 from tallystar.sources.files import scratch_folder
-from tallystar.sources.landing import LandedExports, landing_stream, restore_exports
+from tallystar.sources.landing import LandedExports, landing_stream, restore_exports, reveal_hidden_exports
 from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Load, Warehouse
 from tallystar.star.cleaning import Rates, accept
 from tallystar.star.storage import PARTITION_COLUMNS
-from tallystar.streaming.runner import drain
+from tallystar.streaming.runner import drain, progress_folder
 
 LOADED_TABLE = "LoadedExport"
 
@@ -34,13 +35,12 @@ def take_in_exports(
 ) -> None:
     """Load the exports that have landed since the last run. Fact rows and links carry their ``object_key``."""
 
-    def write(load: Load, lines: DataFrame) -> None:
-        with LandedExports.parse(lines).staged() as exports:
-            tables = star_tables(exports, warehouse, rates, options, survey_year, "object_key")
-            tables[LOADED_TABLE] = _per_export(exports.records())
-            load.write_all(tables, partition_by=PARTITION_COLUMNS)
+    def write(load: Load, exports: LandedExports) -> None:
+        tables = star_tables(exports, warehouse, rates, options, survey_year, "object_key")
+        tables[LOADED_TABLE] = _per_export(exports.records())
+        load.write_all(tables, partition_by=PARTITION_COLUMNS)
 
-    drain(landing_stream(warehouse.spark, landing, prefix), warehouse, "intake", write)
+    _drain_exports(landing, prefix, warehouse, write)
 
 
 def take_in_exports_to_database(
@@ -56,15 +56,30 @@ def take_in_exports_to_database(
     The database lists the exports it holds, so a batch that is replayed after its commit adds nothing.
     """
 
-    def write(load: Load, lines: DataFrame) -> None:
-        with LandedExports.parse(lines).staged() as exports:
-            records = exports.records()
-            if database.has_table(LOADED_TABLE):
-                records = records.join(broadcast_if_small(database.read(LOADED_TABLE)), "object_key", "anti")
-            load_database(database, accept(records, rates), header_names, {LOADED_TABLE: _per_export(records)})
-            load.write_all(set_aside(exports))
+    def write(load: Load, exports: LandedExports) -> None:
+        records = exports.records()
+        if database.has_table(LOADED_TABLE):
+            records = records.join(broadcast_if_small(database.read(LOADED_TABLE)), "object_key", "anti")
+        load_database(database, accept(records, rates), header_names, {LOADED_TABLE: _per_export(records)})
+        load.write_all(set_aside(exports))
 
-    drain(landing_stream(journal.spark, landing, prefix), journal, "intake", write)
+    _drain_exports(landing, prefix, journal, write)
+
+
+def _drain_exports(landing: str, prefix: str, journal: Warehouse, write: Callable[[Load, LandedExports], None]) -> None:
+    """Pass the new exports to ``write``. Those under hidden names follow in a stream of their own copies."""
+    spark, copies = journal.spark, progress_folder(journal, "hidden-exports")
+
+    def drain_folder(folder: str, job: str) -> None:
+        def write_lines(load: Load, lines: DataFrame) -> None:
+            with LandedExports.parse(lines, [folder], prefix).staged() as exports:
+                write(load, exports)
+
+        drain(landing_stream(spark, folder, prefix), journal, job, write_lines)
+
+    drain_folder(landing, "intake")
+    if reveal_hidden_exports(spark, landing, prefix, copies):
+        drain_folder(copies, "hidden-intake")
 
 
 def _per_export(records: DataFrame) -> DataFrame:

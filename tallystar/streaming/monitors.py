@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.operators.joins import lookup, narrow_to
 from tallystar.questionnaire import LIST_COLUMNS, ROW_KEY, VERSION_ORDER
 from tallystar.runtime import materialize
 from tallystar.sources.tables import Tables
@@ -18,13 +17,11 @@ from tallystar.streaming.runner import drain, first_sightings, replay
 
 FUNNEL_TABLE = "DailyFunnel"
 ALERT_TABLE = "NewItemAlert"
-MENTION_TABLE = "NewItemMention"
 
 _STAGES = ("received", "qualified", "accepted", "late")
 _FUNNEL_SCHEMA = f"submit_date date, {', '.join(f'{stage} bigint' for stage in _STAGES)}, usd double, mean_usd double"
 _ITEM = ["dimension", "item"]
 _ALERT_SCHEMA = "dimension string, item string, responses_at_alert bigint"
-_MENTION_SCHEMA = "dimension string, item string, response_id bigint"
 
 
 def track_funnel(stream: DataFrame, warehouse: Warehouse, rates: Rates) -> None:
@@ -68,26 +65,15 @@ def stream_daily_funnel(spark: SparkSession, data_dir: str, output: str | None =
 def watch_new_items(stream: DataFrame, warehouse: Warehouse, options: DataFrame, threshold: int = 5) -> None:
     """Append one alert for each unknown item as soon as ``threshold`` different responses have named it.
 
-    Mentions are stored only while their item is below the threshold, so an item never holds more than
-    ``threshold - 1`` rows of state, however popular it becomes.
+    The mentions and their counts are keyed state, so a batch touches only the items that it names.
     """
 
-    def write(load: Load, batch: DataFrame) -> None:
-        named = materialize(lookup(batch, raised_alerts(warehouse), _ITEM, "response_id", "anti").distinct())
-        earlier = narrow_to(warehouse.read(MENTION_TABLE, _MENTION_SCHEMA), named.select(*_ITEM))
-        fresh = named.join(earlier, named.columns, "anti")
-        alerts = materialize(
-            fresh.withColumn("fresh", F.lit(True))
-            .unionByName(earlier, allowMissingColumns=True)
-            .groupBy(*_ITEM)
-            .agg(F.count("*").alias("responses_at_alert"), F.bool_or("fresh").alias("fresh"))
-            .where(F.col("fresh") & (F.col("responses_at_alert") >= threshold))
-            .drop("fresh")
-        )
-        waiting = lookup(fresh, alerts, _ITEM, "response_id", "anti")
-        load.write_all({ALERT_TABLE: alerts, MENTION_TABLE: waiting})
+    def write(load: Load, reached: DataFrame) -> None:
+        load.write(ALERT_TABLE, materialize(reached).join(raised_alerts(warehouse), _ITEM, "anti"))
 
-    drain(unknown_items(stream, options, "response_id").select(*_ITEM, "response_id"), warehouse, "new-items", write)
+    mentions = unknown_items(stream, options, "response_id").select(*_ITEM, "response_id").dropDuplicates()
+    counts = mentions.groupBy(*_ITEM).agg(F.count("*").alias("responses_at_alert"))
+    drain(counts.where(F.col("responses_at_alert") >= threshold), warehouse, "new-items", write)
 
 
 def raised_alerts(warehouse: Warehouse) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,16 +57,16 @@ def drain(stream: DataFrame, warehouse: Warehouse, job: str, write: Callable[[Lo
     query.awaitTermination()
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each delivered line once, in the batch that first brings it.
+def first_sightings(stream: DataFrame, key: Sequence[str] = VERSION_ORDER) -> DataFrame:
+    """Each ``key``, by default a delivered line, once: in the batch that first brings it.
 
     ``dropDuplicates`` would send all copies of a line to one task. An aggregate combines them before the
     shuffle; a line is new if the first and the last batch that saw it are the same.
     """
-    values = (F.min(column).alias(column) for column in stream.columns if column not in VERSION_ORDER)
+    values = (F.min(column).alias(column) for column in stream.columns if column not in key)
     return (
         stream.withColumn("_batch", F.current_timestamp())
-        .groupBy(*VERSION_ORDER)
+        .groupBy(*key)
         .agg(*values, F.expr("min(_batch) = max(_batch) AS _new"))
         .where("_new")
         .drop("_new")

@@ -52,6 +52,8 @@ SCHEMAS = {
         "comp_total_usd": pa.float64(),
     },
     "stored_bridges": {"response_id": _LONG, "bridge": _TEXT, "option_id": _LONG},
+    "erasure_requests": {"response_id": _LONG, "requested_at": _TIME},
+    "option_merges": {"dimension": _TEXT, "old_option_id": _LONG, "new_option_id": _LONG},
 }
 
 START = datetime(2025, 3, 28, 12)
@@ -91,7 +93,7 @@ _PAYLOADS = (
 
 
 def write_tables(folder: Path, **tables: list[dict | tuple]) -> str:
-    """Write all eight tables to ``folder``; those that are not given are empty."""
+    """Write all the tables to ``folder``; those that are not given are empty."""
     for name, columns in SCHEMAS.items():
         rows = [row if isinstance(row, dict) else dict(zip(columns, row, strict=True)) for row in tables.get(name, [])]
         pq.write_table(pa.Table.from_pylist(rows, pa.schema(columns)), folder / f"{name}.parquet")
@@ -150,6 +152,12 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         "survey_responses": responses,
         "export_lines": _export_lines(chance, responses),
         "answer_options": [(dimension, *option) for dimension in dimensions for option in _OPTIONS.items()],
+        "erasure_requests": [*((one, START) for one in range(-20, 40, 3)), (7, None), (8, None), (10**12, START)],
+        "option_merges": [
+            *(("DevWorkflow", *step) for step in [(1, 2), (1, 3), (2, 7), (2, 7), (70, 7), (3, 3), (7, 99), (65, 1)]),
+            *(("OS", *step) for step in [(1, 2), (2, 3), (3, 1), (7, 1), (-2, 2**40)]),
+            ("Unknown", 1, 2),
+        ],
         "option_renames": [(name, *rename) for name in ("Database", "DevWorkflow", None) for rename in renames],
         "fx_rates": [*_RATES.items(), ("TINY", 1e-300)],
         "fx_snapshots": snapshots + snapshots[:3],

@@ -10,9 +10,10 @@ from tallystar.jobs import JOBS, JOBS_BY_TOPIC
 from tallystar.plans.loading.exports import BAD_LINE_TABLE
 from tallystar.questionnaire import FACT_TABLE
 from tallystar.sources.database import embedded_database
+from tallystar.sources.tables import Tables
 from tallystar.star.storage import read_table
+from tallystar.star.stored import paid_respondents
 from tallystar.streaming.intake import stored_per_export
-from tallystar.streaming.monitors import MENTION_TABLE
 from tests.awkward import HEADER, LINE, export, land, response
 from tests.support import rows_of
 
@@ -37,6 +38,38 @@ def test_load_command_writes_a_star_that_reports_can_read(spark, landing, wareho
     assert rows_of(report) == [("Go", 2, 60000.0), ("Rust", 1, 70000.0)]
 
 
+@pytest.mark.parametrize("command", ["load", "intake"])
+def test_exports_under_hidden_names_are_stored_once(warehouse, lookups, tmp_path, command):
+    keys = ["a.csv", "_b.csv", "_2025/c.csv", ".d.csv", "_day=1/e.csv", "_metadata/f.csv", "_metadata.csv"]
+    for one, key in enumerate([*keys, "_g.tmp", "../_drafts/h.csv"]):
+        land(tmp_path / "landing", f"raw-data/{key}", export([response(one)]))
+    for _ in range(2 if command == "intake" else 1):
+        main([command, str(tmp_path / "landing"), warehouse.root, *lookups])
+    assert rows_of(warehouse.read(FACT_TABLE).select("response_id")) == [(one,) for one in range(len(keys))]
+
+
+def test_the_later_line_of_a_file_is_the_current_one(spark, warehouse, lookups, tmp_path):
+    rows = [response(one, comp_total=pay) for pay in ("100", "200") for one in range(200)]
+    main(["load", str(land(tmp_path, "_corrected.csv", export(rows))), warehouse.root, *lookups])
+    assert len(warehouse.read(FACT_TABLE).columns) == 31
+    assert rows_of(paid_respondents(Tables(spark, warehouse.root).stored_respondents)) == [(n, 200) for n in range(200)]
+
+
+@pytest.mark.parametrize(("target", "flag"), [("folder", "--header-names"), ("jdbc:none", "--survey-year=2025")])
+def test_a_flag_that_would_be_ignored_is_refused(landing, lookups, target, flag):
+    with pytest.raises(SystemExit, match="does not apply"):
+        main(["load", str(landing), target, flag, *lookups])
+
+
+def test_options_can_be_a_seed_script(landing, warehouse, lookups, tmp_path):
+    create = 'CREATE TABLE "ProgrammingLanguage" (id SERIAL PRIMARY KEY, name TEXT UNIQUE NOT NULL);'
+    insert = """insert into "ProgrammingLanguage"(name) values ('Kit''s (a, b); --'), -- made up\n ('Go');"""
+    script = land(tmp_path, "seed.sql", [create, insert])
+    main(["load", str(landing), warehouse.root, *lookups[:2], "--options", str(script)])
+    assert rows_of(read_table(warehouse, "ProgrammingLanguage")) == [(1, "Kit's (a, b); --"), (2, "Go")]
+    assert rows_of(read_table(warehouse, "RespondentLanguage")) == [(1, 2), (2, 2)]
+
+
 def test_load_command_appends_to_a_database(spark, landing, lookups, tmp_path):
     login = ["# made up for the test", "user = APP", "password = a=b"]
     connection = land(tmp_path, "connection.properties", [*login, "driver = org.apache.derby.jdbc.EmbeddedDriver"])
@@ -104,7 +137,7 @@ def test_follow_command_handles_each_file_once(spark, awkward_dir, warehouse, lo
     for _ in range(2):
         main(["follow", stream, f"{tmp_path}/day-*", warehouse.root, *lookups])
     assert warehouse.has_load(f"{stream}-0") and not warehouse.has_load(f"{stream}-1")
-    assert not any(warehouse.read(table).isEmpty() for table in warehouse.tables() if table != MENTION_TABLE)
+    assert not any(warehouse.read(table).isEmpty() for table in warehouse.tables())
 
 
 def test_sql_command_sees_each_table_under_its_own_name(spark, landing, warehouse, lookups, tmp_path):

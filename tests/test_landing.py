@@ -7,11 +7,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallystar.definitions import definition_sql
 from tallystar.functions.text_formats import csv_fields
+from tallystar.jobs import JOBS
 from tallystar.operators.frames import literal_frame
 from tallystar.sources.landing import LandedExports, landed_lines, restore_exports
-from tests.awkward import HEADER, LINE, land
-from tests.support import rows_of, settings
+from tests.awkward import HEADER, LINE, awkward_tables, land, write_tables
+from tests.support import assert_same_rows, expected_table, rows_of, settings
 
 
 def test_each_file_is_read_by_its_own_header(spark, landing):
@@ -52,12 +54,20 @@ def test_a_large_export_is_shared_among_tasks_and_keeps_its_line_numbers(spark,
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         located = landed_lines(spark, str(tmp_path))
         assert located.rdd.getNumPartitions() > 10
-        with LandedExports.parse(located).staged() as exports:
+        with LandedExports.parse(located, [str(tmp_path)]).staged() as exports:
             assert exports.records().count() == lines.count(LINE)
             bad_lines = rows_of(exports.bad_lines().select("line_no", "line_text"))
     assert bad_lines == [(n, f"bad {n}") for n in range(7, 400, 7)]
 
 
+@pytest.mark.parametrize("name", ["csv_read_by_header", "csv_star_load", "daily_file_intake"])
+def test_keys_of_a_thousand_bytes_stop_no_job(spark, tmp_path, name):
+    keys = [f"raw-data/{'é' * 500}.csv", f"drafts/{'x' * 1000}.tmp"]
+    lines = [(key, number, text) for key in keys for number, text in enumerate([HEADER, LINE], 1)]
+    data_dir = write_tables(tmp_path, **awkward_tables() | {"export_lines": lines})
+    assert_same_rows(JOBS[name](spark, data_dir).toArrow(), expected_table(data_dir, definition_sql(name)))
+
+
 def test_every_short_line_is_split_as_the_standard_says(spark):
     field = r'"(?:[^"]|"")*"|[^,"]*'
     lines = ["".join(letters) for length in range(1, 8) for letters in itertools.product('é,"', repeat=length)]

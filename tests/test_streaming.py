@@ -7,12 +7,13 @@ import pytest
 
 from tallystar.definitions import definition_sql
 from tallystar.operators.frames import literal_frame
-from tallystar.questionnaire import BRIDGES
+from tallystar.questionnaire import BRIDGES, ROW_KEY
+from tallystar.sources.landing import inbox_stream
 from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Warehouse
 from tallystar.star.catalog import open_catalog
 from tallystar.star.cleaning import Rates
-from tallystar.star.storage import read_table
+from tallystar.star.storage import LINK_SCHEMA, create_views, read_table
 from tallystar.streaming.bridges import append_unseen_links
 from tallystar.streaming.current_state import (
     CurrentRows,
@@ -31,7 +32,7 @@ from tallystar.streaming.monitors import (
 )
 from tests.awkward import START, response, write_tables
 from tests.brute_force import query_items, ridge_examples, ridge_predictions
-from tests.support import expected_table, rows_of
+from tests.support import expected_table, rows_of, settings
 
 
 class Feed:
@@ -77,6 +78,39 @@ def test_each_link_is_appended_once(feed, warehouse, tables):
     assert warehouse.write_count(BRIDGES) == 3
 
 
+def test_a_batch_of_links_does_not_read_the_stored_ones(feed, warehouse, tables, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.delattr(Warehouse, "read")
+        job = partial(append_unseen_links, rates=Rates(tables.rates), catalog=open_catalog(tables.options))
+        feed.run(job, *BATCHES[:2])
+    assert warehouse.read(BRIDGES).count() == 4
+
+
+def test_links_that_another_job_stored_are_not_appended_again(spark, feed, warehouse, tables):
+    warehouse.write(BRIDGES, literal_frame(spark, [("RespondentLanguage", 1, 2)], LINK_SCHEMA), partition_by="bridge")
+    feed.run(partial(append_unseen_links, rates=Rates(tables.rates), catalog=open_catalog(tables.options)), [FIRST])
+    assert rows_of(read_table(warehouse, "RespondentLanguage")) == [(1, 1), (1, 2)]
+
+
+def test_reading_a_few_current_rows_skips_most_of_the_stored_ones(spark, warehouse):
+    table = CurrentRows(warehouse, "T", "response_id bigint, delivery_id bigint, line_no int")
+    for start in range(0, 5000, 1000):
+        with warehouse.load() as load:
+            table.update(load, spark.range(start, start + 1000).selectExpr("id", "1L", "1").toDF(*ROW_KEY))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        read = table.read(literal_frame(spark, [(7,), (4321,)], "response_id bigint"))
+        assert sorted(row.response_id for row in read.collect()) == [7, 4321]
+    scan = read._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "Scan parquet" in scan.nodeName() and scan.metrics().apply("numOutputRows").value() <= 2000
+
+
+def test_a_backlog_is_worked_off_in_several_batches(spark, warehouse, tables, tmp_path):
+    tables.responses.repartition(3).write.parquet(str(tmp_path / "inbox"))
+    track_latest(inbox_stream(spark, str(tmp_path / "inbox"), batch_bytes=1), warehouse, Rates(tables.rates))
+    assert warehouse.load_count("latest-") == 3
+    assert latest_responses(warehouse).read().count() == tables.responses.select("response_id").distinct().count()
+
+
 def test_a_stale_version_never_replaces_a_newer_one(feed, warehouse, tables):
     feed.run(partial(track_latest, rates=Rates(tables.rates)), *BATCHES)
     assert rows_of(latest_responses(warehouse).read().drop("line_no", "country")) == [
@@ -84,6 +118,8 @@ def test_a_stale_version_never_replaces_a_newer_one(feed, warehouse, tables):
         (2, 7, False, None, None),
         (3, 6, True, 10.0, 1),
     ]
+    create_views(warehouse)
+    assert rows_of(warehouse.spark.sql("SELECT * FROM LatestResponse")) == rows_of(latest_responses(warehouse).read())
 
 
 def test_corrections_take_back_earlier_contributions(feed, warehouse, tables):
