@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.joins import fits_broadcast, lookup, salted_join
 from tallystar.runtime import materialize
+from tallystar.sources.files import staged
+
+# After so many steps the edges pass through Parquet, which replaces their estimated size by the measured one.
+_STEPS_PER_MEASUREMENT = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,10 +22,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component is a star (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
     """
     edges = materialize(edges.select("node", "parent").distinct())
+    steps = 0
     while not _is_star_forest(edges):
         # Neither step adds edges, so this one measurement bounds the tables that both of them join.
         small = fits_broadcast(edges)
         edges = materialize(_small_star(_large_star(edges, small), small))
+        steps += 1
+        if steps % _STEPS_PER_MEASUREMENT == 0:
+            with staged(edges) as measured:
+                edges = materialize(measured)
     roots = edges.selectExpr("parent AS node", "parent").distinct()
     return edges.unionByName(roots).withColumnRenamed("parent", "component")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.joins import fits_broadcast, salted_join
 from tallystar.runtime import materialize
+from tallystar.sources.files import staging
 
 
 def rake(cells: DataFrame, group: str, variables: Sequence[str], sweeps: int) -> DataFrame:
@@ -30,9 +31,10 @@ def rake(cells: DataFrame, group: str, variables: Sequence[str], sweeps: int) ->
             rows = rows.withColumn("weight", F.expr("weight * _factor")).drop("_factor")
         return rows.drop("_cell")
 
-    for variable in list(variables) * sweeps:
-        factor = F.expr(f"max({variable}_target) / sum(weight * members) AS _factor")
-        factors[variable] = materialize(weighted(without=variable).groupBy(group, variable).agg(factor))
-        if variable not in small:
-            small[variable] = fits_broadcast(factors[variable])
-    return materialize(weighted())
+    with staging(cells.sparkSession) as stage:
+        for variable in list(variables) * sweeps:
+            factor = F.expr(f"max({variable}_target) / sum(weight * members) AS _factor")
+            factors[variable] = stage(weighted(without=variable).groupBy(group, variable).agg(factor))
+            if variable not in small:
+                small[variable] = fits_broadcast(factors[variable])
+        return materialize(weighted())

@@ -117,8 +117,23 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
 
     Unlike a checkpoint it lets each reader skip the columns and row groups that it does not need.
     """
-    spark = frame.sparkSession
+    with staging(frame.sparkSession) as stage:
+        yield stage(frame)
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that does the same for any number of frames.
+
+    It suits the steps of an iteration that joins its own results. A checkpoint would inherit the size estimate of
+    its plan, and those multiply from step to step until planning stalls.
+    """
     with scratch_folder(spark, "staged") as folder:
-        with tuned(spark):
-            frame.write.parquet(f"{folder}/rows")
-        yield spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+
+        def stage(frame: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            with tuned(spark):
+                frame.write.parquet(path)
+            return spark.read.schema(frame.schema).parquet(path)
+
+        yield stage
