@@ -266,7 +266,7 @@ def _compare_in_tiles(
         sketches.select("node", "shingles", "weights")
         .join(broadcast_if_small(materialize(placed)), "node")
         .withColumn("facing", F.expr("explode(sequence(0, if(left, right_parts, left_parts) - 1))"))
-        .withColumn("tile", F.expr(f"xxhash64(if(left, {own}, facing), if(left, facing, {own}))"))
+        .withColumn("tile", F.expr(f"if(left, {own} * right_parts + facing, facing * right_parts + {own})"))
         .select(*members.columns, "tile", "shingles", "weights")
     )
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -282,5 +282,6 @@ def _compare_in_tiles(
         while rows := list(islice(found, SLICE_ROWS)):
             yield pa.RecordBatch.from_pylist(rows, fields)
 
-    dealt = tiles.repartition(partitions, "pivot", "tile").sortWithinPartitions("pivot", "tile", "left")
+    in_turn = F.pmod(F.hash("pivot") + F.col("tile"), F.lit(partitions)).cast("int")
+    dealt = tiles.repartitionById(partitions, in_turn).sortWithinPartitions("pivot", "tile", "left")
     return materialize(dealt.mapInArrow(run, schema))
