@@ -179,8 +179,8 @@ def _fit_machines(
         return pa.table({"machine": examples["machine"][:1], "weights": [weights.tobytes()]})
 
     examples = drawn.join(F.broadcast(roles), "lang").where("draw <= last_draw")
-    fitted = examples.select("machine", "sign", "draw", "text").groupBy("machine")
-    weights = dict(fitted.applyInArrow(fit, "machine int, weights binary").collect())
+    examples = examples.select("machine", "sign", "draw", "text").repartitionById(max(len(plan), 1), "machine")
+    weights = dict(examples.groupBy("machine").applyInArrow(fit, "machine int, weights binary").collect())
     return LanguageClassifier(
         list(grouped.values()), np.array([np.frombuffer(weights[number], np.float32) for number in range(len(plan))])
     )
