@@ -31,7 +31,7 @@ from tallystar.llm.arrays import (
     struct_column,
     utf8_bytes,
 )
-from tallystar.llm.columns import broadcast_model, kernel_column, named, text_of, with_fields
+from tallystar.llm.columns import broadcast_model, kernel_column, limit_batches, named, text_of, with_fields
 from tallystar.llm.exchange import cluster_items, count_bigrams
 from tallystar.operators.batches import sum_arrays
 from tallystar.runtime import materialize
@@ -45,8 +45,8 @@ BROADCAST_WORDS = 1 << 18
 BROADCAST_WORD_BYTES = 64
 
 _ENDING_BYTES = 3
-_TEXT_SLICE_BYTES = 5 << 20
-_SLICES_PER_SUM = 8
+_TEXT_SLICE_BYTES = 1 << 21
+_SLICES_PER_SUM = 16
 _MAX_NGRAM_CELLS = 1 << 24
 
 
@@ -152,6 +152,7 @@ def fit_class_model(
     """
     if classes**order > _MAX_NGRAM_CELLS:
         raise ValueError(f"classes ** order must not exceed {_MAX_NGRAM_CELLS}")
+    limit_batches(docs.sparkSession)
     texts = docs.select(text_of(text).alias("text"))
     counted = texts.mapInArrow(_count_words, "word string, part_sum bigint")
     vocabulary = materialize(counted.groupBy("word").agg(F.sum("part_sum").alias("count")))

@@ -21,7 +21,7 @@ cloudpickle.register_pickle_by_value(tallystar)
 WORD = r"[^\x20\x09-\x0D]+"
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 1 << 22
+_BATCH_BYTES = 3 << 19
 
 
 class _ByValue:

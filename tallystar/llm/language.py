@@ -17,7 +17,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallystar.llm.arrays import cell_sizes, changes, code_points, row_sums, slices
-from tallystar.llm.columns import broadcast_model, kernel_column, named, text_of, unused_name, with_fields
+from tallystar.llm.columns import (
+    broadcast_model,
+    kernel_column,
+    limit_batches,
+    named,
+    text_of,
+    unused_name,
+    with_fields,
+)
 from tallystar.llm.svm import fit_svm
 from tallystar.operators.frames import collect_bounded, literal_frame
 from tallystar.runtime import materialize
@@ -136,6 +144,7 @@ def fit_language_classifier(
     table without such rows gives a classifier that knows no language.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     labelled = docs.select(text_of(text).alias("text"), named(label).cast("string").alias("lang")).dropna()
     sizes = dict(collect_bounded(labelled.groupBy("lang").count(), sample_rows, "languages for the sample"))
     quota = sample_rows // max(len(sizes), 1)

@@ -25,6 +25,7 @@ BUCKET_POSTINGS = 1 << 21
 # A key is hot if it fills one of so many parts of a bucket, so there are at most so many hot keys per bucket.
 HOT_PARTS = 16
 _SAMPLE_HITS = 8
+_BATCH_ROWS = 1 << 15
 
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -54,7 +55,8 @@ def shared_keys(texts: DataFrame, keys_of: KeysOf, expected_postings: int) -> Da
             sizes = np.bincount(places)
             filled = np.flatnonzero(sizes)
             packed = [binary_column(column[order], offsets_of(sizes[filled])) for column in (keys, *owners)]
-            yield pa.record_batch([filled.astype(np.int32), *packed], ["bucket", "key", *owner])
+            dealt = pa.record_batch([filled.astype(np.int32), *packed], ["bucket", "key", *owner])
+            yield from (dealt[rows] for rows in slices(cell_sizes(packed[0])))
 
     def match(bucket: pa.Table) -> pa.Table:
         keys = packed_values(bucket["key"], np.int64)
@@ -68,7 +70,7 @@ def shared_keys(texts: DataFrame, keys_of: KeysOf, expected_postings: int) -> Da
         sizes = np.diff(np.flatnonzero(first), append=len(keys))
         holders, hot = np.repeat(sizes, sizes), _is_in(keys, hot_keys.value)
         found = pa.table([*owners, keys, holders, first, hot], [*owner, "key", "holders", "first", "hot"])
-        return found.filter(hot | (holders > 1))
+        return pa.Table.from_batches(found.filter(hot | (holders > 1)).to_batches(_BATCH_ROWS), found.schema)
 
     packed_schema = "bucket int, key binary, " + ", ".join(f"{name} binary" for name in owner)
     schema = "".join(f"{name} bigint, " for name in owner) + "key bigint, holders bigint, first boolean, hot boolean"
