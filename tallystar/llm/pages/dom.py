@@ -99,7 +99,9 @@ class _TreeBuilder(HTMLParser):
         self.nodes = [Node(-1, KIND["division"])]
         self._open, self._open_tags = [("", 0)], Counter()
         self._run, self._linked, self._tags = [], 0, 0
-        self._in_link, self._unseen = False, []
+        self._in_link = False
+        # Inside an element that shows no text: that element first, and the tags opened since.
+        self._unseen = Counter()
 
     def handle_data(self, data: str) -> None:
         if not self._unseen:
@@ -108,14 +110,14 @@ class _TreeBuilder(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._unseen:
-            self._unseen += [tag] * (tag == self._unseen[0])
+            self._unseen[tag] += 1
             return
         self._tags += 1
         self.nodes[self._open[-1][1]].fields += tag in _FIELDS
         attributes = dict(attrs)
         hints, hidden = (_hints(attributes), _is_hidden(attributes)) if attributes else (0, False)
         if tag in _UNSEEN:
-            self._unseen = [tag]
+            self._unseen[tag] = 1
         elif tag in ("br", "hr"):
             self.end_run()
         elif tag in _KIND_OF:
@@ -130,9 +132,12 @@ class _TreeBuilder(HTMLParser):
             super().handle_startendtag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unseen:
-            del self._unseen[: tag == self._unseen[0]]
+        if self._unseen[tag]:
+            self._unseen[tag] -= 1
+            if not next(iter(self._unseen.values())):
+                self._unseen.clear()
         elif self._open_tags[tag]:
+            self._unseen.clear()
             self._end(tag)
         elif tag == "p":
             self.end_run()

@@ -105,6 +105,10 @@ def test_markup_is_removed_and_references_are_decoded():
     assert _runs(page) == ["A &lt; bold! 1 < 2", "Next", "line", "one", "two"]
 
 
+def test_a_form_field_that_is_left_open_ends_with_its_parent():
+    assert _runs("<div><button><div>no</div>no</div><p>Yes<p hidden>no<p>Too") == ["Yes", "Too"]
+
+
 @settings(deadline=None, database=None)
 @given(parts=st.lists(st.sampled_from("<p> </p> <li> <td> </div> <div <a <![ <! <!-- --> <svg> & &#0; ' > x".split())))
 def test_no_markup_is_refused(model, parts):
