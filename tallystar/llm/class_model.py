@@ -214,7 +214,7 @@ def score_documents(docs: DataFrame, model: ClassModel, key: str = "doc_id", tex
     unseen = F.array(*map(F.lit, model.unseen.tolist()))[F.col("word_class")]
     rare_scores = (
         partial.select("row", F.inline("rare"))
-        .join(model.vocabulary.hint("shuffle_hash"), "word", "left")
+        .join(model.vocabulary, "word", "left")
         .groupBy("row")
         .agg(
             F.count_if(F.isnull("count")).alias("unknown"),
