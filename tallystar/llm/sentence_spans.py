@@ -2,6 +2,9 @@
 
 A sentence ends with a line, or with a word that ends in ``.``, ``!`` or ``?``, which one closing quote or bracket
 may follow. Spans are compared by their words, so white space between those does not matter.
+
+A passage may be pasted into the middle of a sentence, or have no punctuation at all. So a long sentence is cut into
+*clauses* at places that its own words decide, and each can go without the others. A short sentence is one clause.
 """
 
 from __future__ import annotations
@@ -14,15 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.arrays import (
-    cell_sizes,
-    changes,
-    row_numbers,
-    row_sums,
-    run_hashes,
-    utf8_bytes,
-    word_bounds,
-)
+from tallystar.llm.arrays import cell_sizes, changes, row_numbers, run_hashes, utf8_bytes, word_bounds
 from tallystar.llm.columns import kernel_column, named, text_of, unused_name, with_fields
 from tallystar.llm.postings import shared_keys
 from tallystar.operators.joins import broadcast_if_small
@@ -30,52 +25,58 @@ from tallystar.runtime import materialize
 
 _IS_STOP = np.isin(np.arange(256), list(b".!?"))
 _IS_CLOSER = np.isin(np.arange(256), list(b"\"')]"))
-_BYTES_PER_SPAN = 32
+_BYTES_PER_SPAN = 16
+_LEAST_HASH = -(2**63)
 _LAST_KEY = 2**63 - 1
 
 
 @dataclass(frozen=True)
 class SpanRule:
-    """A span is a shortest run of ``sentences`` sentences and ``min_words`` words, or else of ``long_words`` words.
+    """The spans that are compared.
 
-    ``min_words`` keeps a few very short sentences from matching by chance, and ``long_words`` catches passages
-    that have little punctuation. One span starts and one ends at every sentence.
+    At every sentence, one shortest run of ``sentences`` sentences and ``min_words`` words starts and one ends; the
+    words keep a few very short sentences from matching by chance. At every clause, which has ``clause_words`` words
+    at most, one run of exactly ``long_words`` words starts and one ends. So a repeated passage of
+    ``clause_words + long_words`` words is always found, and no more than a clause of it stays at either end.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 30
+    clause_words: int = 20
+
+    def __post_init__(self) -> None:
+        if self.sentences < 1 or not 1 <= self.clause_words <= self.long_words:
+            raise ValueError("a span needs a sentence, and clause_words must lie between 1 and long_words")
 
 
-class Sentences:
-    """The sentences of some texts as byte ranges, and their spans as ranges of sentences."""
+class Clauses:
+    """The clauses of some texts as byte ranges, and their spans as the ranges of clauses that they wholly cover."""
 
     def __init__(self, texts: pa.Array, rule: SpanRule):
         self.data, self.bounds = data, bounds = utf8_bytes(texts)
         starts, ends, word_offsets = word_bounds(data, bounds)
-        last = data[ends - 1]
-        is_border = np.ones(len(starts) + 1, bool)
-        is_border[1:] = _IS_STOP[last] | _IS_CLOSER[last] & _IS_STOP[data[np.maximum(ends - 2, starts)]]
-        is_border[np.searchsorted(starts, np.flatnonzero(data == ord("\n")))] = True
-        is_border[word_offsets] = True
-        borders = np.flatnonzero(is_border)
+        words = run_hashes(data, starts, ends)
+        is_border = _sentence_borders(data, starts, ends, word_offsets)
+        borders = _clause_borders(words, is_border, rule.clause_words)
         self.starts, self.ends = starts[borders[:-1]], ends[borders[1:] - 1]
+        self.sentence_numbers = np.cumsum(is_border[borders[:-1]])
         self.offsets = np.searchsorted(borders, word_offsets)
         self.rows = row_numbers(self.offsets)
 
-        count = len(self.rows)
-        own = np.arange(count)
-        backward = count - _span_ends(borders[-1] - borders[::-1], rule)[::-1]
-        firsts, lasts = np.concatenate([own, backward]), np.concatenate([_span_ends(borders, rule), own + 1])
-        rows = np.tile(self.rows, 2)
-        inside = (firsts >= self.offsets[rows]) & (lasts <= self.offsets[rows + 1])
-        spans = np.sort((firsts << 32 | lasts)[inside])
-        self.span_starts, self.span_ends = np.divmod(spans[changes(spans)], 1 << 32)
+        firsts, afters = _spans(np.flatnonzero(is_border), borders, word_offsets, rule)
+        self.span_starts = np.searchsorted(borders, firsts)
+        self.span_ends = np.searchsorted(borders, afters, "right") - 1
         self.span_rows = self.rows[self.span_starts]
-        self.hashes = run_hashes(run_hashes(data, starts, ends), borders[self.span_starts], borders[self.span_ends])
+        self.hashes = run_hashes(words, firsts, afters)
+
+    def count_sentences(self, chosen: np.ndarray) -> np.ndarray:
+        """For each text, the number of sentences that have a ``chosen`` clause."""
+        rows = self.rows[chosen][changes(self.sentence_numbers[chosen])]
+        return np.bincount(rows, minlength=len(self.offsets) - 1)
 
     def covered(self, seen_before: pa.ListArray) -> np.ndarray:
-        """Whether each sentence lies in a span that is listed for its text, or that its text has had already."""
+        """Whether each clause lies in a span that is listed for its text, or that its text has had already."""
         listed = seen_before.flatten().to_numpy() + np.repeat(np.arange(len(seen_before)), cell_sizes(seen_before))
         codes = pa.array(np.concatenate([listed, self.hashes + self.span_rows])).dictionary_encode().indices.to_numpy()
         repeated = ~changes(np.maximum.accumulate(codes))[len(listed) :]
@@ -84,7 +85,7 @@ class Sentences:
         return np.cumsum(opened - closed)[:-1] > 0
 
     def cut(self, row: int, gone: np.ndarray) -> tuple[str, list[dict[str, int]]]:
-        """One text without the sentences that are ``gone``, and the ranges of code points taken out of it."""
+        """One text without the clauses that are ``gone``, and the ranges of code points taken out of it."""
         low, high = self.offsets[row : row + 2]
         edges = low + np.flatnonzero(np.diff(gone[low:high], prepend=False, append=False))
         marks = [self.bounds[row]]
@@ -103,23 +104,62 @@ class Sentences:
         return "".join(parts[::2]), [{"start": start, "end": end} for start, end in places]
 
 
-def _span_ends(borders: np.ndarray, rule: SpanRule) -> np.ndarray:
-    """Where the span from each sentence ends, given the numbers of the words at which sentences start."""
-    enough, plenty = (np.searchsorted(borders, borders[:-1] + words) for words in (rule.min_words, rule.long_words))
-    return np.minimum(np.maximum(np.arange(len(enough)) + rule.sentences, enough), plenty)
+def _sentence_borders(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, word_offsets: np.ndarray) -> np.ndarray:
+    """Whether a sentence starts at each word, followed by one true value for the end of the last."""
+    last = data[ends - 1]
+    is_border = np.ones(len(starts) + 1, bool)
+    is_border[1:] = _IS_STOP[last] | _IS_CLOSER[last] & _IS_STOP[data[np.maximum(ends - 2, starts)]]
+    is_border[np.searchsorted(starts, np.flatnonzero(data == ord("\n")))] = True
+    is_border[word_offsets] = True
+    return is_border
+
+
+def _clause_borders(words: np.ndarray, is_border: np.ndarray, width: int) -> np.ndarray:
+    """The sentence borders and, of any ``width`` words in a row that have none, those with the least hash."""
+    ranks = np.where(is_border, _LEAST_HASH, np.append(words, 0))
+    least = _sliding(np.minimum, np.pad(ranks, width - 1, constant_values=_LEAST_HASH), width)
+    return np.flatnonzero(ranks == _sliding(np.maximum, least, width))
+
+
+def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum or maximum of every ``width`` values in a row, by doubling the windows."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values, done = extreme(values[:-step], values[step:]), done + step
+    return values
+
+
+def _spans(
+    sentences: np.ndarray, clauses: np.ndarray, texts: np.ndarray, rule: SpanRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct spans in order as ranges of words, given the borders of the sentences, clauses and texts."""
+    total = sentences[-1]
+    run_starts, run_ends = total - _run_ends(total - sentences[::-1], rule)[::-1], _run_ends(sentences, rule)
+    firsts = np.concatenate([sentences, run_starts, clauses, clauses - rule.long_words])
+    afters = np.concatenate([run_ends, sentences, clauses + rule.long_words, clauses])
+    in_one_text = np.searchsorted(texts, firsts, "right") == np.searchsorted(texts, afters)
+    spans = np.sort((firsts << 32 | afters)[in_one_text & (firsts >= 0) & (afters <= total)])
+    return np.divmod(spans[changes(spans)], 1 << 32)
+
+
+def _run_ends(borders: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """The word at which the run of sentences from each border ends, which is beyond the last if there are too few."""
+    enough = np.maximum(np.arange(len(borders)) + rule.sentences, np.searchsorted(borders, borders + rule.min_words))
+    return np.append(borders, borders[-1] + 1).take(enough, mode="clip")
 
 
 def remove_repeated_spans(
     docs: DataFrame, rule: SpanRule = SpanRule(), key: str = "doc_id", text: str = "text", report: bool = True
 ) -> DataFrame:
-    """Take out of ``text`` every sentence that a span covers which has occurred before, here or in another document.
+    """Take out of ``text`` every sentence or clause within a span that has occurred before, in any document.
 
     Documents come in order of their integer ``key``, null last; a hash of the text breaks ties. Rows equal in key
     and text are one document and get one result. Every row is returned, a null text stays null, and a text that
     loses nothing is unchanged. Of the white space around a cut, one side stays, a line break if there is one.
 
-    With ``report``, these columns are added or replaced: ``sentences``, ``removed_sentences``, and ``removed``, the
-    ranges ``(start, end)`` that were cut, in code points from 0.
+    With ``report``, these columns are added or replaced: ``sentences``, ``removed_sentences`` (wholly or in part),
+    and ``removed``, the ranges ``(start, end)`` that were cut, in code points from 0.
     """
     names = [unused_name(docs, name) for name in ("position", "digest", "seen_before")]
     position = F.coalesce(named(key).cast("bigint"), F.lit(_LAST_KEY))
@@ -127,18 +167,18 @@ def remove_repeated_spans(
     owned = docs.select(position.alias("position"), digest.alias("digest"), text_of(text).alias("text"))
 
     def span_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        found = Sentences(texts, rule)
+        found = Clauses(texts, rule)
         return found.hashes, np.searchsorted(found.span_rows, np.arange(len(texts) + 1))
 
     def rewrite(texts: pa.Array, is_null: pa.Array, seen_before: pa.Array) -> list:
-        found = Sentences(texts, rule)
+        found = Clauses(texts, rule)
         gone = found.covered(seen_before)
-        losses = row_sums(gone.astype(np.int64), found.offsets)
+        losses = found.count_sentences(gone)
         cuts = {row: found.cut(row, gone) for row in np.flatnonzero(losses)}
         kept = pc.replace_with_mask(texts, losses > 0, pa.array([cut[0] for cut in cuts.values()], texts.type))
         kept = pc.if_else(is_null, None, kept)
         removed = [cuts[row][1] if row in cuts else [] for row in range(len(texts))]
-        return [kept, np.diff(found.offsets), losses, removed] if report else [kept]
+        return [kept, found.count_sentences(np.ones_like(gone)), losses, removed] if report else [kept]
 
     size = owned.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     later = shared_keys(owned, span_hashes, size // _BYTES_PER_SPAN).where("NOT first")

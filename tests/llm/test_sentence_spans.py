@@ -1,7 +1,14 @@
+import random
 import re
+from functools import cache
+from itertools import accumulate, pairwise
 
+import numpy as np
+import pytest
+
+from tallystar.llm.arrays import run_hashes
 from tallystar.llm.queries import read_table, texts_without_repeats
-from tallystar.llm.sentence_spans import remove_repeated_spans
+from tallystar.llm.sentence_spans import SpanRule, remove_repeated_spans
 from tests.llm.corpus import documents, odd_rows, prose, words
 
 
@@ -16,25 +23,39 @@ def _sentences(text):
     return [sentence for sentence in sentences if sentence]
 
 
+@cache
+def _word_hash(word):
+    data = np.frombuffer(word.encode(), np.uint8)
+    return int(run_hashes(data, np.array([0]), np.array([len(data)]))[0])
+
+
+def _clause_borders(all_words, sentence_borders):
+    hashes, borders = list(map(_word_hash, all_words)), set(sentence_borders)
+    for start, end in pairwise(sentence_borders):
+        for first in range(start + 1, end - 19):
+            least = min(hashes[first : first + 20])
+            borders.update(at for at in range(first, first + 20) if hashes[at] == least)
+    return sorted(borders)
+
+
 def _brute_force(rows):
     """The words that each document keeps."""
     seen, kept = set(), {}
     for key, text in sorted(rows):
-        sentences, spans, gone = _sentences(text), set(), set()
-
-        def is_span(run):
-            count = sum(map(len, sentences[run[0] : run[1]]))
-            return count >= 30 or count >= 20 and run[1] - run[0] >= 3
-
-        for at in range(len(sentences)):
-            spans.add(next(filter(is_span, ((at, end + 1) for end in range(at, len(sentences)))), None))
-            spans.add(next(filter(is_span, ((start, at + 1) for start in range(at, -1, -1))), None))
+        all_words, borders = text.split(), list(accumulate(map(len, _sentences(text)), initial=0))
+        clauses, gone = _clause_borders(all_words, borders), set()
+        spans = {(at, at + 30) for border in clauses for at in (border, border - 30) if 0 <= at <= len(all_words) - 30}
+        for number, border in enumerate(borders):
+            later, earlier = borders[number:][3:], borders[number::-1][3:]
+            spans.add(next(((border, end) for end in later if end - border >= 20), None))
+            spans.add(next(((start, border) for start in earlier if border - start >= 20), None))
         for start, end in sorted(spans - {None}):
-            span = tuple(word for sentence in sentences[start:end] for word in sentence)
+            span = tuple(all_words[start:end])
             if span in seen:
-                gone.update(range(start, end))
+                inside = [border for border in clauses if start <= border <= end]
+                gone.update(range(inside[0], inside[-1]))
             seen.add(span)
-        kept[key] = [word for at, sentence in enumerate(sentences) if at not in gone for word in sentence]
+        kept[key] = [word for at, word in enumerate(all_words) if at not in gone]
     return kept
 
 
@@ -68,6 +89,27 @@ def test_short_repeats_stay_and_long_unpunctuated_ones_go(spark):
     assert _texts(spark, rows) == {1: rows[0][1], 2: f"{short}\n{prose(2, 3)}"}
 
 
+@pytest.mark.parametrize("stop_chance", [0, 0.02, 0.1])
+def test_fifty_words_pasted_into_a_sentence_are_always_found(spark, stop_chance):
+    draw, rows, parts = random.Random(0), [], {}
+    for key in range(0, 400, 2):
+        passage = [word + "." * (draw.random() < stop_chance) for word in words(("pasted", key), 50, "de")]
+        for holder in (key, key + 1):
+            before, behind = (words((side, holder), draw.randint(1, 60)) for side in ("before", "behind"))
+            parts[holder] = before, passage, behind
+            rows.append((holder, " ".join(before + passage + behind)))
+    for key, text in _texts(spark, rows).items():
+        before, passage, behind = parts[key]
+        ends = [passage[:head] + passage[50 - tail :] for head in range(21) for tail in range(21)]
+        assert text.split() in [before + left + behind for left in (ends if key % 2 else [passage])]
+
+
+@pytest.mark.parametrize("settings", [{"sentences": 0}, {"clause_words": 0}, {"clause_words": 31}])
+def test_malformed_rules_are_refused(settings):
+    with pytest.raises(ValueError):
+        SpanRule(**settings)
+
+
 def test_a_repeat_within_one_document_goes_and_a_null_id_comes_last(spark):
     passage, other = prose("twice", 4), prose("between", 1)
     rows = [(None, passage), (5, f"{passage} {other}\n{passage.replace(' ', '  ')}")]
