@@ -146,14 +146,16 @@ def fit_language_classifier(
     spark = docs.sparkSession
     limit_batches(spark)
     labelled = docs.select(text_of(text).alias("text"), named(label).cast("string").alias("lang")).dropna()
-    sizes = dict(collect_bounded(labelled.groupBy("lang").count(), sample_rows, "languages for the sample"))
+    labelled = labelled.where(F.col("text").rlike(_LETTER)).withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
+    # Copies of a text share one draw, so counting rows would starve a language that has many of them.
+    texts = labelled.groupBy("lang").agg(F.approx_count_distinct("draw"))
+    sizes = dict(collect_bounded(texts, sample_rows, "languages for the sample"))
     quota = sample_rows // max(len(sizes), 1)
     # A draw of about twice the quota thins a large language before any text is shuffled.
     shares = [(lang, (2 * quota + 10) / size) for lang, size in sizes.items()]
     drawn = (
-        labelled.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
-        .join(F.broadcast(literal_frame(spark, shares, "lang string, share double")), "lang")
-        .where((F.col("draw") <= F.col("share")) & F.col("text").rlike(_LETTER))
+        labelled.join(F.broadcast(literal_frame(spark, shares, "lang string, share double")), "lang")
+        .where("draw <= share")
         .dropDuplicates(["lang", "draw"])
     )
     return _fit_machines(materialize(drawn), quota, families, cost)

@@ -55,6 +55,14 @@ def test_the_sample_does_not_depend_on_partitions_or_ids(spark):
     assert np.array_equal(first.weights, second.weights)
 
 
+@pytest.mark.parametrize("filler", [prose(0, 4, "de"), "12 + 34", None], ids=["copy", "no letter", "null"])
+def test_a_flood_of_useless_rows_does_not_change_the_sample(spark, filler):
+    docs = _labelled(spark, 60)
+    flooded = docs.union(documents(spark, [(0, filler, "de")] * 20_000))
+    first, second = (fit_language_classifier(rows, sample_rows=40) for rows in (docs, flooded))
+    assert np.array_equal(first.weights, second.weights)
+
+
 def test_odd_rows(odd_docs, classifier):
     rows = identify_languages(odd_docs, fit_language_classifier(odd_docs)).collect()
     assert len(rows) == len(odd_rows())
