@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tallystar.llm.arrays import cell_sizes, changes, row_numbers, run_hashes, utf8_bytes, word_bounds
 from tallystar.llm.columns import kernel_column, named, text_of, unused_name, with_fields
 from tallystar.llm.postings import shared_keys
-from tallystar.operators.joins import broadcast_if_small
 from tallystar.runtime import materialize
 
 _IS_STOP = np.isin(np.arange(256), list(b".!?"))
@@ -183,7 +182,8 @@ def remove_repeated_spans(
     size = owned.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
     later = shared_keys(owned, span_hashes, size // _BYTES_PER_SPAN).where("NOT first")
     lists = materialize(later.groupBy("position", "digest").agg(F.collect_list("key")).toDF(*names))
-    joined = docs.withColumns({names[0]: position, names[1]: digest}).join(broadcast_if_small(lists), names[:2], "left")
+    # The lists grow with the corpus, so they are never broadcast, and a merge join can spill them.
+    joined = docs.withColumns({names[0]: position, names[1]: digest}).join(lists.hint("merge"), names[:2], "left")
     counts = ", sentences bigint, removed_sentences bigint, removed array<struct<start: bigint, end: bigint>>"
     schema = f"`{text}` string" + counts * report
     result = kernel_column(rewrite, schema, text_of(text), named(text).isNull(), F.col(names[2]))
