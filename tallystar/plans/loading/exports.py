@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from tallystar.sources.landing import LandedExports, archived_headers, restore_e
 from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Warehouse
 from tallystar.star.catalog import open_catalog
-from tallystar.star.cleaning import Rates, accept
+from tallystar.star.cleaning import Rates, blank_rejected, drop_blanked
 from tallystar.star.dimensions import unstored_dimension_rows
 from tallystar.star.storage import PARTITION_COLUMNS, dimension_rows, fact_and_bridges
 
@@ -37,17 +40,22 @@ def load_exports(
     Exports do not say which wave they belong to; a given ``survey_year`` is stored with the fact rows. Of
     several rows of one response, reports use that of the last load, the greatest key and the last line.
     """
-    with LandedExports.read(warehouse.spark, path, prefix).staged() as exports:
-        tables = star_tables(exports, warehouse, rates, options, survey_year)
+    with screened(LandedExports.read(warehouse.spark, path, prefix), rates) as exports:
+        tables = star_tables(exports, warehouse, options, survey_year)
         with warehouse.load() as load:
             load.write_all(tables, partition_by=PARTITION_COLUMNS)
 
 
+def screened(exports: LandedExports, rates: Rates) -> AbstractContextManager[LandedExports]:
+    """Parse, judge and convert the exports once. Only accepted records and bad lines are staged with their content."""
+    return exports.staged(partial(blank_rejected, rates=rates))
+
+
 def star_tables(
-    exports: LandedExports, warehouse: Warehouse, rates: Rates, options: DataFrame, survey_year: int | None, *keep: str
+    exports: LandedExports, warehouse: Warehouse, options: DataFrame, survey_year: int | None, *keep: str
 ) -> dict[str, DataFrame]:
-    """What the exports add to each table of the warehouse. Fact rows and links also get the columns ``keep``."""
-    tables = fact_and_bridges(accept(exports.ordered_records(), rates), open_catalog(options), *keep)
+    """What :func:`screened` exports add to each table. Fact rows and links also get the columns ``keep``."""
+    tables = fact_and_bridges(drop_blanked(exports.ordered_records()), open_catalog(options), *keep)
     if survey_year is not None:
         tables[FACT_TABLE] = tables[FACT_TABLE].withColumn("survey_year", F.lit(survey_year))
     return {**tables, DIMENSIONS: unstored_dimension_rows(warehouse, dimension_rows(options)), **set_aside(exports)}

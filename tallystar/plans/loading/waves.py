@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.operators.quantiles import exact_quantiles
-from tallystar.plans.loading.exports import set_aside
+from tallystar.plans.loading.exports import screened, set_aside
 from tallystar.questionnaire import BRIDGES, DIMENSIONS, FACT_TABLE
 from tallystar.runtime import materialize
 from tallystar.sources.files import scratch_folder
@@ -14,7 +14,7 @@ from tallystar.sources.landing import LandedExports, restore_exports
 from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import ORDER_COLUMN, Warehouse
 from tallystar.star.catalog import OPTION_KEY, open_catalog
-from tallystar.star.cleaning import Rates, accept, fact_rows
+from tallystar.star.cleaning import Rates, drop_blanked, fact_rows
 from tallystar.star.storage import PARTITION_COLUMNS, dimension_rows
 from tallystar.star.stored import Star, paid_respondents
 from tallystar.star.tallies import tally_bridges
@@ -30,8 +30,8 @@ def load_dated_exports(path: str, warehouse: Warehouse, rates: Rates) -> None:
     stored = Tables(warehouse.spark, warehouse.root)
     year = F.regexp_extract("object_key", "([0-9]{4})-[0-9]{2}-[0-9]{2}", 1).try_cast("int")
     last_row = stored.stored_respondents.selectExpr("coalesce(max(row_no), 0)").first()[0]
-    with LandedExports.read(warehouse.spark, path).refusing(year.isNull(), "undated").staged() as exports:
-        accepted = accept(exports.ordered_records(), rates)
+    with screened(LandedExports.read(warehouse.spark, path).refusing(year.isNull(), "undated"), rates) as exports:
+        accepted = drop_blanked(exports.ordered_records())
         numbered = accepted.withColumns({"survey_year": year, "row_no": F.col(ORDER_COLUMN) + last_row})
         tables = {
             FACT_TABLE: fact_rows(numbered, "survey_year", "row_no"),

@@ -12,7 +12,7 @@ to a second landing folder, as parts.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
@@ -24,20 +24,20 @@ from pyspark.sql.types import StructType
 
 from tallystar.operators.frames import literal_frame, union_all
 from tallystar.operators.joins import broadcast_if_small
-from tallystar.questionnaire import REQUIRED_HEADERS
 from tallystar.runtime import concurrently, materialize, new_folder, tuned
 from tallystar.sources.exports import AUDIT_COLUMNS, EXPORT_PREFIX, EXPORT_SUFFIX, audit_headers, is_export, parse_lines
 from tallystar.sources.files import Folder, staged
 from tallystar.sources.warehouse import ORDER_COLUMN
 
 LINES_PER_PART = 100_000
-# A backlog of Parquet files is worked off in batches of about this size, so that a failure loses only one of them.
+# A backlog of files is worked off in batches of about this size, so that a failure loses only one of them.
 BYTES_PER_BATCH = 1 << 36
 # The alternative to broadcasting the files' layouts is to shuffle every line, so they may take more room than usual.
 _LAYOUT_ALLOWANCE = 8
 
 _KEYS = "_keys"
 _SPLIT = ["object_key", "file", "split"]
+_LINE_COLUMNS = ("file", "split", "row", "line_text", "reason")
 _PART = r"\Aexport=([0-9a-f]{64})/part="
 _HIDDEN = re.compile(r"(\A|/)(\.|_(?!(common_)?metadata[^/]*/)[^/=]*(/|\Z))|\._COPYING_/")
 
@@ -55,9 +55,16 @@ def landed_lines(spark: SparkSession, path: str, prefix: str = EXPORT_PREFIX) ->
     return _locate(text, folder.uri, prefix)
 
 
-def landing_stream(spark: SparkSession, path: str, prefix: str = EXPORT_PREFIX) -> DataFrame:
-    """The same lines as a stream that sees each file once. The parts of an export must land together."""
-    return _locate(spark.readStream.options(**_EVERY_FILE).text(path), Folder(spark, path).uri, prefix)
+def landing_stream(
+    spark: SparkSession, path: str, prefix: str = EXPORT_PREFIX, batch_bytes: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """The same lines as a stream that sees each file once, in batches of whole files of about ``batch_bytes``.
+
+    The parts of an export must land together and stay together, so a folder that has parts is read in one batch.
+    """
+    folder = Folder(spark, path)
+    batching = {} if folder.exists(_KEYS) else {"maxBytesPerTrigger": batch_bytes}
+    return _locate(spark.readStream.options(**_EVERY_FILE, **batching).text(path), folder.uri, prefix)
 
 
 def inbox_stream(
@@ -143,9 +150,12 @@ class LandedExports:
         return cls(files, parsed.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)")))
 
     @contextmanager
-    def staged(self) -> Iterator[LandedExports]:
-        """The same exports parsed just once, for a ``with`` block that makes several tables of them."""
-        with staged(self._parsed) as parsed:
+    def staged(self, prepare: Callable[[DataFrame], DataFrame] | None = None) -> Iterator[LandedExports]:
+        """The same exports parsed just once, for a ``with`` block that makes several tables of them.
+
+        ``prepare`` may first change the records' answers and add columns to them. It must keep every row.
+        """
+        with staged(prepare(self._parsed) if prepare else self._parsed) as parsed:
             yield replace(self, _parsed=parsed)
 
     def audit(self) -> DataFrame:
@@ -154,14 +164,14 @@ class LandedExports:
 
     def records(self) -> DataFrame:
         """The well-formed records of the usable exports, with their ``object_key``."""
-        return self._parsed.where("reason IS NULL").selectExpr("object_key", *REQUIRED_HEADERS)
+        return self._parsed.where("reason IS NULL").drop(*_LINE_COLUMNS)
 
     def ordered_records(self) -> DataFrame:
         """The same with ``ORDER_COLUMN``, a number that rises with the key and then with the line."""
         lines_so_far = F.sum("data_lines").over(Window.orderBy(*_SPLIT))
         shifts = materialize(self._splits.select(*_SPLIT, (lines_so_far - F.col("last_row")).alias("shift")))
         placed = self._parsed.where("reason IS NULL").join(broadcast_if_small(shifts, _LAYOUT_ALLOWANCE), _SPLIT)
-        return placed.selectExpr("object_key", *REQUIRED_HEADERS, f"row + shift AS {ORDER_COLUMN}")
+        return placed.withColumn(ORDER_COLUMN, F.expr("row + shift")).drop("shift", *_LINE_COLUMNS)
 
     def bad_lines(self) -> DataFrame:
         """The other lines of the usable exports, each with its ``line_no`` and ``reason``."""

@@ -20,6 +20,7 @@ from tallystar.questionnaire import (
     LATE_AFTER_HOURS,
     MAX_PAY_USD,
     MISSING,
+    REQUIRED_ANSWERS,
     REQUIRED_HEADERS,
     ROW_KEY,
     UNUSED_ANSWERS,
@@ -54,8 +55,7 @@ def with_written_pay(responses: DataFrame) -> DataFrame:
 
 def qualify(responses: DataFrame) -> DataFrame:
     """Keep the rows that pass the gates and answer the pay question, without the columns no table needs."""
-    passes = reduce(operator.and_, _qualifying_tests().values())
-    return responses.where(passes).drop("main_branch", "attention_check", *UNUSED_ANSWERS)
+    return responses.where(_qualifies()).drop("main_branch", "attention_check", *UNUSED_ANSWERS)
 
 
 def accept(responses: DataFrame, rates: Rates) -> DataFrame:
@@ -63,17 +63,32 @@ def accept(responses: DataFrame, rates: Rates) -> DataFrame:
     return rates.convert(qualify(responses)).where(F.col("comp_total_usd") <= MAX_PAY_USD)
 
 
+def blank_rejected(responses: DataFrame, rates: Rates) -> DataFrame:
+    """Add ``comp_total_usd``, and null it and all answers in the rows that :func:`accept` would drop.
+
+    Those rows can still be counted but take next to no room in Parquet, and :func:`drop_blanked` removes them.
+    """
+    pay = F.col("comp_total_usd")
+    judged = rates.convert(responses).withColumn("comp_total_usd", F.when(_qualifies() & (pay <= MAX_PAY_USD), pay))
+    answers = {name: F.when(pay.isNotNull(), F.col(name)) for name in REQUIRED_ANSWERS}
+    return judged.withColumns(answers).drop("code", "amount")
+
+
+def drop_blanked(responses: DataFrame) -> DataFrame:
+    """The accepted ones among the rows of :func:`blank_rejected`."""
+    return responses.where(F.col("comp_total_usd").isNotNull())
+
+
 def with_verdict(responses: DataFrame, rates: Rates) -> DataFrame:
     """Keep every row and add its pay, ``qualified``, ``accepted`` and ``reason``, the first rule it fails."""
-    qualifying = _qualifying_tests()
     tests = {
-        **qualifying,
+        **_qualifying_tests(),
         "bad_amount": F.col("amount").isNotNull(),
         "no_rate": F.col("comp_total_usd").isNotNull(),
         "over_bound": F.col("comp_total_usd") <= MAX_PAY_USD,
     }
     reason = F.coalesce(*(F.when(test, None).otherwise(name) for name, test in tests.items()))
-    qualified = reduce(operator.and_, qualifying.values()).eqNullSafe(True)
+    qualified = _qualifies().eqNullSafe(True)
     return rates.convert(responses).withColumns({"qualified": qualified, "accepted": reason.isNull(), "reason": reason})
 
 
@@ -91,6 +106,10 @@ def _qualifying_tests() -> dict[str, Column]:
     return {**_gate_tests(), "no_pay": F.col("comp_total") != MISSING}
 
 
+def _qualifies() -> Column:
+    return reduce(operator.and_, _qualifying_tests().values())
+
+
 def with_whole_years(responses: DataFrame) -> DataFrame:
     """Replace the two experience answers by whole numbers."""
     return responses.withColumns({column: whole_years(column) for column in YEAR_COLUMNS})

@@ -10,15 +10,21 @@ from pyspark.sql import functions as F
 
 from tallystar.operators.joins import broadcast_if_small
 from tallystar.plans.loading.database_load import load_database
-from tallystar.plans.loading.exports import set_aside, star_tables
+from tallystar.plans.loading.exports import screened, set_aside, star_tables
 from tallystar.questionnaire import BRIDGES, FACT_TABLE
 from tallystar.sources.database import Database
 from tallystar.sources.exports import EXPORT_PREFIX
 from tallystar.sources.files import scratch_folder
-from tallystar.sources.landing import LandedExports, landing_stream, restore_exports, reveal_hidden_exports
+from tallystar.sources.landing import (
+    BYTES_PER_BATCH,
+    LandedExports,
+    landing_stream,
+    restore_exports,
+    reveal_hidden_exports,
+)
 from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Load, Warehouse
-from tallystar.star.cleaning import Rates, accept
+from tallystar.star.cleaning import Rates, drop_blanked
 from tallystar.star.storage import PARTITION_COLUMNS
 from tallystar.streaming.runner import drain, progress_folder
 
@@ -32,15 +38,19 @@ def take_in_exports(
     options: DataFrame,
     prefix: str = EXPORT_PREFIX,
     survey_year: int | None = None,
+    batch_bytes: int = BYTES_PER_BATCH,
 ) -> None:
-    """Load the exports that have landed since the last run. Fact rows and links carry their ``object_key``."""
+    """Load the exports that have landed since the last run. Fact rows and links carry their ``object_key``.
+
+    A backlog becomes several loads of about ``batch_bytes`` each, oldest files first.
+    """
 
     def write(load: Load, exports: LandedExports) -> None:
-        tables = star_tables(exports, warehouse, rates, options, survey_year, "object_key")
+        tables = star_tables(exports, warehouse, options, survey_year, "object_key")
         tables[LOADED_TABLE] = _per_export(exports.records())
         load.write_all(tables, partition_by=PARTITION_COLUMNS)
 
-    _drain_exports(landing, prefix, warehouse, write)
+    _drain_exports(landing, prefix, warehouse, rates, write, batch_bytes)
 
 
 def take_in_exports_to_database(
@@ -50,6 +60,7 @@ def take_in_exports_to_database(
     rates: Rates,
     prefix: str = EXPORT_PREFIX,
     header_names: bool = False,
+    batch_bytes: int = BYTES_PER_BATCH,
 ) -> None:
     """The same into a database that has the dimensions. ``journal`` keeps the progress and what is unusable.
 
@@ -60,22 +71,29 @@ def take_in_exports_to_database(
         records = exports.records()
         if database.has_table(LOADED_TABLE):
             records = records.join(broadcast_if_small(database.read(LOADED_TABLE)), "object_key", "anti")
-        load_database(database, accept(records, rates), header_names, {LOADED_TABLE: _per_export(records)})
+        load_database(database, drop_blanked(records), header_names, {LOADED_TABLE: _per_export(records)})
         load.write_all(set_aside(exports))
 
-    _drain_exports(landing, prefix, journal, write)
+    _drain_exports(landing, prefix, journal, rates, write, batch_bytes)
 
 
-def _drain_exports(landing: str, prefix: str, journal: Warehouse, write: Callable[[Load, LandedExports], None]) -> None:
+def _drain_exports(
+    landing: str,
+    prefix: str,
+    journal: Warehouse,
+    rates: Rates,
+    write: Callable[[Load, LandedExports], None],
+    batch_bytes: int,
+) -> None:
     """Pass the new exports to ``write``. Those under hidden names follow in a stream of their own copies."""
     spark, copies = journal.spark, progress_folder(journal, "hidden-exports")
 
     def drain_folder(folder: str, job: str) -> None:
         def write_lines(load: Load, lines: DataFrame) -> None:
-            with LandedExports.parse(lines, [folder], prefix).staged() as exports:
+            with screened(LandedExports.parse(lines, [folder], prefix), rates) as exports:
                 write(load, exports)
 
-        drain(landing_stream(spark, folder, prefix), journal, job, write_lines)
+        drain(landing_stream(spark, folder, prefix, batch_bytes), journal, job, write_lines)
 
     drain_folder(landing, "intake")
     if reveal_hidden_exports(spark, landing, prefix, copies):

@@ -11,8 +11,12 @@ from tallystar.definitions import definition_sql
 from tallystar.functions.text_formats import csv_fields
 from tallystar.jobs import JOBS
 from tallystar.operators.frames import literal_frame
+from tallystar.plans.loading.exports import screened
 from tallystar.sources.landing import LandedExports, landed_lines, restore_exports
-from tests.awkward import HEADER, LINE, awkward_tables, land, write_tables
+from tallystar.sources.tables import Tables
+from tallystar.star.cleaning import Rates, accept, drop_blanked, fact_rows
+from tallystar.streaming.intake import stored_per_export, take_in_exports
+from tests.awkward import HEADER, LINE, awkward_tables, export, land, response, write_tables
 from tests.support import assert_same_rows, expected_table, rows_of, settings
 
 
@@ -60,6 +64,32 @@ def test_a_large_export_is_shared_among_tasks_and_keeps_its_line_numbers(spark,
     assert bad_lines == [(n, f"bad {n}") for n in range(7, 400, 7)]
 
 
+def test_rejected_records_are_staged_without_their_answers(spark, tmp_path, awkward_dir):
+    rejected = [response(2, attention_check="NA"), response(3, comp_total="lots"), response(4, comp_total="5000000")]
+    land(tmp_path, "raw-data/a.csv", export([response(1), *rejected]))
+    landed, rates = LandedExports.read(spark, str(tmp_path)), Rates(Tables(spark, awkward_dir).rates)
+    with screened(landed, rates) as exports:
+        records = exports.records()
+        assert rows_of(fact_rows(drop_blanked(records))) == rows_of(fact_rows(accept(landed.records(), rates))) != []
+        blanked = rows_of(records.where("response_id > 1").drop("object_key", "response_id"))
+    assert [set(row) for row in blanked] == [{None}] * 3
+
+
+@pytest.mark.parametrize(("in_parts", "loads"), [(False, 3), (True, 1)])
+def test_a_backlog_is_taken_in_batches_of_whole_exports(spark, warehouse, tmp_path, awkward_dir, in_parts, loads):
+    folder, keys, lines = tmp_path / "landing", ["raw-data/a.csv", "raw-data/b.csv", "a.tmp"], [HEADER, LINE, LINE]
+    if in_parts:
+        rows = ((key, *line) for key in keys for line in enumerate(lines, 1))
+        restore_exports(literal_frame(spark, rows, "object_key string, line_no int, line_text string"), str(folder), 3)
+    else:
+        for key in keys:
+            land(folder, key, lines)
+    tables = Tables(spark, awkward_dir)
+    take_in_exports(str(folder), warehouse, Rates(tables.rates), tables.options, batch_bytes=1)
+    assert warehouse.load_count("intake-") == loads
+    assert [row[:3] for row in rows_of(stored_per_export(warehouse))] == [(key, 2, 2) for key in keys[:2]]
+
+
 @pytest.mark.parametrize("name", ["csv_read_by_header", "csv_star_load", "daily_file_intake"])
 def test_keys_of_a_thousand_bytes_stop_no_job(spark, tmp_path, name):
     keys = [f"raw-data/{'é' * 500}.csv", f"drafts/{'x' * 1000}.tmp"]

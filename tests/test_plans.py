@@ -11,7 +11,7 @@ from tallystar.questionnaire import BRIDGES, FACT_TABLE
 from tallystar.sources.exports import parse_lines
 from tallystar.sources.tables import Tables
 from tallystar.star.catalog import open_catalog
-from tallystar.star.cleaning import Rates, accept, newest_responses
+from tallystar.star.cleaning import Rates, accept, blank_rejected, newest_responses
 from tallystar.star.storage import fact_and_bridges, read_table
 from tallystar.star.stored import Star, paid_respondents
 from tests.support import settings
@@ -82,5 +82,8 @@ def test_a_report_on_a_loaded_warehouse_reads_only_its_columns(spark, small_dir,
 
 def test_parsing_generates_no_method_too_long_for_the_jvm_to_compile(spark, small_dir, capsys):
     lines = Tables(spark, small_dir).export_lines.selectExpr("*", "line_no AS width", "array(line_no) AS positions")
-    parse_lines(lines, "object_key").explain("codegen")
+    parsed = parse_lines(lines, "object_key")
+    parsed.explain("codegen")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        blank_rejected(parsed, Rates(Tables(spark, small_dir).rates)).explain("codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
