@@ -92,11 +92,6 @@ def sum_over_tasks(frame: DataFrame, task: Callable[[Iterator[pa.RecordBatch]],
     return frame.mapInArrow(run, "cell bigint, part double").groupBy("cell").agg(F.sum("part").alias("total"))
 
 
-def sum_cells(frame: DataFrame, kernel: Callable[[pa.RecordBatch], ArrayLike]) -> DataFrame:
-    """:func:`sum_over_tasks` for a ``kernel`` that makes an array of each batch."""
-    return sum_over_tasks(frame, lambda batches: sum(np.asarray(kernel(batch), np.float64) for batch in batches))
-
-
 def collect_cells(cells: DataFrame, shape: Sequence[int]) -> np.ndarray:
     """Summed cells as an array of the given shape, which bounds what is collected."""
     table = cells.toArrow()
@@ -107,4 +102,5 @@ def collect_cells(cells: DataFrame, shape: Sequence[int]) -> np.ndarray:
 
 def sum_arrays(frame: DataFrame, kernel: Callable[[pa.RecordBatch], ArrayLike], shape: Sequence[int]) -> np.ndarray:
     """The sum over all batches of the arrays of the given shape that ``kernel`` makes."""
-    return collect_cells(sum_cells(frame, kernel), shape)
+    cells = sum_over_tasks(frame, lambda batches: sum(np.asarray(kernel(batch), np.float64) for batch in batches))
+    return collect_cells(cells, shape)

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.operators.batches import membership, sum_cells
+from tallystar.operators.batches import list_column, membership
 from tallystar.operators.frames import union_all
-from tallystar.runtime import materialize
+from tallystar.runtime import materialize, shuffle_partitions
 
-CANDIDATES_PER_PASS = 2_000_000
+# A task holds about so many candidates at most, and is worth starting for so many rows.
+CANDIDATES_PER_TASK = 2_000_000
+ROWS_PER_TASK = 5_000
 _CANDIDATES_PER_STEP = 1024
 
 
@@ -31,20 +34,20 @@ def pair_counts(sets: DataFrame, column: str) -> DataFrame:
 def frequent_sets(sets: DataFrame, column: str, min_count: int, max_size: int) -> DataFrame:
     """Rows ``(slots, count)``: the ascending arrays of 2 to ``max_size`` slots held by at least ``min_count`` rows.
 
-    This is Apriori with count distribution: every task counts a level's candidates in its own rows, and only
-    counts are shuffled. Unlike FP-growth it stops at ``max_size`` and sends no popular slot's rows to one
-    task. ``sets`` is read once per level, so it should be materialized.
+    This is Apriori with a level's candidates kept as a table. Unlike FP-growth it stops at ``max_size`` and
+    sends no popular slot's rows to one task. ``sets`` must be materialized: it is read once per level, and its
+    rows are dealt to tasks by their place, so that equal sets spread too.
     """
     pairs = pair_counts(sets, column).where(f"a < b AND together >= {min_count}")
     levels = [materialize(pairs.selectExpr("array(a, b) AS slots", "together AS count"))]
+    lanes = min(math.ceil(sets.count() / ROWS_PER_TASK), shuffle_partitions(sets.sparkSession))
     for size in range(3, max_size + 1):
         candidates = materialize(_candidates(levels[-1], size))
-        passes = math.ceil(candidates.count() / CANDIDATES_PER_PASS)
-        if not passes:
+        if candidates.isEmpty():
             break
-        shares = (candidates.where(f"pmod(xxhash64(slots), {passes}) = {share}") for share in range(passes))
-        counted = (_count_candidates(sets, column, share, size) for share in shares)
-        levels.append(union_all(materialize(share.where(f"count >= {min_count}")) for share in counted))
+        large_enough = sets.select(F.col(column).alias("held")).where(F.size("held") >= size)
+        counted = _count_candidates(large_enough, candidates, size, lanes)
+        levels.append(materialize(counted.where(f"count >= {min_count}")))
     return union_all(levels)
 
 
@@ -55,17 +58,42 @@ def _candidates(frequent: DataFrame, size: int) -> DataFrame:
     return heads.join(tails, "middle").selectExpr("concat(array(head), tail) AS slots")
 
 
-def _count_candidates(sets: DataFrame, column: str, candidates: DataFrame, size: int) -> DataFrame:
-    """Count a share of candidates small enough to be sent to every task."""
-    listed = candidates.toArrow()["slots"].combine_chunks()
-    used, slots = np.unique(listed.flatten().to_numpy().reshape(-1, size), return_inverse=True)
-    slots = slots.astype(np.min_scalar_type(len(used)))
-
-    def count(batch: pa.RecordBatch) -> np.ndarray:
-        return np.concatenate([[], *_supports(membership(batch[column], used), slots)])
-
-    names = sets.sparkSession.createDataFrame(pa.table({"cell": np.arange(len(slots)), "slots": listed}))
-    return sum_cells(sets.select(column), count).join(names, "cell").selectExpr("slots", "bigint(total) AS count")
+def _count_candidates(sets: DataFrame, candidates: DataFrame, size: int, lanes: int) -> DataFrame:
+    """Cut the candidates into shares and the sets into ``lanes``, and let one task count each share in each lane."""
+    listed = candidates.count()
+    shares = math.ceil(listed / CANDIDATES_PER_TASK)
+    packs, tasks = shares * math.ceil(listed / shares / _CANDIDATES_PER_STEP), shares * lanes
+    asked = (
+        candidates.groupBy(F.expr(f"pmod(hash(slots), {packs}) AS pack"))
+        .agg(F.flatten(F.collect_list("slots")).alias("asked"))
+        .selectExpr("asked", f"explode(sequence(pack % {shares}, {tasks - 1}, {shares})) AS task")
+    )
+    laned = sets.withColumn("first", F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(lanes)) * shares)
+    held = laned.selectExpr("held", f"explode(sequence(first, first + {shares - 1})) AS task")
+    return (
+        asked.unionByName(held, allowMissingColumns=True)
+        .repartitionById(tasks, F.col("task").cast("int"))
+        .sortWithinPartitions(F.col("asked").isNull())
+        .mapInArrow(partial(_count_share, size=size), "slots array<int>, count bigint")
+        .groupBy("slots")
+        .agg(F.sum("count").alias("count"))
+    )
+
+
+def _count_share(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Keep the candidates, which come first, and count them in the sets that stream past."""
+    packs, counts = [], None
+    for batch in batches:
+        packs.append(batch["asked"].flatten().to_numpy().copy())
+        held = batch["held"].drop_null()
+        if not len(held):
+            continue
+        if counts is None:
+            used, candidates = np.unique(np.concatenate(packs).reshape(-1, size), return_inverse=True)
+            counts = np.zeros(len(candidates), np.int64)
+        counts += np.concatenate([[], *_supports(membership(held, used), candidates)]).astype(np.int64)
+    if counts is not None:
+        yield pa.record_batch({"slots": list_column(used[candidates[counts > 0]]), "count": counts[counts > 0]})
 
 
 def _supports(members: np.ndarray, candidates: np.ndarray) -> Iterator[np.ndarray]:

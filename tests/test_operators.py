@@ -111,8 +111,10 @@ def test_chains_of_any_length_arrive_and_cycles_do_not(spark):
     assert rows_of(found) == [(0, n, 0, n) for n in range(1, 151)]
 
 
-def test_frequent_sets_counted_in_several_passes(spark, monkeypatch):
-    monkeypatch.setattr("tallystar.operators.itemsets.CANDIDATES_PER_PASS", 100)
+@pytest.mark.parametrize(("candidates", "rows"), [(100, 1000), (1000, 40), (100, 40), (3, 1000)])
+def test_frequent_sets_are_exact_however_candidates_and_rows_are_shared(spark, monkeypatch, candidates, rows):
+    monkeypatch.setattr("tallystar.operators.itemsets.CANDIDATES_PER_TASK", candidates)
+    monkeypatch.setattr("tallystar.operators.itemsets.ROWS_PER_TASK", rows)
     chance, slots = random.Random(0), range(0, 70, 7)
     sets = [chance.sample(slots, chance.randrange(1, 9)) for _ in range(150)] + [slots] * 2
     held = Counter(part for s in sets for size in (2, 3, 4) for part in itertools.combinations(sorted(s), size))
