@@ -24,6 +24,8 @@ from tallystar.runtime import materialize, shuffle_partitions
 BUCKET_POSTINGS = 1 << 21
 # A key is hot if it fills one of so many parts of a bucket, so there are at most so many hot keys per bucket.
 HOT_PARTS = 16
+# Hot keys and their totals are broadcast, so only the hottest so many are split. The others stay in their buckets.
+MAX_HOT_KEYS = 1 << 20
 _SAMPLE_HITS = 8
 _BATCH_ROWS = 1 << 15
 
@@ -43,7 +45,8 @@ def shared_keys(texts: DataFrame, keys_of: KeysOf, expected_postings: int) -> Da
     owner = [name for name in texts.columns if name != "text"]
     partitions = shuffle_partitions(spark)
     buckets = partitions * max(math.ceil(expected_postings / partitions / BUCKET_POSTINGS), 1)
-    hot_keys = spark.sparkContext.broadcast(_hot_keys(texts, keys_of, buckets * HOT_PARTS, expected_postings))
+    most_hot = min(buckets * HOT_PARTS, MAX_HOT_KEYS)
+    hot_keys = spark.sparkContext.broadcast(_hot_keys(texts, keys_of, most_hot, expected_postings))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, *owners in _posting_blocks(batches, keys_of, owner):

@@ -1,17 +1,25 @@
 from collections import defaultdict
 from functools import partial
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 
-from tallystar.llm.postings import shared_keys
+from tallystar.llm.postings import MAX_HOT_KEYS, shared_keys
 from tallystar.llm.weighted_minhash import shingle_hashes
 from tallystar.operators.frames import literal_frame
 from tests.llm.corpus import words
 
 
-@pytest.mark.parametrize("expected_postings", [1, 10**9], ids=["hot keys are split", "no key is found hot"])
-def test_shared_keys_match_a_plain_count(spark, expected_postings):
+@pytest.mark.parametrize(
+    ("expected_postings", "most_hot"),
+    [(1, MAX_HOT_KEYS), (10**9, MAX_HOT_KEYS), (1, 2)],
+    ids=["hot keys are split", "no key is found hot", "more keys are hot than are broadcast"],
+)
+def test_shared_keys_match_a_plain_count(spark, monkeypatch, expected_postings, most_hot):
+    broadcast = Mock(wraps=spark.sparkContext.broadcast)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", broadcast)
+    monkeypatch.setattr("tallystar.llm.postings.MAX_HOT_KEYS", most_hot)
     keys_of = partial(shingle_hashes, width=1)
     rows = [(number % 7 - 3, number, " ".join(["everywhere", *words(number, 12)] * 2)) for number in range(300)]
     rows += [rows[0]] * 50 + [(0, 1000, "alone " * 40), (0, 1001, "")]
@@ -23,3 +31,4 @@ def test_shared_keys_match_a_plain_count(spark, expected_postings):
     texts = literal_frame(spark, rows, "major bigint, minor bigint, text string")
     found = shared_keys(texts, keys_of, expected_postings)
     assert sorted(map(tuple, found.collect())) == sorted(row for row in expected if row[3] > 1)
+    assert len(broadcast.call_args.args[0]) <= most_hot
