@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.columns import named, text_of
-from tallystar.operators.joins import broadcast_if_small, lookup
+from tallystar.llm.columns import named, row_hash, text_of
+from tallystar.operators.joins import lookup
 from tallystar.runtime import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -163,8 +163,8 @@ def judge_urls(
     """
     host, path = host_and_path(url)
     given = named(label).cast("boolean") if label else F.lit(None).cast("boolean")
-    row = F.struct(*map(named, pages.columns))
-    parsed = pages.select(row.alias("row"), host.alias("host"), path.alias("path"), given.alias("given"))
+    row, digest = F.struct(*map(named, pages.columns)).alias("row"), row_hash(pages).alias("digest")
+    parsed = pages.select(row, digest, host.alias("host"), path.alias("path"), given.alias("given"))
     counts = [F.count("*").alias("urls"), F.count("given").alias("labelled"), F.count_if("given").alias("bad")]
     addresses = materialize(parsed.groupBy("host", "path").agg(*counts))
     addresses = materialize(
@@ -180,6 +180,6 @@ def judge_urls(
     added = ["host", "path", "rule", "verdict", "template", "purity"]
     verdicts = lookup(addresses, learn_templates(addresses, settings), ["host", "outline"], salt_by="path")
     verdicts = materialize(verdicts.withColumn("verdict", F.coalesce("rule_verdict", learned)).select(*added))
-    judged = parsed.join(broadcast_if_small(verdicts), ["host", "path"])
+    judged = lookup(parsed, verdicts, ["host", "path"], salt_by="digest")
     kept = [F.col("row")[name].alias(name) for name in pages.columns if name.lower() not in added]
     return judged.select(*kept, *added)

@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 import pytest
 
@@ -7,6 +8,7 @@ from tallystar.llm.urls import TemplateSettings, judge_urls
 from tallystar.operators import joins
 from tallystar.operators.frames import literal_frame
 from tests.llm.corpus import physical_plan, with_clashing_columns, words
+from tests.support import settings
 
 
 def _rules(spark, rules=()):
@@ -62,6 +64,16 @@ def test_templates_generalise_merge_and_judge_unlabelled_urls(spark, monkeypatch
     }
 
 
+def test_the_pages_of_one_address_are_spread_when_the_verdicts_outgrow_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    pages = spark.range(4000).selectExpr("id", "'http://a.com/de/' AS url")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        judged = judge_urls(pages, _rules(spark, URL_RULES))
+        tasks = Counter(judged.selectExpr("verdict", "spark_partition_id()").collect())
+    assert {verdict for verdict, _ in tasks} == {"block"}
+    assert tasks.total() == 4000 and max(tasks.values()) < 2000
+
+
 def test_odd_urls(spark):
     urls = [None, "", "no scheme/x", "://", "http://org", "http://org/", "x://EXAMPLE.Org/es/É?q=/#", "http://É.org/"]
     urls += ["http://badexample.org/es/", "http://a.example.org/en/12", "http://example.org:80/es/", "a?b://com/de/"]
