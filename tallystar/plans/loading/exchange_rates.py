@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallystar.functions.numbers import in_usd
 from tallystar.operators.periods import as_of_join, days_in_force
 from tallystar.questionnaire import FACT_TABLE, MAX_PAY_USD, VERSION_ORDER
-from tallystar.runtime import materialize
 from tallystar.sources.rate_service import bad_payloads, quotes
 from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Warehouse
@@ -73,7 +72,7 @@ def revalue(fact: DataFrame, rates: Rates) -> DataFrame:
 def pay_revaluation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Restate stored pay, converted on many different days, at the current rates."""
     tables = Tables(spark, data_dir)
-    revalued = materialize(revalue(tables.stored_respondents, Rates(tables.rates)))
+    revalued = revalue(tables.stored_respondents, Rates(tables.rates))
     restated = revalued.where("outcome <> 'over_bound'").drop("old_usd", "new_usd", "outcome")
     Warehouse(spark, output).write(FACT_TABLE, restated, "overwrite")
     return revalued.select("response_id", "old_usd", "new_usd", "outcome")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from tallystar.star.stored import current_respondents, respondent_ids, with_is_s
 HISTORY_TABLE = "ResponseHistory"
 
 _STORED_VALUES = (*FACT_COLUMNS[1:], "survey_year")
+_REPORTED_VALUES = ("survey_year", "country", "dev_type", "years_code", "language_count", "comp_total_usd")
 
 
 def append_new_respondents(warehouse: Warehouse, accepted: DataFrame, catalog: Catalog) -> None:
@@ -71,9 +74,11 @@ def idempotent_append(spark: SparkSession, data_dir: str, output: str | None = N
     )
 
 
-def merge_respondents(fact: DataFrame, responses: DataFrame, rates: Rates) -> DataFrame:
-    """The fact after merging each response's newest row, with an ``outcome``; deleted rows remain as nulls."""
-    values = F.expr(f"struct({', '.join(_STORED_VALUES)})")
+def merge_respondents(
+    fact: DataFrame, responses: DataFrame, rates: Rates, columns: Sequence[str] = _STORED_VALUES
+) -> DataFrame:
+    """The fact's ``columns`` after merging each response's newest row, with an ``outcome``; deleted rows are nulls."""
+    values = F.struct(*columns)
     delivered = fact_rows(with_verdict(responses, rates), "survey_year", "accepted", *VERSION_ORDER)
     source = newest_responses(delivered, "accepted", F.when(F.col("accepted"), values).alias("new"))
     outcome = """CASE WHEN accepted IS NULL THEN 'kept' WHEN NOT accepted THEN 'deleted'
@@ -90,11 +95,11 @@ def merge_respondents(fact: DataFrame, responses: DataFrame, rates: Rates) -> Da
 def respondent_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the deliveries into the fact table: insert, update, or delete a respondent who no longer qualifies."""
     tables = Tables(spark, data_dir)
-    merged = materialize(merge_respondents(tables.stored_respondents, spread(tables.responses), Rates(tables.rates)))
+    fact, responses, rates = tables.stored_respondents, spread(tables.responses), Rates(tables.rates)
+    merged = merge_respondents(fact, responses, rates)
     Warehouse(spark, output).write(FACT_TABLE, merged.where("outcome <> 'deleted'").drop("outcome"), "overwrite")
-    return merged.select(
-        "response_id", "outcome", "survey_year", "country", "dev_type", "years_code", "language_count", "comp_total_usd"
-    )
+    # The report merges its few columns anew, so that the whole fact is written only once.
+    return merge_respondents(fact, responses, rates, _REPORTED_VALUES)
 
 
 def merge_links(links: DataFrame, responses: DataFrame, rates: Rates, catalog: Catalog) -> tuple[DataFrame, DataFrame]:

@@ -26,6 +26,14 @@ def test_merged_fact_has_one_row_per_response_and_a_second_merge_keeps_it(spark,
     assert rows_of(again.drop("outcome")) == rows_of(fact)
 
 
+@pytest.mark.parametrize("job", [respondent_upsert, pay_revaluation])
+def test_the_report_on_a_rewritten_fact_reads_only_its_own_columns(spark, small_dir, warehouse, job, capsys):
+    job(spark, small_dir, warehouse.root).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "stored_respondents.parquet" in plan and "industry" not in plan
+    assert "industry" in warehouse.read(FACT_TABLE).columns
+
+
 def test_merged_bridges_are_the_stored_ones_with_the_changes_applied(spark, awkward_dir, warehouse):
     changed = set(rows_of(bridge_upsert(spark, awkward_dir, warehouse.root).select(*LINK_COLUMNS)))
     tables = Tables(spark, awkward_dir)
