@@ -1,5 +1,7 @@
 """Jobs write only where the cluster tells them to, and leave the session as they found it."""
 
+from pathlib import Path
+
 import pytest
 
 from tallystar.runtime import materialize, new_folder, shared_folder, tuned
@@ -18,15 +20,34 @@ def shared(spark, tmp_path):
     spark.conf.unset("spark.sql.legacy.setCommandRejectsSparkCoreConfs")
 
 
+@pytest.fixture
+def unshared(spark, monkeypatch):
+    """A session that names no shared folder, whatever the machine's defaults say."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.unset("spark.checkpoint.dir")
+    monkeypatch.setattr(session.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(session.sparkContext, "setCheckpointDir", lambda folder: None)
+    return session
+
+
 def test_new_folders_lie_where_the_session_says(spark, shared):
     assert new_folder(spark, "test").startswith(f"{shared}/test-")
 
 
-def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+def test_a_cluster_without_a_shared_folder_is_refused(unshared, monkeypatch):
+    monkeypatch.setattr(unshared.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):
-        materialize(spark.range(1))
+        materialize(unshared.range(1))
+
+
+def test_a_single_machine_gets_a_folder_that_ends_with_the_process(unshared, monkeypatch):
+    at_exit = []
+    monkeypatch.setattr("atexit.register", at_exit.append)
+    folder = Path(shared_folder(unshared))
+    (folder / "part").write_text("rows")
+    at_exit[-1]()
+    assert not folder.exists()
 
 
 def test_staging_removes_its_own_files_and_no_others(spark, shared):
