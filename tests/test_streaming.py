@@ -1,6 +1,7 @@
 """Streams under resent, corrected and stale rows, restarts and replayed batches."""
 
 from functools import partial
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
@@ -78,6 +79,32 @@ def test_each_link_is_appended_once(feed, warehouse, tables):
     assert warehouse.write_count(BRIDGES) == 3
 
 
+def test_the_links_of_a_response_share_one_entry_of_state(spark, feed, warehouse, tables):
+    job = partial(append_unseen_links, rates=Rates(tables.rates), catalog=open_catalog(tables.options))
+    feed.run(job, [FIRST], [FIRST, response(1, 7, language_worked="Rust")])
+    (progress,) = map(str, Path(warehouse.root).glob("_progress/*"))
+    operators = rows_of(spark.read.format("state-metadata").load(progress).select("operatorId"))
+    states = [spark.read.format("statestore").load(progress, operatorId=number) for (number,) in operators]
+    assert [state.count() for state in states] == [1, 1]
+    assert rows_of(read_table(warehouse, "RespondentLanguage")) == [(1, 1), (1, 2)]
+
+
+def test_links_stay_distinct_when_options_are_added_between_runs(spark, feed, warehouse, tables):
+    offered = [(5, 63), (-(2**63), -1, 0, 5, 64, 69, 2**63 - 1), (-1, 4, 63, 64)]
+    schema = "dimension string, option_id bigint, option_name string"
+    known = accumulate(map(set, offered), set.union)
+    options = (literal_frame(spark, [("DevWorkflow", one, str(one)) for one in ids], schema) for ids in known)
+
+    def job(stream, warehouse):
+        append_unseen_links(stream, warehouse, Rates(tables.rates), open_catalog(next(options)))
+
+    cells = (";".join(map(str, ids)) for ids in offered)
+    feed.run(job, *([response(1, n, ai_tool_using=cell, ai_tool_not_interested=cell)] for n, cell in enumerate(cells)))
+    bridges = ("RespondentAIDevWorkflowNotInterested", "RespondentAIDevWorkflowUsing")
+    expected = sorted({(bridge, 1, one) for bridge in bridges for ids in offered for one in ids})
+    assert rows_of(warehouse.read(BRIDGES)) == expected
+
+
 def test_a_batch_of_links_does_not_read_the_stored_ones(feed, warehouse, tables, monkeypatch):
     with monkeypatch.context() as patch:
         patch.delattr(Warehouse, "read")
