@@ -12,6 +12,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallystar.operators.joins import fits_broadcast
+from tallystar.runtime import materialize
+
 SLICES_PER_UNIT = 64
 
 Slicer = Callable[[str], Column]
@@ -43,20 +46,22 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per group its ``group_size``, its ``mean`` and one column per level, interpolated linearly.
 
-    Only the slices that hold a wanted rank are sorted. A caller that has proved the groups to be few
-    passes ``few_groups``: those slices are then broadcast, and the other values are never shuffled.
+    Only the slices that hold a wanted rank are sorted. The call finds them at once; if they fit a broadcast, the
+    other values are never shuffled. A caller that has proved the groups to be few passes ``few_groups``, which
+    spares storing and measuring the slices. ``frame`` is read twice.
     """
     sliced = frame.select(*keys, value, slicer(value).alias("_slice"))
     positions = {name: f"({level!r}D * (group_size - 1))" for name, level in levels.items()}
     holds_a_rank = " OR ".join(
         f"(_before <= ceil({position}) AND floor({position}) < _before + _size)" for position in positions.values()
     )
-    if few_groups:
-        wanted = F.broadcast(_slices(sliced, keys, value, "1L").where(holds_a_rank))
-        ranked = _with_rank(_count_values(sliced.join(wanted, [*keys, "_slice"])), keys, value)
+    wanted = _slices(sliced, keys, value, "1L").where(holds_a_rank)
+    if not few_groups:
+        wanted = materialize(wanted)
+    if few_groups or fits_broadcast(wanted):
+        ranked = _with_rank(_count_values(sliced.join(F.broadcast(wanted), [*keys, "_slice"])), keys, value)
     else:
-        counted = _count_values(sliced)
-        ranked = _rank(counted, _slices(counted, keys, value, "copies").where(holds_a_rank), keys, value)
+        ranked = _rank(_count_values(sliced), wanted, keys, value)
 
     def interpolated(name: str, position: str) -> Column:
         low, high = (f"max({value}) FILTER (WHERE below <= {side}({position}))" for side in ("floor", "ceil"))

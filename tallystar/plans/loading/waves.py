@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.operators.quantiles import exact_quantiles
+from tallystar.operators.quantiles import exact_quantiles, ratio_slices
 from tallystar.plans.loading.exports import screened, set_aside
 from tallystar.questionnaire import BRIDGES, DIMENSIONS, FACT_TABLE
 from tallystar.runtime import materialize
@@ -44,8 +44,12 @@ def load_dated_exports(path: str, warehouse: Warehouse, rates: Rates) -> None:
 def option_use_by_wave(star: Star) -> DataFrame:
     """Per wave and option: its paid users, their share of all who answered the question, and their median pay."""
     catalog = open_catalog(star.options)
-    sets = materialize(star.with_choices(catalog, paid_respondents(star.fact, "survey_year")))
-    figures = exact_quantiles(catalog.members(sets), ["survey_year", "slot"], "pay", {"median_pay": 0.5})
+    paid = star.with_choices(catalog, paid_respondents(star.fact, "survey_year"))
+    # Pay is sliced per respondent instead of per choice. In this order, neighbouring rows add to the same few counts.
+    sets = materialize(paid.withColumn("slice", ratio_slices("pay")).sortWithinPartitions("survey_year", "slice"))
+    figures = exact_quantiles(
+        catalog.members(sets), ["survey_year", "slot"], "pay", {"median_pay": 0.5}, lambda _: F.col("slice")
+    )
     return (
         catalog.describe(figures.toDF("survey_year", "slot", "respondents", "mean_pay", "median_pay"))
         .join(tally_bridges(catalog, sets, ["survey_year"]), ["survey_year", "bridge"])

@@ -79,6 +79,27 @@ def test_quantiles_and_ranks_are_exact(spark):
     assert sorted(rows_of(ranked)) == sorted(expected)
 
 
+def test_values_far_from_a_quantile_are_not_shuffled(spark):
+    def shuffled_rows(plan) -> int:
+        written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+        below = sum(shuffled_rows(children.apply(n)) for n in range(children.size()))
+        return below + (written.get().value() if written.isDefined() else 0)
+
+    frame = spark.range(1, 30_001).selectExpr("id % 2 AS name", "double(id) AS x")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = exact_quantiles(frame, ["name"], "x", {"middle": 0.5}).select("name", "middle")
+        assert sorted(found.collect()) == [(0, 15_001.0), (1, 15_000.0)]
+    assert 0 < shuffled_rows(found._jdf.queryExecution().executedPlan()) < 1000
+
+
+def test_quantiles_are_exact_when_their_slices_outgrow_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("tallystar.operators.joins.BROADCAST_ROWS", 0)
+    groups = np.random.default_rng(0).integers(1, 300, (20, 50)).astype(float)
+    frame = literal_frame(spark, ((name, x) for name, xs in enumerate(groups) for x in xs), "name int, x double")
+    found = exact_quantiles(frame, ["name"], "x", {"middle": 0.5})
+    assert rows_of(found) == [(name, len(xs), xs.mean(), np.median(xs)) for name, xs in enumerate(groups)]
+
+
 def test_positions_run_on_across_partitions(spark):
     frame = spark.range(3000).selectExpr("if(id % 10 = 0, id % 4, 7) AS key", "string(id) AS name")
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
