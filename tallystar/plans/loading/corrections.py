option_merge: remove repeated links with one set per response

Symptom: option_merge needs more memory per task the more links there are, and spills to disk on large bridges.
Evidence: Merging and counting the links each kept one hash entry per link on both sides of a shuffle: 9.9 and 10.7 million entries for 11.4 million links, and up to 218 MB in a task.
Fix: Both steps now gather each response's links into the catalog's option set before the shuffle; only dangling links keep an entry of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 678 -> 450 s, shuffle 1.73 -> 0.79 GB, spill 0.55 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 901 -> 470 MB; at 6 GB of input CPU 3140 -> 1848 s, shuffle 10.42 -> 5.12 GB, spill 4.34 -> 2.28 GB, read 3.44 -> 3.42 GB, longest task 60 -> 37 s, peak JVM execution memory of a task 1770 -> 1174 MB; with hot keys, at 1 GB of input CPU 606 -> 443 s, shuffle 1.48 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 872 -> 470 MB.

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tallystar.operators.frames import spread
 from tallystar.operators.graphs import follow_chains
 from tallystar.operators.joins import broadcast_if_small, lookup
-from tallystar.questionnaire import BRIDGES, DIMENSIONS, FACT_TABLE, LINK_COLUMNS, REQUIRED_ANSWERS, VERSION_ORDER
+from tallystar.questionnaire import BRIDGES, DIMENSIONS, FACT_TABLE, REQUIRED_ANSWERS, VERSION_ORDER
 from tallystar.runtime import materialize
 from tallystar.sources.tables import Tables
 from tallystar.sources.warehouse import Warehouse
-from tallystar.star.catalog import OPTION_KEY, Catalog, open_catalog, options_by_bridge
+from tallystar.star.catalog import OPTION_KEY, Catalog, open_catalog, open_unnamed_catalog, options_by_bridge
 from tallystar.star.cleaning import Rates, accept, fact_rows, newest_responses
 from tallystar.star.storage import PARTITION_COLUMNS, dimension_rows
 
@@ -93,7 +93,7 @@ def fold_options(warehouse: Warehouse, links: DataFrame, options: DataFrame, fol
     repointed = repointed.withColumn("option_id", F.coalesce("merged_into", "option_id"))
     tables = {
         DIMENSIONS: dimension_rows(options.join(folded, ["dimension", "option_id"], "anti")),
-        BRIDGES: repointed.select(*LINK_COLUMNS).distinct(),
+        BRIDGES: open_unnamed_catalog(options).distinct(repointed),
     }
     with warehouse.load() as load:
         load.write_all(tables, "overwrite", PARTITION_COLUMNS)
@@ -105,7 +105,8 @@ def option_merge(spark: SparkSession, data_dir: str, output: str | None = None)
     folded = fold_targets(tables.option_merges, tables.options)
     fold_options(warehouse, tables.stored_bridges, tables.options, folded)
     merged = Tables(spark, warehouse.root)
-    before = tables.stored_bridges.groupBy(*OPTION_KEY).agg(F.count_distinct("response_id").alias("links_before"))
+    stored = open_unnamed_catalog(tables.options).distinct(tables.stored_bridges)
+    before = stored.groupBy(*OPTION_KEY).agg(F.count("response_id").alias("links_before"))
     after = merged.stored_bridges.groupBy(*OPTION_KEY).agg(F.count("*").alias("links_after"))
     return (
         before.join(after, OPTION_KEY, "full")

@@ -51,6 +51,11 @@ def open_catalog(options: DataFrame, questions: Sequence[ListQuestion] = LIST_QU
         return Catalog(broadcast_if_small(by_bridge.withColumn("slot", F.struct(*OPTION_KEY))), questions)
 
 
+def open_unnamed_catalog(options: DataFrame) -> Catalog:
+    """The catalog for work on links alone, in which an id has one slot whatever names it is listed under."""
+    return open_catalog(options.dropna(subset="option_id").withColumn("option_name", F.lit("")))
+
+
 def open_numbered_catalog(options: DataFrame, questions: Sequence[ListQuestion] = LIST_QUESTIONS) -> NumberedCatalog:
     """The same with numbers for slots at any size, as vectors over the options need them."""
     return number_options(options_by_bridge(options, questions), questions)
@@ -104,6 +109,10 @@ class Catalog:
         """The links whose bridge or option the catalog does not hold."""
         return links.join(self.table, OPTION_KEY, "anti")
 
+    def distinct(self, links: DataFrame) -> DataFrame:
+        """Each link once, dangling ones too."""
+        return links.select(*LINK_COLUMNS).distinct()
+
     def pack_answers(self, responses: DataFrame, *keep: str) -> DataFrame:
         """The ``choices`` that list cells name, per ``response_id`` and ``keep`` that has any."""
         keys = ("response_id", *keep)
@@ -231,6 +240,19 @@ class SmallCatalog(NumberedCatalog):
             .drop("_slots")
         )
 
+    def distinct(self, links: DataFrame) -> DataFrame:
+        """Here a task holds one set per response instead of one entry per link.
+
+        Only a dangling link keeps its key in the grouping. Its set has one member, the spare slot after the last.
+        """
+        spare, width = self.width, self.width + 1
+        dangling = F.col("slot") == spare
+        own_key = {field: F.when(dangling, F.col(field)) for field in OPTION_KEY}
+        slotted = links.select(*LINK_COLUMNS).join(self.table, OPTION_KEY, "left").fillna(spare, "slot")
+        sets = slotted.withColumns(own_key).groupBy(*LINK_COLUMNS).agg(bitsets.gather("slot", width).alias("choices"))
+        key = {field: own_key[field].otherwise(self._field_of_slot(field)) for field in OPTION_KEY}
+        return bitsets.explode_members(sets, "choices", width).withColumns(key).select(*LINK_COLUMNS)
+
     def members(self, sets: DataFrame) -> DataFrame:
         return bitsets.explode_members(sets, "choices", self.width)
 

@@ -1,8 +1,10 @@
-"""Comparing results, and running SQL definitions in DuckDB."""
+"""Comparing results, counting the work of tasks, and running SQL definitions in DuckDB."""
 
 from __future__ import annotations
 
+import json
 import math
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -25,6 +27,29 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def task_totals(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """Once the ``with`` block has ended, its tasks' ``rows_read`` and ``rows_shuffled``. Logs events to ``folder``."""
+    jvm, context, totals = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield totals
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / "events").read_bytes().splitlines()):
+        if task := event.get("Task Metrics"):
+            totals["rows_read"] += task["Input Metrics"]["Records Read"]
+            totals["rows_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 def expected_table(data_dir: str, sql: str) -> pa.Table:
     """The result of ``sql`` with the folder's tables as views."""
     with duckdb.connect() as connection:

@@ -1,5 +1,6 @@
 """What the jobs that correct, erase and seed a warehouse leave in it, and the side tables of other jobs."""
 
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +26,7 @@ from tallystar.star.cleaning import Rates
 from tallystar.star.dimensions import options_from_lists
 from tests.awkward import awkward_tables, export, response, write_tables
 from tests.brute_force import choice_sets, defined_frame
-from tests.support import rows_of
+from tests.support import rows_of, task_totals
 
 CREATE = 'CREATE TABLE "OS" (id SERIAL PRIMARY KEY, name TEXT UNIQUE NOT NULL);'
 INSERT = 'INSERT INTO "OS" (name) VALUES '
@@ -52,6 +53,35 @@ def test_merging_again_finds_nothing_to_fold(spark, awkward_dir, warehouse):
     assert fold_targets(Tables(spark, awkward_dir).option_merges, Tables(spark, warehouse.root).options).isEmpty()
 
 
+def test_a_merge_holds_and_shuffles_responses_instead_of_links(spark, tmp_path):
+    options = [("OS", option, f"os {option}") for option in range(100)]
+    links = [(one, "RespondentOS", option) for one in range(300) for option in range(100)]
+    data_dir = write_tables(tmp_path, answer_options=options, stored_bridges=links, option_merges=[("OS", 0, 1)])
+    with task_totals(spark, tmp_path) as totals:
+        counts = rows_of(option_merge(spark, data_dir).select("links_before", "links_after"))
+    assert counts == [(300, 0)] + [(300, 300)] * 99
+    assert 0 < totals["rows_shuffled"] < len(links) / 10
+
+
+@pytest.mark.parametrize("max_slots", [1, 64])
+def test_a_merge_keeps_null_and_dangling_links_once(spark, warehouse, tmp_path, monkeypatch, max_slots):
+    monkeypatch.setattr("tallystar.star.catalog.MAX_SLOTS", max_slots)
+    options = [*(("OS", option, f"os {option}") for option in range(64)), ("OS", None, "no id"), ("OS", 3, None)]
+    os = "RespondentOS"
+    staying = [(1, os, 2), (1, os, 3), (1, os, 99), (1, os, None), (1, None, 1), (1, None, None), (None, os, 2)]
+    links = [*staying, (1, os, 1), (2, os, 1), (None, os, 1)] * 2
+    data_dir = write_tables(tmp_path, answer_options=options, stored_bridges=links, option_merges=[("OS", 1, 2)])
+    counts = option_merge(spark, data_dir, warehouse.root).where(f"bridge = '{os}' AND option_id <> 3")
+    assert rows_of(counts.select("option_id", "links_before", "links_after")) == [(1, 2, 0), (2, 1, 3), (99, 1, 1)]
+    written = warehouse.read(BRIDGES).select("response_id", "bridge", "option_id")
+    assert Counter(rows_of(written)) == Counter([*staying, (2, os, 2)])
+
+
+def test_a_merge_without_any_options_keeps_each_link_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path, stored_bridges=[(1, "RespondentOS", 1)] * 2)
+    assert rows_of(option_merge(spark, data_dir)) == [("RespondentOS", 1, None, None, 1, 1)]
+
+
 def test_erasure_leaves_no_erased_row_in_its_files_and_only_names_those_of_other_runs(spark, awkward_dir, warehouse):
     respondent_erasure(spark, awkward_dir, warehouse.root)
     erased = {one for one, _ in awkward_tables()["erasure_requests"]}
