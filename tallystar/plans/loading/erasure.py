@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.operators.frames import union_all
+from tallystar.operators.frames import literal_frame, union_all
 from tallystar.operators.joins import broadcast_if_small
 from tallystar.plans.loading.cleaning import REJECTED_TABLE, rejections
 from tallystar.plans.loading.exports import BAD_LINE_TABLE, archived_bad_lines
@@ -15,7 +15,7 @@ from tallystar.plans.loading.merges import HISTORY_TABLE, answer_history
 from tallystar.questionnaire import BRIDGES, FACT_TABLE
 from tallystar.runtime import materialize
 from tallystar.sources.tables import Tables
-from tallystar.sources.warehouse import Warehouse
+from tallystar.sources.warehouse import Load, Warehouse
 from tallystar.star.cleaning import Rates
 from tallystar.star.storage import PARTITION_COLUMNS
 
@@ -45,6 +45,28 @@ def _with_erased_id(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(least, F.expr("sha2(line_text, 256) = digest"), "left").drop("digest")
 
 
+def _erased_links_aside(links: DataFrame, partition: str) -> DataFrame:
+    """Move the links that have an ``erased_id`` to ``partition``, with nothing left of them but the response's id."""
+    stays = F.col("erased_id").isNull()
+    cells = {name: F.when(stays, F.col(f"`{name}`")) for name in links.columns if name != "response_id"}
+    return links.withColumns(cells | {"bridge": cells["bridge"].otherwise(partition)}).drop("erased_id")
+
+
+def _rewrite(load: Load, marked: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write each table without the rows that have an ``erased_id``, and return that column of those rows.
+
+    The links outnumber all other rows, so one pass over them gives both. Of the wide tables, the ids are read again.
+    """
+    kept = {table: rows.where("erased_id IS NULL").drop("erased_id") for table, rows in marked.items()}
+    erased = {table: rows.select("erased_id").dropna() for table, rows in marked.items()}
+    if BRIDGES in marked:
+        kept[BRIDGES] = _erased_links_aside(marked[BRIDGES], load.spare_partition(BRIDGES))
+    load.write_all(kept, "overwrite", PARTITION_COLUMNS)
+    if BRIDGES in marked:
+        erased[BRIDGES] = load.spare_rows(BRIDGES).selectExpr("response_id AS erased_id")
+    return erased
+
+
 def _counted(rows: dict[str, DataFrame], *keys: str) -> DataFrame:
     stacked = union_all(frame.select(*keys, F.lit(table).alias("table")) for table, frame in rows.items())
     counts = (F.count_if(F.col("table") == table).alias(name) for table, name in COUNTED_AS.items())
@@ -63,12 +85,9 @@ def erase_respondents(warehouse: Warehouse, requests: DataFrame) -> list[str]:
     # Rewriting the fact would lose the order of its loads, so that becomes a column.
     stored[FACT_TABLE] = Tables(warehouse.spark, warehouse.root).stored_respondents
     marked = {table: _with_erased_id(rows, ids) for table, rows in stored.items()}
-    removed = _counted({table: rows.dropna(subset="erased_id") for table, rows in marked.items()}, "erased_id")
-    account = asked.join(removed.withColumnRenamed("erased_id", "response_id"), "response_id", "left").fillna(0)
-    kept = {table: rows.where("erased_id IS NULL").drop("erased_id") for table, rows in marked.items()}
     with warehouse.load() as load:
-        load.write_all(kept, "overwrite", PARTITION_COLUMNS)
-        load.write(ACCOUNT_TABLE, account)
+        removed = _counted(_rewrite(load, marked), "erased_id").withColumnRenamed("erased_id", "response_id")
+        load.write(ACCOUNT_TABLE, asked.join(removed, "response_id", "left").fillna(0))
     left = warehouse.remove_own_superseded(stored)
     for folder in left:
         _log.warning("%s may still hold erased rows; remove it to complete the erasure", folder)
@@ -90,5 +109,6 @@ def respondent_erasure(spark: SparkSession, data_dir: str, output: str | None =
     erase_respondents(warehouse, tables.erasure_requests)
     totals = (F.sum(name).alias(name) for name in COUNTED_AS.values())
     account = warehouse.read(ACCOUNT_TABLE).groupBy("response_id")
-    remaining = _counted({table: warehouse.read(table) for table in COUNTED_AS})
+    counts = ", ".join(f"{name} bigint" for name in COUNTED_AS.values())
+    remaining = literal_frame(spark, [warehouse.row_counts(COUNTED_AS)], counts)
     return account.agg(F.min("requested_at").alias("requested_at"), *totals).unionByName(remaining, True)

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,6 +29,11 @@ SAVE_MODES = ("append", "overwrite", "replace_partitions", "ignore", "error")
 ORDER_COLUMN = "_order"
 
 _MARKERS = "_published"
+# Only Spark's newer Parquet reader, which is off by default, answers an aggregate from the files' footers.
+_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
 
 _log = logging.getLogger(__name__)
 
@@ -63,6 +70,11 @@ class Warehouse:
         """The number of folders that a reader of the table has to open."""
         return len(self._marker()["tables"].get(table, {}).get("folders", ()))
 
+    def row_counts(self, tables: Iterable[str]) -> list[int]:
+        """The number of rows in each table, added up from the footers of its files."""
+        with tuned(self.spark, _FROM_FOOTERS):
+            return concurrently(self.spark, [self.read(table).count for table in tables])
+
     def read(self, table: str, or_empty: str | None = None) -> DataFrame:
         """The table as published now; later loads do not change the returned frame.
 
@@ -100,7 +112,9 @@ class Warehouse:
     def load(self, name: str | None = None) -> Iterator[Load]:
         """Publish all writes of the ``with`` block at its end, or none of them if it raises."""
         marker = self._marker()
-        yield Load(self, marker["tables"], marker["number"] + 1)
+        load = Load(self, marker["tables"], marker["number"] + 1)
+        yield load
+        load._remove_spare_rows()
         marker["number"] += 1
         marker["loads"] += [name] if name else []
         self.folder.publish_text(f"{_MARKERS}/{marker['number']:010}.json", json.dumps(marker))
@@ -148,6 +162,8 @@ class Load:
         self._warehouse = warehouse
         self._tables = tables
         self._number = number
+        self._spare_values: dict[str, str] = {}
+        self._spare_folders: dict[str, list[OwnFolder]] = {}
 
     def write(self, table: str, rows: DataFrame, mode: str = "append", partition_by: str | None = None) -> None:
         """Write ``rows`` to a table, creating it if it is missing.
@@ -171,6 +187,10 @@ class Load:
         folder = self._warehouse._new_write(table, self._number)
         with tuned(rows.sparkSession):
             rows.write.parquet(f"{self._warehouse.root}/{table}/{folder}", partitionBy=partition_by)
+        if table in self._spare_values:
+            spare = f"{table}/{folder}/{partition_by}={self._spare_values[table]}"
+            self._warehouse.folder.make(spare)
+            self._spare_folders.setdefault(table, []).append(OwnFolder(self._warehouse.folder, spare))
         kept = existing["folders"] if existing else []
         if mode == "replace_partitions":
             kept = self._other_partitions(table, kept, folder)
@@ -188,6 +208,24 @@ class Load:
         writes = (partial(self.write, table, rows, mode, columns.get(table)) for table, rows in tables.items())
         concurrently(self.spark, writes)
 
+    def spare_partition(self, table: str) -> str:
+        """A value for a table's partition column that sets rows aside, so that one write can have a second result.
+
+        Such rows can be read with :meth:`spare_rows` during the load, and are removed before it is published.
+        """
+        return self._spare_values.setdefault(table, f"spare-{uuid.uuid4().hex}")
+
+    def spare_rows(self, table: str) -> DataFrame:
+        """What this load has written to the table's :meth:`spare_partition`."""
+        reader = self.spark.read.schema(StructType.fromJson(self._tables[table]["schema"]))
+        return reader.parquet(*(f"{self._warehouse.root}/{spare.name}" for spare in self._spare_folders[table]))
+
+    def _remove_spare_rows(self) -> None:
+        for spare in chain.from_iterable(self._spare_folders.values()):
+            spare.remove()
+            if spare.parent.exists(spare.name):
+                raise OSError(f"cannot remove {spare.name} in {self._warehouse.root}")
+
     def _other_partitions(self, table: str, folders: list[str], replacement: str) -> list[str]:
         """The partition folders within ``folders`` whose value does not occur in ``replacement``."""
         list_names = self._warehouse.folder.names

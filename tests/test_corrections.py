@@ -21,9 +21,11 @@ from tallystar.questionnaire import BRIDGES, FACT_TABLE, REQUIRED_ANSWERS, ROW_K
 from tallystar.sources.database import embedded_database
 from tallystar.sources.seed_script import InvalidScript, parse_seed_script
 from tallystar.sources.tables import Tables
+from tallystar.sources.warehouse import Load
 from tallystar.star.catalog import open_catalog
 from tallystar.star.cleaning import Rates
 from tallystar.star.dimensions import options_from_lists
+from tallystar.star.storage import LINK_SCHEMA
 from tests.awkward import awkward_tables, export, response, write_tables
 from tests.brute_force import choice_sets, defined_frame
 from tests.support import rows_of, task_totals
@@ -92,6 +94,38 @@ def test_erasure_leaves_no_erased_row_in_its_files_and_only_names_those_of_other
     assert len(left) == 5 and all(file.exists() and str(file).startswith(tuple(left)) for file in files)
 
 
+def test_erasure_reads_the_links_once_to_copy_and_once_to_erase_them(spark, tmp_path):
+    links = [(one, "RespondentOS", option) for one in range(100) for option in range(50)]
+    data_dir = write_tables(tmp_path, stored_bridges=links, erasure_requests=[(7, None)])
+    with task_totals(spark, tmp_path) as totals:
+        account = rows_of(respondent_erasure(spark, data_dir))
+    assert account == [(7, None, 0, 50, 0, 0, 0), (None, None, 0, 4950, 0, 0, 0)]
+    assert 2 * len(links) <= totals["rows_read"] < 2.1 * len(links)
+
+
+def test_a_failed_erasure_loses_nothing_and_its_retry_keeps_null_and_repeated_links(spark, warehouse, monkeypatch):
+    def stop(load, table):
+        assert rows_of(spare_rows(load, table)) == [(None, 1, None)] * 3
+        raise InterruptedError
+
+    staying = [("RespondentOS", 2, 5), ("RespondentOS", 2, 5), ("RespondentOS", None, 5), (None, 2, None)]
+    links = [*staying, ("RespondentOS", 1, 5), ("RespondentOS", 1, 5), (None, 1, None)]
+    warehouse.write(BRIDGES, literal_frame(spark, links, LINK_SCHEMA), partition_by="bridge")
+    warehouse.write(FACT_TABLE, literal_frame(spark, [(1,), (2,)], "response_id bigint"))
+    requests = literal_frame(spark, [(1, None), (1, None), (None, None)], "response_id bigint, requested_at date")
+    spare_rows = Load.spare_rows
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Load, "spare_rows", stop)
+        erase_respondents(warehouse, requests)
+    assert Counter(rows_of(warehouse.read(BRIDGES))) == Counter(links)
+
+    assert erase_respondents(warehouse, requests) == []
+    assert Counter(rows_of(warehouse.read(BRIDGES))) == Counter(staying)
+    assert rows_of(warehouse.read(ACCOUNT_TABLE).select("fact_rows", "link_rows")) == [(0, 0), (1, 3)]
+    in_files = sum(pq.read_metadata(file).num_rows for file in Path(warehouse.root, BRIDGES).rglob("*.parquet"))
+    assert warehouse.row_counts([BRIDGES, FACT_TABLE]) == [in_files, 1] == [4, 1]
+
+
 def test_a_new_wave_takes_its_year_from_the_key_and_its_last_line_wins(spark, warehouse, tmp_path):
     files = {
         "raw-data/b-2026-13-99.csv": [response(1, comp_total=pay, language_worked="Go") for pay in ("9", "7")],
