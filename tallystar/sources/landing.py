@@ -122,12 +122,25 @@ def reveal_hidden_exports(spark: SparkSession, path: str, prefix: str, copies: s
     return target.exists(_KEYS)
 
 
+def _number_splits(parsed: DataFrame) -> DataFrame:
+    """Per split: its ``data_lines``, its ``last_row`` with its line number, and the ``shift`` from row to order."""
+    sizes = F.expr("count(*) - int(split = 0) AS data_lines"), F.max("row").alias("last_row")
+    in_load, in_export = Window.orderBy(*_SPLIT), Window.partitionBy("object_key").orderBy("file", "split")
+    return (
+        parsed.groupBy(*_SPLIT)
+        .agg(*sizes)
+        .withColumn("shift", F.sum("data_lines").over(in_load) - F.col("last_row"))
+        .withColumn("last_line_no", 1 + F.sum("data_lines").over(in_export))
+    )
+
+
 @dataclass(frozen=True)
 class LandedExports:
     """The records, bad lines and file audit of landed lines."""
 
     _files: DataFrame
     _parsed: DataFrame
+    _staged_splits: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, path: str, prefix: str = EXPORT_PREFIX) -> LandedExports:
@@ -151,12 +164,12 @@ class LandedExports:
 
     @contextmanager
     def staged(self, prepare: Callable[[DataFrame], DataFrame] | None = None) -> Iterator[LandedExports]:
-        """The same exports parsed just once, for a ``with`` block that makes several tables of them.
+        """The same exports parsed and counted just once, for a ``with`` block that makes several tables of them.
 
         ``prepare`` may first change the records' answers and add columns to them. It must keep every row.
         """
         with staged(prepare(self._parsed) if prepare else self._parsed) as parsed:
-            yield replace(self, _parsed=parsed)
+            yield replace(self, _parsed=parsed, _staged_splits=materialize(_number_splits(parsed)))
 
     def audit(self) -> DataFrame:
         """Every export that has a header, with what is wrong with it."""
@@ -168,17 +181,15 @@ class LandedExports:
 
     def ordered_records(self) -> DataFrame:
         """The same with ``ORDER_COLUMN``, a number that rises with the key and then with the line."""
-        lines_so_far = F.sum("data_lines").over(Window.orderBy(*_SPLIT))
-        shifts = materialize(self._splits.select(*_SPLIT, (lines_so_far - F.col("last_row")).alias("shift")))
+        shifts = self._splits.select(*_SPLIT, "shift")
         placed = self._parsed.where("reason IS NULL").join(broadcast_if_small(shifts, _LAYOUT_ALLOWANCE), _SPLIT)
         return placed.withColumn(ORDER_COLUMN, F.expr("row + shift")).drop("shift", *_LINE_COLUMNS)
 
     def bad_lines(self) -> DataFrame:
         """The other lines of the usable exports, each with its ``line_no`` and ``reason``."""
-        in_export = Window.partitionBy("object_key").orderBy("file", "split")
         return (
             self._parsed.where("reason IS NOT NULL")
-            .join(self._splits.withColumn("last_line_no", 1 + F.sum("data_lines").over(in_export)), _SPLIT)
+            .join(self._splits, _SPLIT)
             .where("last_row - row < data_lines")
             .selectExpr("object_key", "last_line_no - (last_row - row) AS line_no", "reason", "line_text")
         )
@@ -190,8 +201,7 @@ class LandedExports:
 
     @property
     def _splits(self) -> DataFrame:
-        sizes = F.expr("count(*) - int(split = 0) AS data_lines"), F.max("row").alias("last_row")
-        return self._parsed.groupBy(*_SPLIT).agg(*sizes)
+        return _number_splits(self._parsed) if self._staged_splits is None else self._staged_splits
 
 
 def archived_headers(archive: DataFrame) -> DataFrame:

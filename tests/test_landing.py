@@ -14,10 +14,11 @@ from tallystar.operators.frames import literal_frame
 from tallystar.plans.loading.exports import screened
 from tallystar.sources.landing import LandedExports, landed_lines, restore_exports
 from tallystar.sources.tables import Tables
+from tallystar.sources.warehouse import ORDER_COLUMN
 from tallystar.star.cleaning import Rates, accept, drop_blanked, fact_rows
 from tallystar.streaming.intake import stored_per_export, take_in_exports
 from tests.awkward import HEADER, LINE, awkward_tables, export, land, response, write_tables
-from tests.support import assert_same_rows, expected_table, rows_of, settings
+from tests.support import assert_same_rows, expected_table, rows_of, settings, task_totals
 
 
 def test_each_file_is_read_by_its_own_header(spark, landing):
@@ -64,6 +65,20 @@ def test_a_large_export_is_shared_among_tasks_and_keeps_its_line_numbers(spark,
     assert bad_lines == [(n, f"bad {n}") for n in range(7, 400, 7)]
 
 
+def test_staged_lines_are_counted_once_for_both_records_and_bad_lines(spark, tmp_path):
+    # The damaged lines are made up for the test.
+    land(tmp_path / "landing", "raw-data/a.csv", [HEADER, *[LINE] * 200, "", "bad", "bad"])
+    land(tmp_path / "landing", "raw-data/b.csv", [HEADER])
+    land(tmp_path / "landing", "raw-data/c.csv", [HEADER, "bad", LINE])
+    with LandedExports.read(spark, str(tmp_path / "landing")).staged() as exports:
+        with task_totals(spark, tmp_path) as totals:
+            order = rows_of(exports.ordered_records().select(ORDER_COLUMN))
+            bad_lines = rows_of(exports.bad_lines().select("line_no", "line_text"))
+    assert order == [(place,) for place in (*range(1, 201), 205)]
+    assert bad_lines == [(2, "bad"), (202, ""), (203, "bad"), (204, "bad")]
+    assert 0 < totals["rows_read"] < 3 * len(order)
+
+
 def test_rejected_records_are_staged_without_their_answers(spark, tmp_path, awkward_dir):
     rejected = [response(2, attention_check="NA"), response(3, comp_total="lots"), response(4, comp_total="5000000")]
     land(tmp_path, "raw-data/a.csv", export([response(1), *rejected]))
